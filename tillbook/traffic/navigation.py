@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import present
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.graphs import hop_distances, page_rank
+from tillbook.operators.itemsets import frequent_sets
 from tillbook.operators.reshape import project
 from tillbook.operators.sequences import value_changes
 from tillbook.storage.scratch import materialize
@@ -50,5 +51,16 @@ def click_depths(events: DataFrame, start_page: str = "/") -> DataFrame:
     return project(pages.join(depths, "node", "left"), page="node", depth="depth")
 
 
+def pages_visited_together(events: DataFrame, min_support: float, min_sessions: int) -> DataFrame:
+    """The sets of two or more pages that lie wholly in enough sessions, by share and by number."""
+    return project(
+        frequent_sets(events, "session_id", "page", min_support, min_sessions),
+        pages="items",
+        set_size=F.size("items"),
+        session_count="basket_count",
+        support="support",
+    )
+
+
 def _pages(events: DataFrame) -> DataFrame:
     return project(events.where(present("session_id", "timestamp", "page")), node="page").distinct()

@@ -84,3 +84,10 @@ def page_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> Data
 def page_click_depth(spark: SparkSession, data_dir: str, start_page: str = "/") -> DataFrame:
     """How few moves lead from the home page to each page."""
     return navigation.click_depths(EVENTS.history(spark, data_dir), start_page)
+
+
+def frequent_page_sets(
+    spark: SparkSession, data_dir: str, min_support: float = 0.005, min_sessions: int = 5
+) -> DataFrame:
+    """All sets of pages that are often visited within one session."""
+    return navigation.pages_visited_together(EVENTS.history(spark, data_dir), min_support, min_sessions)
