@@ -9,6 +9,7 @@ from tillbook.functions.columns import is_event, present
 from tillbook.functions.times import instant, interval
 from tillbook.models.classifier import predict_probability
 from tillbook.operators.aggregates import aggregate
+from tillbook.operators.skew import with_key_measure
 from tillbook.storage.scratch import materialize
 
 _EVENT_TYPES = ("view", "search", "tap", "scroll", "basket_add", "sign_in")
@@ -36,8 +37,8 @@ def purchase_probabilities(
 
 def _openings(events: DataFrame, cutoff: date, opening: timedelta) -> DataFrame:
     dated = events.where(present("session_id", "timestamp"))
-    starts = materialize(aggregate(dated, ["session_id"], start=F.min("timestamp")))
-    rows = dated.join(starts, "session_id").withColumn("earlier", F.col("start") < instant(cutoff))
+    rows = with_key_measure(dated, "session_id", "start", F.min("timestamp"))
+    rows = rows.withColumn("earlier", F.col("start") < instant(cutoff))
 
     # A session that runs across the cutoff is an example only with what was known by then.
     known = ~F.col("earlier") | (F.col("timestamp") < instant(cutoff))
@@ -50,12 +51,10 @@ def _openings(events: DataFrame, cutoff: date, opening: timedelta) -> DataFrame:
 
     return aggregate(
         rows,
-        # Not keyed on the bare join key, or Spark would keep a hot session in one join task in
-        # order to save this shuffle.
-        [F.struct("session_id", "earlier").alias("session")],
+        ["session_id", "earlier"],
         bought=F.bool_or(buy),
         device=earliest("device_type"),
         landing=earliest("section"),
         **{f"did_{name}": F.count_if(is_event(name)) for name in _EVENT_TYPES},
         **{f"saw_{name}": F.count_if(F.col("section") == name) for name in _SECTIONS},
-    ).selectExpr("session.*", "* EXCEPT (session)")
+    )

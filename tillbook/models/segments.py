@@ -1,5 +1,8 @@
 """Segments of users who behave alike."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,6 +14,9 @@ from tillbook.storage.scratch import materialize
 
 _EVENT_TYPES = ("view", "search", "tap", "scroll", "basket_add", "buy")
 
+# About one start in five ends in a clearly worse local optimum, so the best of several is kept.
+_STARTS = 3
+
 
 def behaviour_segments(
     events: DataFrame, segments: int = 4, min_events: int = 20, seed: int = 1
@@ -22,5 +28,9 @@ def behaviour_segments(
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(shares), outputCol="point").transform(users)
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, featuresCol="point", predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("point")
+    k_means = KMeans(k=segments, maxIter=100, featuresCol="point", predictionCol="segment")
+    with ThreadPoolExecutor(_STARTS) as pool:
+        fit = inheritable_thread_target(events.sparkSession)(k_means.fit)
+        fits = [pool.submit(fit, points, {k_means.seed: seed + start}) for start in range(_STARTS)]
+    best = min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("point")

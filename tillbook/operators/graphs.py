@@ -10,6 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import present
 from tillbook.operators.aggregates import aggregate, measure
 from tillbook.operators.caching import cached
 from tillbook.operators.reshape import project, stack
@@ -17,7 +18,7 @@ from tillbook.session import fitted_shuffles, shuffle_partitions
 from tillbook.storage.scratch import Scratch, materialize
 
 # Edges of one source that PageRank keeps in one partition; a larger hub is split.
-EDGES_PER_SHARD = 1_000_000
+EDGES_PER_SHARD = 500_000
 
 # How many steps are chained in one plan before the result is stored and checked.
 _HOPS_PER_TABLE = 3
@@ -65,12 +66,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The ``depth``, in directed edges, of every ``node`` that can be reached from the start nodes."""
+    """The ``depth``, in directed edges, of every ``node`` that can be reached from the start nodes.
+
+    Edges into nodes that have been reached are dropped on the way, so the long tail of the search
+    works on a small rest of the graph.
+    """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.store(project(edges, node="source", target="target").distinct())
+        edges = project(edges, node="source", target="target").distinct()
         reached = scratch.store(project(starts, node="node", depth=F.lit(0)))
         horizon = 0
         while measure(reached, depth=F.max("depth")).depth == horizon:
+            edges = scratch.store(edges.join(project(reached, target="node"), "target", "left_anti"))
+            # With the same filter in every hop, the hops share one shuffle of the edges.
+            edges = edges.where(present("node", "target"))
             levels = [reached.where(F.col("depth") == horizon)]
             for _ in range(_HOPS_PER_TABLE):
                 onward = levels[-1].join(edges, "node")

@@ -1,8 +1,8 @@
 """Operators on the rows of a key in time order.
 
 One key, such as a shared account or a session that never ends, may hold a large share of all rows.
-No operator here sorts a key's rows in one task. They work on (key, time slot) first and then stitch
-the slots together from one row per slot, whose number depends on the calendar, not on the traffic.
+Its rows are never sorted in one task. They are handled per (key, time slot), and the slots are then
+stitched together from a row or two each, whose number depends on the calendar, not on the traffic.
 """
 
 from collections.abc import Sequence
@@ -13,36 +13,35 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import present
 from tillbook.functions.times import interval, time_slot
+from tillbook.operators.skew import HOT_ROWS, by_key_size
 
-# Longer than most sessions, which then need no stitching, yet a year has 35,000 of them.
+# Cuts a year of a hot key into 35,000 pieces, which are still few enough to stitch in one task.
 SLOT = timedelta(minutes=15)
 
 
 def value_changes(
-    frame: DataFrame, key: str, time: str, value: str, slot: timedelta = SLOT
+    frame: DataFrame, key: str, time: str, value: str, slot: timedelta = SLOT, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """One row (``key``, ``source``, ``target``) wherever a key's value differs from its last one.
 
     Rows are ordered by time and then by value. Rows with a null in any of the three are left out.
     """
-    steps = frame.where(present(key, time, value)).select(key, time, value).distinct()
-    in_slot = Window.partitionBy(key, time_slot(time, slot)).orderBy(time, value)
-    steps = steps.select(
-        key,
-        time,
-        F.lag(value).over(in_slot).alias("source"),
-        F.col(value).alias("target"),
-        F.lead(value).over(in_slot).isNull().alias("closes_slot"),
-    )
-
-    # The row before a slot's first one is the last one of the slot before.
-    ends = steps.where("source IS NULL OR closes_slot")
-    across_slots = Window.partitionBy(key).orderBy(time, "target")
-    firsts = ends.withColumn("before", F.lag("target").over(across_slots)).where("source IS NULL")
-
-    inside = steps.select(key, "source", "target")
-    between = firsts.select(key, F.col("before").alias("source"), "target")
-    return inside.unionByName(between).where("source != target")
+    whole_key = Window.partitionBy(key).orderBy(time, "target")
+
+    def directly(steps: DataFrame) -> DataFrame:
+        return steps.withColumn("source", F.lag("target").over(whole_key))
+
+    def slot_by_slot(steps: DataFrame) -> DataFrame:
+        in_slot = Window.partitionBy(time_slot(time, slot), key).orderBy(time, "target")
+        neighbours = {"source": F.lag("target").over(in_slot), "next": F.lead("target").over(in_slot)}
+        steps = steps.distinct().withColumns(neighbours)
+        # The row before a slot's first one is the last one of the slot before.
+        ends = steps.withColumn("first", F.col("source").isNull()).where("first OR next IS NULL")
+        return steps.unionByName(directly(ends).where("first").drop("first")).drop("next")
+
+    steps = frame.where(present(key, time, value)).select(key, time, F.col(value).alias("target"))
+    paired = by_key_size(steps, key, directly, slot_by_slot, hot_rows)
+    return paired.where("source != target").select(key, "source", "target")
 
 
 def with_run_start(

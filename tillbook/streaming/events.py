@@ -75,25 +75,27 @@ class VisitsStream(StreamJob):
             spans = scratch.store(spans.drop("slot"))
             stored = self._visits.read(batch_id).join(spans, "user_id", "left_semi")
             changes = self._changed_visits(stored, spans)
-            self._visits.merge(changes, batch_id, remove_where=F.col("event_count").isNull())
+            self._visits.merge(changes, batch_id, remove_where=F.col("swallowed"))
 
     def read(self) -> DataFrame:
         return self._visits.read()
 
     def _changed_visits(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
-        """The visits that hold a new span, and the bare keys of the stored visits they swallowed."""
+        """The visits that hold a new span, and the stored visits that those have ``swallowed``."""
         pieces = stack([stored.withColumn("new", F.lit(False)), spans.withColumn("new", F.lit(True))])
         pieces = with_run_start(pieces, ["user_id"], "started_at", "ended_at", self._gap)
+        # A piece counts towards its visit; a swallowed one also keeps a row under its old key.
+        swallowed = "NOT new AND started_at != run_start"
+        keys = F.expr(f"explode(if({swallowed}, array(run_start, started_at), array(run_start)))")
         visits = aggregate(
-            pieces,
-            ["user_id", F.col("run_start").alias("started_at")],
+            pieces.withColumn("started_at", keys),
+            ["user_id", "started_at", "run_start"],
             ended_at=F.max("ended_at"),
             event_count=F.sum("event_count"),
             buy_count=F.sum("buy_count"),
             new=F.bool_or("new"),
         )
-        swallowed = pieces.where("NOT new AND started_at != run_start")
-        return stack([visits.where("new"), swallowed.select("user_id", "started_at")])
+        return visits.withColumn("swallowed", F.expr(swallowed)).where("new OR swallowed")
 
 
 class BasketStream(StreamJob):

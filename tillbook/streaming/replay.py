@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.session import fitted_shuffles
 from tillbook.sources.uploads import split_deliveries
 from tillbook.storage import paths
 from tillbook.streaming.job import StreamJob
 
 BATCHES = 3
 
+# A state store's partitions are never coalesced, and each is written in every batch.
+_ROWS_PER_STATE_PARTITION = 500_000
+
 
 def replay_table(job: StreamJob, path: str, schema: StructType, batches: int = BATCHES) -> DataFrame:
     """Stream a Parquet table through a job in about this many batches, and return the job's output.
@@ -21,12 +25,15 @@ def replay_table(job: StreamJob, path: str, schema: StructType, batches: int = B
     then it is first copied into smaller ones. A replay that stopped resumes when it is run again.
     """
     table = job.spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < max(batches, 2):
-        path, files = job.path("inbox"), batches * job.spark.sparkContext.defaultParallelism
-        _deliver(table.repartition(files), path)
-    reader = job.spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))
-    job.catch_up(reader.schema(schema).parquet(path))
+    rows = table.count()
+    if len(table.inputFiles()) < max(batches, 2):
+        path, wanted = job.path("inbox"), batches * job.spark.sparkContext.defaultParallelism
+        _deliver(table, path, rows_per_file=math.ceil(rows / wanted))
+        table = job.spark.read.schema(schema).parquet(path)
+    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    reader = job.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    with fitted_shuffles(job.spark, rows // _ROWS_PER_STATE_PARTITION):
+        job.catch_up(reader.schema(schema).parquet(path))
     return job.read()
 
 
@@ -46,9 +53,9 @@ def replay_uploads(job: StreamJob, uploads: DataFrame, batches: int = BATCHES) -
     return job.read()
 
 
-def _deliver(rows: DataFrame, folder: str) -> None:
+def _deliver(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
     """Write the rows once only, because a file stream takes rewritten files for new data."""
     marker = paths.join(folder, "_DELIVERED")
     if not paths.exists(rows.sparkSession, marker):
-        rows.write.parquet(folder, mode="overwrite")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
         paths.touch(rows.sparkSession, marker)

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import present, sum_or_zero
 from tillbook.functions.times import day_of, period_start
-from tillbook.operators.aggregates import aggregate, subtotals
+from tillbook.operators.aggregates import aggregate
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.reshape import project, stack
 from tillbook.reports.definitions import DEVICE_KEYS, id_rows
 from tillbook.storage.scratch import materialize
 
-_LEVELS = {"device_event": DEVICE_KEYS, "device": ["device_type"], "event": ["event_type"], "total": []}
+_LEVELS = """stack(4,
+    'device_event', device_type, event_type,
+    'device',       device_type, NULL,
+    'event',        NULL,        event_type,
+    'total',        NULL,        NULL
+) AS (level, device_type, event_type)"""
+
 _TRAILING_DAYS = (1, 7, 30)
 
 
@@ -22,8 +28,9 @@ def device_cube(events: DataFrame) -> DataFrame:
     copy each of them twelve times.
     """
     ids = aggregate(id_rows(events), [*DEVICE_KEYS, "is_user", "id"], events=F.count("*"))
-    with_id = {level: [*keys, "is_user", "id"] for level, keys in _LEVELS.items()}
-    per_level = subtotals(ids, with_id, events=F.sum("events"))
+    # With an id's few rows in one partition, its copies for each level merge without a shuffle.
+    copies = ids.repartition("is_user", "id").selectExpr(_LEVELS, "is_user", "id", "events")
+    per_level = aggregate(copies, ["level", *DEVICE_KEYS, "is_user", "id"], events=F.sum("events"))
     always = events.sparkSession.range(1).select(F.lit("total").alias("level"))
     is_user = F.col("is_user")
     return aggregate(
