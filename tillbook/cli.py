@@ -29,7 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        with build_session(f"tillbook {options.command}", options.master) as spark:
+        settings = dict(setting.split("=", 1) for setting in options.conf)
+        with build_session(f"tillbook {options.command}", options.master, settings) as spark:
             return options.run(spark, options)
     except Exception:
         log.exception("The %s command failed", options.command)
@@ -40,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options. Each command's function is left in the option ``run``."""
     parser = argparse.ArgumentParser(prog="tillbook", description="Sales and web-shop reporting.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
     inputs = argparse.ArgumentParser(add_help=False)

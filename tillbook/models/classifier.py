@@ -1,9 +1,10 @@
 """Logistic regression on tables of counts and labels."""
 
 from collections.abc import Mapping
+from itertools import compress
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +28,27 @@ def predict_probability(
 
     Features are text, which may be null, or numbers, which may not. Examples with equal features are
     merged into weighted rows, so with coarse features the fit costs the same for any amount of data.
-    If the examples hold only one outcome, or none, every target gets their smoothed base rate.
+    If the examples do not differ in outcome, or in any feature, all targets get their smoothed base rate.
     """
     columns = {f"_feature_{name}": as_column(feature) for name, feature in features.items()}
     labelled = examples.where(present(label)).withColumns(columns)
     keys = [*columns, F.col(label).cast("int").alias("label")]
     with Scratch(examples.sparkSession) as scratch:
         merged = scratch.store(aggregate(labelled, keys, weight=F.count("*")))
-        seen = measure(merged, all=sum_or_zero("weight"), positive=sum_or_zero(F.expr("weight * label")))
-        if seen.positive in (0, seen.all):
-            return targets.withColumn(output, F.lit((seen.positive + 0.5) / (seen.all + 1)))
         terms = [term for column in columns for term in _numeric_terms(merged, column)]
-        training = merged.withColumn("features", array_to_vector(F.array(*terms)))
-        model = LogisticRegression(weightCol="weight", regParam=regularization).fit(training)
+        seen = measure(
+            merged,
+            all=sum_or_zero("weight"),
+            positive=sum_or_zero(F.expr("weight * label")),
+            varies=F.array([F.min(term) < F.max(term) for term in terms]),
+        )
+        terms = list(compress(terms, seen.varies))
+        if not terms or seen.positive in (0, seen.all):
+            return targets.withColumn(output, F.lit((seen.positive + 0.5) / (seen.all + 1)))
+        # Newton's method needs far fewer passes than L-BFGS here, and ends at the same weights for
+        # any order of the rows.
+        newton = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=regularization)
+        model = newton.fit(merged.withColumn("features", array_to_vector(F.array(*terms))))
 
     # Scored as a plain expression, which is compiled with the rest of the query.
     weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients, strict=True))

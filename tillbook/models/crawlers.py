@@ -17,6 +17,9 @@ _GESTURES = ("tap", "scroll", "basket_add", "buy")
 _CLEARLY_CRAWLER = "page_count >= 25 AND pages_per_minute >= 12 AND gesture_share <= 0.05"
 _CLEARLY_PERSON = "pages_per_minute <= 5 OR gesture_share >= 0.15"
 
+# The clear cases can be separated perfectly; shrinking the weights keeps the ground between them graded.
+_SHRINKAGE = 0.1
+
 
 def crawler_scores(events: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per session with its behaviour, its ``crawler_probability`` and the verdict ``is_crawler``.
@@ -33,15 +36,8 @@ def crawler_scores(events: DataFrame, threshold: float = 0.5) -> DataFrame:
         "gestures": F.round(F.sqrt("gesture_share"), 1),
         "novelty": F.round(F.col("page_count") / F.col("event_count"), 1),
     }
-    # Crawlers are rare and far from the people, so more than a trace of shrinkage would hide them.
-    scored = predict_probability(
-        sessions.withColumn("crawler", clear_case),
-        sessions,
-        features,
-        "crawler",
-        "crawler_probability",
-        regularization=1e-7,
-    )
+    examples = sessions.withColumn("crawler", clear_case)
+    scored = predict_probability(examples, sessions, features, "crawler", "crawler_probability", _SHRINKAGE)
     return scored.withColumn("is_crawler", F.col("crawler_probability") > threshold)
 
 

@@ -44,5 +44,6 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> Da
 def write_parquet(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored."""
     paths.refuse_own_input(frame, folder)
-    frame.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = frame.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
