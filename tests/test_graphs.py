@@ -9,8 +9,9 @@ import pytest
 
 from tests.support import assert_rows, run_sql
 from tillbook import sqlspec
-from tillbook.operators.graphs import connected_components, hop_distances, page_rank
+from tillbook.operators.graphs import connected_components, hop_distances
 from tillbook.operators.itemsets import frequent_sets
+from tillbook.operators.pagerank import page_rank
 from tillbook.operators.reshape import from_rows
 from tillbook.traffic import queries
 
@@ -41,8 +42,8 @@ def test_distances_follow_direction_and_take_shortcuts(spark):
     assert_rows(found, [(node, node if node < 5 else node - 2) for node in range(15)])
 
 
-@pytest.mark.parametrize("edges_per_shard", [7, 1000], ids=["hubs split", "hubs whole"])
-def test_page_rank_with_dead_ends_a_trap_and_lone_nodes(spark, edges_per_shard):
+@pytest.mark.parametrize("links_per_shard", [7, 1000], ids=["hubs split", "hubs whole"])
+def test_page_rank_with_dead_ends_a_trap_and_lone_nodes(spark, links_per_shard):
     chance = random.Random(1)
     nodes = list(range(60))
     edges = [(0, target, chance.randrange(1, 9)) for target in range(1, 50)]
@@ -50,7 +51,7 @@ def test_page_rank_with_dead_ends_a_trap_and_lone_nodes(spark, edges_per_shard):
     scores = page_rank(
         from_rows(spark, [(node,) for node in nodes], "node long"),
         from_rows(spark, edges, "source long, target long, weight long"),
-        edges_per_shard=edges_per_shard,
+        links_per_shard=links_per_shard,
     )
     assert dict(scores.collect()) == pytest.approx(exact_page_rank(nodes, edges), rel=1e-3)
 

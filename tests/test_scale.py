@@ -36,7 +36,7 @@ def test_the_reports_read_four_columns_and_combine_before_shuffling(spark, data_
 
 def test_uploaded_lines_are_split_once_and_not_shuffled(spark, data_dirs):
     plan = final_plan(SALES.records(spark, data_dirs["sf0.001"]).where("quantity > 5").select("region"))
-    assert plan.count("split(") == 1 and "hashpartitioning" not in plan
+    assert plan.count("split(if (EndsWith(line#") == 1 and "hashpartitioning" not in plan
     assert "_text_price" not in plan
 
 

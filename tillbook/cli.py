@@ -3,14 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tillbook import schemas
 from tillbook.catalog import all_queries
-from tillbook.plans.batch import READERS, run_batch
+from tillbook.plans.batch import READERS, read_inputs, run_batch
 from tillbook.plans.launcher import launch
 from tillbook.plans.reconcile import reconcile
 from tillbook.reports.published import REPORTS
@@ -55,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="number of rows to print")
 
-    def command(name: str, run, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -96,8 +95,7 @@ def _launch(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the published reports against the inputs and each other."""
-    read = READERS[options.format]
-    sales, events = read(spark, options.sales, schemas.SALES), read(spark, options.events, schemas.EVENTS)
+    sales, events = read_inputs(spark, options.sales, options.events, options.format)
     checks = reconcile(sales, events, options.output).collect()
     for name, expected, actual, ok in checks:
         print(f"{'ok' if ok else 'FAILED':6} {name}: expected {expected}, found {actual}")

@@ -1,8 +1,5 @@
 """Segments of users who behave alike."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -10,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import is_event, present
 from tillbook.operators.aggregates import aggregate
+from tillbook.session import map_concurrently
 from tillbook.storage.scratch import materialize
 
 _EVENT_TYPES = ("view", "search", "tap", "scroll", "basket_add", "buy")
@@ -29,8 +27,7 @@ def behaviour_segments(
         return users.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(shares), outputCol="point").transform(users)
     k_means = KMeans(k=segments, maxIter=100, featuresCol="point", predictionCol="segment")
-    with ThreadPoolExecutor(_STARTS) as pool:
-        fit = inheritable_thread_target(events.sparkSession)(k_means.fit)
-        fits = [pool.submit(fit, points, {k_means.seed: seed + start}) for start in range(_STARTS)]
-    best = min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
+    starts = [{k_means.seed: seed + start} for start in range(_STARTS)]
+    models = map_concurrently(events.sparkSession, lambda start: k_means.fit(points, start), starts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("point")

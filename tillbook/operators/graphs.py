@@ -5,27 +5,16 @@ so plans stay short and a lost executor costs a few steps at most. No node's nei
 collected: a hub only meets aggregates, which combine early, and joins, which can be split.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import present
 from tillbook.operators.aggregates import aggregate, measure
-from tillbook.operators.caching import cached
 from tillbook.operators.reshape import project, stack
-from tillbook.session import fitted_shuffles, shuffle_partitions
 from tillbook.storage.scratch import Scratch, materialize
 
-# Edges of one source that PageRank keeps in one partition; a larger hub is split.
-EDGES_PER_SHARD = 500_000
-
-# How many steps are chained in one plan before the result is stored and checked.
+# How many hops are chained in one plan before the result is stored and checked.
 _HOPS_PER_TABLE = 3
-_RANK_STEPS_PER_TABLE = 8
-
-# The id of the extra node through which the walker leaves a dead end.
-_ANYWHERE = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -87,88 +76,3 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
             reached = scratch.store(nearest)
             horizon += _HOPS_PER_TABLE
         return materialize(reached)
-
-
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-3,
-    edges_per_shard: int = EDGES_PER_SHARD,
-) -> DataFrame:
-    """The PageRank ``score`` of every ``node``, each within the relative ``tolerance`` of its limit.
-
-    Edges are followed in proportion to their ``weight``; from a node without any the walker jumps.
-
-    The stopping rule is a guarantee. A score's error is the same non-negative linear function of the
-    last step's changes as the score is of the constant that each step adds to every node. So once no
-    change exceeds some fraction of that constant, no score is off by more than that fraction.
-    """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    # The error counts twice: in a score, and in the sum that scales all scores to 1.
-    settled = (1 - damping) * tolerance / (2 + tolerance)
-    spark = edges.sparkSession
-
-    with Scratch(spark) as scratch:
-        edges = scratch.store(project(edges, node="source", target="target", weight="weight"))
-        shards = F.ceil(F.count("weight") / edges_per_shard)
-        nodes = aggregate(stack([nodes, edges]), ["node"], out_weight=F.sum("weight"), shards=shards)
-        nodes = scratch.store(nodes.withColumn("id", F.monotonically_increasing_id()))
-        links = scratch.store(_walk_links(nodes, edges, edges_per_shard))
-        hubs = scratch.store(aggregate(links.where("shard > 0"), ["id"], last_shard=F.max("shard")))
-        keys = ["id"] if hubs.isEmpty() else ["id", "shard"]
-        # Changes travel along the links just as scores do, so steps need not be compared.
-        inflow = [
-            (1 - damping + damping * F.expr("sum(score * share)")).alias("score"),
-            (damping * F.expr("sum(change * share)")).alias("change"),
-        ]
-
-        def step(scores: DataFrame) -> DataFrame:
-            if "shard" in keys:
-                every_shard = F.expr("explode(sequence(0, coalesce(last_shard, 0)))")
-                scores = scores.join(hubs, "id", "left").withColumn("shard", every_shard)
-            sent = links.join(scores.hint("merge"), keys)
-            return sent.groupBy("target").agg(*inflow).withColumnRenamed("target", "id")
-
-        # The first step starts from a score of 1 everywhere.
-        first = damping * (F.sum("share") - 1)
-        scores = aggregate(links, [F.col("target").alias("id")], score=1 + first, change=first)
-        with fitted_shuffles(spark, links.count() // edges_per_shard):
-            # Partitioned and sorted once, so that each step shuffles scores but never the links.
-            links = links.repartition(shuffle_partitions(spark), *keys).sortWithinPartitions(*keys)
-            with cached(links):
-                change = math.inf
-                while change > settled:
-                    for _ in range(_RANK_STEPS_PER_TABLE):
-                        scores = step(scores)
-                    scores = scratch.store(scores)
-                    state = measure(
-                        scores,
-                        change=F.zeroifnull(F.max(F.abs("change"))),
-                        total=F.sum(F.when(F.col("id") != _ANYWHERE, F.col("score"))),
-                    )
-                    change = state.change
-        share = F.col("score") / F.lit(state.total)
-        return materialize(project(nodes.join(scores, "id"), node="node", score=share))
-
-
-def _walk_links(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataFrame:
-    """The walk's links between node ids: (``id``, ``shard``, ``target``, ``share``).
-
-    Dead ends lead to one extra node, which leads to all nodes alike. That gives the same proportions
-    as jumping from them, without a sum over all scores between the steps.
-    """
-    count = max(nodes.count(), 1)
-    targets = project(nodes, target="node", target_id="id")
-    followed = (
-        edges.join(nodes, "node")
-        .join(targets, "target")
-        .selectExpr("id", "shards", "target_id AS target", "weight / out_weight AS share")
-    )
-    anywhere = F.lit(_ANYWHERE)
-    dead_ends = project(nodes.where("shards = 0"), id="id", shards=F.lit(1), target=anywhere, share=F.lit(1.0))
-    shards = F.lit(math.ceil(count / edges_per_shard))
-    jumps = project(nodes, id=anywhere, shards=shards, target="id", share=F.lit(1 / count))
-    links = stack([followed, dead_ends, jumps])
-    return links.selectExpr("id", "pmod(xxhash64(target), shards) AS shard", "target", "share")

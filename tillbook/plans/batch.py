@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tillbook import schemas
 from tillbook.plans.report_run import run_reports
 from tillbook.reports.published import REPORTS
+from tillbook.session import map_concurrently
 from tillbook.sources.csv_folders import read_csv, read_csv_by_header
 from tillbook.sources.uploads import read_records
 from tillbook.storage import paths
@@ -31,6 +32,12 @@ READERS: dict[str, Callable[[SparkSession, str, StructType], DataFrame]] = {
 }
 
 
+def read_inputs(spark: SparkSession, sales_path: str, events_path: str, input_format: str) -> list[DataFrame]:
+    """The typed sales and events, from two paths in one of the forms of ``READERS``."""
+    inputs = [(sales_path, schemas.SALES), (events_path, schemas.EVENTS)]
+    return map_concurrently(spark, lambda source: READERS[input_format](spark, *source), inputs)
+
+
 def run_batch(
     spark: SparkSession,
     sales_path: str,
@@ -44,8 +51,7 @@ def run_batch(
     for source in (sales_path, events_path):
         for report in REPORTS:
             paths.refuse_overlap(spark, source, report.folder(output_dir))
-    read = READERS[input_format]
-    sales, events = read(spark, sales_path, schemas.SALES), read(spark, events_path, schemas.EVENTS)
+    sales, events = read_inputs(spark, sales_path, events_path, input_format)
     summary = run_reports(sales, events, output_dir, run_time)
     summary.show(truncate=False)
     print(f"Published {len(REPORTS)} reports to {output_dir} in {time.monotonic() - started:.1f} s")

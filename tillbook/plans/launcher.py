@@ -8,6 +8,7 @@ from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import from_rows, stack, stack_labelled
 from tillbook.plans.batch import run_batch
 from tillbook.reports.published import REPORTS
+from tillbook.session import map_concurrently
 from tillbook.sources.manifest import folder_manifest
 from tillbook.sources.staging import stage_uploads
 from tillbook.sources.tables import EVENTS, SALES
@@ -31,8 +32,8 @@ def launch(
     data = {dataset.name: paths.join(staging_dir, dataset.name) for dataset in (SALES, EVENTS)}
     reports = {report.name: report.folder(output_dir) for report in REPORTS}
 
-    stage_uploads(sales_uploads, data[SALES.name])
-    stage_uploads(event_uploads, data[EVENTS.name])
+    uploads = {SALES.name: sales_uploads, EVENTS.name: event_uploads}
+    map_concurrently(spark, lambda name: stage_uploads(uploads[name], data[name]), list(data))
     staged = _show_files(spark, data)
 
     paths.make_folder(spark, output_dir)

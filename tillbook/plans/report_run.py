@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from tillbook.operators.caching import cached
 from tillbook.reports.definitions import daily_sales, device_counts, summary
 from tillbook.reports.published import DEVICE_REPORT, REPORTS, SALES_REPORT, SUMMARY_REPORT, Report
+from tillbook.session import sql_defaults
 from tillbook.storage import paths
 
 log = logging.getLogger(__name__)
 
+# Lets adaptive execution shrink a cached report to the few partitions that it needs.
+_COMPACT_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class RunStopped(RuntimeError):
     """The run ended before all reports were published. Running it again repairs the output."""
@@ -68,7 +72,8 @@ class ReportRun:
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         self.protect(rows)
-        return self._caches.enter_context(cached(rows))
+        with sql_defaults(rows.sparkSession, _COMPACT_CACHE):
+            return self._caches.enter_context(cached(rows))
 
     def _publish(self, report: Report, rows: DataFrame, count_column: str) -> DataFrame:
         published = report.publish(rows, self.output_dir)

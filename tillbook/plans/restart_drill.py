@@ -10,6 +10,7 @@ from tillbook.operators.reshape import from_rows
 from tillbook.plans.reconcile import published_totals
 from tillbook.plans.report_run import RunStopped, run_reports
 from tillbook.reports.published import SALES_REPORT
+from tillbook.session import map_concurrently
 from tillbook.sources.uploads import Version, read_records
 
 log = logging.getLogger(__name__)
@@ -25,9 +26,9 @@ def restart_drill(sales_uploads: DataFrame, event_uploads: DataFrame, output_dir
     """
     spark = sales_uploads.sparkSession
 
-    def inputs(version: Version) -> tuple[DataFrame, DataFrame]:
-        sales = read_records(sales_uploads, schemas.SALES, version)
-        return sales, read_records(event_uploads, schemas.EVENTS, version)
+    def inputs(version: Version) -> list[DataFrame]:
+        sources = [(sales_uploads, schemas.SALES), (event_uploads, schemas.EVENTS)]
+        return map_concurrently(spark, lambda source: read_records(*source, version), sources)
 
     def attempt(run_no: int, sales: DataFrame, events: DataFrame, stop: bool = False) -> tuple:
         completed = True

@@ -8,7 +8,7 @@ from tillbook.quality.sales_history import duplicate_impact, reporting_gaps
 from tillbook.quality.validation import screen_event_files, screen_sales
 from tillbook.quality.values import column_profile, spellings
 from tillbook.reports.definitions import DEVICE_KEYS
-from tillbook.sources.tables import DATASETS, EVENTS, SALES
+from tillbook.sources.tables import DATASETS, EVENTS, SALES, for_both_datasets
 from tillbook.storage.scratch import output_folder
 
 
@@ -31,14 +31,12 @@ def event_file_validation(
 
 def header_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every upload's header with the declared schema."""
-    drift = {d.name: header_drift(d.uploads(spark, data_dir), d.schema) for d in DATASETS}
-    return stack_labelled("dataset", drift)
+    return for_both_datasets(spark, lambda d: header_drift(d.uploads(spark, data_dir), d.schema))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late the records of each dataset arrive."""
-    delays = {d.name: arrival_delays(d.records(spark, data_dir), d.time_column) for d in DATASETS}
-    return stack_labelled("dataset", delays)
+    return for_both_datasets(spark, lambda d: arrival_delays(d.records(spark, data_dir), d.time_column))
 
 
 def sales_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:

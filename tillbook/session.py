@@ -1,17 +1,18 @@
 """Sessions and their settings. The library works in any session that it is given."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Applied unless spark-submit, spark-defaults.conf or the caller chose a value.
-_SQL_DEFAULTS = {
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Lets adaptive execution shrink a cached report to the few partitions it needs.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -21,12 +22,18 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Get or create a session, leaving the master and executor sizes to the deployment."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def map_concurrently[Item, Result](
+    spark: SparkSession, function: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run independent Spark work side by side, so that one job's last tasks do not idle the cluster."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        # Wrapped once per item, because each thread needs its own copy of the job properties.
+        started = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+    return [outcome.result() for outcome in started]
 
 
 @contextmanager

@@ -15,6 +15,9 @@ from tillbook.sources.binding import bind_columns, column_layout
 from tillbook.storage import paths
 from tillbook.storage.scratch import materialize
 
+# A line of plain names, one of them a declared column. Records have digits, so they fail at once.
+_LIKE_A_HEADER = rf'^(?=[A-Za-z_", ]*+\r?$).*\b({"|".join(schemas.SALES.names + schemas.EVENTS.names)})\b'
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files that all have the same header; a file with another one fails the read.
@@ -34,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files whose headers may differ, binding the columns of each file by its own.
 
-    This costs two more passes over the text than ``read_csv``; neither parses or shuffles it.
+    Finding the headers costs one more pass than ``read_csv``, which neither parses nor shuffles the text.
     """
     lines = text_lines(spark, path)
     layout = column_layout(_headers(lines), schema)
@@ -112,17 +115,27 @@ def _with_place(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """The first non-blank line of each file."""
+    """Each file's ``header``, its first non-blank line, and whether that text ``may_repeat`` in the file.
+
+    The header is not known until the pass is over, so the pass counts the lines that look like one. If
+    the header is the only such line, it certainly does not repeat.
+    """
     placed = _with_place(lines.where(has_content("line")))
-    return materialize(aggregate(placed, ["path"], header=F.min_by("line", F.struct("offset", "row"))))
+    header = F.min_by("line", F.struct("offset", "row"))
+    look_alikes = F.count_if(F.col("line").rlike(_LIKE_A_HEADER))
+    may_repeat = (look_alikes > 1) | ~header.rlike(_LIKE_A_HEADER)
+    return materialize(aggregate(placed, ["path"], header=header, may_repeat=may_repeat))
 
 
 def _record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The non-blank lines less one header per file, with the columns of ``headers``.
 
     Text files have no line numbers that hold from one scan to the next, so the header is known by
-    its text. Further lines with that text are records, and are put back.
+    its text. Further lines with that text are records; if there can be any, another pass finds them.
     """
     lines = lines.where(has_content("line")).select("path", "line").join(headers, "path")
+    records = lines.where("line != header")
+    if headers.where("may_repeat").isEmpty():
+        return records
     once = headers.withColumn("line", F.col("header")).select(lines.columns)
-    return lines.where("line != header").unionByName(lines.where("line = header").exceptAll(once))
+    return records.unionByName(lines.where("line = header").exceptAll(once))

@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.csv_fields import line_content
-from tillbook.operators.reshape import stack_labelled
 from tillbook.sources.csv_folders import read_csv_by_header, read_lines
 from tillbook.sources.inference import infer_column_types
 from tillbook.sources.manifest import upload_manifest
 from tillbook.sources.staging import stage_uploads
-from tillbook.sources.tables import DATASETS, SALES
+from tillbook.sources.tables import SALES, Dataset, for_both_datasets
 from tillbook.sources.uploads import split_deliveries
 from tillbook.storage import paths
 from tillbook.storage.scratch import output_folder
@@ -25,14 +24,12 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that inference gives each column of each current file, to set against the declared."""
-    types = {d.name: infer_column_types(d.uploads(spark, data_dir)) for d in DATASETS}
-    return stack_labelled("dataset", types)
+    return for_both_datasets(spark, lambda dataset: infer_column_types(dataset.uploads(spark, data_dir)))
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of both datasets with its number of uploads, its size and its record count."""
-    manifests = {d.name: upload_manifest(d.uploads(spark, data_dir)) for d in DATASETS}
-    return stack_labelled("dataset", manifests)
+    return for_both_datasets(spark, lambda dataset: upload_manifest(dataset.uploads(spark, data_dir)))
 
 
 def stage_dataset(
@@ -43,10 +40,11 @@ def stage_dataset(
 ) -> DataFrame:
     """Land both datasets in two deliveries, and return the non-blank lines that storage then holds."""
     root = output_folder(spark, output_dir)
-    staged = {}
-    for dataset in DATASETS:
+
+    def land(dataset: Dataset) -> DataFrame:
         folder = paths.join(root, dataset.name)
         for delivery in split_deliveries(dataset.uploads(spark, data_dir), [second_delivery_from]):
             stage_uploads(delivery, folder, [dataset.uploads_path(data_dir)])
-        staged[dataset.name] = read_lines(spark, folder)
-    return stack_labelled("dataset", staged).withColumn("line", line_content("line"))
+        return read_lines(spark, folder)
+
+    return for_both_datasets(spark, land).withColumn("line", line_content("line"))

@@ -1,11 +1,14 @@
 """The two datasets, and the four Parquet tables in which a data folder keeps them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.operators.reshape import stack_labelled
+from tillbook.session import map_concurrently
 from tillbook.sources.uploads import Version, read_records
 from tillbook.storage import paths
 
@@ -44,3 +47,9 @@ class Dataset:
 SALES = Dataset("sales", schemas.SALES, "date", "sales_data", "sales_csv")
 EVENTS = Dataset("events", schemas.EVENTS, "timestamp", "user_events", "events_csv")
 DATASETS = (SALES, EVENTS)
+
+
+def for_both_datasets(spark: SparkSession, job: Callable[[Dataset], DataFrame]) -> DataFrame:
+    """Run a job on the sales and on the events, and stack its results behind the column ``dataset``."""
+    results = map_concurrently(spark, job, DATASETS)
+    return stack_labelled("dataset", {d.name: rows for d, rows in zip(DATASETS, results, strict=True)})

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import present
 from tillbook.operators.aggregates import aggregate
-from tillbook.operators.graphs import hop_distances, page_rank
+from tillbook.operators.graphs import hop_distances
 from tillbook.operators.itemsets import frequent_sets
+from tillbook.operators.pagerank import page_rank
 from tillbook.operators.reshape import project
 from tillbook.operators.sequences import value_changes
 from tillbook.storage.scratch import materialize
