@@ -71,17 +71,20 @@ def sales_rows(chance: random.Random, count: int) -> list[tuple]:
 
 def event_rows(chance: random.Random, count: int) -> list[tuple]:
     # Two of the days are those on which summer time begins and ends in the tests' time zone.
-    days = [datetime(2023, 10, 22) + timedelta(days=n) for n in (0, 1, 6, 7, 8, 9, 10, 14, 29, 30, 44, 47, 50)]
+    steps = (0, 1, 6, 7, 8, 9, 10, 14, 29, 30, 44, 47, 50)
+    days = [datetime(2023, 10, 22) + timedelta(days=step) for step in steps]
     days = days * 8 + [datetime(1969, 12, 31, 22), datetime(2023, 3, 12), datetime(2033, 5, 5)]
     offsets = [0, 0, 0, 0, 1, -1, 60, 61, 0.5, -0.25]
     rows = []
     for _ in range(count):
         session = chance.randrange(150)
         user = chance.choice([f"u{session // 2}"] * 40 + [f"u{session // 2 + 1}"])
-        ids = chance.choice([(user, f"s{session}")] * 12 + [("guest", "endless")] * 7 + [("011", ""), ("0011", "")])
+        special = [("guest", "endless")] * 7 + [("011", ""), ("0011", "")]
+        user_id, session_id = chance.choice([(user, f"s{session}")] * 12 + special)
         time = chance.choice(days) + timedelta(seconds=900 * chance.randrange(12) + chance.choice(offsets))
-        user_id = chance.choice([ids[0]] * 50 + [""])
-        rows.append((user_id, chance.choice(_KINDS), time, chance.choice(_PAGES), ids[1], chance.choice(_DEVICES)))
+        user_id = chance.choice([user_id] * 50 + [""])
+        kind, page, device = map(chance.choice, (_KINDS, _PAGES, _DEVICES))
+        rows.append((user_id, kind, time, page, session_id, device))
     return _roughen(chance, rows)
 
 

@@ -33,7 +33,8 @@ def test_money_rounds_halves_away_from_zero(spark):
 
 
 def test_money_text_is_plain(spark):
-    cases = {100.0: "100.0", 12345678.5: "12345678.5", 12.34: "12.34", -0.001: "0.0", -4.0: "-4.0", None: None}
+    cases = {100.0: "100.0", 12345678.5: "12345678.5", 12.34: "12.34", -0.001: "0.0", -4.0: "-4.0"}
+    cases[None] = None
     assert_maps(spark, money.money_text("x"), "double", cases)
 
 
@@ -61,7 +62,7 @@ def test_labels_fold_by_spaces_form_and_case(spark):
 
 
 def test_only_spaces_before_the_line_end_are_blank(spark):
-    cases = {None: False, "": False, "  ": False, " \r": False, "\t": True, "\r\r": True, "\r ": True, ",": True}
+    cases = dict.fromkeys([None, "", "  ", " \r"], False) | dict.fromkeys(["\t", "\r\r", "\r ", ","], True)
     assert_maps(spark, csv_fields.has_content("x"), "string", cases)
 
 

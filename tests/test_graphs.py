@@ -38,7 +38,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 def test_distances_follow_direction_and_take_shortcuts(spark):
     edges = [*pairwise(range(15)), (2, 5), (9, 1), (99, 0), (3, 3)]
-    found = hop_distances(from_rows(spark, edges, "source long, target long"), from_rows(spark, [(0,)], "node long"))
+    start = from_rows(spark, [(0,)], "node long")
+    found = hop_distances(from_rows(spark, edges, "source long, target long"), start)
     assert_rows(found, [(node, node if node < 5 else node - 2) for node in range(15)])
 
 
@@ -68,7 +69,8 @@ def test_page_scores_are_within_a_thousandth(spark, data_dirs, data):
 
 def test_frequent_sets_equal_counting_every_subset(spark):
     chance = random.Random(1)
-    baskets = [set(chance.choices("abcdefghij", k=chance.randrange(1, 6))) for _ in range(93)] + [set("abcdxyz")] * 7
+    baskets = [set(chance.choices("abcdefghij", k=chance.randrange(1, 6))) for _ in range(93)]
+    baskets += [set("abcdxyz")] * 7
     counts = Counter(s for basket in baskets for n in range(2, 8) for s in combinations(sorted(basket), n))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket] * 2
     frame = from_rows(spark, [*rows, (None, "a"), (1000, None)], "basket long, item string")

@@ -70,8 +70,10 @@ def test_the_archive_replaces_one_origin_and_reads_one_day_alone(spark, tmp_path
         archive.store(events_frame(spark, [event(user="withdrawn", time=at(10**6))]), FILES)
         archive.store(events_frame(spark, [event(user="late")]), FILES)
     reopened = EventArchive(spark, str(tmp_path / "archive"), name="reopened_archive").read()
-    assert_rows(reopened.select("user_id", "origin"), [("old", HISTORY), ("undated", HISTORY), ("late", FILES)])
-    assert "PartitionFilters: [isnotnull(event_date" in final_plan(reopened.where("event_date = '2023-06-01'"))
+    expected = [("old", HISTORY), ("undated", HISTORY), ("late", FILES)]
+    assert_rows(reopened.select("user_id", "origin"), expected)
+    one_day = reopened.where("event_date = '2023-06-01'")
+    assert "PartitionFilters: [isnotnull(event_date" in final_plan(one_day)
 
 
 def test_merges_round_once_and_apply_once(spark, tmp_path, dies_at):
@@ -82,7 +84,11 @@ def test_merges_round_once_and_apply_once(spark, tmp_path, dies_at):
     assert store.read().where("action != 'kept'").isEmpty()
     store.merge(late, "late")
     store.merge(late, "late")
-    expected = [(None, None, 2, 0.01, 2, "updated"), (MONDAY, "N", 1, None, 1, "kept"), (TUESDAY, "N", 1, 1.0, 1, "inserted")]
+    expected = [
+        (None, None, 2, 0.01, 2, "updated"),
+        (MONDAY, "N", 1, None, 1, "kept"),
+        (TUESDAY, "N", 1, 1.0, 1, "inserted"),
+    ]
     assert_rows(store.read(), expected)
 
 

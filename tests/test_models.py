@@ -39,7 +39,10 @@ def area_under_curve(outcome, score):
 
 
 def product_visits(data_dir, when):
-    sql = f"SELECT user_id, page FROM user_events WHERE user_id IS NOT NULL AND page LIKE '/p/%' AND timestamp {when} '{CUTOFF}'"
+    sql = f"""
+        SELECT user_id, page FROM user_events
+        WHERE user_id IS NOT NULL AND page LIKE '/p/%' AND timestamp {when} '{CUTOFF}'
+    """
     visited = defaultdict(set)
     for user, page in run_sql(data_dir, sql)[1]:
         visited[user].add(page)
@@ -155,10 +158,13 @@ def test_crawls_too_short_for_the_rules_are_found_and_people_are_spared(spark):
     for length in (*range(18, 25), *range(25, 200, 10)):
         rows += session(f"crawler {length}", length, 1, ["view"], 5000)
     events = events_frame(spark, rows)
-    assert_rows(without_crawlers(events, crawler_scores(events)), [r for r in rows if "crawler" not in str(r[4])])
+    human = [row for row in rows if "crawler" not in str(row[4])]
+    assert_rows(without_crawlers(events, crawler_scores(events)), human)
 
 
-@pytest.mark.parametrize(("data", "lowest", "highest"), [("sf0.1", 0.005, 0.03), ("awkward", 0, 0), ("empty", 0, 0)])
+@pytest.mark.parametrize(
+    ("data", "lowest", "highest"), [("sf0.1", 0.005, 0.03), ("awkward", 0, 0), ("empty", 0, 0)]
+)
 def test_the_human_report_lacks_exactly_the_crawlers_events(spark, data_dirs, data, lowest, highest):
     total = EVENTS.history(spark, data_dirs[data]).count()
     flagged = queries.automated_traffic_detection(spark, data_dirs[data]).where("is_crawler")

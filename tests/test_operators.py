@@ -29,7 +29,8 @@ def many_partitions(spark):
 @pytest.fixture
 def numbers():
     chance = random.Random(1)
-    return [(chance.choice(["a", "a", "b", "", None]), chance.choice([5] * 9 + [*range(9)])) for _ in range(900)]
+    keys, values = ["a", "a", "b", "", None], [5] * 9 + [*range(9)]
+    return [(chance.choice(keys), chance.choice(values)) for _ in range(900)]
 
 
 @pytest.fixture
@@ -55,8 +56,9 @@ def test_positions_and_running_totals(spark, numbers):
 
 
 def test_ties_share_a_rank(spark, numbers):
+    groups = {group: [value for key, value in numbers if key == group] for group, _ in numbers}
     expected = [
-        (key, value, 1 + sum(k == key and v > value for k, v in numbers), sum(v for k, v in numbers if k == key))
+        (key, value, 1 + sum(other > value for other in groups[key]), sum(groups[key]))
         for key, value in numbers
     ]
     assert_rows(with_rank(from_rows(spark, numbers, "key string, value long"), ["key"], "value"), expected)
@@ -75,7 +77,8 @@ def test_asof_join_finds_the_nearest_row(spark, steps, direction, tolerance):
 
     def nearest(key, time):
         reach = timedelta.max if tolerance is None else tolerance
-        near = [(t, v) for (k, t), v in right.items() if k == key and timedelta(0) <= sign * (t - time) <= reach]
+        own = [(t, v) for (k, t), v in right.items() if k == key]
+        near = [(t, v) for t, v in own if timedelta(0) <= sign * (t - time) <= reach]
         return min(near, key=lambda found: abs(found[0] - time), default=(None, None))
 
     joined = asof_join(
@@ -94,25 +97,28 @@ def test_asof_join_finds_the_nearest_row(spark, steps, direction, tolerance):
 def test_value_changes_do_not_depend_on_which_keys_are_split(spark, steps, hot_rows):
     ordered = sorted(step for step in steps if step[0] is not None)
     expected = [(a[0], a[2], b[2]) for a, b in pairwise(ordered) if a[0] == b[0] and a[2] != b[2]]
-    frame = from_rows(spark, [*steps, ("a", None, "q"), ("a", at(0), None)], "k string, t timestamp_ntz, v string")
+    incomplete = [("a", None, "q"), ("a", at(0), None)]
+    frame = from_rows(spark, steps + incomplete, "k string, t timestamp_ntz, v string")
     assert_rows(value_changes(frame, "k", "t", "v", hot_rows=hot_rows), expected)
 
 
 def test_only_the_large_key_takes_the_hot_path(spark):
-    rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999).alias("k"))
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 999) AS k")
     hot = by_key_size(rows, "k", ordinary=lambda frame: frame.limit(0), hot=lambda frame: frame)
     assert_rows(hot.groupBy("k").count(), [(-1, 100_000)])
 
 
 def test_key_measures_reach_hot_and_ordinary_rows(spark, steps):
     rows = [step[:2] for step in steps if step[0] is not None]
-    measured = with_key_measure(from_rows(spark, rows, "k string, t timestamp_ntz"), "k", "first", F.min("t"), 100)
+    frame = from_rows(spark, rows, "k string, t timestamp_ntz")
+    measured = with_key_measure(frame, "k", "first", F.min("t"), hot_rows=100)
     assert_rows(measured, [(key, time, min(t for k, t in rows if k == key)) for key, time in rows])
 
 
 def test_a_long_span_carries_its_run_past_shorter_ones(spark):
     spans = [(0, 100), (10, 20), (110, 110), (120.5, 130)]
-    frame = from_rows(spark, [("k", at(a), at(b)) for a, b in spans], "k string, a timestamp_ntz, b timestamp_ntz")
+    rows = [("k", at(start), at(end)) for start, end in spans]
+    frame = from_rows(spark, rows, "k string, a timestamp_ntz, b timestamp_ntz")
     runs = with_run_start(frame, ["k"], "a", "b", timedelta(seconds=10)).orderBy("a")
     assert [row.run_start for row in runs.collect()] == [at(0), at(0), at(0), at(120.5)]
 

@@ -8,12 +8,12 @@ from pathlib import Path
 import pytest
 
 from tests.support import EVENTS_HEADER, SALES_HEADER, final_plan
-from tillbook import cli, schemas
+from tillbook import cli
+from tillbook.plans.batch import read_inputs
 from tillbook.plans.reconcile import reconcile
 from tillbook.plans.report_run import ReportRun, RunStopped, run_reports
 from tillbook.reports.definitions import summary
 from tillbook.reports.published import SALES_REPORT
-from tillbook.sources.csv_folders import read_csv
 from tillbook.storage.paths import OverlapError
 
 EXPECTED = {
@@ -41,7 +41,12 @@ EXPECTED = {
 @pytest.fixture
 def folder(tmp_path):
     files = {
-        "sales": [SALES_HEADER, "2024-01-02,East,p,1,0.125,r", "2024-01-01,North,p,2,2.5,r", "2024-01-01,North,p,3,2.5,r"],
+        "sales": [
+            SALES_HEADER,
+            "2024-01-02,East,p,1,0.125,r",
+            "2024-01-01,North,p,2,2.5,r",
+            "2024-01-01,North,p,3,2.5,r",
+        ],
         "events": [EVENTS_HEADER, "07,view,,/,s,phone", "007,view,,/,s,phone", "07,buy,,/,s,pad"],
     }
     for name, lines in files.items():
@@ -52,7 +57,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def inputs(spark, folder):
-    return read_csv(spark, f"{folder}/sales", schemas.SALES), read_csv(spark, f"{folder}/events", schemas.EVENTS)
+    return read_inputs(spark, f"{folder}/sales", f"{folder}/events", "uniform-csv")
 
 
 def published(folder):
@@ -105,6 +110,12 @@ def test_reconciling_finds_a_stopped_run_and_a_restart_repairs_it(inputs, folder
     assert len(list(folder.glob("out/*/*.csv"))) == 3
 
 
+def test_reports_that_were_never_published_fail_their_checks(inputs, folder):
+    with pytest.raises(RunStopped):
+        run_reports(*inputs, f"{folder}/out", stop_after=lambda report: True)
+    assert failed_checks(*inputs, folder) == {"event_rows", "summary_quantity", "summary_revenue"}
+
+
 def test_nothing_is_published_if_a_report_would_replace_an_input(spark, folder):
     inside = folder / "out" / "summary_report"
     inside.mkdir(parents=True)
@@ -115,8 +126,9 @@ def test_nothing_is_published_if_a_report_would_replace_an_input(spark, folder):
 
 
 def test_launching_twice_gives_the_same_reports(spark, folder, capsys):
+    options = [*folder_options(folder), "--staging", f"{folder}/data", "--run-time", "42"]
     for _ in range(2):
-        assert command(spark, "launch", *folder_options(folder), "--staging", f"{folder}/data", "--run-time", "42") == 0
+        assert command(spark, "launch", *options) == 0
         assert published(folder) == EXPECTED
     capsys.readouterr()
     command(spark, "manifest", f"{folder}/data/sales")
@@ -141,9 +153,10 @@ def test_the_query_command_saves_a_result(spark, data_dirs, tmp_path):
 
 @pytest.mark.parametrize(("sales", "exit_code", "reports"), [("sales", 0, EXPECTED), ("missing", 1, {})])
 def test_the_process_reports_its_outcome(folder, sales, exit_code, reports):
-    arguments = ["--master", "local[2]", "report", *folder_options(folder), "--sales", f"{folder}/{sales}"]
+    session = ["--master", "local[2]", "--conf", "spark.ui.enabled=false"]
+    arguments = ["report", *folder_options(folder), "--sales", f"{folder}/{sales}", "--run-time", "42"]
     finished = subprocess.run(
-        [sys.executable, "-m", "tillbook", "--conf", "spark.ui.enabled=false", *arguments, "--run-time", "42"],
+        [sys.executable, "-m", "tillbook", *session, *arguments],
         cwd=Path(cli.__file__).parents[1],
         capture_output=True,
         text=True,

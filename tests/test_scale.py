@@ -66,7 +66,8 @@ def test_event_filters_reach_the_scan(spark, plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["sorted_event_export", "product_revenue_pareto", "sales_rep_ranking", "active_users", "page_analysis"]
+    "name",
+    ["sorted_event_export", "product_revenue_pareto", "sales_rep_ranking", "active_users", "page_analysis"],
 )
 def test_large_results_never_meet_in_one_partition(plan_of, name):
     assert "SinglePartition" not in plan_of(name)

@@ -46,7 +46,8 @@ def test_a_sink_does_not_replace_its_own_input(spark, tmp_path, write):
 def test_a_partitioned_table_is_replaced_whole_in_any_session(spark, tmp_path):
     with sql_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         write_parquet(from_rows(spark, [("a", 1)], COLUMNS), str(tmp_path), ["value"])
-        assert_rows(write_parquet(from_rows(spark, [("b", 2)], COLUMNS), str(tmp_path), ["value"]), [("b", 2)])
+        stored = write_parquet(from_rows(spark, [("b", 2)], COLUMNS), str(tmp_path), ["value"])
+    assert_rows(stored, [("b", 2)])
 
 
 def test_a_table_replaces_an_earlier_one_and_a_folder_left_behind(spark, tmp_path):

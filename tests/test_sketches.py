@@ -60,7 +60,8 @@ def test_quantiles_are_amounts_near_their_rank(spark, data_dir):
         count, *quantiles = found[month, region]
         assert count == len(amounts)
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last, slack = bisect_left(amounts, value) + 1, bisect_right(amounts, value), count / 1000 + 1
+            first, last = bisect_left(amounts, value) + 1, bisect_right(amounts, value)
+            slack = count / 1000 + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 

@@ -46,7 +46,8 @@ def test_differing_headers_fail_the_plain_reader_but_not_the_other(spark, tmp_pa
 
 
 def test_the_header_is_found_in_a_file_of_many_splits(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("\n" * 500 + "quantity\n" + "\n".join(map(str, range(500))) + "\nquantity")
+    lines = [*[""] * 500, "quantity", *map(str, range(500)), "quantity"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
     with sql_settings(spark, SMALL_SPLITS):
         quantities = read_csv_by_header(spark, str(tmp_path), schemas.SALES).select("quantity")
         assert_rows(quantities, [(quantity,) for quantity in (*range(500), None)])
@@ -73,7 +74,8 @@ def test_staging_keeps_bytes_and_replaces_only_by_newer_uploads(spark, tmp_path)
         stage_uploads(uploads_frame(spark, *delivery), str(folder))
     assert staged_text(folder, "kept") == ['h\r\n 1 \n\n"2"\n']
     assert staged_text(folder, "shortened") == ["h\n"]
-    assert_rows(folder_manifest(spark, str(folder)), [("kept", 12, 2), ("shortened", 2, 0), ("emptied", 1, 0)])
+    expected = [("kept", 12, 2), ("shortened", 2, 0), ("emptied", 1, 0)]
+    assert_rows(folder_manifest(spark, str(folder)), expected)
 
 
 def test_a_long_file_is_staged_in_parts_that_each_have_the_header(spark, tmp_path):
@@ -96,7 +98,8 @@ def test_staging_refuses_to_touch_its_source(spark, tmp_path, destination):
 
 
 def test_the_manifest_lists_empty_files_but_no_markers(spark, tmp_path):
-    for name, text in {"a b.csv": "h\n1\n\n2\n", "header.csv": "h\n", "empty.csv": "", "_SUCCESS": ""}.items():
+    files = {"a b.csv": "h\n1\n\n2\n", "header.csv": "h\n", "empty.csv": "", "_SUCCESS": ""}
+    for name, text in files.items():
         (tmp_path / name).write_text(text)
     expected = [("a b.csv", 7, 2), ("header.csv", 2, 0), ("empty.csv", 0, 0)]
     assert_rows(folder_manifest(spark, str(tmp_path)), expected)

@@ -79,18 +79,38 @@ def test_late_events_extend_and_join_visits(spark, tmp_path):
     job = VisitsStream(spark, str(tmp_path))
 
     def visits_after(*seconds):
-        return feed(job, events_frame(spark, [event(time=at(s)) for s in seconds])).drop("user_id", "buy_count")
+        events = events_frame(spark, [event(time=at(s)) for s in seconds])
+        return feed(job, events).drop("user_id", "buy_count")
 
     assert_rows(visits_after(0, 3600, 5400.5), [(at(s), at(s), 1) for s in (0, 3600, 5400.5)])
     assert_rows(visits_after(1800), [(at(0), at(3600), 3), (at(5400.5), at(5400.5), 1)])
     assert_rows(visits_after(-1800, 3600, 3601), [(at(-1800), at(5400.5), 7)])
 
 
+def test_visits_are_found_again_across_midnight_and_over_several_days(spark, tmp_path):
+    job = VisitsStream(spark, str(tmp_path))
+    midnight = DAY // 2
+    batches = [
+        {"owl": [midnight - 1], "lark": [midnight + 1799], "guest": range(0, 5 * DAY + 1, 1800)},
+        {"owl": [midnight + 1799], "guest": [3 * DAY + 1]},
+        {"lark": [midnight - 1800, midnight - 1]},
+    ]
+    for batch in batches:
+        feed(job, events_frame(spark, [event(user=u, time=at(s)) for u in batch for s in batch[u]]))
+    expected = [
+        ("owl", at(midnight - 1), at(midnight + 1799), 2, 0),
+        ("lark", at(midnight - 1800), at(midnight + 1799), 3, 0),
+        ("guest", at(0), at(5 * DAY), 242, 0),
+    ]
+    assert_rows(job.read(), expected)
+
+
 def test_a_purchase_may_arrive_before_or_after_its_basket(spark, tmp_path):
     job = BasketStream(spark, str(tmp_path))
 
     def outcomes_after(kind, *seconds):
-        return feed(job, events_frame(spark, [event(kind, at(s)) for s in seconds])).select("added_at", "bought_at")
+        events = events_frame(spark, [event(kind, at(s)) for s in seconds])
+        return feed(job, events).select("added_at", "bought_at")
 
     assert_rows(outcomes_after("buy", 3599), [])
     assert_rows(outcomes_after("basket_add", 1798, 1799), [(at(1798), None), (at(1799), at(3599))])
@@ -100,7 +120,8 @@ def test_a_purchase_may_arrive_before_or_after_its_basket(spark, tmp_path):
 def test_the_newest_upload_wins_even_if_it_comes_first_and_is_empty(spark, tmp_path):
     job = FileIngestStream(spark, str(tmp_path))
     feed(job, uploads_frame(spark, upload("a", at(1), []), upload("b", at(0), ["user_id", "old"])))
-    stored = feed(job, uploads_frame(spark, upload("a", at(0), ["user_id", "x"]), upload("b", at(1), ["user_id", "007"])))
+    older, newer = upload("a", at(0), ["user_id", "x"]), upload("b", at(1), ["user_id", "007"])
+    stored = feed(job, uploads_frame(spark, older, newer))
     assert_rows(stored.select("file_name", "user_id"), [("b", "007")])
 
 

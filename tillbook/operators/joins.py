@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.times import interval, time_slot
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import stack
-from tillbook.operators.sequences import SLOT
+
+# Cuts a year of a hot key into 35,000 pieces, which are still few enough to stitch in one task.
+_SLOT = timedelta(minutes=15)
 
 
 def join_null_safe(
@@ -30,7 +32,7 @@ def asof_join(
     right_time: str,
     direction: Literal["backward", "forward"] = "backward",
     tolerance: timedelta | None = None,
-    slot: timedelta = SLOT,
+    slot: timedelta = _SLOT,
 ) -> DataFrame:
     """Give each left row the right row of its key that is nearest in time, or nulls.
 

@@ -32,6 +32,16 @@ def sort_rows(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return ranges.sortWithinPartitions(*order).drop("_source")
 
 
+def sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The sorted rows with the number of their ``_range`` and a ``_row`` that counts up within it.
+
+    The bounds of the ranges come from a sample, so the rows are stored; every later pass, and every
+    retry, then sees the same ranges.
+    """
+    marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return checkpoint(sort_rows(frame, order).withColumns(marks))
+
+
 def first_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Each task passes on only its own first."""
     position = F.row_number().over(Window.orderBy(*order))
@@ -59,10 +69,7 @@ def with_position(
     ``grand_total``. This costs one more shuffle, after which the partitions are unordered.
     """
     value = F.lit(0) if accumulate is None else as_column(accumulate)
-    marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    # Range bounds come from a sample, so they are fixed on disk before anything is counted.
-    rows = checkpoint(sort_rows(frame, order).withColumns(marks))
-
+    rows = sorted_ranges(frame, order)
     sizes = aggregate(rows, ["_range"], rows=F.count("*"), first=F.min("_row"), total=F.sum(value))
     ranges = Window.orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)

@@ -20,6 +20,12 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def project(frame: DataFrame, **columns: ColumnOrName) -> DataFrame:
     """Select columns and expressions under the given names."""
     return frame.select([as_column(column).alias(name) for name, column in columns.items()])

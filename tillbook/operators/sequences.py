@@ -1,9 +1,4 @@
-"""Operators on the rows of a key in time order.
-
-One key, such as a shared account or a session that never ends, may hold a large share of all rows.
-Its rows are never sorted in one task. They are handled per (key, time slot), and the slots are then
-stitched together from a row or two each, whose number depends on the calendar, not on the traffic.
-"""
+"""Operators on the rows of a key in time order."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -12,36 +7,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import present
-from tillbook.functions.times import interval, time_slot
+from tillbook.functions.times import interval
+from tillbook.operators.aggregates import aggregate
+from tillbook.operators.ordering import sorted_ranges
 from tillbook.operators.skew import HOT_ROWS, by_key_size
 
-# Cuts a year of a hot key into 35,000 pieces, which are still few enough to stitch in one task.
-SLOT = timedelta(minutes=15)
-
 
-def value_changes(
-    frame: DataFrame, key: str, time: str, value: str, slot: timedelta = SLOT, hot_rows: int = HOT_ROWS
-) -> DataFrame:
+def value_changes(frame: DataFrame, key: str, time: str, value: str, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row (``key``, ``source``, ``target``) wherever a key's value differs from its last one.
 
     Rows are ordered by time and then by value. Rows with a null in any of the three are left out.
+
+    A hot key, such as a session that never ends, is not sorted in one task. Its rows are cut into
+    sorted ranges, which are then stitched together by their first and last values.
     """
-    whole_key = Window.partitionBy(key).orderBy(time, "target")
 
     def directly(steps: DataFrame) -> DataFrame:
-        return steps.withColumn("source", F.lag("target").over(whole_key))
-
-    def slot_by_slot(steps: DataFrame) -> DataFrame:
-        in_slot = Window.partitionBy(time_slot(time, slot), key).orderBy(time, "target")
-        neighbours = {"source": F.lag("target").over(in_slot), "next": F.lead("target").over(in_slot)}
-        steps = steps.distinct().withColumns(neighbours)
-        # The row before a slot's first one is the last one of the slot before.
-        ends = steps.withColumn("first", F.col("source").isNull()).where("first OR next IS NULL")
-        return steps.unionByName(directly(ends).where("first").drop("first")).drop("next")
+        before = F.lag("target").over(Window.partitionBy(key).orderBy(time, "target"))
+        return steps.select(key, before.alias("source"), "target")
+
+    def range_by_range(steps: DataFrame) -> DataFrame:
+        steps = sorted_ranges(steps, [key, time, "target"])
+        row_before = F.lag("target").over(Window.partitionBy("_range", key).orderBy("_row"))
+        inside = steps.select(key, row_before.alias("source"), "target")
+        first, last = F.min_by("target", "_row"), F.max_by("target", "_row")
+        ranges = aggregate(steps, [key, "_range"], target=first, last=last)
+        range_before = F.lag("last").over(Window.partitionBy(key).orderBy("_range"))
+        return inside.unionByName(ranges.select(key, range_before.alias("source"), "target"))
 
     steps = frame.where(present(key, time, value)).select(key, time, F.col(value).alias("target"))
-    paired = by_key_size(steps, key, directly, slot_by_slot, hot_rows)
-    return paired.where("source != target").select(key, "source", "target")
+    return by_key_size(steps, key, directly, range_by_range, hot_rows).where("source != target")
 
 
 def with_run_start(
@@ -50,6 +45,7 @@ def with_run_start(
     """Chain a key's time spans that lie at most ``gap`` apart; ``run_start`` begins each chain.
 
     A key's spans meet in one task, so reduce single events to one span per ``time_slot`` first.
+    Their number then depends on the calendar, not on the key's traffic.
     """
     in_order = Window.partitionBy(*keys).orderBy(start, end)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, exact_money
 from tillbook.operators.aggregates import aggregate
-from tillbook.operators.reshape import side_by_side
-from tillbook.reports.published import DEVICE_REPORT, SALES_REPORT, SUMMARY_REPORT
+from tillbook.operators.reshape import no_rows, side_by_side
+from tillbook.reports.published import DEVICE_REPORT, SALES_REPORT, SUMMARY_REPORT, Report
+from tillbook.storage import paths
 
 # Each check, with the total that is expected and the total that should equal it.
 _CHECKS = {
@@ -24,26 +25,33 @@ _CHECKS = {
 
 
 def published_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One row with the column totals of both published reports and the summary's four figures."""
+    """One row with the column totals of both published reports and the summary's four figures.
+
+    A report that was never published has null totals, like an empty one.
+    """
+
+    def rows(report: Report) -> DataFrame:
+        published = paths.exists(spark, report.folder(output_dir))
+        return report.read(spark, output_dir) if published else no_rows(spark, report.schema)
 
     def stated(metric: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col("value").try_cast(MONEY)))
 
     sales = aggregate(
-        SALES_REPORT.read(spark, output_dir),
+        rows(SALES_REPORT),
         [],
         sales_records=F.sum("transaction_count"),
         sales_quantity=F.sum("total_quantity"),
         sales_revenue=F.sum(exact_money("total_revenue")),
     )
     devices = aggregate(
-        DEVICE_REPORT.read(spark, output_dir),
+        rows(DEVICE_REPORT),
         [],
         event_records=F.sum("event_count"),
         event_users=F.sum("unique_users"),
     )
     summary = aggregate(
-        SUMMARY_REPORT.read(spark, output_dir),
+        rows(SUMMARY_REPORT),
         [],
         summary_quantity=stated("total_sales_quantity"),
         summary_revenue=stated("total_sales_revenue"),

@@ -6,8 +6,8 @@ from tillbook.operators.reshape import stack, stack_labelled
 from tillbook.quality.deliveries import arrival_delays, header_drift, restated_sales
 from tillbook.quality.sales_history import duplicate_impact, reporting_gaps
 from tillbook.quality.validation import screen_event_files, screen_sales
-from tillbook.quality.values import column_profile, spellings
-from tillbook.reports.definitions import DEVICE_KEYS
+from tillbook.quality.values import column_profile, spellings, with_usual_spelling
+from tillbook.reports.definitions import DEVICE_KEYS, daily_sales
 from tillbook.sources.tables import DATASETS, EVENTS, SALES, for_both_datasets
 from tillbook.storage.scratch import output_folder
 
@@ -64,3 +64,8 @@ def duplicate_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a region reported no sales."""
     return reporting_gaps(SALES.history(spark, data_dir))
+
+
+def clean_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales report with one spelling per region and without repeated rows."""
+    return daily_sales(with_usual_spelling(SALES.history(spark, data_dir), "region").distinct())

@@ -10,6 +10,7 @@ from tillbook.functions.columns import sum_or_zero
 from tillbook.functions.text import fold_label
 from tillbook.operators.aggregates import aggregate, subtotals
 from tillbook.operators.reshape import from_rows, stack
+from tillbook.storage.scratch import materialize
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -41,6 +42,14 @@ def column_profile(frame: DataFrame) -> DataFrame:
     )
 
 
+def with_usual_spelling(frame: DataFrame, column: str) -> DataFrame:
+    """Replace each label of a column by its ``usual_label``; nulls stay."""
+    variants = spellings(frame, [column]).where("label != usual_label")
+    corrections = materialize(variants.select(F.col("label").alias(column), "usual_label"))
+    corrected = frame.join(corrections, column, "left").withColumn(column, F.coalesce("usual_label", column))
+    return corrected.select(frame.columns)
+
+
 def spellings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Map every label of the columns to its ``usual_label``, the most frequent of its variants.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.reshape import no_rows
 from tillbook.storage import paths
 
 
@@ -25,7 +26,8 @@ class VersionedTable:
     Version ``n`` is written to ``version=n`` and counts once its marker exists in ``_commits``. A
     writer that dies therefore leaves the earlier state readable, and can simply be run again. A
     merge writes only the rows it changes; after ``max_changes`` merges in a row the next one writes
-    the whole table again, which keeps reads short. One writer at a time is assumed.
+    the whole table again, which keeps reads short. Files are sorted by ``sort_by``, so that a read
+    that filters on those columns skips most of them. One writer at a time is assumed.
     """
 
     def __init__(
@@ -34,12 +36,14 @@ class VersionedTable:
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
+        sort_by: Sequence[str] = (),
         max_changes: int = 16,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.sort_by = list(sort_by)
         self.max_changes = max_changes
         self._written: list[Commit] = []
 
@@ -57,15 +61,20 @@ class VersionedTable:
         """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, one per key, or the rows as they were before a version."""
+    def read(self, before: int | None = None, only: Column | None = None) -> DataFrame:
+        """The current rows, one per key, or the rows as they were before a version.
+
+        ``only`` filters in the scan, before each key's latest row is picked. Once it holds for a key,
+        it must therefore hold for all later rows of that key.
+        """
         live = self._live_commits(before)
         if not live:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(columns).limit(0)
+            return no_rows(self.spark, self.schema)
         stored = StructType(list(self.schema)).add("removed", "boolean").add("version", "long")
         rows = self.spark.read.schema(stored).option("basePath", self.folder)
         rows = rows.parquet(*[self._version_folder(commit.version) for commit in live])
+        if only is not None:
+            rows = rows.where(only)
         if len(live) > 1:
             values = [name for name in self.schema.names if name not in self.keys]
             latest = F.max_by(F.struct(*values, "removed"), "version").alias("latest")
@@ -111,6 +120,8 @@ class VersionedTable:
             # A repeated micro-batch: its rows are stored, but a stateful stream must still run it.
             rows.write.format("noop").mode("overwrite").save()
             return
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
         rows.write.mode("overwrite").parquet(self._version_folder(commit.version))
         paths.touch(self.spark, self._marker(commit))
         self._written.append(commit)

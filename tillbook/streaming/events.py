@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.columns import is_event, present
-from tillbook.functions.times import time_slot
+from tillbook.functions.times import day_of, time_slot
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import stack
 from tillbook.operators.sequences import with_run_start
 from tillbook.storage.scratch import Scratch
 from tillbook.storage.versioned import VersionedTable
 from tillbook.streaming.job import LARGE_STATE, StreamJob
-from tillbook.streaming.state import BatchFolder, track_keys
+from tillbook.streaming.state import BatchFolder, near_days, track_keys
 from tillbook.traffic.purchases import basket_outcomes
 
 
@@ -45,19 +45,19 @@ class VisitsStream(StreamJob):
     Events in one time slot as wide as the gap always share a visit, so a batch is first reduced to
     one span per user and slot. That leaves the shared guest account with 48 rows a day, where
     ``session_window`` would sort all its events in one task. The spans are then chained to the stored
-    visits of the same users, so a late event can extend a visit or join two.
+    visits of the same users and days, so a late event can extend a visit or join two.
     """
 
     _COLUMNS = (
         "user_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
-        "event_count long, buy_count long"
+        "event_count long, buy_count long, day date"
     )
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._gap = gap
         keys = ["user_id", "started_at"]
-        self._visits = VersionedTable(spark, self.path("visits"), self._COLUMNS, keys)
+        self._visits = VersionedTable(spark, self.path("visits"), self._COLUMNS, keys, sort_by=["day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(present("user_id", "timestamp")).select("user_id", "timestamp", "event_type")
@@ -73,12 +73,15 @@ class VisitsStream(StreamJob):
         )
         with Scratch(self.spark) as scratch:
             spans = scratch.store(spans.drop("slot"))
-            stored = self._visits.read(batch_id).join(spans, "user_id", "left_semi")
-            changes = self._changed_visits(stored, spans)
+            # A visit that crosses midnight has no ``day``, and is a candidate in every batch.
+            nearby = near_days(spans, "started_at", 2 * self._gap) | F.col("day").isNull()
+            stored = self._visits.read(batch_id, nearby).join(spans, "user_id", "left_semi")
+            day = F.when(day_of("started_at") == day_of("ended_at"), day_of("started_at"))
+            changes = self._changed_visits(stored, spans).withColumn("day", day)
             self._visits.merge(changes, batch_id, remove_where=F.col("swallowed"))
 
     def read(self) -> DataFrame:
-        return self._visits.read()
+        return self._visits.read().drop("day")
 
     def _changed_visits(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
         """The visits that hold a new span, and the stored visits that those have ``swallowed``."""
@@ -106,7 +109,7 @@ class BasketStream(StreamJob):
     its own time slots and the slots before, where a slot is as wide as the wait.
     """
 
-    _LOGGED = StructType([schemas.EVENTS[n] for n in ("session_id", "event_type", "timestamp", "page")])
+    _LOGGED = "session_id string, event_type string, timestamp timestamp_ntz, page string, day date"
     _COLUMNS = (
         "session_id string, added_at timestamp_ntz, page string, "
         "bought_at timestamp_ntz, abandoned boolean"
@@ -115,23 +118,25 @@ class BasketStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._wait = wait
-        self._log = BatchFolder(spark, self.path("log"), self._LOGGED)
+        self._log = BatchFolder(spark, self.path("log"), StructType.fromDDL(self._LOGGED))
         keys = ["session_id", "added_at", "page"]
         self._outcomes = VersionedTable(spark, self.path("outcomes"), self._COLUMNS, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         wanted = present("session_id", "timestamp") & (is_event("basket_add") | is_event("buy"))
-        return stream.where(wanted).select(self._LOGGED.names)
+        return stream.where(wanted).drop("user_id", "device_type").withColumn("day", day_of("timestamp"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        slot = time_slot("timestamp", max(self._wait, timedelta(seconds=1)))
-        arrived = self._log.write(batch, batch_id).select("session_id", slot.alias("slot"))
+        width = max(self._wait, timedelta(seconds=1))
+        slot = time_slot("timestamp", width)
+        logged = self._log.write(batch.sortWithinPartitions("day"), batch_id)
+        arrived = logged.select("session_id", slot.alias("slot"))
         # The affected additions, and every purchase that one of those could be matched to.
         reach = [("basket_add", -1), ("basket_add", 0), ("buy", -1), ("buy", 0), ("buy", 1)]
         needs = [F.struct(F.lit(t).alias("event_type"), (F.col("slot") + n).alias("slot")) for t, n in reach]
         needed = arrived.distinct().select("session_id", F.inline(F.array(*needs)))
+        nearby = self._log.read().where(near_days(logged, "timestamp", 2 * width)).withColumn("slot", slot)
         with Scratch(self.spark) as scratch:
-            nearby = self._log.read().withColumn("slot", slot)
             nearby = scratch.store(nearby.join(scratch.store(needed), needed.columns, "left_semi"))
             self._outcomes.merge(basket_outcomes(nearby, self._wait), batch_id)
 

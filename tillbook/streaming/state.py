@@ -1,11 +1,13 @@
 """Two ways for a job to remember earlier batches: Spark's state store, and a folder of batches."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.times import day_of, interval
 from tillbook.operators.aggregates import aggregate
 from tillbook.storage import paths
 
@@ -22,6 +24,17 @@ def track_keys(stream: DataFrame, keys: Sequence[str], **measures: Column) -> Da
     return seen.withColumn("is_new", F.col("_first") == batch_time).drop("_first")
 
 
+def near_days(batch: DataFrame, time: str, reach: timedelta) -> Column:
+    """A filter on the stored column ``day`` for the days within ``reach`` of any of the batch's times.
+
+    The days are listed one by one, because a range would span decades as soon as one time strays.
+    """
+    ends = [day_of(F.col(time) + interval(offset)) for offset in (-reach, reach)]
+    days = batch.select(*ends).toDF("first", "last").distinct().selectExpr("explode(sequence(first, last))")
+    listed = ", ".join(sorted({f"DATE '{day}'" for (day,) in days.collect()}))
+    return F.expr(f"day IN ({listed})" if listed else "false")
+
+
 class BatchFolder:
     """An append-only Parquet table with a partition per batch, which a repeated batch replaces."""
 
