@@ -18,6 +18,7 @@ from tillbook.models.forecast import forecast_revenue
 from tillbook.models.propensity import purchase_probabilities
 from tillbook.models.queries import CUTOFF
 from tillbook.models.returning import return_probabilities
+from tillbook.models.segments import behaviour_segments
 from tillbook.sources.tables import EVENTS
 
 # Each model's query, the statement of its columns that are facts, and the range of the one that is not.
@@ -117,6 +118,13 @@ def test_segments_are_tight_and_settled(spark, data_dirs):
     assert distances.min(axis=1).sum() < 0.55 * np.square(points - points.mean()).to_numpy().sum()
 
 
+@pytest.mark.parametrize("kinds", [["view"], ["view", "tap", None]])
+def test_users_with_the_same_mix_share_a_segment_however_few_mixes_there_are(spark, kinds):
+    rows = [event(kind, user=f"{kind} {twin}") for kind in kinds for twin in "ab"] * 20
+    users = table(behaviour_segments(events_frame(spark, rows)))
+    assert list(users.segment.value_counts()) == [2] * len(kinds)
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "awkward", "empty"])
 def test_each_user_gets_ten_new_pages_or_all_that_are_left(spark, data_dirs, data):
     visited = product_visits(data_dirs[data], "<")

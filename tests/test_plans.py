@@ -14,6 +14,7 @@ from tillbook.plans.reconcile import reconcile
 from tillbook.plans.report_run import ReportRun, RunStopped, run_reports
 from tillbook.reports.definitions import summary
 from tillbook.reports.published import SALES_REPORT
+from tillbook.sources.manifest import folder_manifest
 from tillbook.storage.paths import OverlapError
 
 EXPECTED = {
@@ -137,6 +138,16 @@ def test_launching_twice_gives_the_same_reports(spark, folder, capsys):
     assert "sales.csv" in printed and "12.63" in printed
 
 
+def test_staging_a_corrected_file_replaces_it(spark, folder):
+    staged = f"{folder}/data"
+    command(spark, "stage", f"{folder}/sales", staged)
+    (folder / "sales" / "sales.csv").write_text("")
+    command(spark, "stage", f"{folder}/sales", staged)
+    assert folder_manifest(spark, staged).drop("size_bytes").collect() == [("sales.csv", 0)]
+    with pytest.raises(OverlapError):
+        command(spark, "stage", f"{folder}/sales", str(folder))
+
+
 def test_the_reconcile_command_fails_on_a_damaged_report(spark, folder, capsys):
     options = [*folder_options(folder), "--format", "uniform-csv"]
     command(spark, "report", *options)

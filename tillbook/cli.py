@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +16,7 @@ from tillbook.session import build_session
 from tillbook.sinks.files import write_parquet
 from tillbook.sources.csv_folders import import_uploads
 from tillbook.sources.manifest import folder_manifest
+from tillbook.sources.staging import stage_uploads
 from tillbook.storage import paths
 
 log = logging.getLogger("tillbook")
@@ -62,6 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("report", _report, inputs, formats, timed)
     launcher = command("launch", _launch, inputs, timed)
     launcher.add_argument("--staging", required=True, help="shared folder that collects the files")
+    stage = command("stage", _stage)
+    stage.add_argument("source", help="file or folder that was delivered")
+    stage.add_argument("destination", help="shared folder that collects the dataset's files")
     command("reconcile", _reconcile, inputs, formats)
     command("manifest", _manifest, shown).add_argument("folder")
     show = command("show", _show, shown)
@@ -87,12 +90,17 @@ def _launch(spark: SparkSession, options: argparse.Namespace) -> int:
     for source in sources:
         for destination in (options.staging, options.output):
             paths.refuse_overlap(spark, source, destination)
-    now = datetime.now(UTC).replace(tzinfo=None)
-    uploads = [import_uploads(spark, source, now) for source in sources]
+    uploads = [import_uploads(spark, source) for source in sources]
     launch(*uploads, options.staging, options.output, options.run_time).show(truncate=False)
     return 0
 
 
+def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Add CSV files to shared storage, replacing files of the same name and keeping the others."""
+    stage_uploads(import_uploads(spark, options.source), options.destination, [options.source])
+    return 0
+
+
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the published reports against the inputs and each other."""
     sales, events = read_inputs(spark, options.sales, options.events, options.format)

@@ -19,11 +19,15 @@ _STARTS = 3
 def behaviour_segments(
     events: DataFrame, segments: int = 4, min_events: int = 20, seed: int = 1
 ) -> DataFrame:
-    """Cluster the users with enough events by the share of each event type among them (k-means)."""
+    """Cluster the users with enough events by the share of each event type among them (k-means).
+
+    There are fewer segments only if there are fewer different mixes.
+    """
     shares = {f"{name}_share": F.count_if(is_event(name)) / F.count("*") for name in _EVENT_TYPES}
     users = aggregate(events.where(present("user_id")), ["user_id"], event_count=F.count("*"), **shares)
     users = materialize(users.where(F.col("event_count") >= min_events))
-    if users.isEmpty():
+    segments = users.select(*shares).distinct().limit(segments).count()
+    if segments < 2:
         return users.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(shares), outputCol="point").transform(users)
     k_means = KMeans(k=segments, maxIter=100, featuresCol="point", predictionCol="segment")

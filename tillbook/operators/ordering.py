@@ -20,26 +20,28 @@ from tillbook.storage.scratch import checkpoint, materialize
 _MAX_RANGES = 100_000
 
 
-def sort_rows(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sort_rows(frame: DataFrame, order: Sequence[ColumnOrName], ranges: int | None = None) -> DataFrame:
     """Sort globally: ascending with nulls first and text by code point, unless a key says otherwise.
 
     Unlike ``orderBy``, which sends all rows with equal keys to one task, this breaks ties by input
-    partition, so even a huge run of equal rows is spread over neighbouring ranges.
+    partition, so even a huge run of equal rows is spread over neighbouring ranges. Their number is
+    left to adaptive execution unless it is given.
     """
+    if (ranges or shuffle_partitions(frame.sparkSession)) > _MAX_RANGES:
+        ranges = _MAX_RANGES
     tagged = frame.withColumn("_source", F.spark_partition_id())
-    too_many = shuffle_partitions(frame.sparkSession) > _MAX_RANGES
-    ranges = tagged.repartitionByRange(*([_MAX_RANGES] if too_many else []), *order, "_source")
-    return ranges.sortWithinPartitions(*order).drop("_source")
+    cut = tagged.repartitionByRange(*([ranges] if ranges else []), *order, "_source")
+    return cut.sortWithinPartitions(*order).drop("_source")
 
 
-def sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName], ranges: int | None = None) -> DataFrame:
     """The sorted rows with the number of their ``_range`` and a ``_row`` that counts up within it.
 
     The bounds of the ranges come from a sample, so the rows are stored; every later pass, and every
     retry, then sees the same ranges.
     """
     marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return checkpoint(sort_rows(frame, order).withColumns(marks))
+    return checkpoint(sort_rows(frame, order, ranges).withColumns(marks))
 
 
 def first_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:

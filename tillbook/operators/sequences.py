@@ -11,6 +11,7 @@ from tillbook.functions.times import interval
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.ordering import sorted_ranges
 from tillbook.operators.skew import HOT_ROWS, by_key_size
+from tillbook.session import shuffle_partitions
 
 
 def value_changes(frame: DataFrame, key: str, time: str, value: str, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -27,9 +28,11 @@ def value_changes(frame: DataFrame, key: str, time: str, value: str, hot_rows: i
         return steps.select(key, before.alias("source"), "target")
 
     def range_by_range(steps: DataFrame) -> DataFrame:
-        steps = sorted_ranges(steps, [key, time, "target"])
+        # The number of tasks is fixed, since copies compress so well that they would be coalesced.
+        tasks = shuffle_partitions(frame.sparkSession)
+        steps = sorted_ranges(steps, [key, time, "target"], tasks)
         row_before = F.lag("target").over(Window.partitionBy("_range", key).orderBy("_row"))
-        inside = steps.select(key, row_before.alias("source"), "target")
+        inside = steps.repartitionById(tasks, "_range").select(key, row_before.alias("source"), "target")
         first, last = F.min_by("target", "_row"), F.max_by("target", "_row")
         ranges = aggregate(steps, [key, "_range"], target=first, last=last)
         range_before = F.lag("last").over(Window.partitionBy(key).orderBy("_range"))

@@ -15,6 +15,9 @@ from tillbook.sources.tables import EVENTS, SALES
 from tillbook.storage import paths
 from tillbook.storage.scratch import materialize
 
+# How many files a listing prints; the counts that are returned cover all of them.
+_LISTED_FILES = 100
+
 
 def launch(
     sales_uploads: DataFrame,
@@ -52,5 +55,5 @@ def launch(
 def _show_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     manifests = {name: folder_manifest(spark, folder) for name, folder in folders.items()}
     files = materialize(stack_labelled("folder", manifests))
-    files.orderBy("folder", "file_name").show(truncate=False)
+    files.orderBy("folder", "file_name").show(_LISTED_FILES, truncate=False)
     return files

@@ -1,6 +1,6 @@
 """Folders of CSV files, either as a sender left them or as ``staging`` wrote them."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,12 +52,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return first_lines.unionByName(_record_lines(lines, headers).select("file_name", "line"))
 
 
-def import_uploads(spark: SparkSession, folder: str, uploaded_at: datetime) -> DataFrame:
+def import_uploads(spark: SparkSession, folder: str, uploaded_at: datetime | None = None) -> DataFrame:
     """Turn a sender's folder into rows of the upload log, so that every upload job can read it.
 
-    Files are named by their path below ``folder``. Lines are numbered within each split of a file,
-    and the splits are then offset against each other, so no file has to pass through one task.
+    Files are named by their path below ``folder``, and the upload time defaults to now. Lines are
+    numbered within each split of a file, and the splits are then offset against each other, so no
+    file has to pass through one task.
     """
+    uploaded_at = uploaded_at or datetime.now(UTC).replace(tzinfo=None)
     text = text_lines(spark, folder)
     lines = materialize(_with_place(text))
     splits = aggregate(lines, ["path", "offset"], lines=F.count("*"), first=F.min("row"))

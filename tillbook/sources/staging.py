@@ -11,15 +11,15 @@ from tillbook.sources.uploads import UPLOAD_KEYS
 from tillbook.storage import paths
 from tillbook.storage.scratch import Scratch
 
-# About 150 MB of typical lines.
-LINES_PER_PART = 2_000_000
+# The bounds on the length of a part: about 4 and 150 MB of typical lines.
+_MIN_PART_LINES, _MAX_PART_LINES = 50_000, 2_000_000
 
 
 def stage_uploads(
     uploads: DataFrame,
     folder: str,
     sources: Sequence[str] = (),
-    lines_per_part: int = LINES_PER_PART,
+    lines_per_part: int | None = None,
 ) -> None:
     """Put each file's latest upload in ``folder/file_name=<name>/``, keeping all other files.
 
@@ -28,7 +28,7 @@ def stage_uploads(
 
     A file of up to ``lines_per_part`` lines is one part with its lines in order. A longer one is
     dealt out to several tasks in runs of that length, and each part begins with the header, so that
-    it is a CSV file of its own.
+    it is a CSV file of its own. By default the length is chosen so that every core has work.
 
     Nothing is written if ``folder`` holds the uploads themselves or overlaps one of ``sources``.
     """
@@ -38,6 +38,9 @@ def stage_uploads(
         paths.refuse_overlap(spark, source, folder)
     paths.make_folder(spark, folder)
     writers = shuffle_partitions(spark)
+    if lines_per_part is None:
+        per_core = uploads.count() // spark.sparkContext.defaultParallelism
+        lines_per_part = min(max(per_core, _MIN_PART_LINES), _MAX_PART_LINES)
 
     def writer_of(line_no: Column) -> Column:
         run = F.floor((line_no - F.col("header_line_no")) / lines_per_part)
