@@ -8,10 +8,10 @@ import pytest
 from tests.support import assert_rows, at, event, events_frame, final_plan, sales_frame, upload, uploads_frame
 from tillbook import schemas
 from tillbook.incremental import queries
-from tillbook.incremental.device_store import DeviceReportStore
+from tillbook.incremental.device_store import MergedDeviceCounts
 from tillbook.incremental.event_archive import FILES, HISTORY, EventArchive
 from tillbook.incremental.file_table import FileTable
-from tillbook.incremental.sales_store import DailySalesStore
+from tillbook.incremental.sales_store import BackfilledDailySales, MergedDailySales
 from tillbook.session import sql_settings
 from tillbook.sources.ledger import UploadLedger
 from tillbook.storage import paths
@@ -76,38 +76,49 @@ def test_the_archive_replaces_one_origin_and_reads_one_day_alone(spark, tmp_path
     assert "PartitionFilters: [isnotnull(event_date" in final_plan(one_day)
 
 
-def test_merges_round_once_and_apply_once(spark, tmp_path, dies_at):
-    store = DailySalesStore(spark, str(tmp_path))
+def test_merges_round_once_apply_once_and_follow_corrections(spark, tmp_path, dies_at):
+    store = MergedDailySales(spark, str(tmp_path))
     store.load_history(sold(spark, (None, None, 0.004), (MONDAY, "N", None)))
-    late = sold(spark, (None, None, 0.004), (TUESDAY, "N", 1.0))
-    dies_at(paths, "touch", lambda: store.merge(late, "late"))
-    assert store.read().where("action != 'kept'").isEmpty()
-    store.merge(late, "late")
-    store.merge(late, "late")
-    expected = [
-        (None, None, 2, 0.01, 2, "updated"),
-        (MONDAY, "N", 1, None, 1, "kept"),
-        (TUESDAY, "N", 1, 1.0, 1, "inserted"),
-    ]
-    assert_rows(store.read(), expected)
+    header = "date,region,quantity,price"
+    late = upload("late", at(0), [header, ",,1,0.004", f"{TUESDAY},N,1,1"])
+    dies_at(paths, "touch", lambda: store.merge(uploads_frame(spark, late)))
+    as_loaded = [(None, None, 1, 0.0, 1, "kept"), (MONDAY, "N", 1, None, 1, "kept")]
+    assert_rows(store.read(), as_loaded)
+
+    store.merge(uploads_frame(spark, late))
+    store.merge(uploads_frame(spark, late))
+    merged = [(None, None, 2, 0.01, 2, "updated"), (TUESDAY, "N", 1, 1.0, 1, "inserted")]
+    assert_rows(store.read(), [*merged, as_loaded[1]])
+    assert spark.read.parquet(str(tmp_path / "report" / "version=1")).count() == len(merged)
+
+    further = (WEDNESDAY, "N", 2, 6.0, 1, "inserted")
+    store.merge(uploads_frame(spark, late, upload("further", at(1), [header, f"{WEDNESDAY},N,2,3"])))
+    assert_rows(store.read(), [*merged, as_loaded[1], further])
+    store.merge(uploads_frame(spark, upload("late", at(2), [])))
+    assert_rows(store.read(), [*as_loaded, further])
 
 
 def test_a_rebuild_drops_vanished_rows_and_writes_no_other_day(spark, tmp_path):
-    store = DailySalesStore(spark, str(tmp_path))
+    store = BackfilledDailySales(spark, str(tmp_path))
     store.load_history(sold(spark, (MONDAY, "N", 1.0), (TUESDAY, "N", 1.0), (WEDNESDAY, None, 1.0)))
     store.rebuild(sold(spark, (MONDAY, "N", 9.0), (TUESDAY, "N", 2.0)), TUESDAY, WEDNESDAY)
-    assert_rows(store.read(), [(MONDAY, "N", 1, 1.0, 1, "kept"), (TUESDAY, "N", 1, 2.0, 1, "rebuilt")])
-    assert_rows(spark.read.parquet(str(tmp_path / "version=1")).select("date"), [(TUESDAY,), (WEDNESDAY,)])
-
-
-def test_ids_count_once_over_deliveries_even_after_a_stop(spark, tmp_path, dies_at):
-    def visits(*users):
-        return events_frame(spark, [event(user=user, device=None) for user in users])
-
-    store = DeviceReportStore(spark, str(tmp_path))
-    store.add(visits("a", None), "history")
-    dies_at(paths, "touch", lambda: store.add(visits("b", "c"), "abandoned"))
-    store.add(visits("a", "b"), "second")
-    store.add(visits("a", "b", "c", "", None), "third")
-    store.add(visits("a", "b"), "second")
+    assert_rows(store.read(), [(MONDAY, "N", 1, 1.0, 1, False), (TUESDAY, "N", 1, 2.0, 1, True)])
+    written = spark.read.parquet(str(tmp_path / "report" / "version=1"))
+    assert_rows(written.select("date"), [(TUESDAY,), (WEDNESDAY,)])
+
+
+def test_ids_count_once_over_stopped_repeated_and_corrected_deliveries(spark, tmp_path, dies_at):
+    def file(name, time, *users):
+        lines = ["user_id,event_type,session_id", *[f"{user},view,s" for user in users]]
+        return uploads_frame(spark, upload(name, at(time), lines))
+
+    store = MergedDeviceCounts(spark, str(tmp_path))
+    store.load_history(events_frame(spark, [event(user=user, device=None) for user in ("a", "", None)]))
+    dies_at(paths, "touch", lambda: store.merge(file("abandoned", 0, "b", "x")))
+    assert_rows(store.read(), [(None, "view", 3, 2, 1, 0)])
+    store.merge(file("second", 0, "a", "b"))
+    store.merge(file("third", 0, "a", "b", "c", ""))
+    store.merge(file("second", 0, "a", "b"))
     assert_rows(store.read(), [(None, "view", 9, 4, 1, 2)])
+    store.merge(file("third", 1, "b"))
+    assert_rows(store.read(), [(None, "view", 6, 3, 1, 1)])

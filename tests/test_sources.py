@@ -12,7 +12,7 @@ from tillbook.sources.csv_folders import import_uploads, read_csv, read_csv_by_h
 from tillbook.sources.inference import infer_column_types
 from tillbook.sources.manifest import folder_manifest
 from tillbook.sources.staging import stage_uploads
-from tillbook.sources.uploads import delivery_name, file_headers
+from tillbook.sources.uploads import UPLOAD_KEYS, newer_uploads
 from tillbook.storage.paths import OverlapError
 
 DAY = date(2023, 12, 1)
@@ -119,7 +119,8 @@ def test_one_field_can_change_the_inferred_type(spark):
     assert_rows(inferred.select("column_name", "inferred_type"), [(name, name) for name in columns])
 
 
-def test_a_delivery_is_named_by_its_uploads_alone(spark):
-    a, b, newer_b = upload("a", at(0), ["h"]), upload("b", at(0), []), upload("b", at(1), [])
-    names = [delivery_name(file_headers(uploads_frame(spark, *u))) for u in ((a, b), (b, a), (a, newer_b))]
-    assert names[0] == names[1] != names[2]
+def test_only_uploads_newer_than_the_held_ones_are_taken(spark):
+    held = uploads_frame(spark, *[upload(name, at(1), []) for name in ("older", "same", "newer", "absent")])
+    times = [("older", 0), ("same", 1), ("newer", 2), ("newer", 3), ("unknown", 0)]
+    offered = uploads_frame(spark, *[upload(name, at(time), []) for name, time in times])
+    assert_rows(newer_uploads(offered, held).select(UPLOAD_KEYS), [("newer", at(3)), ("unknown", at(0))])

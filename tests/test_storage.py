@@ -1,6 +1,5 @@
 """Overlap checks, scratch space and the versioned table."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -74,20 +73,20 @@ def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path, m
     table.replace(from_rows(spark, [("a", 1)], COLUMNS), 0)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(paths, "touch", Mock(side_effect=OSError))
-        table.merge(from_rows(spark, [("a", 2), ("b", 2)], COLUMNS), 1, "a/b-c")
+        table.merge(from_rows(spark, [("a", 2), ("b", 2)], COLUMNS), 1)
     assert_rows(table.read(), [("a", 1)])
-    assert not table.has_label("a/b-c")
+    assert table.next_version() == 1
 
-    table.merge(from_rows(spark, [("a", 3)], COLUMNS), table.next_version(), "a/b-c")
+    table.merge(from_rows(spark, [("a", 3)], COLUMNS), table.next_version())
     assert_rows(table.read(), [("a", 3)])
-    assert table.has_label("a/b-c")
+    assert table.next_version() == 2
 
 
-def test_a_writer_leaves_the_versions_of_earlier_writers_alone(spark, tmp_path: Path):
+def test_a_writer_leaves_the_versions_of_earlier_writers_alone(spark, tmp_path):
     rows = from_rows(spark, [("a", 1)], COLUMNS)
     VersionedTable(spark, str(tmp_path), COLUMNS, ["key"]).replace(rows, 0)
     later = VersionedTable(spark, str(tmp_path), COLUMNS, ["key"])
     for version in (1, 2, 3):
-        later.replace(rows, version, f"delivery {version}")
+        later.replace(rows, version)
     assert sorted(path.name for path in tmp_path.glob("version=*")) == ["version=0", "version=2", "version=3"]
-    assert later.has_label("delivery 1")
+    assert [commit.version for commit in later.commits()] == [0, 2, 3]

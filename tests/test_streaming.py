@@ -75,6 +75,15 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, data_dirs, tmp_p
     assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "report"}
 
 
+@pytest.mark.parametrize("name", ["stream_sliding_activity", "stream_user_visits"])
+def test_many_small_batches_give_the_same_result_through_a_rewrite(spark, data_dirs, tmp_path, name):
+    source = str(tmp_path / "events")
+    EVENTS.history(spark, data_dirs["awkward"]).repartition(19).write.parquet(source)
+    result = replay_table(JOBS[name][0](spark, str(tmp_path / "job")), source, EVENTS.schema, batches=19)
+    assert_rows(result, run_sql(data_dirs["awkward"], sqlspec.statement(name))[1])
+    assert len(list(tmp_path.glob("job/*/_commits/*-full"))) == 1
+
+
 def test_late_events_extend_and_join_visits(spark, tmp_path):
     job = VisitsStream(spark, str(tmp_path))
 

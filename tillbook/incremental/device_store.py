@@ -1,73 +1,68 @@
-"""The device report as a stored table whose distinct counts stay exact as deliveries are added."""
+"""The device report as a stored table whose distinct counts stay exact as files are merged in."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
-from tillbook.functions.columns import sum_or_zero
+from tillbook.functions.columns import present
+from tillbook.incremental.file_summaries import FileSummaries
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.reshape import stack
-from tillbook.reports.definitions import DEVICE_KEYS, id_rows
+from tillbook.reports.definitions import DEVICE_KEYS, counted_ids, id_counts
+from tillbook.sources.uploads import UPLOAD_KEYS
 from tillbook.storage import paths
+from tillbook.storage.batches import BatchFolder
 from tillbook.storage.scratch import Scratch
 from tillbook.storage.versioned import VersionedTable
 
-_STORED = StructType(list(schemas.DEVICE_COUNTS)).add("new_users", "long")
 _ID_KEYS = [*DEVICE_KEYS, "is_user", "id"]
+_ID_COLUMNS = "device_type string, event_type string, is_user boolean, id string, events long"
 
 
-class DeviceReportStore:
-    """The report, and beside it the ids that each of its groups has seen.
-
-    Distinct counts cannot be added, but the numbers of ids not seen before can. A delivery appends
-    its ids and then commits the new report; until that commit, its ids are ignored.
-    """
+class MergedDeviceCounts:
+    """Distinct counts cannot be added, so each group's ids are stored, for the history and per file."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._ids_folder = paths.join(folder, "ids")
-        self._report = VersionedTable(spark, paths.join(folder, "report"), _STORED, DEVICE_KEYS)
+        self._spark = spark
+        stored = StructType(list(schemas.DEVICE_COUNTS)).add("new_users", "long")
+        self._report = VersionedTable(spark, paths.join(folder, "report"), stored, DEVICE_KEYS)
+        self._history = BatchFolder(spark, paths.join(folder, "history_ids"), _ID_COLUMNS)
+        per_file = partial(id_counts, keys=[*UPLOAD_KEYS, *DEVICE_KEYS])
+        self._files = FileSummaries(spark, folder, schemas.EVENTS, per_file)
 
     def read(self) -> DataFrame:
-        """The report. ``new_users`` are those that the latest delivery brought to each group."""
+        """The report. A group's ``new_users`` occur in its files but not in its history."""
         return self._report.read()
 
-    def add(self, events: DataFrame, delivery: str) -> None:
-        """Count further events, unless a delivery of this name has been added before."""
-        if self._report.has_label(delivery):
-            return
+    def load_history(self, events: DataFrame) -> None:
+        """Start the report from the history. A report that has been started stays as it is."""
+        if not self._report.commits():
+            ids = self._history.write(id_counts(events), 0)
+            self._publish(ids.withColumn("is_new", F.lit(False)), 0)
+
+    def merge(self, uploads: DataFrame) -> None:
+        """Bring the report up to date with new and corrected files, all or nothing."""
         version = self._report.next_version()
-        ids = self._append_ids(aggregate(id_rows(events), _ID_KEYS, events=F.count("*")), version)
-        is_user, is_new = F.col("is_user"), F.col("is_new")
-        gains = aggregate(
-            ids,
-            DEVICE_KEYS,
-            event_count=F.sum(F.when(is_user, F.col("events"))),
-            unique_users=F.count_if(is_new & is_user),
-            unique_sessions=F.count_if(is_new & ~is_user),
-            new_users=F.count_if(is_new & is_user),
-        )
-        totals = {name: sum_or_zero(name) for name in _STORED.names if name not in DEVICE_KEYS}
-        report = aggregate(stack([self.read().drop("new_users"), gains]), DEVICE_KEYS, **totals)
-        self._report.replace(report, version, delivery)
+        from_files = self._files.take_in(uploads, version)
+        if from_files is None:
+            return
+        history = self._history.read()
+        with Scratch(self._spark) as scratch:
+            ids = scratch.store(aggregate(from_files, _ID_KEYS, events=F.sum("events")))
+            # The history is the large side. It is filtered by the files first, so that it is only
+            # scanned, not shuffled, while their ids are few enough to broadcast.
+            known = join_null_safe(history, ids, _ID_KEYS, "left_semi")
+            known = known.select(*_ID_KEYS, F.lit(True).alias("known"))
+            is_new = F.col("known").isNull()
+            ids = join_null_safe(ids, known, _ID_KEYS, "left")
+            # A known id still adds its events, but is not counted a second time.
+            added = ids.withColumns({"is_new": is_new, "id": F.when(is_new, F.col("id"))})
+            self._publish(stack([history, added]), version)
 
-    def _append_ids(self, ids: DataFrame, version: int) -> DataFrame:
-        """Store a delivery's ids, marking with ``is_new`` those that no earlier delivery had."""
-        folder = paths.join(self._ids_folder, f"version={version}")
-        with Scratch(self.spark) as scratch:
-            marked = ids.withColumn("is_new", F.col("id").isNotNull())
-            if version > 0:
-                ids = scratch.store(ids)
-                known = self.spark.read.schema(marked.schema).parquet(self._ids_folder)
-                known = known.where(F.col("is_new") & (F.col("version") < version))
-                # The known ids are the large side. Filtering them by the delivery comes first, so
-                # that a delivery small enough to broadcast spares them the shuffle.
-                seen = join_null_safe(known, ids, _ID_KEYS, "left_semi")
-                seen = seen.select(*_ID_KEYS, F.lit(True).alias("seen"))
-                is_new = F.col("id").isNotNull() & F.col("seen").isNull()
-                marked = join_null_safe(ids, seen, _ID_KEYS, "left")
-                marked = marked.select(*ids.columns, is_new.alias("is_new"))
-            marked.write.parquet(folder, mode="overwrite")
-        return self.spark.read.schema(marked.schema).parquet(folder)
+    def _publish(self, ids: DataFrame, version: int) -> None:
+        new_users = F.count_if(F.col("is_new") & F.col("is_user") & present("id"))
+        self._report.replace(aggregate(ids, DEVICE_KEYS, **counted_ids(), new_users=new_users), version)

@@ -3,15 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.incremental.device_store import DeviceReportStore
+from tillbook.incremental.device_store import MergedDeviceCounts
 from tillbook.incremental.event_archive import FILES, HISTORY, EventArchive
 from tillbook.incremental.file_table import FileTable
-from tillbook.incremental.sales_store import DailySalesStore
+from tillbook.incremental.sales_store import BackfilledDailySales, MergedDailySales
 from tillbook.operators.reshape import stack
-from tillbook.sources.tables import EVENTS, SALES, Dataset
-from tillbook.sources.uploads import bound_records, delivery_name, file_headers, split_deliveries
+from tillbook.sources.tables import EVENTS, SALES
+from tillbook.sources.uploads import split_deliveries
 from tillbook.storage.scratch import output_folder
 
 
@@ -42,9 +41,9 @@ def daily_sales_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the history's daily report, merge the uploaded sales into it, and return it."""
-    store = DailySalesStore(spark, output_folder(spark, output_dir, "merged_sales"))
+    store = MergedDailySales(spark, output_folder(spark, output_dir, "merged_sales"))
     store.load_history(SALES.history(spark, data_dir))
-    store.merge(*_delivery(SALES, spark, data_dir))
+    store.merge(SALES.uploads(spark, data_dir))
     return store.read()
 
 
@@ -56,25 +55,18 @@ def daily_sales_backfill(
     last_day: date = date(2023, 11, 30),
 ) -> DataFrame:
     """Store the history's daily report, and rebuild some days with the late sales from the uploads."""
-    store = DailySalesStore(spark, output_folder(spark, output_dir, "backfilled_sales"))
+    store = BackfilledDailySales(spark, output_folder(spark, output_dir, "backfilled_sales"))
     history = SALES.history(spark, data_dir)
     store.load_history(history)
     store.rebuild(stack([history, SALES.records(spark, data_dir)]), first_day, last_day)
-    return store.read().withColumn("rebuilt", F.col("action") == "rebuilt").drop("action")
+    return store.read()
 
 
 def device_analysis_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the history's device report, add the uploaded events to it, and return it."""
-    store = DeviceReportStore(spark, output_folder(spark, output_dir, "device_report"))
-    store.add(EVENTS.history(spark, data_dir), "history")
-    store.add(*_delivery(EVENTS, spark, data_dir))
+    store = MergedDeviceCounts(spark, output_folder(spark, output_dir, "device_report"))
+    store.load_history(EVENTS.history(spark, data_dir))
+    store.merge(EVENTS.uploads(spark, data_dir))
     return store.read()
-
-
-def _delivery(dataset: Dataset, spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """The records of the dataset's current files, and the name that identifies those uploads."""
-    uploads = dataset.uploads(spark, data_dir)
-    headers = file_headers(uploads)
-    return bound_records(uploads, headers, dataset.schema), delivery_name(headers)

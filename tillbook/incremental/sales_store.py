@@ -1,68 +1,93 @@
-"""The daily sales report as a stored table that late sales are merged or backfilled into."""
+"""The daily sales report as a stored table, with two ways of taking in late sales."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.incremental.file_summaries import FileSummaries
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import side_by_side, stack
 from tillbook.reports.definitions import (
     SALES_KEYS,
     added_sales_sums,
+    daily_sales,
     sales_sums,
     with_rounded_revenue,
 )
+from tillbook.sources.uploads import UPLOAD_KEYS
+from tillbook.storage import paths
 from tillbook.storage.versioned import VersionedTable
 
-_STORED = StructType(list(schemas.DAILY_SALES)).add("action", "string")
+_FIGURES = StructType([field for field in schemas.DAILY_SALES if field.name not in SALES_KEYS])
 
 
-class DailySalesStore:
-    """Revenue is stored unrounded and rounded on reading, so no number of merges adds rounding error.
+class MergedDailySales:
+    """The history's report, into which uploaded files are merged without reading the history again.
 
-    A row's ``action`` says what last happened to it: ``kept`` as loaded, ``inserted`` or ``updated``
-    by a merge, or ``rebuilt``. Each operation writes only the rows it changes, all or nothing.
+    Each row keeps the history's unrounded sums, so revenue is rounded once however many merges there
+    are, and a file that is uploaded again takes back what it added before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, _STORED, SALES_KEYS)
+        stored = StructType(list(schemas.DAILY_SALES)).add("action", "string").add("history", _FIGURES)
+        self._report = VersionedTable(spark, paths.join(folder, "report"), stored, SALES_KEYS)
+        per_file = partial(sales_sums, keys=[*UPLOAD_KEYS, *SALES_KEYS])
+        self._files = FileSummaries(spark, folder, schemas.SALES, per_file)
 
     def read(self) -> DataFrame:
-        """The report, with each row's ``action``."""
-        return with_rounded_revenue(self._table.read())
+        """The report. A row's ``action`` is ``kept`` from the history, ``updated`` or ``inserted``."""
+        return self._report.read().drop("history")
 
     def load_history(self, sales: DataFrame) -> None:
-        """Start the store from the history. A store that has been started stays as it is."""
-        if not self._table.commits():
-            self._table.replace(sales_sums(sales).withColumn("action", F.lit("kept")), 0)
+        """Start the report from the history. A report that has been started stays as it is."""
+        if not self._report.commits():
+            origin = {"action": F.lit("kept"), "history": F.struct(*_FIGURES.names)}
+            self._report.replace(with_rounded_revenue(sales_sums(sales).withColumns(origin)), 0)
 
-    def merge(self, sales: DataFrame, delivery: str) -> None:
-        """Add further sales, unless a delivery of this name has been merged before.
-
-        The sales must be new ones. Corrections to sales that are already counted need ``rebuild``.
-        """
-        if self._table.has_label(delivery):
+    def merge(self, uploads: DataFrame) -> None:
+        """Update and insert the rows that the files touch, all or nothing; other rows are not written."""
+        version = self._report.next_version()
+        from_files = self._files.take_in(uploads, version)
+        if from_files is None:
             return
-        arriving = sales_sums(sales).withColumn("arriving", F.lit(True))
+        stored = self._report.read().select(*SALES_KEYS, "action", "history", "history.*")
+        in_files, in_history = F.count("file_name") > 0, F.count("history") > 0
         merged = aggregate(
-            stack([self._table.read(), arriving]),
+            stack([stored, from_files]),
             SALES_KEYS,
             **added_sales_sums(),
-            action=F.when(F.count("*") == 1, "inserted").otherwise("updated"),
-            touched=F.bool_or("arriving"),
+            action=F.when(~in_files, "kept").when(in_history, "updated").otherwise("inserted"),
+            history=F.max("history"),
+            touched=in_files | F.bool_or(F.col("action") != "kept"),
         )
-        self._table.merge(merged.where("touched"), self._table.next_version(), delivery)
+        changes = with_rounded_revenue(merged.where("touched"))
+        self._report.merge(changes, version, remove_where=F.col("transaction_count") == 0)
+
+
+class BackfilledDailySales:
+    """The history's report, in which ranges of days are rebuilt once their late sales have arrived."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        stored = StructType(list(schemas.DAILY_SALES)).add("rebuilt", "boolean")
+        self._report = VersionedTable(spark, paths.join(folder, "report"), stored, SALES_KEYS)
+
+    def read(self) -> DataFrame:
+        """The report, with whether each row has been ``rebuilt``."""
+        return self._report.read()
+
+    def load_history(self, sales: DataFrame) -> None:
+        """Start the report from the history. A report that has been started stays as it is."""
+        if not self._report.commits():
+            self._report.replace(daily_sales(sales).withColumn("rebuilt", F.lit(False)), 0)
 
     def rebuild(self, sales: DataFrame, first_day: date, last_day: date) -> None:
-        """Replace the days of an inclusive range by those of ``sales``; other days are left alone."""
+        """Replace the days of an inclusive range by those of ``sales``; other days are not written."""
         in_range = F.col("date").between(first_day, last_day)
-        fresh = sales_sums(sales.where(in_range)).withColumn("action", F.lit("rebuilt"))
-        stale = self._table.read().where(in_range).select(*SALES_KEYS)
-        self._table.merge(
-            side_by_side([fresh, stale], SALES_KEYS),
-            self._table.next_version(),
-            remove_where=F.col("action").isNull(),
-        )
+        fresh = daily_sales(sales.where(in_range)).withColumn("rebuilt", F.lit(True))
+        stale = self._report.read(only=in_range).select(*SALES_KEYS)
+        changes = side_by_side([fresh, stale], SALES_KEYS)
+        self._report.merge(changes, self._report.next_version(), remove_where=F.col("rebuilt").isNull())

@@ -72,13 +72,22 @@ def device_counts(events: DataFrame, keys: Sequence[ColumnOrName] = DEVICE_KEYS)
     )
 
 
-def id_rows(events: DataFrame, keys: Sequence[str] = DEVICE_KEYS) -> DataFrame:
-    """Two rows per event, with its user's ``id`` (``is_user``) and its session's, null or not.
+def id_counts(events: DataFrame, keys: Sequence[str] = DEVICE_KEYS) -> DataFrame:
+    """The ``events`` of each user ``id`` (``is_user``) and each session ``id``, null included, per key.
 
-    Grouping these is what makes distinct counts combinable across groups, deliveries and batches.
+    Unlike distinct counts, these rows can be combined across groups and deliveries.
     """
-    ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "session_id")
-    return events.select(*keys, ids.alias("is_user", "id"))
+    ids = events.selectExpr(*keys, "stack(2, true, user_id, false, session_id) AS (is_user, id)")
+    return aggregate(ids, ids.columns, events=F.count("*"))
+
+
+def counted_ids() -> dict[str, Column]:
+    """The measures of the device report, over ``id_counts`` in which each of a group's ids occurs once."""
+    return {
+        "event_count": F.expr("coalesce(sum(events) FILTER (WHERE is_user), 0)"),
+        "unique_users": F.expr("count(id) FILTER (WHERE is_user)"),
+        "unique_sessions": F.expr("count(id) FILTER (WHERE NOT is_user)"),
+    }
 
 
 def sales_totals(daily: DataFrame) -> DataFrame:

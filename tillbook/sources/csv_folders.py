@@ -16,7 +16,9 @@ from tillbook.storage import paths
 from tillbook.storage.scratch import materialize
 
 # A line of plain names, one of them a declared column. Records have digits, so they fail at once.
-_LIKE_A_HEADER = rf'^(?=[A-Za-z_", ]*+\r?$).*\b({"|".join(schemas.SALES.names + schemas.EVENTS.names)})\b'
+# This only decides whether a pass can be saved; no result depends on it.
+_DECLARED_NAME = "|".join(schemas.SALES.names + schemas.EVENTS.names)
+_LIKE_A_HEADER = rf'^(?=[A-Za-z_", ]*+\r?$).*\b({_DECLARED_NAME})\b'
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files whose headers may differ, binding the columns of each file by its own.
 
-    Finding the headers costs one more pass than ``read_csv``, which neither parses nor shuffles the text.
+    The headers are found in a first pass, which neither parses nor shuffles the text.
     """
     lines = text_lines(spark, path)
     layout = column_layout(_headers(lines), schema)

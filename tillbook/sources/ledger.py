@@ -1,10 +1,8 @@
 """Remembering which upload of each file a folder already holds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.operators.reshape import stack
-from tillbook.sources.uploads import UPLOAD_KEYS, upload_headers
+from tillbook.sources.uploads import UPLOAD_KEYS, newer_uploads
 from tillbook.storage import paths
 
 
@@ -18,16 +16,12 @@ class UploadLedger:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._path = paths.join(folder, "_ledger", "uploads")
+        paths.make_folder(spark, self._path)
 
     def pending(self, uploads: DataFrame) -> DataFrame:
         """The ``upload_headers`` of each file's latest upload, unless it or a newer one is held."""
-        offers = [upload_headers(uploads).withColumn("held", F.lit(False))]
-        if paths.exists(self._spark, self._path):
-            held = self._spark.read.schema(uploads.select(UPLOAD_KEYS).schema).parquet(self._path)
-            offers.append(held.withColumn("held", F.lit(True)))
-        latest = F.max(F.struct("uploaded_at", "held", "header_line_no", "header")).alias("latest")
-        winners = stack(offers).groupBy("file_name").agg(latest).select("file_name", "latest.*")
-        return winners.where(~F.col("held")).drop("held")
+        held = self._spark.read.schema(uploads.select(UPLOAD_KEYS).schema).parquet(self._path)
+        return newer_uploads(uploads, held)
 
     def record(self, headers: DataFrame) -> None:
         """Note that these uploads are now held."""

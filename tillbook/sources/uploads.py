@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.csv_fields import has_content
 from tillbook.functions.times import instant
-from tillbook.operators.aggregates import aggregate, measure
+from tillbook.operators.aggregates import aggregate
+from tillbook.operators.reshape import stack
 from tillbook.sources.binding import bind_columns, column_layout
 from tillbook.storage.scratch import materialize
 
@@ -48,6 +49,15 @@ def file_headers(uploads: DataFrame, version: Version = "current") -> DataFrame:
     return materialize(one_per_file(upload_headers(uploads), version))
 
 
+def newer_uploads(uploads: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``upload_headers`` of each file's latest upload, unless ``held`` lists that or a later one."""
+    offered = upload_headers(uploads).withColumn("held", F.lit(False))
+    both = stack([offered, held.select(*UPLOAD_KEYS, F.lit(True).alias("held"))])
+    latest = F.max(F.struct("uploaded_at", "held", "header_line_no", "header"))
+    winners = aggregate(both, ["file_name"], latest=latest).select("file_name", "latest.*")
+    return winners.where("NOT held").drop("held")
+
+
 def record_lines(uploads: DataFrame, headers: DataFrame) -> DataFrame:
     """The record lines of the uploads listed in ``headers``, with the columns of both."""
     lines = uploads.where(has_content("line")).join(headers, UPLOAD_KEYS)
@@ -72,9 +82,3 @@ def split_deliveries(uploads: DataFrame, cuts: Sequence[date]) -> Iterator[DataF
         yield uploads.where(before)
         uploads = uploads.where(~before)
     yield uploads
-
-
-def delivery_name(headers: DataFrame) -> str:
-    """A name that depends only on which uploads are listed, so a resent delivery is recognized."""
-    listed = measure(headers, size=F.count("*"), digest=F.hex(F.bit_xor(F.xxhash64(*UPLOAD_KEYS))))
-    return f"{listed.size}-uploads-{listed.digest or 0}"

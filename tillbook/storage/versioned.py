@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ class Commit(NamedTuple):
 
     version: int
     kind: str
-    label: str
 
 
 class VersionedTable:
@@ -50,17 +48,13 @@ class VersionedTable:
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         markers = paths.list_names(self.spark, paths.join(self.folder, "_commits"))
-        parts = (marker.split("-", 2) for marker in markers if marker[0].isdigit())
-        return [Commit(int(version), kind, unquote(label)) for version, kind, label in parts]
+        parts = (marker.split("-") for marker in markers if marker[0].isdigit())
+        return [Commit(int(version), kind) for version, kind in parts]
 
     def next_version(self) -> int:
         """The number after that of the last finished write."""
         return max((commit.version for commit in self.commits()), default=-1) + 1
 
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
-
     def read(self, before: int | None = None, only: Column | None = None) -> DataFrame:
         """The current rows, one per key, or the rows as they were before a version.
 
@@ -75,28 +69,27 @@ class VersionedTable:
         rows = rows.parquet(*[self._version_folder(commit.version) for commit in live])
         if only is not None:
             rows = rows.where(only)
-        if len(live) > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            latest = F.max_by(F.struct(*values, "removed"), "version").alias("latest")
-            rows = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
-        return rows.where(~F.col("removed")).select(self.schema.names)
+        return (self._latest(rows) if len(live) > 1 else rows.where("NOT removed")).select(self.schema.names)
 
-    def replace(self, rows: DataFrame, version: int, label: str = "") -> None:
+    def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(self._flag(rows, F.lit(False)), Commit(version, "full", label))
+        self._commit(self._flag(rows, F.lit(False)), Commit(version, "full"))
 
-    def merge(
-        self, rows: DataFrame, version: int, label: str = "", remove_where: Column | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, version: int, remove_where: Column | None = None) -> None:
         """Insert or update ``rows`` (one per key); those matching ``remove_where`` remove theirs."""
         changes = self._flag(rows, F.lit(False) if remove_where is None else remove_where)
         if len(self._live_commits(version)) <= self.max_changes:
-            self._commit(changes, Commit(version, "changes", label))
-            return
-        earlier = self._flag(self.read(version), F.lit(False))
-        same_key = [earlier[key].eqNullSafe(changes[key]) for key in self.keys]
-        whole = earlier.join(changes, same_key, "left_anti").unionByName(changes)
-        self._commit(whole.where(~F.col("removed")), Commit(version, "full", label))
+            self._commit(changes, Commit(version, "changes"))
+        else:
+            earlier = self._flag(self.read(version), F.lit(False)).withColumn("version", F.lit(version - 1))
+            both = earlier.unionByName(changes.withColumn("version", F.lit(version)))
+            self.replace(self._latest(both), version)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row of the highest version, unless that removes the key."""
+        values = [name for name in self.schema.names if name not in self.keys]
+        latest = F.max_by(F.struct(*values, "removed"), "version").alias("latest")
+        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*").where("NOT removed")
 
     def _flag(self, rows: DataFrame, removed: Column) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
@@ -112,8 +105,7 @@ class VersionedTable:
         return paths.join(self.folder, f"version={version}")
 
     def _marker(self, commit: Commit) -> str:
-        name = f"{commit.version:012d}-{commit.kind}-{quote(commit.label, safe='')}"
-        return paths.join(self.folder, "_commits", name)
+        return paths.join(self.folder, "_commits", f"{commit.version:012d}-{commit.kind}")
 
     def _commit(self, rows: DataFrame, commit: Commit) -> None:
         if commit.version < self.next_version():
@@ -132,8 +124,6 @@ class VersionedTable:
         full = [at for at, commit in enumerate(self._written) if commit.kind == "full"]
         for _ in range(full[-2] if len(full) > 1 else 0):
             commit = self._written.pop(0)
-            # A labelled marker stays, as the proof that its delivery was applied.
-            marker = [] if commit.label else [self._marker(commit)]
-            for path in (*marker, self._version_folder(commit.version)):
+            for path in (self._marker(commit), self._version_folder(commit.version)):
                 file_system, location = paths.locate(self.spark, path)
                 file_system.delete(location, True)

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.columns import is_event, present
@@ -12,10 +11,11 @@ from tillbook.functions.times import day_of, time_slot
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import stack
 from tillbook.operators.sequences import with_run_start
+from tillbook.storage.batches import BatchFolder
 from tillbook.storage.scratch import Scratch
 from tillbook.storage.versioned import VersionedTable
 from tillbook.streaming.job import LARGE_STATE, StreamJob
-from tillbook.streaming.state import BatchFolder, near_days, track_keys
+from tillbook.streaming.state import near_days, track_keys
 from tillbook.traffic.purchases import basket_outcomes
 
 
@@ -118,7 +118,7 @@ class BasketStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._wait = wait
-        self._log = BatchFolder(spark, self.path("log"), StructType.fromDDL(self._LOGGED))
+        self._log = BatchFolder(spark, self.path("log"), self._LOGGED)
         keys = ["session_id", "added_at", "page"]
         self._outcomes = VersionedTable(spark, self.path("outcomes"), self._COLUMNS, keys)
 

@@ -1,27 +1,24 @@
-"""Two ways for a job to remember earlier batches: Spark's state store, and a folder of batches."""
+"""Relating a batch to earlier ones, through Spark's state store or through a stored table."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillbook.functions.times import day_of, interval
 from tillbook.operators.aggregates import aggregate
-from tillbook.storage import paths
 
 
 def track_keys(stream: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """In update mode: each key of a batch, its measures so far, and whether it ``is_new``.
 
     ``dropDuplicates`` would shuffle every copy of a hot key to one task. This is an aggregation, so
-    copies are combined before the shuffle. A key is new if the earliest batch time stored for it is
-    that of the running batch, which Spark logs and keeps the same when it repeats a batch.
+    copies are combined before the shuffle. A key is new if all its rows carry one batch time, which
+    Spark logs with each batch and keeps the same when it repeats one.
     """
-    batch_time = F.current_timestamp()
-    seen = aggregate(stream.withColumn("_at", batch_time), keys, _first=F.min("_at"), **measures)
-    return seen.withColumn("is_new", F.col("_first") == batch_time).drop("_first")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return aggregate(stamped, keys, is_new=F.min("_batch_time") == F.max("_batch_time"), **measures)
 
 
 def near_days(batch: DataFrame, time: str, reach: timedelta) -> Column:
@@ -33,23 +30,3 @@ def near_days(batch: DataFrame, time: str, reach: timedelta) -> Column:
     days = batch.select(*ends).toDF("first", "last").distinct().selectExpr("explode(sequence(first, last))")
     listed = ", ".join(sorted({f"DATE '{day}'" for (day,) in days.collect()}))
     return F.expr(f"day IN ({listed})" if listed else "false")
-
-
-class BatchFolder:
-    """An append-only Parquet table with a partition per batch, which a repeated batch replaces."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-        paths.make_folder(spark, folder)
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
-        partition = paths.join(self._folder, f"batch={batch_id}")
-        rows.select(self._schema.names).write.parquet(partition, mode="overwrite")
-        return self._spark.read.schema(self._schema).parquet(partition)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._spark.read.schema(self._schema).parquet(self._folder).select(self._schema.names)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import present, sum_or_zero
+from tillbook.functions.columns import present
 from tillbook.functions.times import day_of, period_start
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.reshape import project, stack
-from tillbook.reports.definitions import DEVICE_KEYS, id_rows
+from tillbook.reports.definitions import DEVICE_KEYS, counted_ids, id_counts
 from tillbook.storage.scratch import materialize
 
 _LEVELS = """stack(4,
@@ -27,19 +27,11 @@ def device_cube(events: DataFrame) -> DataFrame:
     Events are reduced to their distinct ids per group first. A cube straight over the events would
     copy each of them twelve times.
     """
-    ids = aggregate(id_rows(events), [*DEVICE_KEYS, "is_user", "id"], events=F.count("*"))
     # With an id's few rows in one partition, its copies for each level merge without a shuffle.
-    copies = ids.repartition("is_user", "id").selectExpr(_LEVELS, "is_user", "id", "events")
+    copies = id_counts(events).repartition("is_user", "id").selectExpr(_LEVELS, "is_user", "id", "events")
     per_level = aggregate(copies, ["level", *DEVICE_KEYS, "is_user", "id"], events=F.sum("events"))
     always = events.sparkSession.range(1).select(F.lit("total").alias("level"))
-    is_user = F.col("is_user")
-    return aggregate(
-        stack([per_level, always]),
-        ["level", *DEVICE_KEYS],
-        event_count=sum_or_zero(F.when(is_user, F.col("events"))),
-        unique_users=F.count_if(is_user & present("id")),
-        unique_sessions=F.count_if(~is_user & present("id")),
-    )
+    return aggregate(stack([per_level, always]), ["level", *DEVICE_KEYS], **counted_ids())
 
 
 def active_users(events: DataFrame) -> DataFrame:
