@@ -17,6 +17,7 @@ from tillbook.models.crawlers import crawler_scores, without_crawlers
 from tillbook.models.forecast import forecast_revenue
 from tillbook.models.propensity import purchase_probabilities
 from tillbook.models.queries import CUTOFF
+from tillbook.models.recommendations import recommend_pages
 from tillbook.models.returning import return_probabilities
 from tillbook.models.segments import behaviour_segments
 from tillbook.sources.tables import EVENTS
@@ -151,6 +152,12 @@ def test_recommendations_beat_the_most_popular_pages(spark, data_dirs):
     assert sum(row.page in after[row.user_id] for row in recommended) > 1.35 * baseline
 
 
+def test_later_visits_and_row_order_do_not_move_recommendations(spark, data_dirs):
+    events = EVENTS.history(spark, data_dirs["sf0.01"])
+    earlier = events.where(F.col("timestamp") < instant(CUTOFF)).repartition(5)
+    assert_rows(recommend_pages(earlier, CUTOFF), recommend_pages(events, CUTOFF))
+
+
 def test_crawls_too_short_for_the_rules_are_found_and_people_are_spared(spark):
     chance = random.Random(1)
 

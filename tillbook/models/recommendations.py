@@ -65,7 +65,8 @@ def _suggested(visits: DataFrame, count: int) -> DataFrame:
     related = top_per_group(together, ["favourite"], [F.desc("fans"), "item"], count * _RELATED_PER_SLOT)
     related = materialize(related.join(evidence, "favourite"))
     suggestions = favourites.join(related, "favourite")
-    return suggestions.selectExpr("user_id", "item", "weight * fans / evidence AS score")
+    # Whole numbers add up alike in any order, so ties fall the same way on every run.
+    return suggestions.selectExpr("user_id", "item", "floor(1e9 * weight * fans / evidence) AS score")
 
 
 def _popular(visits: DataFrame, count: int) -> DataFrame:

@@ -11,6 +11,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
