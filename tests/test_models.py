@@ -13,6 +13,7 @@ from tests.support import assert_rows, at, event, events_frame, run_sql, sales_f
 from tillbook import sqlspec
 from tillbook.functions.times import instant
 from tillbook.models import queries
+from tillbook.models.classifier import predict_probability
 from tillbook.models.crawlers import crawler_scores, without_crawlers
 from tillbook.models.forecast import forecast_revenue
 from tillbook.models.propensity import purchase_probabilities
@@ -75,6 +76,14 @@ def test_the_forecast_ignores_spikes_silent_days_and_the_future(spark):
     assert_rows(forecast, [(day, usual(day)) for day in days if day >= CUTOFF])
 
 
+@pytest.mark.parametrize("copies", [1, 5000])
+def test_the_classifier_finds_the_same_rates_in_any_amount_of_data(spark, copies):
+    rows = spark.range(300 * copies).selectExpr("string(id % 3) AS kind", "id div 3 % 100 AS draw")
+    examples = rows.selectExpr("kind", "draw < array(2, 10, 60)[int(kind)] AS outcome")
+    rates = predict_probability(examples, rows.select("kind").distinct(), {"kind": "kind"}, "outcome", "rate")
+    assert dict(rates.collect()) == pytest.approx({"0": 0.02, "1": 0.1, "2": 0.6}, abs=0.005)
+
+
 def test_purchases_are_predicted_well(spark, data_dirs):
     sessions = table(queries.purchase_propensity(spark, data_dirs["sf0.1"]))
     assert area_under_curve(sessions.bought, sessions.buy_probability) > 0.73
@@ -172,6 +181,7 @@ def test_crawls_too_short_for_the_rules_are_found_and_people_are_spared(spark):
         rows += session(f"person {number}", chance.randrange(1, 30), 30, ["view", "view", "tap"], 15)
     for length in (*range(18, 25), *range(25, 200, 10)):
         rows += session(f"crawler {length}", length, 1, ["view"], 5000)
+    rows += session("shared by a crowd", 30_000, 0.02, ["view", "view", "tap"], 10**6)
     events = events_frame(spark, rows)
     human = [row for row in rows if "crawler" not in str(row[4])]
     assert_rows(without_crawlers(events, crawler_scores(events)), human)

@@ -48,7 +48,10 @@ def predict_probability(
         # Newton's method needs far fewer passes than L-BFGS here, and ends at the same weights for
         # any order of the rows.
         newton = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=regularization)
-        model = newton.fit(merged.withColumn("features", array_to_vector(F.array(*terms))))
+        # Weights become shares. Spark starts a row of large weight at near certainty, from where the
+        # method diverges.
+        training = {"features": array_to_vector(F.array(*terms)), "weight": F.col("weight") / seen.all}
+        model = newton.fit(merged.withColumns(training))
 
     # Scored as a plain expression, which is compiled with the rest of the query.
     weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients, strict=True))

@@ -17,6 +17,9 @@ _GESTURES = ("tap", "scroll", "basket_add", "buy")
 _CLEARLY_CRAWLER = "page_count >= 25 AND pages_per_minute >= 12 AND gesture_share <= 0.05"
 _CLEARLY_PERSON = "pages_per_minute <= 5 OR gesture_share >= 0.15"
 
+# A session id that many people share is human, but no example of how one person behaves.
+_CROWD = "pages_per_minute >= 12 AND gesture_share >= 0.15"
+
 # The clear cases can be separated perfectly; shrinking the weights keeps the ground between them graded.
 _SHRINKAGE = 0.1
 
@@ -25,8 +28,8 @@ def crawler_scores(events: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per session with its behaviour, its ``crawler_probability`` and the verdict ``is_crawler``.
 
     Rules label only the clear cases. A model learns from those how pace, size, gestures and revisits
-    weigh against each other, and then judges every session, including the short or slow crawls that
-    the rules leave open. Pace counts active minutes only, so stray times and long pauses do not hide it.
+    weigh against each other, and then judges the sessions that the rules leave open, such as short or
+    slow crawls. Pace counts active minutes only, so stray times and long pauses do not hide it.
     """
     sessions = materialize(_behaviour(events))
     clear_case = F.when(F.expr(_CLEARLY_CRAWLER), True).when(F.expr(_CLEARLY_PERSON), False)
@@ -36,8 +39,10 @@ def crawler_scores(events: DataFrame, threshold: float = 0.5) -> DataFrame:
         "gestures": F.round(F.sqrt("gesture_share"), 1),
         "novelty": F.round(F.col("page_count") / F.col("event_count"), 1),
     }
-    examples = sessions.withColumn("crawler", clear_case)
+    examples = sessions.where(f"NOT ({_CROWD})").withColumn("crawler", clear_case)
     scored = predict_probability(examples, sessions, features, "crawler", "crawler_probability", _SHRINKAGE)
+    probability = F.coalesce(clear_case.cast("double"), "crawler_probability")
+    scored = scored.withColumn("crawler_probability", probability)
     return scored.withColumn("is_crawler", F.col("crawler_probability") > threshold)
 
 
