@@ -6,7 +6,7 @@ links of a hub are cut into shards, each of which is sent a copy of the hub's sc
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.aggregates import aggregate, measure
@@ -35,35 +35,45 @@ def page_rank(
 
     Edges (``source``, ``target``) are followed in proportion to their ``weight``. From a node without
     any, the walker jumps.
-
-    A score's error is the same non-negative linear function of the last step's changes as the score
-    is of the constant that each step adds to every node. So once no change exceeds some fraction of
-    that constant, no score is off by more than that fraction of itself.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    # The error counts twice: in a score, and in the sum that scales all scores to 1.
-    settled = (1 - damping) * tolerance / (2 + tolerance)
 
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.store(project(edges, node="source", target="target", weight="weight"))
         shards = F.ceil(F.count("weight") / links_per_shard)
         nodes = aggregate(stack([nodes, edges]), ["node"], out_weight=F.sum("weight"), shards=shards)
         nodes = scratch.store(nodes.withColumn("id", F.monotonically_increasing_id()))
-        links = scratch.store(_links(nodes, edges, links_per_shard))
+        count = max(nodes.count(), 1)
+        links = scratch.store(_links(nodes, count, edges, links_per_shard))
+        settled = _harmless_change(count + 1, damping, tolerance)
         with fitted_shuffles(edges.sparkSession, links.count() // links_per_shard):
             scores = _iterate(links, damping, settled, scratch).where(F.col("id") != _ANYWHERE)
         share = F.col("score") / F.lit(measure(scores, total=F.sum("score")).total)
         return materialize(project(nodes.join(scores, "id"), node="node", score=share))
 
 
-def _links(nodes: DataFrame, edges: DataFrame, links_per_shard: int) -> DataFrame:
+def _harmless_change(count: int, damping: float, tolerance: float) -> Column:
+    """If no ``score`` changed by more than this in the last step, all are within the tolerance.
+
+    The errors are the last changes passed on along the links for ever, just as the scores are the
+    constant ``1 - damping`` passed on. So changes within some fraction of that constant leave errors
+    within that fraction of the scores. Changes within a fraction of the scores themselves, which is
+    all that a hub can reach quickly, add up at most ``path_length`` times: longer paths carry less,
+    in total, than the smallest score.
+    """
+    # The error counts twice: in a score, and in the sum that scales all scores to 1.
+    allowed = tolerance / (2 + tolerance)
+    path_length = 2 + math.log(count / (1 - damping) ** 2) / (1 - damping)
+    return allowed * (0.9 * (1 - damping) + 0.1 * F.col("score") / (path_length * (1 + allowed)))
+
+
+def _links(nodes: DataFrame, count: int, edges: DataFrame, links_per_shard: int) -> DataFrame:
     """The walk's links between node ids: (``id``, ``shard``, ``target``, ``share``).
 
     Dead ends lead to one extra node, which leads to all nodes alike. That gives the same proportions
     as jumping from them, without a sum over all scores between the steps.
     """
-    count = max(nodes.count(), 1)
     followed = (
         edges.join(nodes, "node")
         .join(project(nodes, target="node", target_id="id"), "target")
@@ -77,7 +87,7 @@ def _links(nodes: DataFrame, edges: DataFrame, links_per_shard: int) -> DataFram
     return links.selectExpr("id", "pmod(xxhash64(target), shards) AS shard", "target", "share")
 
 
-def _iterate(links: DataFrame, damping: float, settled: float, scratch: Scratch) -> DataFrame:
+def _iterate(links: DataFrame, damping: float, settled: Column, scratch: Scratch) -> DataFrame:
     """Step from a score of 1 everywhere until no score changes by more than ``settled``."""
     first = damping * (F.sum("share") - 1)
     scores = aggregate(links, [F.col("target").alias("id")], score=1 + first, change=first)
