@@ -3,6 +3,7 @@
 What is stored there outlives any executor, so a lost machine never sends a job back to its input.
 """
 
+import itertools
 import tempfile
 import uuid
 from typing import Self
@@ -69,7 +70,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
-        self._tables = 0
+        self._numbers = itertools.count(1)
 
     def __enter__(self) -> Self:
         return self
@@ -78,7 +79,10 @@ class Scratch:
         file_system, location = paths.locate(self._spark, self._folder)
         file_system.delete(location, True)
 
+    def folder(self, purpose: str) -> str:
+        """A new path inside the private folder."""
+        return paths.join(self._folder, f"{purpose}-{next(self._numbers)}")
+
     def store(self, frame: DataFrame) -> DataFrame:
         """Like ``materialize``, for a table that is needed only inside the block."""
-        self._tables += 1
-        return _store(frame, paths.join(self._folder, f"table-{self._tables}"), self._spark)
+        return _store(frame, self.folder("table"), self._spark)
