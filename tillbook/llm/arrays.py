@@ -52,6 +52,13 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def summed_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order with the sum of each one's values. Fast on keys that are partly sorted."""
+    order = np.argsort(keys, kind="stable")
+    heads = np.flatnonzero(run_heads(keys[order]))
+    return keys[order[heads]], np.add.reduceat(values[order], heads)
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

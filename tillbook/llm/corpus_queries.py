@@ -1,12 +1,28 @@
-"""The corpus operators applied to the tables of a data folder; each query takes ``(spark, data_dir)``."""
+"""The corpus operators applied to the tables of a data folder; each query takes ``(spark, data_dir)``.
 
-from pyspark.sql import DataFrame, SparkSession
+The queries that learn from the corpus hold one fold of it out, so that their scores can be evaluated.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import read_table
+from tillbook.llm.corpus import in_fold, read_table, workspace
+from tillbook.llm.decontamination import find_leaks
+from tillbook.llm.embedding_dedup import Search, near_duplicate_vectors
+from tillbook.llm.identifiers import KINDS
+from tillbook.llm.language_id import identify_languages, learn_profiles
+from tillbook.llm.lm_scoring import score_documents
+from tillbook.llm.mixing import Margin, keyword_topic, mix
 from tillbook.llm.repeats import remove_repeats
+from tillbook.llm.sanitisation import GENERALISED, REMOVED, find_personal_data
 from tillbook.llm.simhash import near_duplicates
+from tillbook.llm.toxicity import score_toxicity, train_toxicity
+from tillbook.llm.toxicity_model import ToxicityModel
+from tillbook.llm.warc import read_warc, write_warc
+from tillbook.llm.web_archive import WebArchive, page_captures
 from tillbook.operators.reshape import project
+from tillbook.storage import paths
+from tillbook.storage.scratch import output_folder
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +37,93 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it is verified to quote."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).where("contaminated")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of identifiers by kind, a digest of their spans, and all spans to hide.
+
+    Spans are written as ``kind:start:end``, by kind and then by start.
+    """
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(*kinds: str) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return project(
+        find_personal_data(read_table(spark, data_dir, "documents")),
+        doc_id="doc_id",
+        **{f"n_{kind}": F.size(of_kind(kind)).cast("long") for kind in KINDS},
+        base_sha256=F.sha2(listed(*KINDS), 256),
+        spans=listed(*KINDS, GENERALISED, REMOVED),
+    )
+
+
+def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that ``balance`` draws from the corpus."""
+    return balance(read_table(spark, data_dir, "documents"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, in hex, and its group of copies within two bits."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages, export the rebuilt records as WARC files, and report what those files hold."""
+    folder = output_folder(spark, output_dir)
+    archive, files = WebArchive(spark, paths.join(folder, "archive")), paths.join(folder, "warc")
+    with workspace(spark):
+        archive.add_pages(read_table(spark, data_dir, "pages"), delivery="pages", revisit_bytes=1000)
+        write_warc(archive.records(), files)
+        return page_captures(read_warc(spark, files)).drop("url")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by profiles that are learned from three of four folds."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    predictions = identify_languages(docs, learn_profiles(docs.where(~held_out)))
+    return _with_fold(predictions, held_out)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under the models that are learned from six of seven folds."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    return _with_fold(score_documents(docs, training=docs.where(~held_out)), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by the classifier of ``toxicity_classifier``."""
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_classifier(spark, data_dir))
+    return _with_fold(scores, _toxicity_held_out())
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours with a cosine of at least 0.95, and its group of such neighbours."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), Search(threshold=0.95))
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier that is learned from the folder's labelled documents, in two of three folds."""
+    labels = read_table(spark, data_dir, "labels").where(~_toxicity_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def balance(docs: DataFrame) -> DataFrame:
+    """Draw half of the tokens so that small topics, languages and sources all gain on the large ones."""
+    return mix(docs, [Margin(keyword_topic("text")), Margin("lang"), Margin("source")], keep_share=0.5)
+
+
+def _toxicity_held_out() -> Column:
+    return in_fold(3, 1)
+
+
+def _with_fold(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
