@@ -27,8 +27,8 @@ class Kernel:
     """
 
     length: int = 2
-    decay: float = 0.8
-    degree: int = 10
+    decay: float = 0.9
+    degree: int = 12
 
 
 class _Block(NamedTuple):

@@ -23,7 +23,7 @@ def train_toxicity(
     sample_bytes: int = 3 << 20,
     kernel: Kernel = Kernel(),
     landmarks: int = 256,
-    cost: float = 1.0,
+    cost: float = 4.0,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
