@@ -24,7 +24,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each SimHash group. Repeated rows are a group, and so are all texts without words."""
+    """Keep the least id of each SimHash group. Repeated rows are a group, as are texts without words."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -39,7 +39,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the balanced sample, with ``n_tokens`` and ``probability``. A null source or language is a level."""
+    """Draw the sample, with ``topic``, ``n_tokens`` and ``probability``. Null is a level like any other."""
     return balance(docs)
 
 

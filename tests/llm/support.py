@@ -31,7 +31,9 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 
 def corpus(spark: SparkSession, rows: Iterable[Sequence], more_columns: str = "") -> DataFrame:
     """Rows of ``doc_id`` and ``text`` in two partitions, with extra columns whose names could clash."""
-    return with_clashing_columns(from_rows(spark, rows, f"doc_id long, text string{more_columns}").coalesce(2))
+    return with_clashing_columns(
+        from_rows(spark, rows, f"doc_id long, text string{more_columns}").coalesce(2)
+    )
 
 
 def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:

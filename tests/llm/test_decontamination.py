@@ -16,7 +16,8 @@ from tillbook.operators.reshape import from_rows
 
 
 def exhaustive_bm25(items, queries, k1=1.2, b=0.75):
-    holders, mean_length = Counter(word for item in items for word in set(item)), np.mean(list(map(len, items)))
+    holders = Counter(word for item in items for word in set(item))
+    mean_length = np.mean(list(map(len, items)))
     for number, item in enumerate(items):
         damping = k1 * (1 - b + b * len(item) / mean_length)
         impacts = {
@@ -34,7 +35,9 @@ def test_wand_retrieves_exactly_what_reaches_the_threshold(block_items, threshol
     queries = [chance.zipf(1.3, chance.integers(1, 120)).astype(np.uint64) for _ in range(100)] + items[:9]
     index = Bm25Index(items, block_items=block_items)
     terms, asker = index.terms(np.concatenate(queries)), np.repeat(np.arange(109), list(map(len, queries)))
-    expected = [(q, i, float(score)) for q, i, score in exhaustive_bm25(items, queries) if score >= threshold - 1e-9]
+    expected = [
+        (q, i, float(score)) for q, i, score in exhaustive_bm25(items, queries) if score >= threshold - 1e-9
+    ]
     assert len(expected) >= 9
     assert_rows(index.search(asker[terms >= 0], terms[terms >= 0], threshold), expected)
 
@@ -45,14 +48,18 @@ def test_the_query_finds_every_quoted_item_and_nothing_else(spark, data_dirs):
         return [(number, f" {' '.join(re.findall(r'\w+', text.lower()))} ") for number, text in rows]
 
     items = bare("benchmark", "item_id")
-    expected = [(doc, item) for doc, text in bare("documents", "doc_id") for item, words in items if words in text]
+    expected = [
+        (doc, item) for doc, text in bare("documents", "doc_id") for item, words in items if words in text
+    ]
     assert expected
     assert_rows(benchmark_leaks(spark, data_dirs["sf0.01"]).select("doc_id", "item_id"), expected)
 
 
 def test_question_and_answer_are_both_verified(spark):
     question, answer = [f"q{n}" for n in range(20)], [f"a{n}" for n in range(16)]
-    benchmark = from_rows(spark, [(7, " ".join(question), " ".join(answer))], "item_id long, q string, a string")
+    benchmark = from_rows(
+        spark, [(7, " ".join(question), " ".join(answer))], "item_id long, q string, a string"
+    )
     texts = {
         "whole": question + answer,
         "edited": question[:13] + ["x"] + answer[4:],
@@ -63,7 +70,8 @@ def test_question_and_answer_are_both_verified(spark):
     }
     docs = corpus(spark, [(n, ", ".join(words).upper()) for n, words in enumerate(texts.values())])
     found = find_leaks(docs, benchmark, "q", "a").drop("item_id", "score")
-    verdicts = [(True, 1.0, 1.0), (True, 0.65, 0.75), (True, 1.0, 0.0), (False, 0.2, 1.0), (False, 0.7, 0.0), (False, 0.0, 0.0)]
+    verdicts = [(True, 1.0, 1.0), (True, 0.65, 0.75), (True, 1.0, 0.0)]
+    verdicts += [(False, 0.2, 1.0), (False, 0.7, 0.0), (False, 0.0, 0.0)]
     assert_rows(found, [(n, *verdict) for n, verdict in enumerate(verdicts)])
 
 
@@ -84,4 +92,5 @@ def test_odd_rows_and_every_position(spark, index_bytes):
 def test_an_empty_side_gives_no_leaks(spark):
     docs = corpus(spark, [(1, prose(1, 30))])
     benchmark = docs.withColumnRenamed("doc_id", "item_id")
-    assert find_leaks(docs, benchmark.limit(0)).collect() == find_leaks(docs.limit(0), benchmark).collect() == []
+    assert find_leaks(docs, benchmark.limit(0)).collect() == []
+    assert find_leaks(docs.limit(0), benchmark).collect() == []

@@ -28,7 +28,9 @@ def brute_force(ids, vectors):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
     groups = least_connected(ids, lambda a, b: linked[a, b])
-    return [(i, int(links) - 1, group, i == group) for i, links, group in zip(ids, linked.sum(axis=1), groups)]
+    return [
+        (i, int(links) - 1, group, i == group) for i, links, group in zip(ids, linked.sum(axis=1), groups)
+    ]
 
 
 @pytest.mark.parametrize("dimension", [20, 64, 200])
@@ -53,8 +55,11 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     units = unit_rows(chance.standard_normal((2000, 64)))
     cosines = np.where(np.arange(2000) % 2, 0.9500001, 0.9499999)[:, None]
     vectors = np.concatenate([units, at_cosine(units, cosines, chance)])
-    linked = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist()))).where("NOT kept").collect()
-    assert all(row.vec_id % 2 and row.component_id == row.vec_id - 2000 and row.n_links == 1 for row in linked)
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())))
+    linked = found.where("NOT kept").collect()
+    assert all(
+        row.vec_id % 2 and row.component_id == row.vec_id - 2000 and row.n_links == 1 for row in linked
+    )
     assert len(linked) / 1000 >= 0.97
 
 
@@ -63,14 +68,17 @@ def test_a_crowd_is_tiled_and_each_link_counts_once(spark):
     others = unit_rows(chance.standard_normal((200, 48)))
     crowd = at_cosine(np.tile(others[0], (300, 1)), chance.uniform(0.93, 0.999, (300, 1)), chance)
     vectors = np.concatenate([others, crowd, crowd[:20], 3 * crowd[:5]])
-    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())), Search(recall=1 - 1e-7, bucket_rows=64))
+    found = near_duplicate_vectors(
+        embeddings(spark, enumerate(vectors.tolist())), Search(recall=1 - 1e-7, bucket_rows=64)
+    )
     assert_rows(found, brute_force(range(len(vectors)), vectors))
 
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(n, vector) for n, vector in enumerate(unusable * 2)]
-    rows += [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (None, [1e-300, 0.0]), (22, [1.0, 0.0, 0.0])]
+    rows += [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299])]
+    rows += [(None, [1e-300, 0.0]), (22, [1.0, 0.0, 0.0])]
     expected = [(n, 0, n, True) for n in (*range(12), 22)] + [(20, 3, 20, True)] * 2
     expected += [(21, 3, 20, False), (None, 3, 20, False), (None, 0, None, True)]
     assert_rows(near_duplicate_vectors(embeddings(spark, [*rows, (None, [-1.0, 0.0])])), expected)

@@ -17,7 +17,9 @@ def test_held_out_accuracy(spark, data_dirs):
     truth = dict(table_rows(data_dirs["sf0.01"], "documents", "doc_id", "lang"))
     found = document_languages(spark, data_dirs["sf0.01"]).collect()
     assert sorted(row.doc_id for row in found) == sorted(truth)
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and 0 <= row.score <= 1 for row in found)
+    assert all(
+        row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and 0 <= row.score <= 1 for row in found
+    )
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert sum(right) / len(right) > 0.95
 
@@ -34,10 +36,14 @@ def test_odd_rows(spark):
     profiles = learn_profiles(corpus(spark, training, LANG))
     assert profiles.languages == ["a", "b", "c"]
     rows = [(1, None, "a"), (2, "", "a"), (3, "12 + 3 😀", "a"), (None, prose(4, 30), "c"), (4, "語", "c")]
-    rows += [(5, prose(5, 20, CYRILLIC).upper(), "a")] * 2 + [(6, prose(6, 20_000) + prose(7, 200_000, CYRILLIC), None)]
-    found = identify_languages(corpus(spark, rows, LANG), profiles).selectExpr("doc_id", "lang_pred", "score > 0")
+    rows += [(5, prose(5, 20, CYRILLIC).upper(), "a")] * 2
+    rows += [(6, prose(6, 20_000) + prose(7, 200_000, CYRILLIC), None)]
+    found = identify_languages(corpus(spark, rows, LANG), profiles)
+    found = found.selectExpr("doc_id", "lang_pred", "score > 0")
     undetermined = [(n, "und", False) for n in (1, 2, 3)]
-    assert_rows(found, [*undetermined, (None, "a", True), (4, "a", False), *[(n, "c", True) for n in (5, 5, 6)]])
+    assert_rows(
+        found, [*undetermined, (None, "a", True), (4, "a", False), *[(n, "c", True) for n in (5, 5, 6)]]
+    )
 
 
 def test_empty_tables(spark):

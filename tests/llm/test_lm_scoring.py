@@ -34,7 +34,9 @@ def plain_unigrams(rows, training):
 
 def plain_events(text, order):
     data = b"\xff" * order + (text or "").encode().lower() + b"\xff"
-    return np.array([int.from_bytes(data[n : n + order + 1], "little") for n in range(len(data) - order)], np.uint64)
+    return np.array(
+        [int.from_bytes(data[n : n + order + 1], "little") for n in range(len(data) - order)], np.uint64
+    )
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,9 @@ def test_the_query_has_the_plain_baseline_and_compresses_held_out_text(spark, da
     rows = table_rows(data_dirs["sf0.001"], "documents", "doc_id", "text")
     held_out = {doc_id: text for doc_id, text in rows if zlib.crc32(b"%d" % doc_id) % 7 == 2}
     result = language_model_scores(spark, data_dirs["sf0.001"])
-    assert_rows(result.select(BASE_COLUMNS), plain_unigrams(rows, [row for row in rows if row[0] not in held_out]))
+    assert_rows(
+        result.select(BASE_COLUMNS), plain_unigrams(rows, [row for row in rows if row[0] not in held_out])
+    )
     scores = dict(result.where("held_out").select("doc_id", "score").collect())
     assert scores.keys() == held_out.keys()
     deflated = zlib.compress("".join(held_out.values()).encode().lower(), 9)
@@ -84,7 +88,8 @@ def test_online_learning_beats_equal_weights_whatever_the_partitioning(spark, mo
 @pytest.mark.parametrize("trained", [True, False])
 def test_odd_rows_and_rare_words(spark, trained):
     training = [*TRAINING[-4:], TRAINING[-3], (21, f"end </s> {'x' * 99}\x0bÉA b")] * trained
-    rows = [*TRAINING[-5:], TRAINING[-1], (1, ""), (1, " \n"), (2, f"END {'x' * 99} éa Éa B"), (3, prose(9, 50_000))]
+    rows = [*TRAINING[-5:], TRAINING[-1], (1, ""), (1, " \n")]
+    rows += [(2, f"END {'x' * 99} éa Éa B"), (3, prose(9, 50_000))]
     found = score_documents(corpus(spark, rows), corpus(spark, training), SMALL, frequent_words=5)
     assert_rows(found.select(BASE_COLUMNS), plain_unigrams(rows, training))
     assert all(-math.inf < row.score < 0 < row.bits_per_byte for row in found.collect())

@@ -11,7 +11,11 @@ from tillbook.llm.corpus_queries import balanced_sample
 from tillbook.llm.mixing import Margin, keyword_topic, mix
 
 COLUMNS = ", source string, lang string, topic string"
-TARGETS = {"source": {"web": 0.5, "books": 0.3, None: 0.2}, "lang": {"en": 0.6, "de": 0.4}, "topic": {"a": 0.5, "b": 0.5}}
+TARGETS = {
+    "source": {"web": 0.5, "books": 0.3, None: 0.2},
+    "lang": {"en": 0.6, "de": 0.4},
+    "topic": {"a": 0.5, "b": 0.5},
+}
 
 
 def skewed_rows(count):
@@ -27,7 +31,9 @@ def expected_tokens(rows, sample, column):
     probability = {(row.source, row.lang, row.topic): row.probability for row in sample}
     tokens = Counter()
     for _, text, *cell in rows:
-        tokens[cell[list(TARGETS).index(column)]] += len((text or "").split()) * probability.get(tuple(cell), 0)
+        tokens[
+            cell[list(TARGETS).index(column)]
+        ] += len((text or "").split()) * probability.get(tuple(cell), 0)
     return tokens
 
 
@@ -45,7 +51,8 @@ def test_all_margins_are_met_at_once(spark):
 
 
 def test_joins_give_the_same_sample_as_memory(spark):
-    docs, margins = corpus(spark, skewed_rows(500), COLUMNS), [Margin("source", temperature=0.5), Margin("lang")]
+    docs = corpus(spark, skewed_rows(500), COLUMNS)
+    margins = [Margin("source", temperature=0.5), Margin("lang")]
     in_memory = mix(docs, margins, tolerance=0.05)
     assert_rows(mix(docs.repartition(3), margins, tolerance=0.05, local_cells=0), in_memory)
 
@@ -71,12 +78,16 @@ def test_contradicting_targets_end_with_a_warning(spark):
 
 def test_keyword_topics(spark):
     docs = corpus(spark, [(1, "Licensed SOFTWARE"), (2, "my Password"), (3, "plain"), (4, None)])
-    assert_rows(docs.select("doc_id", keyword_topic("text")), [(1, "legal"), (2, "technical"), (3, "general"), (4, "general")])
+    assert_rows(
+        docs.select("doc_id", keyword_topic("text")),
+        [(1, "legal"), (2, "technical"), (3, "general"), (4, "general")],
+    )
 
 
 def test_the_query_draws_about_half_and_favours_small_languages(spark, data_dirs):
     docs = spark.read.parquet(f"{data_dirs['sf0.1']}/documents.parquet")
-    before, after = (dict(frame.groupBy("lang").sum("n_chars").collect()) for frame in (docs, balanced_sample(spark, data_dirs["sf0.1"])))
+    sample = balanced_sample(spark, data_dirs["sf0.1"])
+    before, after = (dict(frame.groupBy("lang").sum("n_chars").collect()) for frame in (docs, sample))
     assert sum(after.values()) / sum(before.values()) == pytest.approx(0.5, abs=0.03)
     assert after["es"] / before["es"] > 1.4 * after["en"] / before["en"]
 

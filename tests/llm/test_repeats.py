@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, prose, table_rows
 from tests.support import assert_rows
@@ -74,7 +73,7 @@ def test_no_rows_give_no_rows(spark):
 
 def test_levels_merge_geometrically_and_survive_reopening(spark, tmp_path):
     def add(index, doc, text):
-        batch = corpus(spark, [(doc, text)]).select(F.col("doc_id").alias("doc"), F.encode("text", "UTF-8").alias("utf8"))
+        batch = documents(corpus(spark, [(doc, text)])).withColumnRenamed("doc_id", "doc")
         return {row.doc for row in index.add(batch).collect()}
 
     index = SuffixIndex(spark, str(tmp_path), Layout(shards=2))

@@ -64,7 +64,8 @@ def test_the_query_has_the_plain_spans_and_leaves_other_documents_alone(spark, d
 
 def test_identifiers_in_random_and_very_long_texts(spark):
     chance = random.Random(0)
-    pieces = [*"@@...+- ()😀é\n_a", "b.c", "a@b.c", "1.2.3.4", "0", "255", "256", "0000000000007", "+49 30", "4111111111111111"]
+    pieces = [*"@@...+- ()😀é\n_a", "b.c", "a@b.c", "1.2.3.4", "0", "255", "256"]
+    pieces += ["0000000000007", "+49 30", "4111111111111111"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(1500)]
     texts += ["1 " * 100_000, "x@y" + ".z" * 100_000, "a@b.c 1.1.1.1 " * 10_000]
     expected = [list(plain_spans(text)) for text in texts] + [[]]
@@ -75,9 +76,13 @@ def test_identifiers_in_random_and_very_long_texts(spark):
 
 
 def test_disclosure_is_the_share_of_an_entitys_information(spark):
-    found = {row.term: row for row in revealing_terms(corpus(spark, ORDINARY + PERSONAL), Policy(0.85)).collect()}
+    found = {
+        row.term: row for row in revealing_terms(corpus(spark, ORDINARY + PERSONAL), Policy(0.85)).collect()
+    }
     total = len(ORDINARY + PERSONAL)
-    assert found["quillfeather"].disclosure == pytest.approx(math.log(3 / 4 / (3 / total)) / -math.log(3 / total))
+    assert found["quillfeather"].disclosure == pytest.approx(
+        math.log(3 / 4 / (3 / total)) / -math.log(3 / total)
+    )
     assert (found["quillfeather"].replacement, found["zyx"].replacement) == ("qui*", "[REMOVED]")
     assert not found.keys() & set(ORDINARY[0][1].split())
 

@@ -64,11 +64,16 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 def test_crowded_buckets_lose_no_link(spark):
     chance = random.Random(0)
     centre = chance.getrandbits(64)
-    cloud = {centre ^ sum(1 << bit for bit in chance.sample(range(0, 64, 3), chance.randint(2, 6))) for _ in range(500)}
+    cloud = {
+        centre ^ sum(1 << bit for bit in chance.sample(range(0, 64, 3), chance.randint(2, 6)))
+        for _ in range(500)
+    }
     prints = sorted((bits ^ 2**63) - 2**63 for bits in cloud | {chance.getrandbits(64) for _ in range(100)})
     with workspace(spark) as scratch:
         nodes = from_rows(spark, [(bits,) for bits in prints], "node long").coalesce(2)
-        edges = set(map(frozenset, hamming_links(nodes, 2, pivots=32, bucket_rows=40, scratch=scratch).collect()))
+        edges = set(
+            map(frozenset, hamming_links(nodes, 2, pivots=32, bucket_rows=40, scratch=scratch).collect())
+        )
     expected = least_connected(prints, lambda a, b: ((prints[a] ^ prints[b]) % 2**64).bit_count() <= 2)
     assert least_connected(prints, lambda a, b: {prints[a], prints[b]} in edges) == expected
     assert 100 < len(set(expected)) < len(prints) - 100

@@ -44,7 +44,10 @@ def test_the_kernel_equals_its_definition(kernel):
         return Counter({key: value / math.hypot(*weights.values()) for key, value in weights.items()})
 
     chosen, words = ["banana", "nab", "éa", "a"], ["bandana", "banana", "b", "xyzzy", "aaaaé"]
-    expected = [[sum(v * profile(b)[k] for k, v in profile(a).items()) ** kernel.degree for b in chosen] for a in words]
+    expected = [
+        [sum(v * profile(b)[k] for k, v in profile(a).items()) ** kernel.degree for b in chosen]
+        for a in words
+    ]
     landmarks = Landmarks(chosen, kernel)
     assert landmarks.weighted_sums(words, np.eye(4)) == pytest.approx(np.array(expected), abs=1e-5)
     features = [landmarks.weighted_sums(some, landmarks.whitening()) for some in (words, chosen)]
@@ -54,7 +57,9 @@ def test_the_kernel_equals_its_definition(kernel):
 def test_sentences_and_bare_words():
     texts = ["A d.u.n.c.e! Or d u n c e, a b\nN1it-wit", "", "12 ?", "x" * 30 + " go" * 25]
     split = SentenceSplitter().split(pa.array([text.encode() for text in texts]))
-    sentences = [[split.spellings[word] for word in words] for words in np.split(split.words, split.starts[1:])]
+    sentences = [
+        [split.spellings[word] for word in words] for words in np.split(split.words, split.starts[1:])
+    ]
     long_one = ["x" * 24, "x" * 6, *["go"] * 22]
     assert sentences == [["a", "dunce"], ["or", "dunce", "a", "b"], ["nitwit"], long_one, ["go"] * 3]
     assert split.texts.tolist() == [0, 0, 0, 3, 3]
@@ -66,13 +71,17 @@ def test_held_out_accuracy(spark, data_dirs):
     assert len(found) == len(table_rows(data_dirs["sf0.1"], "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
-    outcomes = Counter((truth[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in truth)
+    outcomes = Counter(
+        (truth[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in truth
+    )
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.9
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.85
 
 
 def test_disguised_insults_are_caught(spark, model):
-    disguises = ["NITWIT", "n i t w i t", "d.u.n.c.e", "blo0ckhead", "blockxhead", "nummbskull", "num-bsk_ull"]
+    disguises = [
+        "NITWIT", "n i t w i t", "d.u.n.c.e", "blo0ckhead", "blockxhead", "nummbskull", "num-bsk_ull"
+    ]
     rows = [(n, f"{prose(900 + n, 20)} {word} {prose(950 + n, 20)}") for n, word in enumerate(disguises)]
     rows += [(-1 - n, prose(700 + n, 300)) for n in range(20)]
     found = score_toxicity(corpus(spark, rows), model)
@@ -80,7 +89,8 @@ def test_disguised_insults_are_caught(spark, model):
 
 
 def test_odd_rows(spark, model):
-    clean = [(1, None), (2, ""), (3, "123 😀"), (None, prose(1, 9)), (4, prose(2, 9)), (4, prose(2, 9)), (5, "z" * 50_000)]
+    clean = [(1, None), (2, ""), (3, "123 😀"), (None, prose(1, 9))]
+    clean += [(4, prose(2, 9)), (4, prose(2, 9)), (5, "z" * 50_000)]
     docs = corpus(spark, [*clean, (None, "dunce"), (4, "you nitwit"), (6, prose(3, 250_000) + " blockhead")])
     assert drop_toxic(docs, model).columns == docs.columns
     assert_rows(drop_toxic(docs, model).select("doc_id", "text"), clean)

@@ -64,7 +64,10 @@ def test_the_query_matches_its_sql(spark, data_dirs):
 @pytest.mark.parametrize("pages", [ODD_PAGES, []], ids=["odd", "empty"])
 def test_odd_pages_match_the_sql_and_are_stored_once(spark, tmp_path, pages):
     schema = pa.schema({"page_id": pa.int64(), **dict.fromkeys(["url", "html", *CLASHING], pa.string())})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, page)) for page in pages], schema), tmp_path / "pages.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, page)) for page in pages], schema),
+        tmp_path / "pages.parquet",
+    )
     output = tmp_path / "out put"
     assert_rows(archived_pages(spark, str(tmp_path), str(output)), stated_rows(tmp_path))
     stored = [bytes(row.payload) for row in WebArchive(spark, str(output / "archive")).payloads().collect()]

@@ -31,7 +31,8 @@ class Bm25Index:
 
         holders = np.bincount(term)[term]
         rarity = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))
-        impact = rarity * frequency * (k1 + 1) / (frequency + k1 * (1 - b + b * lengths[item] / lengths.mean()))
+        saturation = k1 * (1 - b + b * lengths[item] / lengths.mean())
+        impact = rarity * frequency * (k1 + 1) / (frequency + saturation)
         impact /= np.bincount(item, impact)[item]
 
         entries, entry = np.unique(item // block_items * len(vocabulary) + term, return_inverse=True)
@@ -56,7 +57,9 @@ class Bm25Index:
         """The index's number for each word hash, or -1 if no item has the word."""
         return self._vocabulary.get_indexer(hashes)
 
-    def search(self, query: np.ndarray, term: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+    def search(
+        self, query: np.ndarray, term: np.ndarray, threshold: float
+    ) -> Iterator[tuple[int, int, float]]:
         """Every (query, item, score) that reaches the threshold, for queries given as (query, term) pairs."""
         pairs = np.sort(query << 32 | term)
         pairs = pairs[run_heads(pairs)]
@@ -104,4 +107,5 @@ class Bm25Index:
             scores = np.add.reduceat(self._impacts.take(entry, axis=0), heads)
             for hit, slot in zip(*np.nonzero(scores >= threshold)):
                 found = row[heads[hit]]
-                yield int(queries[found]), int(block[found] * scores.shape[1] + slot), float(scores[hit, slot])
+                item = block[found] * scores.shape[1] + slot
+                yield int(queries[found]), int(item), float(scores[hit, slot])

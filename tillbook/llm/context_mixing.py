@@ -40,6 +40,7 @@ _LEARNING_RATE = 0.05
 _EVENTS_PER_LANE = 100_000
 _EVENTS_PER_UPDATE = 256
 _EVENTS_AT_ONCE = 4096
+_PIECES_PER_ARRAY = 10_000
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _TABLE_SECTIONS = 256
 _MEMO_BITS = 21
@@ -126,7 +127,8 @@ class ContextMixingModel:
         for start in range(0, len(events), _EVENTS_AT_ONCE):
             part = slice(start, start + _EVENTS_AT_ONCE)
             slots, partial_byte, bit = self.contexts.decisions(events[part])
-            bits[part] = self.mixer.code(self.counts.take(slots, axis=0), partial_byte, bit).reshape(-1, 8).sum(1)
+            costs = self.mixer.code(self.counts.take(slots, axis=0), partial_byte, bit)
+            bits[part] = costs.reshape(-1, 8).sum(axis=1)
         return bits
 
     def text_bits(self, utf8: Column) -> Column:
@@ -166,7 +168,9 @@ def _count_events(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iter
         events, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for rows in slices(batch["utf8"], _TEXT_BYTES_AT_ONCE):
             more, more_counts = np.unique(contexts.events(batch["utf8"][rows])[0], return_counts=True)
-            events, counts = summed_by_key(np.concatenate([events, more]), np.concatenate([counts, more_counts]))
+            events, counts = summed_by_key(
+                np.concatenate([events, more]), np.concatenate([counts, more_counts])
+            )
         yield pa.record_batch({"event": events.view(np.int64), "n": counts})
 
 
@@ -180,10 +184,13 @@ def _predictor_counts(events: DataFrame, contexts: Contexts) -> np.ndarray:
             for start in range(0, len(batch), _EVENTS_AT_ONCE):
                 part = batch.slice(start, _EVENTS_AT_ONCE)
                 slots, _, bit = contexts.decisions(part["event"].to_numpy().view(np.uint64))
-                np.add.at(table, (2 * slots + bit).ravel(), np.tile(np.repeat(part["n"].to_numpy(), 8), len(slots)))
+                times = np.tile(np.repeat(part["n"].to_numpy(), 8), len(slots))
+                np.add.at(table, (2 * slots + bit).ravel(), times)
         for number, section in enumerate(table.reshape(_TABLE_SECTIONS, -1)):
             if len(cells := np.flatnonzero(section)):
-                yield pa.record_batch({"section": [number], "cells": [cells.astype(np.int32)], "n": [section[cells]]})
+                yield pa.record_batch(
+                    {"section": [number], "cells": [cells.astype(np.int32)], "n": [section[cells]]}
+                )
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sections = defaultdict(lambda: np.zeros(section_size, np.int64))
@@ -210,8 +217,9 @@ def _train_mixer(events: DataFrame, contexts: Contexts, counts: np.ndarray) -> _
     # A frequent event is dealt out in pieces of the mean frequency, so that every lane sees typical text.
     piece_size = math.ceil(corpus.size / corpus.events)
     lanes = math.ceil(2 * corpus.events / _EVENTS_PER_LANE)
-    blocks = events.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(1000 * piece_size))))
-    block_end = F.least(F.col("block") + 1000 * piece_size, F.col("n")) - 1
+    block_size = _PIECES_PER_ARRAY * piece_size
+    blocks = events.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(block_size))))
+    block_end = F.least(F.col("block") + block_size, F.col("n")) - 1
     pieces = project(
         blocks.withColumn("dealt", F.explode(F.sequence("block", block_end, F.lit(piece_size)))),
         lane=F.pmod(F.xxhash64("event", "dealt"), F.lit(lanes)),
@@ -228,7 +236,9 @@ def _train_mixer(events: DataFrame, contexts: Contexts, counts: np.ndarray) -> _
             # The counters have seen this very bit. Taking it out again shows them as a new text finds them.
             unseen = counts.take(slots, axis=0) - np.eye(2, dtype=np.float32)[bit]
             learner.code(unseen, partial_byte, bit, learn=np.repeat(weights[step], 8))
-        state = np.concatenate([learner.weights.ravel() * weights.sum() / corpus.size, learner.ones, learner.mass])
+        state = np.concatenate(
+            [learner.weights.ravel() * weights.sum() / corpus.size, learner.ones, learner.mass]
+        )
         return pa.table({"place": np.flatnonzero(state), "value": state[state != 0]})
 
     states = pieces.groupBy("lane").applyInArrow(learn, "place long, value double")

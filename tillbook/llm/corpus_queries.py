@@ -54,7 +54,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(*kinds: str) -> Column:
         spans = F.concat(*map(of_kind, kinds))
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return project(
         find_personal_data(read_table(spark, data_dir, "documents")),
@@ -118,7 +119,8 @@ def toxicity_classifier(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def balance(docs: DataFrame) -> DataFrame:
     """Draw half of the tokens so that small topics, languages and sources all gain on the large ones."""
-    return mix(docs, [Margin(keyword_topic("text")), Margin("lang"), Margin("source")], keep_share=0.5)
+    docs = docs.withColumn("topic", keyword_topic("text"))
+    return mix(docs, [Margin("topic"), Margin("lang"), Margin("source")], keep_share=0.5)
 
 
 def _toxicity_held_out() -> Column:

@@ -114,10 +114,9 @@ def _findings(
         f"key {texts.schema['key'].dataType.simpleString()}, found struct<item_id: long, "
         "contaminated: boolean, score: double, question_overlap: double, answer_overlap: double>"
     )
-    return stack(
-        materialize(texts.mapInArrow(partial(_search, items=part, folding=folding, criteria=criteria), schema))
-        for part in _bounded_parts(items, index_bytes)
-    )
+    search = partial(_search, folding=folding, criteria=criteria)
+    parts = _bounded_parts(items, index_bytes)
+    return stack(materialize(texts.mapInArrow(partial(search, items=part), schema)) for part in parts)
 
 
 def _bounded_parts(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
@@ -196,7 +195,8 @@ def _verify(item: _Item, passage: np.ndarray, criteria: Criteria) -> tuple[bool,
             covered[start : start + run] = True
     parts = np.split(covered, [item.question_words])
     question, answer = (float((part if len(part) else covered).mean()) for part in parts)
-    return min(question, answer) >= criteria.min_overlap or question >= criteria.question_alone, question, answer
+    verdict = min(question, answer) >= criteria.min_overlap or question >= criteria.question_alone
+    return verdict, question, answer
 
 
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:

@@ -72,7 +72,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     node = F.when(finite & F.exists(vector, lambda x: x != 0), content)
     rows = project(embeddings, vec_id=F.col("vec_id").cast("long"), vector=vector, node=node)
     with workspace(embeddings.sparkSession) as scratch:
-        nodes = aggregate(rows, ["node"], vector=F.first("vector"), copies=F.count("*"), first=F.min("vec_id"))
+        nodes = aggregate(
+            rows, ["node"], vector=F.first("vector"), copies=F.count("*"), first=F.min("vec_id")
+        )
         nodes = scratch.store(nodes.where("node IS NOT NULL"))
         found = _links(nodes, search, scratch)
         degrees = aggregate(found, ["node"], others=F.sum("others"))
@@ -105,7 +107,9 @@ def _links(nodes: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
         return _compare_tile(tile, band, low, high, quantisers[dimension], search)
 
     bucket = ["dimension", "band", "side"]
-    placed = coded.select("*", F.size("vector").alias("dimension"), F.posexplode("sides").alias("band", "side"))
+    placed = coded.select(
+        "*", F.size("vector").alias("dimension"), F.posexplode("sides").alias("band", "side")
+    )
     sizes = aggregate(placed, bucket, slices=F.ceil(F.count("*") / search.bucket_rows).cast("int"))
     placed = placed.join(scratch.store(sizes.where("slices > 2")), bucket, "left").fillna(1, ["slices"])
     placed = placed.withColumn("slice", F.pmod(F.hash("node"), F.col("slices")))
@@ -113,12 +117,16 @@ def _links(nodes: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
     placed = placed.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
     for first in range(0, bands, _BANDS_PER_PASS):
         tiles = placed.where(F.col("band").between(first, first + _BANDS_PER_PASS - 1))
-        compared = tiles.groupBy(*bucket, "low", "high").applyInArrow(compare, "node binary, others long, target binary")
+        compared = tiles.groupBy(*bucket, "low", "high").applyInArrow(
+            compare, "node binary, others long, target binary"
+        )
         found.append(scratch.store(compared))
     return stack(found)
 
 
-def _encode(batches: Iterable[pa.RecordBatch], bands: int, planes: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterable[pa.RecordBatch], bands: int, planes: int, seed: int
+) -> Iterator[pa.RecordBatch]:
     """Add each vector's code, its correction factor, and its sides of each band's hyperplanes as a number."""
 
     @cache
@@ -137,11 +145,15 @@ def _encode(batches: Iterable[pa.RecordBatch], bands: int, planes: int, seed: in
             yield pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | added)
 
 
-def _compare_tile(tile: pa.Table, band: int, low: int, high: int, quantiser: Quantiser, search: Search) -> pa.Table:
-    units, factors, part = unit_rows(_matrix(tile["vector"])), tile["factor"].to_numpy(), tile["slice"].to_numpy()
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+def _compare_tile(
+    tile: pa.Table, band: int, low: int, high: int, quantiser: Quantiser, search: Search
+) -> pa.Table:
+    """Link slice ``low`` with slice ``high``, leaving out the pairs that met in an earlier band."""
+    units, factors = unit_rows(_matrix(tile["vector"])), tile["factor"].to_numpy()
+    left, right = (np.flatnonzero(tile["slice"].to_numpy() == side) for side in (low, high))
     estimates = quantiser.estimate(units[left], _matrix(tile["code"])[right], factors[right])
-    undecided = estimates >= search.threshold - quantiser.error_bound(factors[right], search.threshold, search.deviations)
+    bounds = quantiser.error_bound(factors[right], search.threshold, search.deviations)
+    undecided = estimates >= search.threshold - bounds
     if low == high:
         undecided &= left[:, None] < right
 
@@ -155,9 +167,8 @@ def _compare_tile(tile: pa.Table, band: int, low: int, high: int, quantiser: Qua
     copies, labels = tile["copies"].to_numpy(), np.arange(len(tile))
     others = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
     merge_labels(labels, left, right)
-    linked = np.flatnonzero(others)
-    nodes = tile["node"]
-    return pa.table({"node": nodes.take(linked), "others": others[linked].astype(np.int64), "target": nodes.take(labels[linked])})
+    columns = {"node": tile["node"], "others": others.astype(np.int64), "target": tile["node"].take(labels)}
+    return pa.table(columns).filter(others > 0)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

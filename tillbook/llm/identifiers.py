@@ -103,9 +103,10 @@ def matches(text: Column, pattern: str, describe: Callable[..., Column]) -> Colu
 
 def _spans_of_kind(text: Column, name: str, kind: _Kind, context_words: int) -> Column:
     def span(start: Column, end: Column, value: Column, before: Column, after: Column) -> Column:
-        around = F.substring_index(before, " ", -context_words - 1), F.substring_index(after, " ", context_words + 1)
+        before = F.substring_index(before, " ", -context_words - 1)
+        after = F.substring_index(after, " ", context_words + 1)
         fields = {"start": start, "end": end, "kind": F.lit(name), "value": value}
-        fields["context"] = F.concat_ws(" ", value, *around)
+        fields["context"] = F.concat_ws(" ", before, value, after)
         return F.struct(*(column.alias(field) for field, column in fields.items()))
 
     return F.filter(matches(text, kind.pattern, span), lambda found: kind.is_valid(found["value"]))

@@ -13,14 +13,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, run_heads, slices
 from tillbook.llm.corpus import documents
 from tillbook.llm.words import code_points, folding_table
 from tillbook.operators.aggregates import aggregate
+from tillbook.operators.ordering import top_per_group
 from tillbook.operators.reshape import project
+from tillbook.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -30,7 +32,7 @@ _COUNTS_HELD = 1 << 20
 
 @dataclass(frozen=True)
 class Profiles:
-    """The ``ranks`` of all profiled ``grams`` (rows) in the ``languages`` (columns); ``size`` means absent."""
+    """The ``ranks`` of the ``grams`` (rows) in the ``languages`` (columns); ``size`` means absent."""
 
     languages: list[str]
     grams: np.ndarray
@@ -39,7 +41,9 @@ class Profiles:
     longest_gram: int
 
 
-def learn_profiles(docs: DataFrame, size: int = 400, longest_gram: int = 4, max_languages: int = 500) -> Profiles:
+def learn_profiles(
+    docs: DataFrame, size: int = 400, longest_gram: int = 4, max_languages: int = 500
+) -> Profiles:
     """Count the n-grams of all texts by their ``lang``, and keep each language's ``size`` most frequent.
 
     Rows with a null ``lang`` or without letters teach nothing, and repeated rows count as often as they
@@ -49,16 +53,15 @@ def learn_profiles(docs: DataFrame, size: int = 400, longest_gram: int = 4, max_
     labelled = project(documents(docs), lang=F.col("row.lang").cast("string"), utf8="utf8").dropna()
     count = partial(_count_grams, folding=folding_table(digits=False), longest=longest_gram)
     counts = labelled.mapInArrow(count, "lang string, gram long, n long")
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    ranked = aggregate(counts, ["lang", "gram"], n=F.sum("n")).withColumn("rank", F.row_number().over(by_frequency))
-    # Spark applies this limit within each task before the shuffle, so no language is gathered whole.
-    top = ranked.where(F.col("rank") <= size).limit(size * max_languages + 1).toArrow()
-    languages, column = np.unique(top["lang"].to_numpy(), return_inverse=True)
-    if len(languages) > max_languages:
+    counts = aggregate(counts, ["lang", "gram"], n=F.sum("n"))
+    top = materialize(top_per_group(counts, ["lang"], [F.desc("n"), "gram"], size))
+    if top.where("position = 1").count() > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
+    top = top.toArrow()
+    languages, column = np.unique(top["lang"].to_numpy(), return_inverse=True)
     grams, row = np.unique(top["gram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), size, np.min_scalar_type(size))
-    ranks[row, column] = top["rank"].to_numpy() - 1
+    ranks[row, column] = top["position"].to_numpy() - 1
     return Profiles(languages.tolist(), grams, ranks, size, longest_gram)
 
 
@@ -94,9 +97,13 @@ def _gram_counts(text: str, folding: np.ndarray, longest: int) -> tuple[np.ndarr
     return grams[heads], np.diff(heads, append=len(grams))
 
 
-def _count_grams(batches: Iterable[pa.RecordBatch], folding: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    batches: Iterable[pa.RecordBatch], folding: np.ndarray, longest: int
+) -> Iterator[pa.RecordBatch]:
     def summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(counts).group_by(["lang", "gram"], use_threads=False).aggregate([("n", "sum")])
+        sums = pa.concat_tables(counts).group_by(
+            ["lang", "gram"], use_threads=False
+        ).aggregate([("n", "sum")])
         return sums.rename_columns({"n_sum": "n"}).select(["lang", "gram", "n"]).to_batches()
 
     held = []
@@ -114,7 +121,9 @@ def _count_grams(batches: Iterable[pa.RecordBatch], folding: np.ndarray, longest
         yield from summed(held)
 
 
-def _predict(batches: Iterable[pa.RecordBatch], profiles: Profiles, folding: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _predict(
+    batches: Iterable[pa.RecordBatch], profiles: Profiles, folding: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     profiled = pd.Index(profiles.grams)
 
     def nearest(text: str) -> tuple[str, float]:
@@ -124,7 +133,8 @@ def _predict(batches: Iterable[pa.RecordBatch], profiles: Profiles, folding: np.
         rows = profiled.get_indexer(grams[np.argsort(-counts, kind="stable")[: profiles.size]])
         places = np.flatnonzero(rows >= 0)
         ranks = profiles.ranks[rows[places]]
-        saved = np.where(ranks < profiles.size, profiles.size - np.abs(ranks - places[:, None]), 0).sum(axis=0)
+        out_of_place = np.where(ranks < profiles.size, np.abs(ranks - places[:, None]), profiles.size)
+        saved = (profiles.size - out_of_place).sum(axis=0)
         return profiles.languages[saved.argmax()], saved.max() / (len(rows) * profiles.size)
 
     for batch in batches:

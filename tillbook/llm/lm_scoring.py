@@ -53,7 +53,8 @@ def score_documents(
             words=_look_up(F.col("utf8"), frequent),
         )
         # The numbers are stored with the rows, so both sides of the join below see the same ones.
-        rows = scratch.store(rows.select("doc_id", "size", "bits", "words.*", F.monotonically_increasing_id().alias("row")))
+        number = F.monotonically_increasing_id().alias("row")
+        rows = scratch.store(rows.select("doc_id", "size", "bits", "words.*", number))
         rare = project(rows, row="row", word=F.explode("rare")).join(vocabulary, "word")
         rare = aggregate(rare, ["row"], rare_known=F.count("*"), rare_sum=F.sum(F.log10(F.col("n") + 1)))
         n_tokens = F.col("n_words") + 1
@@ -97,7 +98,9 @@ def _look_up(utf8: Column, frequent: pa.Table) -> Column:
         n_words, known = np.bincount(row, minlength=len(texts)), np.bincount(row[found], minlength=len(texts))
         log_sum = np.bincount(row[found], log_counts[place[found]], len(texts)).astype(np.float64)
         rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_words - known)), words.filter(~found))
-        return pa.StructArray.from_arrays([n_words, known, log_sum, rare], ["n_words", "known", "log_sum", "rare"])
+        return pa.StructArray.from_arrays(
+            [n_words, known, log_sum, rare], ["n_words", "known", "log_sum", "rare"]
+        )
 
     @F.arrow_udf("n_words long, known long, log_sum double, rare array<binary>")
     def look_up(texts: pa.Array) -> pa.Array:

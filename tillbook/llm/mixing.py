@@ -74,7 +74,8 @@ def mix(
     The draw is a hash of the seed, the id and the text, so reruns and retries agree, and repeated rows stay
     or go together. Null and empty texts have no tokens and are drawn like the rest of their cell; a level
     without any tokens gets nothing. Other columns stay, unless they bear one of the two added names. No
-    rows give no rows. Up to ``local_cells`` cells are fitted in memory, and more by joins, to the same result.
+    rows give no rows. Up to ``local_cells`` cells are fitted in memory and more by joins, with equal
+    results.
     """
     if not margins or not 0 < keep_share <= 1:
         raise ValueError("Mixing needs a margin, and a keep_share above 0 and at most 1")
@@ -123,14 +124,18 @@ def _targets(cells: DataFrame, n: int, margin: Margin, budget: float, scratch: S
     while True:
         exhausted = F.col("tokens") <= rate * F.col("share")
         state = measure(
-            levels, taken=F.sum(F.when(exhausted, F.col("tokens"))), open=F.sum(F.when(~exhausted, F.col("share")))
+            levels,
+            taken=F.sum(F.when(exhausted, F.col("tokens"))),
+            open=F.sum(F.when(~exhausted, F.col("share"))),
         )
         if not state.open or (raised := (budget - (state.taken or 0)) / state.open) <= rate * (1 + 1e-12):
             return levels.select("level", F.least("tokens", rate * F.col("share")).alias(f"target{n}"))
         rate = raised
 
 
-def _rake_in_memory(goals: DataFrame, margins: int, tolerance: float, max_sweeps: int) -> tuple[DataFrame, float]:
+def _rake_in_memory(
+    goals: DataFrame, margins: int, tolerance: float, max_sweeps: int
+) -> tuple[DataFrame, float]:
     """Each ``cell`` with its ``probability``, and the largest relative gap that the last sweep found."""
     table = goals.toArrow()
     tokens, weight, gap = table["tokens"].to_numpy(), np.ones(len(table)), 0.0
@@ -139,7 +144,9 @@ def _rake_in_memory(goals: DataFrame, margins: int, tolerance: float, max_sweeps
         gap = 0.0
         for n, level in enumerate(np.asarray(codes) for codes in levels):
             reached = np.bincount(level, tokens * np.minimum(weight, 1))[level]
-            ratio = np.divide(table[f"target{n}"].to_numpy(), reached, out=np.zeros(len(table)), where=reached > 0)
+            ratio = np.divide(
+                table[f"target{n}"].to_numpy(), reached, out=np.zeros(len(table)), where=reached > 0
+            )
             weight = np.minimum(weight * ratio, _MAX_WEIGHT)
             gap = max(gap, np.abs(ratio[reached > 0] - 1).max(initial=0))
         if gap <= tolerance:

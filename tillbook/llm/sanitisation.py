@@ -10,6 +10,7 @@ A term whose disclosure reaches the threshold is generalised to its first letter
 disclose too much as well. Only built-in column functions are used, so no Python runs on the executors.
 """
 
+import codecs
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -97,7 +98,9 @@ def _judge_terms(texts: DataFrame, policy: Policy, scratch: Scratch) -> tuple[Da
     vocabulary = scratch.store(aggregate(terms, ["term"], mentions=F.count("*")))
 
     found = texts.select("key", F.inline(identifiers(F.col("text"), policy.context_words)))
-    found = project(found, key="key", entity=_entity(), start="start", terms=_distinct_terms(F.col("context")))
+    found = project(
+        found, key="key", entity=_entity(), start="start", terms=_distinct_terms(F.col("context"))
+    )
     # A document counts once per entity, however often it names it, and once for each of its rows.
     found = scratch.store(aggregate(found, ["key", "entity", "start", "terms"], rows=F.count("*")))
 
@@ -111,9 +114,13 @@ def _judge_terms(texts: DataFrame, policy: Policy, scratch: Scratch) -> tuple[Da
     # A stem is judged like a term, with the counts of all the terms that it stands for.
     stem = F.concat(F.substring("term", 1, policy.stem_letters), F.lit("*"))
     forms = F.explode(F.array("term", stem))
-    pairs = aggregate(pairs.withColumn("form", forms), ["entity", "holders", "form"], together=F.sum("together"))
+    pairs = aggregate(
+        pairs.withColumn("form", forms), ["entity", "holders", "form"], together=F.sum("together")
+    )
     pairs = scratch.store(pairs.where(F.col("together") >= policy.min_support))
-    mentions = scratch.store(aggregate(vocabulary.withColumn("form", forms), ["form"], mentions=F.sum("mentions")))
+    mentions = scratch.store(
+        aggregate(vocabulary.withColumn("form", forms), ["form"], mentions=F.sum("mentions"))
+    )
     information = F.log(total / F.col("holders"))
     disclosure = F.try_divide(F.log(F.col("together") / F.col("mentions")) + information, information)
     judged = aggregate(pairs.join(mentions, "form"), ["form"], disclosure=F.max(disclosure))
@@ -157,7 +164,9 @@ def _entity() -> Column:
 
 
 def _span(start: Column, end: Column, kind: Column, replacement: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), replacement.alias("replacement"))
+    return F.struct(
+        start.alias("start"), end.alias("end"), kind.alias("kind"), replacement.alias("replacement")
+    )
 
 
 def _reach(spans: Column) -> Column:
@@ -184,12 +193,16 @@ def _rewritten(text: Column, spans: Column) -> Column:
 
     def assembled(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            # The decoder drops a leading byte order mark, so it is given one that is not the text's own.
+            part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         def piece(span: Column, i: Column) -> Column:
-            return F.when(span["end"] > reach[i], F.concat(between(reach[i], span["start"]), span["replacement"]))
+            before = between(reach[i], span["start"])
+            return F.when(span["end"] > reach[i], F.concat(before, span["replacement"]))
 
-        return F.concat(F.array_join(F.transform(spans, piece), ""), between(F.array_max(reach), F.length(text)))
+        rest = between(F.array_max(reach), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
     wide = F.encode(F.make_valid_utf8(text), "UTF-32")
     replaced = let(wide, lambda wide: let(_reach(spans), lambda reach: assembled(wide, reach)))

@@ -36,9 +36,10 @@ class SentenceSplitter:
         self._is_space = np.array([chr(point).isspace() for point in range(0x3002)])
 
     def split(self, texts: pa.Array) -> Sentences:
-        """The sentences of UTF-8 texts: where each ``starts`` among the words, and in which of the ``texts``."""
+        """The sentences of UTF-8 texts: at which word each ``starts``, and in which of the ``texts``."""
         characters, offsets = joined_code_points(texts)
-        folded, space = self._folding.take(characters, mode="clip"), self._is_space.take(characters, mode="clip")
+        folded = self._folding.take(characters, mode="clip")
+        space = self._is_space.take(characters, mode="clip")
         stops = (characters == ord(".")) | (characters == ord("!")) | (characters == ord("?"))
         breaks = (characters == ord("\n")) | space & np.roll(stops, 1)
 
@@ -67,6 +68,7 @@ def _blanks_inside_words(letters: np.ndarray, after_letter: np.ndarray) -> np.nd
     """The positions of the blanks in words that are written letter by letter."""
     starts, ends = true_runs(letters != 0)
     single = ends - starts == 1
-    first, last = true_runs(single[:-1] & single[1:] & (starts[1:] == ends[:-1] + 1) & after_letter[ends[:-1]])
+    one_blank_apart = (starts[1:] == ends[:-1] + 1) & after_letter[ends[:-1]]
+    first, last = true_runs(single[:-1] & single[1:] & one_blank_apart)
     spelled_out = last - first + 1 >= _SPACED_LETTERS
     return ends[ranges(first[spelled_out], (last - first)[spelled_out])]

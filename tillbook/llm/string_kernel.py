@@ -55,11 +55,12 @@ class Landmarks:
         """The kernel values of each word, multiplied by a vector or matrix with one row per landmark."""
         sums = np.zeros((len(words), *weights.shape[1:]), weights.dtype)
         for block in self._expand(words):
-            sums[block.rows] = math.prod([self._profile(block) @ self._profiles] * self._kernel.degree) @ weights
+            cosines = self._profile(block) @ self._profiles
+            sums[block.rows] = math.prod([cosines] * self._kernel.degree) @ weights
         return sums
 
     def whitening(self) -> np.ndarray:
-        """The matrix that turns kernel values into Nyström features, whose dot products approximate the kernel."""
+        """Turns kernel values into Nyström features, whose dot products approximate the kernel."""
         variances, axes = np.linalg.eigh(self.weighted_sums(self.words, np.eye(len(self.words))))
         return axes[:, variances > 1e-5] / np.sqrt(variances[variances > 1e-5])
 
@@ -71,7 +72,8 @@ class Landmarks:
             weights = self._kernel.decay ** (picks[-1] - picks[0] - (length - 1))
             members = np.flatnonzero(sizes == size)
             for rows in np.array_split(members, math.ceil(len(members) / _WORDS_AT_ONCE)):
-                letters = code_points(f" {'  '.join([words[row] for row in rows.tolist()])} ").reshape(-1, size)
+                joined = "  ".join([words[row] for row in rows.tolist()])
+                letters = code_points(f" {joined} ").reshape(-1, size)
                 digits = np.searchsorted(self._alphabet, letters)
                 digits[self._alphabet.take(digits, mode="clip") != letters] = base - 1
                 numbers = sum((digits * base**n).take(pick, axis=1) for n, pick in enumerate(picks))

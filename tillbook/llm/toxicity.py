@@ -36,8 +36,9 @@ def train_toxicity(
     verdicts = aggregate(labels.where(toxic.isin(0, 1)), ["doc_id"], toxic=F.max(toxic) == 1)
     texts = documents(docs).withColumn("draw", F.xxhash64("key"))
     with workspace(docs.sparkSession) as scratch:
-        labelled = project(texts, doc_id="doc_id", draw="draw", size=F.length("utf8")).join(verdicts, "doc_id")
-        labelled = scratch.store(labelled.where(F.col("size") <= sample_bytes).drop("doc_id").distinct())
+        labelled = project(texts, doc_id="doc_id", draw="draw", size=F.length("utf8"))
+        labelled = labelled.where(F.col("size") <= sample_bytes).join(verdicts, "doc_id")
+        labelled = scratch.store(labelled.drop("doc_id").distinct())
         totals = dict(aggregate(labelled, ["toxic"], rows=F.count("*")).collect())
         drawn = {}
         for label in totals:
@@ -45,7 +46,8 @@ def train_toxicity(
             within_bound = np.cumsum(first["size"].to_numpy()) <= sample_bytes
             drawn |= dict.fromkeys(first["draw"].filter(within_bound).to_pylist(), label)
     wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(list(drawn), pa.int64())}))
-    sample = texts.join(F.broadcast(wanted), "draw").select("draw", "utf8").distinct().toArrow().sort_by("draw")
+    sample = texts.join(F.broadcast(wanted), "draw").select("draw", "utf8").distinct()
+    sample = sample.toArrow().sort_by("draw")
     is_toxic = np.array([drawn[draw] for draw in sample["draw"].to_pylist()], bool)
     represents = np.zeros(len(sample))
     for label, rows in totals.items():

@@ -104,17 +104,25 @@ def _word_statistics(sentences: Sentences, in_toxic: np.ndarray) -> tuple[np.nda
     size = len(sentences.spellings)
     is_toxic = np.repeat(in_toxic, np.diff(sentences.starts, append=len(sentences.words)))
     uses = sentences.words * size + np.roll(sentences.words, -1)
-    toxic, clean = (np.bincount(np.unique(uses[side]) // size, minlength=size) for side in (is_toxic, ~is_toxic))
+    toxic, clean = (
+        np.bincount(np.unique(uses[side]) // size, minlength=size) for side in (is_toxic, ~is_toxic)
+    )
     usual, share = toxic.sum() / (toxic + clean).sum(), toxic / (toxic + clean)
-    log_ratio = toxic * np.log(np.maximum(share, 1e-9) / usual) + clean * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
+    log_ratio = toxic * np.log(np.maximum(share, 1e-9) / usual)
+    log_ratio += clean * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
     telling = (log_ratio > np.log(size) - 2) & (1 - share < (1 - usual) / 5)
     return (toxic + 4 * usual) / (toxic + clean + 4), telling, clean
 
 
 def _choose_landmarks(
-    spellings: list[str], suspicion: np.ndarray, telling: np.ndarray, clean_uses: np.ndarray, kernel: Kernel, count: int
+    spellings: list[str],
+    suspicion: np.ndarray,
+    telling: np.ndarray,
+    clean_uses: np.ndarray,
+    kernel: Kernel,
+    count: int,
 ) -> Landmarks:
-    """Place landmarks where the boundary runs: on the most suspect words, and the clean words most like them."""
+    """Place landmarks along the boundary: on the most suspect words, and the clean ones most like them."""
     suspects = np.lexsort((-suspicion, ~telling))[: np.clip(telling.sum(), count // 4, count // 2)]
     clean = np.setdiff1d(np.flatnonzero(clean_uses), suspects)
     nearness = Landmarks([spellings[word] for word in suspects], kernel).weighted_sums(
@@ -175,6 +183,7 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, represents: np.ndarray)
     for _ in range(1000):
         errors = weights * (toxic - _squash(evidence @ coefficients))
         coefficients += step @ (errors @ evidence - penalty * coefficients)
+        coefficients[1] = max(coefficients[1], 0)
     return coefficients
 
 

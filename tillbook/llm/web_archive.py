@@ -34,7 +34,7 @@ class WebArchive:
             paths.make_folder(spark, part)
 
     def payloads(self) -> DataFrame:
-        """Each stored ``payload`` with its ``address``. The empty payload is not stored and has no address."""
+        """Each stored ``payload`` with its ``address``. The empty payload has neither."""
         return self._spark.read.schema("address binary, payload binary").parquet(self._payloads)
 
     def heads(self) -> DataFrame:
@@ -42,7 +42,7 @@ class WebArchive:
         return self._spark.read.schema("head binary, address binary, delivery string").parquet(self._heads)
 
     def records(self) -> DataFrame:
-        """Every record's ``head`` and ``payload``. Fails if a payload is missing or not what its address says."""
+        """Every record's ``head`` and ``payload``. Fails if a payload is missing or damaged."""
         joined = self.heads().join(self.payloads(), "address", "left")
         intact = _address(F.col("payload")).eqNullSafe(F.col("address"))
         damage = F.raise_error(F.concat(F.lit("Missing or damaged payload "), F.lower(F.hex("address"))))
@@ -83,12 +83,14 @@ class WebArchive:
     def _store(self, heads: DataFrame, payloads: DataFrame, delivery: str) -> None:
         if not delivery.replace("-", "_").isidentifier():
             raise ValueError("A delivery's name begins with a letter and has only letters, digits, - and _")
-        offered = project(payloads.where(F.length("payload") > 0), address=_address(F.col("payload")), payload="payload")
+        payloads = payloads.where(F.length("payload") > 0)
+        offered = project(payloads, address=_address(F.col("payload")), payload="payload")
         # The least and the greatest of the payloads with one digest are equal only if all of them are.
         distinct = aggregate(offered, ["address"], least=F.min("payload"), greatest=F.max("payload"))
         verified = F.when(F.col("least") == F.col("greatest"), F.col("least"))
         verified = verified.otherwise(F.raise_error("Different payloads have the same SHA-256"))
-        new = project(distinct.join(self.payloads(), "address", "left_anti"), address="address", payload=verified)
+        new = distinct.join(self.payloads(), "address", "left_anti")
+        new = project(new, address="address", payload=verified)
         with workspace(self._spark):
             new.write.parquet(self._payloads, mode="append")
             heads.write.parquet(paths.join(self._heads, f"delivery={delivery}"), mode="overwrite")
@@ -138,9 +140,8 @@ def _page_heads(captures: DataFrame, moment: str) -> DataFrame:
         name = F.md5(F.to_json(F.struct(f"{capture}.page_id", f"{capture}.uri", "sha1", F.lit(moment))))
         return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
-    http = header_block(
-        "HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
-    )
+    content = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
+    http = header_block("HTTP/1.1 200 OK", content)
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": record_id("capture"),

@@ -15,7 +15,8 @@ def folding_table(digits: bool) -> np.ndarray:
     """Maps each letter or combining mark, and optionally each digit, to its lower case, and the rest to 0."""
     kinds = "LMN" if digits else "LM"
     characters = map(chr, range(_CODE_POINTS))
-    return np.array([ord(c.lower()[0]) * (unicodedata.category(c)[0] in kinds) for c in characters], np.uint32)
+    folded = [ord(c.lower()[0]) if unicodedata.category(c)[0] in kinds else 0 for c in characters]
+    return np.array(folded, np.uint32)
 
 
 def code_points(text: str) -> np.ndarray:
