@@ -1,15 +1,18 @@
 """What the sinks leave in storage."""
 
 import csv
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tests.support import assert_rows
 from tillbook.operators.reshape import from_rows
+from tillbook.plans.report_run import ReportRun
 from tillbook.session import sql_settings
 from tillbook.sinks.event_export import export_events
 from tillbook.sinks.files import read_written_csv, write_csv, write_parquet, write_single_csv
+from tillbook.sinks.queries import warehouse_table
 from tillbook.sinks.warehouse import publish_table
 from tillbook.sources.tables import EVENTS
 from tillbook.storage.paths import OverlapError
@@ -33,13 +36,26 @@ def test_text_survives_the_round_trip_and_other_files_are_ignored(spark, tmp_pat
     assert_rows(read_written_csv(spark, str(tmp_path), StructType.fromDDL(COLUMNS)), [*rows, (None, -1)])
 
 
-@pytest.mark.parametrize("write", [write_csv, write_parquet])
-def test_a_sink_does_not_replace_its_own_input(spark, tmp_path, write):
-    source = tmp_path / "100% raw" / "input.csv"
-    source.parent.mkdir()
+def publish(frame, folder):
+    publish_table(frame, Path(folder).name, str(Path(folder).parent))
+
+
+def report(frame, folder):
+    ReportRun(str(Path(folder).parent)).protect(frame)
+
+
+@pytest.mark.parametrize("write", [write_csv, write_parquet, publish, report])
+@pytest.mark.parametrize("form", ["plain", "cached", "subquery", "pattern"])
+def test_a_sink_does_not_replace_its_own_input(spark, tmp_path, write, form):
+    source = tmp_path / "100% raw" / "summary_report" / "input.csv"
+    source.parent.mkdir(parents=True)
     source.write_text("key\na\n")
+    frame = spark.read.csv(f"{tmp_path}/*/*/*.csv" if form == "pattern" else str(source)).distinct()
+    if form == "cached":
+        frame.cache().count()
     with pytest.raises(OverlapError):
-        write(spark.read.csv(str(source)).distinct(), str(source.parent))
+        write(spark.range(1).where(frame.exists()) if form == "subquery" else frame, str(source.parent))
+    frame.unpersist()
     assert source.exists()
 
 
@@ -62,6 +78,13 @@ def test_a_table_goes_to_the_sessions_warehouse_by_default(spark):
     assert "/warehouse/at_home/" in spark.table("at_home").inputFiles()[0]
 
 
+def test_the_published_report_lies_in_the_warehouse_and_is_replaced_there(spark, data_dirs):
+    for data in ("awkward", "empty"):
+        published = warehouse_table(spark, data_dirs[data])
+        assert all("/warehouse/daily_sales/" in path for path in published.inputFiles())
+    assert spark.table("daily_sales").isEmpty()
+
+
 def test_exported_files_continue_each_other_in_name_order(spark, data_dirs, tmp_path):
     (tmp_path / "part-99999.csv").write_text("position\n0\n")
     with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -36,11 +36,13 @@ def read_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def warehouse_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "daily_sales"
 ) -> DataFrame:
-    """Publish the history's daily sales as a named table, publish them again, and query the name."""
-    warehouse = output_folder(spark, output_dir)
+    """Publish the history's daily sales as a named table, publish them again, and query the name.
+
+    The table lies in the session's warehouse folder, unless ``output_dir`` names another.
+    """
     report = materialize(daily_sales(SALES.history(spark, data_dir)))
-    publish_table(report, table, warehouse)
-    publish_table(report, table, warehouse)
+    publish_table(report, table, output_dir)
+    publish_table(report, table, output_dir)
     return spark.sql("SELECT * FROM IDENTIFIER(:table)", {"table": table})
 
 

@@ -1,6 +1,8 @@
 """Publishing results as named tables that SQL users can query."""
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.storage import paths
 
@@ -16,3 +18,32 @@ def publish_table(frame: DataFrame, name: str, warehouse_dir: str | None = None)
     paths.refuse_own_input(frame, folder)
     location = paths.locate(frame.sparkSession, folder)[1].toString()
     frame.write.saveAsTable(name, format="parquet", mode="overwrite", path=location)
+
+
+def attach_table(
+    spark: SparkSession,
+    folder: str,
+    columns: str,
+    partition_by: str,
+    name: str | None = None,
+    bucketing: str = "",
+) -> str:
+    """Register a partitioned Parquet table over a folder, unless it is known already, and return its name.
+
+    It takes over the partitions that an earlier session left there. Overwriting it replaces all partitions
+    that match the insert's fixed values. Without a name, it gets one that no other folder has.
+    """
+    location = paths.locate(spark, folder)[1].toString()
+    name = name or f"tillbook_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+    if not spark.catalog.tableExists(name):
+        left_behind = paths.exists(spark, folder)
+        paths.make_folder(spark, folder)
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({partition_by}) {bucketing} "
+            "LOCATION :folder",
+            {"table": name, "folder": location},
+        )
+        if left_behind:
+            spark.catalog.recoverPartitions(name)
+    return name

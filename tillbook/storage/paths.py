@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -58,11 +59,31 @@ def refuse_overlap(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def refuse_own_input(frame: DataFrame, *destinations: str) -> None:
-    """Raise ``OverlapError`` if ``frame`` reads a file at or below one of the destinations."""
-    written = tuple(_canonical(frame.sparkSession, path) for path in destinations)
-    for uri in frame.inputFiles():
-        if _follow_links(unquote(uri)).startswith(written):
-            raise OverlapError(f"Writing to {', '.join(destinations)} would replace the input {uri}")
+    """Raise ``OverlapError`` if one of the destinations overlaps a file or folder that ``frame`` reads."""
+    written = {path: _canonical(frame.sparkSession, path) for path in destinations}
+    for source in map(_follow_links, _source_paths(frame)):
+        for path, destination in written.items():
+            if source.startswith(destination) or destination.startswith(source):
+                raise OverlapError(f"Writing to {path} would change the input {source}")
+
+
+def _source_paths(frame: DataFrame) -> Iterator[str]:
+    """The paths that the frame's readers were given.
+
+    They are taken from the analyzed plan. ``inputFiles`` looks at the optimized one, in which a cached
+    frame has no files, and it lists every single file.
+    """
+    plan = frame._jdf.queryExecution().analyzed()
+    as_list = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for query in (plan, *as_list(plan.subqueriesAll())):
+        for leaf in as_list(query.collectLeaves()):
+            kind = leaf.nodeName()
+            if kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                yield from filter(None, leaf.relation().location().rootPaths().mkString("\0").split("\0"))
+            elif kind == "DataSourceV2Relation" and "fileIndex" in dir(leaf.table()):
+                yield from filter(None, leaf.table().fileIndex().rootPaths().mkString("\0").split("\0"))
+            elif kind == "HiveTableRelation":
+                yield unquote(leaf.tableMeta().location().toString())
 
 
 def _canonical(spark: SparkSession, path: str) -> str:
