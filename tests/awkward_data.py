@@ -97,6 +97,8 @@ def upload_rows(chance: random.Random, schema: StructType, records: Sequence[tup
         *upload("blank.csv", datetime(2023, 12, 20), ["  ", "\r", None]),
         *upload("header-only.csv", first, [header]),
         *upload("header-twice.csv", later, [header, header, "\t", ",", "a\rb", "\r\r", header]),
+        *upload("marked.csv", first, ["\ufeff" + header, header, "\ufeff2023-12-01,North"]),
+        *upload("only-a-mark.csv", later, ["\ufeff", header]),
         *upload("unknown-columns.csv", first, ["Date,,PAGE ", "1,2,3"]),
     ]
     for name in _FILE_NAMES:

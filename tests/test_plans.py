@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import EVENTS_HEADER, SALES_HEADER, final_plan
+from tests.support import EVENTS_HEADER, SALES_HEADER, at, final_plan, upload, uploads_frame
 from tillbook import cli
 from tillbook.plans.batch import read_inputs
+from tillbook.plans.launcher import launch
 from tillbook.plans.reconcile import reconcile
 from tillbook.plans.report_run import ReportRun, RunStopped, run_reports
 from tillbook.reports.definitions import summary
@@ -138,6 +139,15 @@ def test_launching_twice_gives_the_same_reports(spark, folder, capsys):
     assert "sales.csv" in printed and "12.63" in printed
 
 
+def test_the_launcher_lists_every_staged_file(spark, tmp_path):
+    events = uploads_frame(spark, *(upload(f"{number}.csv", at(0), [EVENTS_HEADER]) for number in range(149)))
+    sales = uploads_frame(spark, upload("last.csv", at(0), [SALES_HEADER]))
+    launch(sales, events, f"{tmp_path}/data", f"{tmp_path}/out")
+    parts = sorted(tmp_path.glob("out/listings/staged/*.csv"))
+    listed = [line for part in parts for line in part.read_text().splitlines()[1:]]
+    assert len(listed) == 150 and listed[-1].startswith("sales,last.csv,")
+
+
 def test_staging_a_corrected_file_replaces_it(spark, folder):
     staged = f"{folder}/data"
     command(spark, "stage", f"{folder}/sales", staged)

@@ -11,8 +11,9 @@ from tillbook.session import sql_settings
 from tillbook.sources.csv_folders import import_uploads, read_csv, read_csv_by_header, read_lines
 from tillbook.sources.inference import infer_column_types
 from tillbook.sources.manifest import folder_manifest
+from tillbook.sources.mirror import mirror_folder, restore_files
 from tillbook.sources.staging import stage_uploads
-from tillbook.sources.uploads import UPLOAD_KEYS, newer_uploads
+from tillbook.sources.uploads import UPLOAD_KEYS, newer_uploads, read_records
 from tillbook.storage.paths import OverlapError
 
 DAY = date(2023, 12, 1)
@@ -84,7 +85,46 @@ def test_a_long_file_is_staged_in_parts_that_each_have_the_header(spark, tmp_pat
     parts = staged_text(tmp_path, "long")
     assert len(parts) == 8 and all(part.lstrip().startswith("quantity\n") for part in parts)
     assert_rows(read_lines(spark, str(tmp_path)), [("long", line) for line in lines])
-    assert_rows(folder_manifest(spark, str(tmp_path)).drop("size_bytes"), [("long", 201)])
+    uploaded = "\n".join(["", *lines, ""])
+    assert parts[0] + "".join(part.removeprefix("quantity\n") for part in parts[1:]) == uploaded
+    assert_rows(folder_manifest(spark, str(tmp_path)), [("long", len(uploaded), 201)])
+
+
+def test_a_leading_byte_order_mark_survives_staging(spark, tmp_path):
+    lines = ["\ufeffdate,quantity", *(f"2023-12-01,{number}" for number in range(20))]
+    uploads = uploads_frame(spark, upload("a", at(0), lines))
+    stage_uploads(uploads, str(tmp_path), lines_per_part=10)
+    assert_rows(read_lines(spark, str(tmp_path)), [("a", line) for line in lines])
+    from_log = read_records(uploads, schemas.SALES).drop(*UPLOAD_KEYS)
+    assert_rows(read_csv_by_header(spark, str(tmp_path), schemas.SALES), from_log)
+    assert_rows(folder_manifest(spark, str(tmp_path)), [("a", len("\n".join(lines).encode()) + 1, 20)])
+
+
+def test_a_header_is_found_behind_any_number_of_blank_lines(spark):
+    late = upload("a", at(0), [*[" "] * 10_000, "quantity", "1"])
+    unnumbered = upload("b", at(0), ["", "quantity", "2"])
+    uploads = uploads_frame(spark, late, unnumbered[1:], upload("c", at(0), ["quantity", "3"]))
+    assert_rows(read_records(uploads, schemas.SALES).select("quantity"), [(1,), (2,), (3,)])
+
+
+def test_a_mirror_has_the_same_names_and_bytes_and_copies_only_changes(spark, tmp_path):
+    source, mirror = tmp_path / "in box", tmp_path / "not" / "there"
+    files = {"a b.csv": ["\ufeffh\r", "", None, "e\u0301"], "_same.csv.gz": ["x"], "empty.csv": []}
+    restore_files(
+        uploads_frame(spark, *(upload(name, at(0), lines) for name, lines in files.items())), str(source)
+    )
+    mirror_folder(spark, str(source), str(mirror))
+    stored = {path.name: path.read_bytes().decode() for path in mirror.iterdir()}
+    assert stored == {"a b.csv": "\ufeffh\r\n\ne\u0301\n", "_same.csv.gz": "x\n", "empty.csv": ""}
+
+    untouched = (mirror / "a b.csv").stat().st_ino
+    (source / "_same.csv.gz").write_text("y\n")
+    (source / "empty.csv").rename(source / "new.csv")
+    actions = [("a b.csv", "kept"), ("_same.csv.gz", "replaced"), ("empty.csv", "kept"), ("new.csv", "added")]
+    assert_rows(mirror_folder(spark, str(source), str(mirror)).select("file_name", "action"), actions)
+    assert (mirror / "a b.csv").stat().st_ino == untouched and (mirror / "_same.csv.gz").read_text() == "y\n"
+    with pytest.raises(OverlapError):
+        mirror_folder(spark, str(source), str(source / "inner"))
 
 
 @pytest.mark.parametrize("destination", ["", "log", "log/staged"])

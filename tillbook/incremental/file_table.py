@@ -32,7 +32,7 @@ class FileTable:
         """
         paths.refuse_own_input(uploads, self.folder)
         with Scratch(self.spark) as scratch:
-            files = scratch.store(self._ledger.pending(uploads))
+            files = self._ledger.pending(uploads, scratch)
             records = bound_records(uploads, files, self.schema)
             records = records.select("file_name", *self.schema.names, F.lit(True).alias("is_record"))
             placeholders = files.select("file_name", F.lit(False).alias("is_record"))

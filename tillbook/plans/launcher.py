@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import sum_or_zero
 from tillbook.operators.aggregates import aggregate
+from tillbook.operators.ordering import sort_rows
 from tillbook.operators.reshape import from_rows, stack, stack_labelled
 from tillbook.plans.batch import run_batch
 from tillbook.reports.published import REPORTS
 from tillbook.session import map_concurrently
+from tillbook.sinks.files import write_csv
 from tillbook.sources.manifest import folder_manifest
 from tillbook.sources.staging import stage_uploads
 from tillbook.sources.tables import EVENTS, SALES
 from tillbook.storage import paths
 from tillbook.storage.scratch import materialize
 
-# How many files a listing prints; the counts that are returned cover all of them.
-_LISTED_FILES = 100
-
 
 def launch(
     sales_uploads: DataFrame,
@@ -29,7 +28,8 @@ def launch(
     """Stage both datasets, report on all files now staged, and count what each folder holds.
 
     Returns one row per data or report ``folder`` with its ``file_count`` and ``record_count``, as
-    found in storage. The files are shown before the reports start, and the reports afterwards.
+    found in storage. Below ``output_dir/listings``, every staged file is listed before the reports
+    start, and every published file afterwards.
     """
     spark = sales_uploads.sparkSession
     data = {dataset.name: paths.join(staging_dir, dataset.name) for dataset in (SALES, EVENTS)}
@@ -37,11 +37,10 @@ def launch(
 
     uploads = {SALES.name: sales_uploads, EVENTS.name: event_uploads}
     map_concurrently(spark, lambda name: stage_uploads(uploads[name], data[name]), list(data))
-    staged = _show_files(spark, data)
+    staged = _list_files(spark, data, paths.join(output_dir, "listings", "staged"))
 
-    paths.make_folder(spark, output_dir)
     run_batch(spark, data[SALES.name], data[EVENTS.name], output_dir, run_time)
-    published = _show_files(spark, reports)
+    published = _list_files(spark, reports, paths.join(output_dir, "listings", "published"))
 
     folders = from_rows(spark, [(name,) for name in (*data, *reports)], "folder string")
     return aggregate(
@@ -52,8 +51,9 @@ def launch(
     )
 
 
-def _show_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+def _list_files(spark: SparkSession, folders: dict[str, str], listing: str) -> DataFrame:
     manifests = {name: folder_manifest(spark, folder) for name, folder in folders.items()}
     files = materialize(stack_labelled("folder", manifests))
-    files.orderBy("folder", "file_name").show(_LISTED_FILES, truncate=False)
+    write_csv(sort_rows(files, ["folder", "file_name"]), listing)
+    print(f"All files of {', '.join(folders)} are listed in {listing}")
     return files

@@ -15,6 +15,9 @@ from tillbook.sources.binding import bind_columns, column_layout
 from tillbook.storage import paths
 from tillbook.storage.scratch import materialize
 
+_STAGED = r"/file_name=([^/]*)/[^/]*$"
+_BYTE_ORDER_MARK = "\ufeff"
+
 # A line of plain names, one of them a declared column. Records have digits, so they fail at once.
 # This only decides whether a pass can be saved; no result depends on it.
 _DECLARED_NAME = "|".join(schemas.SALES.names + schemas.EVENTS.names)
@@ -63,7 +66,7 @@ def import_uploads(spark: SparkSession, folder: str, uploaded_at: datetime | Non
     """
     uploaded_at = uploaded_at or datetime.now(UTC).replace(tzinfo=None)
     text = text_lines(spark, folder)
-    lines = materialize(_with_place(text))
+    lines = materialize(with_row(text).drop("size"))
     splits = aggregate(lines, ["path", "offset"], lines=F.count("*"), first=F.min("row"))
     so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("offset"))
     shifts = splits.withColumn("shift", so_far - F.col("lines") - F.col("first") + 1)
@@ -91,6 +94,11 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def with_row(lines: DataFrame) -> DataFrame:
+    """Add ``row`` to ``text_lines``. It rises by one from each line of a split to the next."""
+    return lines.withColumn("row", F.monotonically_increasing_id())
+
+
 def list_files(lines: DataFrame) -> DataFrame:
     """The ``path`` of every file behind ``text_lines``, also those of zero bytes, which have none."""
     uris = [(uri.replace(":///", ":/", 1),) for uri in lines.inputFiles()]
@@ -99,36 +107,48 @@ def list_files(lines: DataFrame) -> DataFrame:
 
 def file_name_of(path: str) -> Column:
     """The name that a file was delivered under: that of its staging folder, or else its own."""
-    staged = r"/file_name=([^/]*)/[^/]*$"
-    folder = _decode(_decode(F.regexp_extract(path, staged, 1)))
+    folder = _decode(_decode(F.regexp_extract(path, _STAGED, 1)))
     return (
-        F.when(~F.col(path).rlike(staged), _decode(F.substring_index(path, "/", -1)))
+        F.when(~F.col(path).rlike(_STAGED), _decode(F.substring_index(path, "/", -1)))
         .when(folder == "__HIVE_DEFAULT_PARTITION__", "")
         .otherwise(folder)
     )
 
 
+def staged_file_of(path: str) -> Column:
+    """One value for all parts of a staged file, and its own path for any other file."""
+    return F.regexp_replace(path, _STAGED, "/file_name=$1")
+
+
 def _decode(escaped: Column) -> Column:
     """Undo percent-escapes. In a path a plus sign is not a space."""
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
-def _with_place(lines: DataFrame) -> DataFrame:
-    """Add ``row``, which rises by one from each line of a split to the next."""
-    return lines.select("path", "offset", "line", F.monotonically_increasing_id().alias("row"))
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header``, its first non-blank line, and whether that text ``may_repeat`` in the file.
 
     The header is not known until the pass is over, so the pass counts the lines that look like one. If
     the header is the only such line, it certainly does not repeat.
+
+    Spark drops a U+FEFF at the start of a file. In a staged file that is part of the first line, and its
+    size gives it away, so it is put back; ``header_as_read`` is without it.
     """
-    placed = _with_place(lines.where(has_content("line")))
-    header = F.min_by("line", F.struct("offset", "row"))
-    look_alikes = F.count_if(F.col("line").rlike(_LIKE_A_HEADER))
-    may_repeat = (look_alikes > 1) | ~header.rlike(_LIKE_A_HEADER)
-    return materialize(aggregate(placed, ["path"], header=header, may_repeat=may_repeat))
+    place = F.struct("offset", "row")
+    first_with_content = F.min_by("line", F.when(has_content("line"), place))
+    unread_bytes = F.max("size") - F.sum(F.octet_length("line") + 1)
+    marked = F.col("path").rlike(_STAGED) & (unread_bytes == len(_BYTE_ORDER_MARK.encode()))
+    as_read = F.when(marked, F.min_by("line", place)).otherwise(first_with_content)
+    files = aggregate(
+        with_row(lines),
+        ["path"],
+        header=F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), as_read)).otherwise(as_read),
+        header_as_read=as_read,
+        may_repeat=(F.count_if(F.col("line").rlike(_LIKE_A_HEADER)) > 1) | ~as_read.rlike(_LIKE_A_HEADER),
+        # With a collection among the measures, Spark aggregates the texts by hash instead of sorting them.
+        splits=F.collect_set("offset"),
+    )
+    return materialize(files.where("header IS NOT NULL")).drop("splits")
 
 
 def _record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -138,8 +158,8 @@ def _record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     its text. Further lines with that text are records; if there can be any, another pass finds them.
     """
     lines = lines.where(has_content("line")).select("path", "line").join(headers, "path")
-    records = lines.where("line != header")
+    records = lines.where("line != header_as_read")
     if headers.where("may_repeat").isEmpty():
         return records
-    once = headers.withColumn("line", F.col("header")).select(lines.columns)
-    return records.unionByName(lines.where("line = header").exceptAll(once))
+    once = headers.withColumn("line", F.col("header_as_read")).select(lines.columns)
+    return records.unionByName(lines.where("line = header_as_read").exceptAll(once))

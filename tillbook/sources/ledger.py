@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.uploads import UPLOAD_KEYS, newer_uploads
 from tillbook.storage import paths
+from tillbook.storage.scratch import Scratch
 
 
 class UploadLedger:
@@ -18,10 +19,10 @@ class UploadLedger:
         self._path = paths.join(folder, "_ledger", "uploads")
         paths.make_folder(spark, self._path)
 
-    def pending(self, uploads: DataFrame) -> DataFrame:
+    def pending(self, uploads: DataFrame, scratch: Scratch) -> DataFrame:
         """The ``upload_headers`` of each file's latest upload, unless it or a newer one is held."""
         held = self._spark.read.schema(uploads.select(UPLOAD_KEYS).schema).parquet(self._path)
-        return newer_uploads(uploads, held)
+        return newer_uploads(uploads, held, scratch.store)
 
     def record(self, headers: DataFrame) -> None:
         """Note that these uploads are now held."""

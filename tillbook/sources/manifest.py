@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import sum_or_zero
+from tillbook.functions.columns import present, sum_or_zero
 from tillbook.functions.csv_fields import has_content
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import stack
-from tillbook.sources.csv_folders import file_name_of, list_files, text_lines
+from tillbook.sources.csv_folders import file_name_of, list_files, staged_file_of, text_lines, with_row
 from tillbook.sources.uploads import UPLOAD_KEYS
 
 
@@ -30,18 +30,27 @@ def upload_manifest(uploads: DataFrame) -> DataFrame:
 
 
 def folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per CSV file in a folder: its stored bytes and its records.
+    """Per CSV file in a folder: its bytes and its records.
 
-    Empty and header-only files are listed; markers and checksum files are not.
+    A file that is staged in parts counts its header once. Empty and header-only files are listed; markers
+    and checksum files are not.
     """
-    lines = text_lines(spark, folder)
-    parts = aggregate(lines, ["path"], size=F.max("size"), records=_records_in_file())
+    lines, length = text_lines(spark, folder), F.octet_length("line") + 1
+    first_length = F.min_by(length, F.when(F.col("offset") == 0, F.col("row")))
+    parts = aggregate(
+        with_row(lines),
+        ["path"],
+        size=F.max("size"),
+        after_first_line=F.sum(length) - first_length,
+        records=_records_in_file(),
+    )
+    first_line = F.min_by(F.col("size") - F.col("after_first_line"), F.when(present("size"), F.col("path")))
     return aggregate(
-        stack([parts, list_files(lines)]),
-        [file_name_of("path").alias("file_name")],
-        size_bytes=sum_or_zero("size"),
+        stack([parts, list_files(lines)]).withColumn("place", staged_file_of("path")),
+        [file_name_of("path").alias("file_name"), "place"],
+        size_bytes=sum_or_zero("after_first_line") + F.zeroifnull(first_line),
         record_count=sum_or_zero("records"),
-    )
+    ).drop("place")
 
 
 def _records_in_file() -> Column:

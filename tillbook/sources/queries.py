@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.csv_fields import line_content
+from tillbook.sinks.files import write_parquet
 from tillbook.sources.csv_folders import read_csv_by_header, read_lines
 from tillbook.sources.inference import infer_column_types
 from tillbook.sources.manifest import upload_manifest
+from tillbook.sources.mirror import mirror_folder, restore_files
 from tillbook.sources.staging import stage_uploads
 from tillbook.sources.tables import SALES, Dataset, for_both_datasets
 from tillbook.sources.uploads import split_deliveries
@@ -48,3 +50,24 @@ def stage_dataset(
         return read_lines(spark, folder)
 
     return for_both_datasets(spark, land).withColumn("line", line_content("line"))
+
+
+def mirror_data_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    second_delivery_from: date = date(2023, 12, 9),
+) -> DataFrame:
+    """Mirror both datasets' files as of an earlier day and then as of now, and list the mirror's files."""
+    root = output_folder(spark, output_dir)
+
+    def mirror(dataset: Dataset) -> DataFrame:
+        source, destination = (paths.join(root, side, dataset.name) for side in ("received", "mirror"))
+        uploads = dataset.uploads(spark, data_dir)
+        paths.refuse_own_input(uploads, destination)
+        for delivery in split_deliveries(uploads, [second_delivery_from]):
+            restore_files(delivery, source)
+            files = mirror_folder(spark, source, destination)
+        return files
+
+    return write_parquet(for_both_datasets(spark, mirror), paths.join(root, "mirror_listing"))

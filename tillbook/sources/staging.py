@@ -5,30 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.aggregates import aggregate
 from tillbook.session import shuffle_partitions
 from tillbook.sources.ledger import UploadLedger
 from tillbook.sources.uploads import UPLOAD_KEYS
 from tillbook.storage import paths
 from tillbook.storage.scratch import Scratch
 
-# The bounds on the length of a part: about 4 and 150 MB of typical lines.
-_MIN_PART_LINES, _MAX_PART_LINES = 50_000, 2_000_000
+# About 20 MB of typical lines.
+LINES_PER_PART = 250_000
 
 
 def stage_uploads(
     uploads: DataFrame,
     folder: str,
     sources: Sequence[str] = (),
-    lines_per_part: int | None = None,
+    lines_per_part: int = LINES_PER_PART,
 ) -> None:
     """Put each file's latest upload in ``folder/file_name=<name>/``, keeping all other files.
 
     A newer upload replaces the staged one, even if it is shorter or empty; an upload that is already
     staged, or an older one, changes nothing. Lines keep their text and their line ends.
 
-    A file of up to ``lines_per_part`` lines is one part with its lines in order. A longer one is
-    dealt out to several tasks in runs of that length, and each part begins with the header, so that
-    it is a CSV file of its own. By default the length is chosen so that every core has work.
+    A file of up to ``lines_per_part`` lines is one part. A longer one is cut into consecutive parts that
+    several tasks write, and whose names sort in line order. Each begins with the header, so that it is a
+    CSV file of its own; without those copies, the parts add up to the uploaded bytes.
 
     Nothing is written if ``folder`` holds the uploads themselves or overlaps one of ``sources``.
     """
@@ -38,17 +39,17 @@ def stage_uploads(
         paths.refuse_overlap(spark, source, folder)
     paths.make_folder(spark, folder)
     writers = shuffle_partitions(spark)
-    if lines_per_part is None:
-        per_core = uploads.count() // spark.sparkContext.defaultParallelism
-        lines_per_part = min(max(per_core, _MIN_PART_LINES), _MAX_PART_LINES)
 
     def writer_of(line_no: Column) -> Column:
-        run = F.floor((line_no - F.col("header_line_no")) / lines_per_part)
-        return F.pmod(F.hash("file_name") + F.greatest(run, F.lit(0)), F.lit(writers)).cast("int")
+        length = F.col("last_line_no") - F.col("header_line_no") + 1
+        parts = F.least(F.ceil(length / lines_per_part), F.lit(writers))
+        part = F.greatest(F.floor((line_no - F.col("header_line_no")) * parts / length), F.lit(0))
+        return (F.pmod(F.hash("file_name"), writers - parts + 1) + part).cast("int")
 
     ledger = UploadLedger(spark, folder)
     with Scratch(spark) as scratch:
-        files = scratch.store(ledger.pending(uploads))
+        lengths = aggregate(uploads, UPLOAD_KEYS, last_line_no=F.max("line_no"))
+        files = scratch.store(ledger.pending(uploads, scratch).join(lengths, UPLOAD_KEYS))
         lines = uploads.join(files, UPLOAD_KEYS).withColumn("writer", writer_of(F.col("line_no")))
         overflow = lines.where(F.col("writer") != writer_of(F.col("header_line_no")))
         parts = overflow.select("file_name", "writer", "header_line_no", "header").distinct()

@@ -3,12 +3,12 @@
 An upload is the lines with one ``file_name`` and ``uploaded_at``. Its first non-blank line is the
 header and every later one a record. A name's current file is its latest upload, even an empty one.
 
-One pass reduces the log to a row per upload, and a second joins that small table back to the lines.
+The log is reduced to a row per upload, and that small table is joined back to the lines.
 The lines are never grouped or sorted by file, so one huge file is read by as many tasks as any other
 data of its size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from typing import Literal
 
@@ -26,14 +26,37 @@ from tillbook.storage.scratch import materialize
 UPLOAD_KEYS = ["file_name", "uploaded_at"]
 
 Version = Literal["current", "first"]
-
-
-def upload_headers(uploads: DataFrame) -> DataFrame:
-    """One row per upload with its ``header`` line and ``header_line_no``, null if it is all blank."""
-    numbered = uploads.withColumn("line_no", F.when(has_content("line"), F.col("line_no")))
-    return aggregate(
-        numbered, UPLOAD_KEYS, header_line_no=F.min("line_no"), header=F.min_by("line", "line_no")
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def upload_headers(
+    uploads: DataFrame, choose: Transform = lambda listed: listed, store: Transform = materialize
+) -> DataFrame:
+    """One stored row per upload with its ``header`` line and ``header_line_no``, null if it is all blank.
+
+    ``choose`` may narrow the uploads down first. They are listed from the key columns, and line 1 is fetched
+    by a filter that reaches the scan. Only if that line is not an upload's header is its text searched.
+    """
+    keys = uploads.select(*UPLOAD_KEYS, "line_no")
+    first_lines = uploads.where((F.col("line_no") == 1) & has_content("line")).select(*keys.columns, "line")
+    # The list has one line at most. Unlike the minimum of a text, it is aggregated without sorting.
+    header = F.get(F.collect_list("line"), 0)
+    listed = aggregate(
+        stack([keys, first_lines]),
+        UPLOAD_KEYS,
+        header_line_no=F.when(header.isNotNull(), F.min("line_no")),
+        header=header,
+        settled=(F.min("line_no") == 1) & (header.isNotNull() | (F.max("line_no") == 1)),
     )
+    listed = store(choose(listed))
+    unsettled = listed.where("NOT settled").select(UPLOAD_KEYS)
+    if unsettled.isEmpty():
+        return listed.drop("settled")
+    first_with_content = F.min(F.when(has_content("line"), F.col("line_no")))
+    places = store(aggregate(uploads.join(unsettled, UPLOAD_KEYS), UPLOAD_KEYS, line_no=first_with_content))
+    found = uploads.join(places, places.columns).select(*places.columns, "line")
+    found = unsettled.join(found.toDF(*UPLOAD_KEYS, "header_line_no", "header"), UPLOAD_KEYS, "left")
+    return store(listed.where("settled").drop("settled").unionByName(found))
 
 
 def one_per_file(per_upload: DataFrame, version: Version = "current") -> DataFrame:
@@ -46,16 +69,19 @@ def one_per_file(per_upload: DataFrame, version: Version = "current") -> DataFra
 
 def file_headers(uploads: DataFrame, version: Version = "current") -> DataFrame:
     """The ``upload_headers`` of one version of each file, stored and ready to be joined."""
-    return materialize(one_per_file(upload_headers(uploads), version))
+    return upload_headers(uploads, lambda listed: one_per_file(listed, version))
 
 
-def newer_uploads(uploads: DataFrame, held: DataFrame) -> DataFrame:
+def newer_uploads(uploads: DataFrame, held: DataFrame, store: Transform = materialize) -> DataFrame:
     """The ``upload_headers`` of each file's latest upload, unless ``held`` lists that or a later one."""
-    offered = upload_headers(uploads).withColumn("held", F.lit(False))
-    both = stack([offered, held.select(*UPLOAD_KEYS, F.lit(True).alias("held"))])
-    latest = F.max(F.struct("uploaded_at", "held", "header_line_no", "header"))
-    winners = aggregate(both, ["file_name"], latest=latest).select("file_name", "latest.*")
-    return winners.where("NOT held").drop("held")
+
+    def newer(listed: DataFrame) -> DataFrame:
+        known = held.select(*UPLOAD_KEYS, F.lit(True).alias("held"))
+        latest = F.max(F.struct("uploaded_at", "held", *listed.drop(*UPLOAD_KEYS).columns))
+        winners = aggregate(stack([listed, known]), ["file_name"], latest=latest)
+        return winners.select("file_name", "latest.*").where("held IS NULL").drop("held")
+
+    return upload_headers(uploads, newer, store)
 
 
 def record_lines(uploads: DataFrame, headers: DataFrame) -> DataFrame:

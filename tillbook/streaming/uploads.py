@@ -53,9 +53,13 @@ class LateRoutingStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         known = self._files.read(batch_id)
         valid = F.col("timestamp") <= F.col("uploaded_at")
+
+        def unknown_files(listed: DataFrame) -> DataFrame:
+            return one_per_file(listed, "first").join(known, "file_name", "left_anti")
+
         with Scratch(self.spark) as scratch:
-            firsts = one_per_file(upload_headers(batch), "first").join(known, "file_name", "left_anti")
-            headers = scratch.store(firsts.withColumn("upload_date", day_of("uploaded_at")))
+            headers = upload_headers(batch, unknown_files, scratch.store)
+            headers = headers.withColumn("upload_date", day_of("uploaded_at"))
             times = stack([bound_records(batch, headers, schemas.EVENTS), headers])
             latest = F.max(F.when(valid, F.col("timestamp")))
             files = aggregate(times, ["file_name", "upload_date"], latest_valid=latest)
