@@ -37,3 +37,12 @@ def test_the_same_records_in_another_order_are_no_restatement(spark):
     lines = [f"2023-12-01,N,p,1,{price},r" for price in prices]
     versions = upload("a", at(0), [SALES_HEADER, *lines]), upload("a", at(1), [SALES_HEADER, *lines[::-1]])
     assert restated_sales(uploads_frame(spark, *versions).coalesce(1)).isEmpty()
+
+
+def test_a_tiny_correction_that_moves_a_cent_is_a_restatement(spark):
+    prices = enumerate([1.00499996, 1.00500004])
+    versions = [
+        upload("a", at(time), [SALES_HEADER, f"2023-12-01,N,p,1,{price},r"]) for time, price in prices
+    ]
+    changes = restated_sales(uploads_frame(spark, *versions))
+    assert_rows(changes.select("change", "old_revenue", "new_revenue"), [("changed", 1.0, 1.01)])

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.csv_fields import column_names
-from tillbook.functions.money import round_money
+from tillbook.functions.money import line_amount, round_money
 from tillbook.functions.times import day_of
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import side_by_side
@@ -14,10 +14,6 @@ from tillbook.reports.definitions import SALES_KEYS, sales_sums
 from tillbook.sources.uploads import UPLOAD_KEYS, bound_records, one_per_file, upload_headers
 from tillbook.storage.scratch import materialize
 
-# Unrounded revenues this close are the same amounts added in another order, even if they lie on
-# either side of a half cent.
-_SUMMATION_NOISE = 1e-7
-
 
 def header_drift(uploads: DataFrame, schema: StructType) -> DataFrame:
     """Per upload, replaced ones included: the columns its header lacks, adds or has moved.
@@ -66,15 +62,18 @@ def restated_sales(uploads: DataFrame) -> DataFrame:
     """The rows of the daily report that differ between the first uploads and the current files.
 
     ``change`` is added, removed or changed. Both reports come from one pass over the records, in
-    which a file that was uploaded only once is parsed once and counts for both.
+    which a file that was uploaded only once is parsed once and counts for both. The same amounts can add
+    up to different cents in another order, so a checksum of them tells that noise from a real change.
     """
-    headers = materialize(upload_headers(uploads))
+    headers = upload_headers(uploads)
     versions = [
         one_per_file(headers, "first").withColumn("old", F.lit(True)),
         one_per_file(headers, "current").withColumn("new", F.lit(True)),
     ]
     wanted = materialize(side_by_side(versions, headers.columns))
-    sums = sales_sums(bound_records(uploads, wanted, schemas.SALES), [*SALES_KEYS, "old", "new"])
+    amounts = F.sum(F.when(line_amount().isNotNull(), F.xxhash64(line_amount()).cast("decimal(20, 0)")))
+    records = bound_records(uploads, wanted, schemas.SALES)
+    sums = sales_sums(records, [*SALES_KEYS, "old", "new"], amounts=amounts)
 
     columns = {"quantity": "total_quantity", "revenue": "total_revenue", "count": "transaction_count"}
     figures = {
@@ -82,18 +81,14 @@ def restated_sales(uploads: DataFrame) -> DataFrame:
         for figure, column in columns.items()
         for side in ("old", "new")
     }
-    both = aggregate(sums, SALES_KEYS, **figures).withColumns(
-        {
-            "noise_only": F.abs(F.col("old_revenue") - F.col("new_revenue")) < _SUMMATION_NOISE,
-            "old_revenue": round_money("old_revenue"),
-            "new_revenue": round_money("new_revenue"),
-        }
-    )
+    same_amounts = F.expr("sum(amounts) FILTER (WHERE old) <=> sum(amounts) FILTER (WHERE new)")
+    both = aggregate(sums, SALES_KEYS, **figures, same_amounts=same_amounts)
+    both = both.withColumns({name: round_money(name) for name in ("old_revenue", "new_revenue")})
     same = {figure: F.col(f"old_{figure}").eqNullSafe(F.col(f"new_{figure}")) for figure in columns}
     change = (
         F.when(F.col("old_count").isNull(), "added")
         .when(F.col("new_count").isNull(), "removed")
-        .when(same["quantity"] & same["count"] & (same["revenue"] | F.col("noise_only")), None)
+        .when(same["quantity"] & same["count"] & (same["revenue"] | F.col("same_amounts")), None)
         .otherwise("changed")
     )
     return both.select(*SALES_KEYS, change.alias("change"), *figures).where("change IS NOT NULL")

@@ -28,7 +28,7 @@ SUMMARY_METRICS = {
 }
 
 
-def sales_sums(sales: DataFrame, keys: Sequence[ColumnOrName] = SALES_KEYS) -> DataFrame:
+def sales_sums(sales: DataFrame, keys: Sequence[ColumnOrName] = SALES_KEYS, **more: Column) -> DataFrame:
     """Quantity, unrounded revenue and transactions per key. Such sums can be added to each other."""
     return aggregate(
         sales,
@@ -36,6 +36,7 @@ def sales_sums(sales: DataFrame, keys: Sequence[ColumnOrName] = SALES_KEYS) -> D
         total_quantity=F.sum("quantity"),
         total_revenue=F.sum(line_amount()),
         transaction_count=F.count("*"),
+        **more,
     )
 
 
