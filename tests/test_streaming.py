@@ -2,12 +2,16 @@
 
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, at, event, events_frame, run_sql, upload, uploads_frame
+from tests.awkward_data import write_tables
+from tests.support import assert_rows, at, event, events_frame, final_plan, run_sql, upload, uploads_frame
 from tillbook import sqlspec
 from tillbook.sources.tables import EVENTS, SALES
+from tillbook.streaming import queries
 from tillbook.streaming.events import BasketStream, DedupStream, VisitsStream
 from tillbook.streaming.replay import replay_table, replay_uploads
 from tillbook.streaming.reports import DailySalesStream, DeviceCountsStream, SlidingActivityStream
@@ -147,3 +151,42 @@ def test_the_cutoff_comes_from_valid_records_of_earlier_days(spark, tmp_path):
     days = deliver("c", DAY + 2, -10, -11)
     assert_rows(days, [(date(2023, 6, 1), None, 1, 0, 1), (date(2023, 6, 2), at(-10), 2, 1, 0)])
     assert_rows(spark.read.parquet(str(tmp_path / "events" / "route=late")).select("timestamp"), [(at(-11),)])
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_data_that_arrives_between_runs_is_picked_up(spark, data_dirs, tmp_path, name):
+    tables = {over_sales: "sales_data", over_events: "user_events", over_uploads: "events_csv"}
+    table_name = tables[JOBS[name][1]]
+    table = pq.read_table(f"{data_dirs['awkward']}/{table_name}.parquet")
+    arrival = np.arange(len(table)) % 4
+    if table_name == "events_csv":
+        times, place = np.unique(table["uploaded_at"], return_inverse=True)
+        arrival = 4 * place // len(times)
+    growing, so_far = tmp_path / "growing" / f"{table_name}.parquet", tmp_path / "so far"
+    for folder in (growing, so_far):
+        folder.mkdir(parents=True)
+    write_tables(so_far)
+    for parts in ([0], [1], [2, 3]):
+        for part in parts:
+            pq.write_table(table.filter(arrival == part), growing / f"part-{part}.parquet")
+        pq.write_table(table.filter(arrival <= part), so_far / growing.name)
+        result = getattr(queries, name)(spark, str(growing.parent), str(tmp_path / "job"))
+        assert_rows(result, run_sql(str(so_far), sqlspec.statement(name))[1])
+
+
+def test_batches_stay_within_their_size(spark, data_dirs, tmp_path):
+    source = str(tmp_path / "sales")
+    SALES.history(spark, data_dirs["awkward"]).repartition(5).write.parquet(source)
+    replay_table(DailySalesStream(spark, str(tmp_path / "job")), source, SALES.schema, batch_bytes=1000)
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) == 5
+
+
+def test_a_batch_is_compared_with_the_output_of_its_own_days_only(spark, tmp_path):
+    job = DedupStream(spark, str(tmp_path))
+    feed(job, events_frame(spark, [event(time=None), *(event(time=at(day * DAY)) for day in range(5))]))
+    unseen = job.unseen(
+        events_frame(spark, [event(time=None), event(time=at(DAY)), event(time=at(DAY + 1))]), 1
+    )
+    assert_rows(unseen, [event(time=at(DAY + 1))])
+    assert len(unseen.inputFiles()) == 2 and "PartitionFilters: [isnotnull(batch" in final_plan(unseen)
+    assert not (tmp_path / "checkpoint" / "state").exists()

@@ -1,9 +1,13 @@
-"""An append-only table whose appends can be repeated."""
+"""Append-only tables whose appends can be repeated."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.times import day_of
+from tillbook.operators.reshape import no_rows
 from tillbook.storage import paths
 
 
@@ -18,12 +22,54 @@ class BatchFolder:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
-        partition = paths.join(self._folder, f"batch={batch}")
-        rows.select(self._schema.names).write.parquet(partition, mode="overwrite")
-        return self._spark.read.schema(self._schema).parquet(partition)
+        rows.select(self._schema.names).write.parquet(self._partition(batch), mode="overwrite")
+        return self.read_batch(batch)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._spark.read.schema(self._schema).parquet(self._partition(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a given one."""
         stored = StructType(list(self._schema)).add("batch", "long")
         rows = self._spark.read.schema(stored).parquet(self._folder)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+    def _partition(self, batch: int) -> str:
+        return paths.join(self._folder, f"batch={batch}")
+
+
+class DayLog:
+    """Like ``BatchFolder``, but partitioned first by the ``day`` of each row's ``timestamp``.
+
+    Reading some days neither opens nor lists the files of the others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+        self._spark = spark
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        paths.make_folder(spark, folder)
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of a batch. A quiet day gets one file, and a busy one is split over many tasks."""
+        rows = rows.select(*self._schema.names, day_of("timestamp").alias("day"), F.lit(batch).alias("batch"))
+        writer = rows.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder, mode="overwrite", partitionBy=["day", "batch"])
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan([self._folder]).select(self._schema.names)
+
+    def read_days(self, days: Iterable[str | None], before: int) -> DataFrame:
+        """The rows of these days, None being that of undated rows, from the batches before a given one."""
+        wanted = {f"day={day or '__HIVE_DEFAULT_PARTITION__'}" for day in days}
+        names = sorted(wanted.intersection(paths.list_names(self._spark, self._folder)))
+        if not names:
+            return no_rows(self._spark, self._schema)
+        rows = self._scan([paths.join(self._folder, name) for name in names])
+        return rows.where(F.col("batch") < before).select(self._schema.names)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        stored = StructType(list(self._schema)).add("day", "string").add("batch", "long")
+        return self._spark.read.schema(stored).option("basePath", self._folder).parquet(*folders)

@@ -9,31 +9,36 @@ from tillbook import schemas
 from tillbook.functions.columns import is_event, present
 from tillbook.functions.times import day_of, time_slot
 from tillbook.operators.aggregates import aggregate
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.reshape import stack
 from tillbook.operators.sequences import with_run_start
-from tillbook.storage.batches import BatchFolder
+from tillbook.storage.batches import DayLog
 from tillbook.storage.scratch import Scratch
 from tillbook.storage.versioned import VersionedTable
-from tillbook.streaming.job import LARGE_STATE, StreamJob
-from tillbook.streaming.state import near_days, track_keys
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.state import days_within, near_days
 from tillbook.traffic.purchases import basket_outcomes
 
 
 class DedupStream(StreamJob):
-    """Passes each event on once, however long after the original a copy arrives."""
+    """Passes each event on once, however long after the original a copy arrives.
 
-    output_mode = "update"
-    settings = LARGE_STATE
+    Copies share their timestamp, so a batch is compared with the output of its own days only. The job
+    therefore needs no state besides its output.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = BatchFolder(spark, self.path("events"), schemas.EVENTS)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return track_keys(stream, schemas.EVENTS.names).where("is_new")
+        self._events = DayLog(spark, self.path("events"), schemas.EVENTS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.write(batch, batch_id)
+        with Scratch(self.spark) as scratch:
+            self._events.write(self.unseen(scratch.store(batch.distinct()), batch_id), batch_id)
+
+    def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Those of the distinct ``events`` that no batch before the given one has passed on."""
+        earlier = self._events.read_days(days_within(events, "timestamp"), before=batch_id)
+        return join_null_safe(events, earlier, schemas.EVENTS.names, "left_anti")
 
     def read(self) -> DataFrame:
         return self._events.read()
@@ -105,11 +110,11 @@ class BasketStream(StreamJob):
     """Matches basket additions to the first purchase of their session within ``wait``.
 
     A stream-stream join could report an abandoned basket only behind a watermark. Instead additions
-    and purchases are logged, and each batch works out again the outcomes that it can affect: those in
-    its own time slots and the slots before, where a slot is as wide as the wait.
+    and purchases are logged by day, and each batch works out again the outcomes that it can affect: those
+    in its own time slots and the slots before, where a slot is as wide as the wait.
     """
 
-    _LOGGED = "session_id string, event_type string, timestamp timestamp_ntz, page string, day date"
+    _LOGGED = "session_id string, event_type string, timestamp timestamp_ntz, page string"
     _COLUMNS = (
         "session_id string, added_at timestamp_ntz, page string, "
         "bought_at timestamp_ntz, abandoned boolean"
@@ -118,27 +123,29 @@ class BasketStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._wait = wait
-        self._log = BatchFolder(spark, self.path("log"), self._LOGGED)
+        self._log = DayLog(spark, self.path("log"), self._LOGGED)
         keys = ["session_id", "added_at", "page"]
         self._outcomes = VersionedTable(spark, self.path("outcomes"), self._COLUMNS, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         wanted = present("session_id", "timestamp") & (is_event("basket_add") | is_event("buy"))
-        return stream.where(wanted).drop("user_id", "device_type").withColumn("day", day_of("timestamp"))
+        return stream.where(wanted).drop("user_id", "device_type")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         width = max(self._wait, timedelta(seconds=1))
         slot = time_slot("timestamp", width)
-        logged = self._log.write(batch.sortWithinPartitions("day"), batch_id)
-        arrived = logged.select("session_id", slot.alias("slot"))
         # The affected additions, and every purchase that one of those could be matched to.
         reach = [("basket_add", -1), ("basket_add", 0), ("buy", -1), ("buy", 0), ("buy", 1)]
         needs = [F.struct(F.lit(t).alias("event_type"), (F.col("slot") + n).alias("slot")) for t, n in reach]
-        needed = arrived.distinct().select("session_id", F.inline(F.array(*needs)))
-        nearby = self._log.read().where(near_days(logged, "timestamp", 2 * width)).withColumn("slot", slot)
         with Scratch(self.spark) as scratch:
-            nearby = scratch.store(nearby.join(scratch.store(needed), needed.columns, "left_semi"))
-            self._outcomes.merge(basket_outcomes(nearby, self._wait), batch_id)
+            batch = scratch.store(batch)
+            earlier = self._log.read_days(days_within(batch, "timestamp", 2 * width), before=batch_id)
+            arrived = batch.select("session_id", slot.alias("slot")).distinct()
+            needed = scratch.store(arrived.select("session_id", F.inline(F.array(*needs))))
+            nearby = stack([earlier, batch]).withColumn("slot", slot)
+            nearby = nearby.join(needed, needed.columns, "left_semi")
+            self._outcomes.merge(basket_outcomes(scratch.store(nearby), self._wait), batch_id)
+            self._log.write(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._outcomes.read()

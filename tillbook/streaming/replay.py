@@ -1,61 +1,118 @@
-"""Running a streaming job over stored data, to start it off from the history or to rebuild it."""
+"""Running a streaming job over stored data: the history at first, and later whatever came since."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.functions.columns import sum_or_zero
+from tillbook.functions.times import epoch_seconds
+from tillbook.operators.aggregates import measure
+from tillbook.operators.reshape import no_rows
 from tillbook.session import fitted_shuffles
-from tillbook.sources.uploads import split_deliveries
+from tillbook.sources.uploads import UPLOAD_KEYS
 from tillbook.storage import paths
+from tillbook.storage.scratch import Scratch
 from tillbook.streaming.job import StreamJob
 
 BATCHES = 3
+BATCH_BYTES = 64 << 30
 
 # A state store's partitions are never coalesced, and each is written in every batch.
 _ROWS_PER_STATE_PARTITION = 500_000
+_BYTES_PER_LINE = 100
 
 
-def replay_table(job: StreamJob, path: str, schema: StructType, batches: int = BATCHES) -> DataFrame:
-    """Stream a Parquet table through a job in about this many batches, and return the job's output.
+def replay_table(
+    job: StreamJob, path: str, schema: StructType, batches: int = BATCHES, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the files of a Parquet table that a job has not seen yet, and return the job's output.
 
-    A batch is made of whole files. The table is read where it lies, unless it has too few of them;
-    then it is first copied into smaller ones. A replay that stopped resumes when it is run again.
+    The whole table makes about ``batches`` batches, or more if they would exceed ``batch_bytes``. A batch is
+    made of whole files, so a table with too few of them is passed through the job's inbox in smaller ones.
+    The first run decides that for good, because a stream cannot change its source.
     """
-    table = job.spark.read.schema(schema).parquet(path)
-    rows = table.count()
-    if len(table.inputFiles()) < max(batches, 2):
-        path, wanted = job.path("inbox"), batches * job.spark.sparkContext.defaultParallelism
-        _deliver(table, path, rows_per_file=math.ceil(rows / wanted))
-        table = job.spark.read.schema(schema).parquet(path)
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    reader = job.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    with fitted_shuffles(job.spark, rows // _ROWS_PER_STATE_PARTITION):
-        job.catch_up(reader.schema(schema).parquet(path))
+    spark, table = job.spark, job.spark.read.schema(schema).parquet(path)
+    rows, started = table.count(), paths.exists(spark, job.path("checkpoint"))
+    inbox = _Inbox(job, ["source_file"])
+    if paths.exists(spark, inbox.folder) or not started and len(table.inputFiles()) < max(batches, 2):
+        table = table.withColumn("source_file", F.col("_metadata.file_path"))
+        with Scratch(spark) as scratch:
+            if not (new := scratch.store(inbox.lacking(table))).isEmpty():
+                rows_per_file = math.ceil(rows / (batches * spark.sparkContext.defaultParallelism))
+                inbox.deliver(table, new, rows_per_file)
+        path, options = inbox.folder, {"recursiveFileLookup": True}
+    else:
+        options = {}
+
+    files = spark.read.format("binaryFile").load(path, **options)
+    listed = measure(files, files=F.count("*"), size=sum_or_zero("length"))
+    if listed.size > batches * batch_bytes:
+        options["maxBytesPerTrigger"] = batch_bytes
+    else:
+        options["maxFilesPerTrigger"] = max(math.ceil(listed.files / batches), 1)
+    with fitted_shuffles(spark, rows // _ROWS_PER_STATE_PARTITION):
+        job.catch_up(spark.readStream.options(**options).schema(schema).parquet(path))
     return job.read()
 
 
-def replay_uploads(job: StreamJob, uploads: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Stream an upload log through a job in upload order, and return the job's output.
+def replay_uploads(
+    job: StreamJob, uploads: DataFrame, batches: int = BATCHES, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the uploads that a job has not seen yet, in upload order, and return the job's output.
 
-    A large upload spans many files, so batches cannot be cut by file count. Instead the uploads are
-    delivered period by period, and the job is restarted from its checkpoint after each delivery.
+    A large upload spans many files, so batches cannot be cut by files. Instead the log is cut into periods,
+    and the job is restarted from its checkpoint after each period's new uploads are delivered.
     """
-    first, last = uploads.agg(F.min("uploaded_at"), F.max("uploaded_at")).first()
-    cuts = [first + (last - first) * n / batches for n in range(1, batches)] if first else []
-    inbox = job.path("inbox")
-    for number, delivery in enumerate(split_deliveries(uploads, cuts)):
-        _deliver(delivery, paths.join(inbox, f"delivery-{number}"))
+    inbox, second = _Inbox(job, UPLOAD_KEYS), epoch_seconds("uploaded_at")
+    log = measure(uploads, first=F.min(second), last=F.max(second), lines=F.count("*"))
+    periods = max(batches, math.ceil(log.lines * _BYTES_PER_LINE / batch_bytes))
+    period = F.floor((second - log.first) * periods / (F.lit(log.last) - log.first + 1))
+
+    def catch_up() -> None:
         reader = job.spark.readStream.option("recursiveFileLookup", True)
-        job.catch_up(reader.schema(schemas.UPLOADS).parquet(inbox))
+        job.catch_up(reader.schema(schemas.UPLOADS).parquet(inbox.folder))
+
+    with Scratch(job.spark) as scratch:
+        new = scratch.store(inbox.lacking(uploads))
+        due = measure(new, periods=F.collect_set(period)).periods
+        for number in sorted(due):
+            inbox.deliver(uploads.where(period == number), new)
+            catch_up()
+    if not due:
+        catch_up()
     return job.read()
 
 
-def _deliver(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
-    """Write the rows once only, because a file stream takes rewritten files for new data."""
-    marker = paths.join(folder, "_DELIVERED")
-    if not paths.exists(rows.sparkSession, marker):
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-        paths.touch(rows.sparkSession, marker)
+class _Inbox:
+    """A job's own source folder, to which rows are delivered in units that ``keys`` identify.
+
+    A file stream takes rewritten files for new data, so a finished delivery is never written again. One
+    that was not finished has not been streamed either, and the next delivery takes its place.
+    """
+
+    def __init__(self, job: StreamJob, keys: Sequence[str]):
+        self._spark, self._keys = job.spark, list(keys)
+        self.folder = job.path("inbox")
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The keys of the units among ``rows`` that have not been delivered."""
+        paths.make_folder(self._spark, self.folder)
+        offered, finished = rows.select(self._keys).distinct(), self._finished()
+        reader = self._spark.read.schema(offered.schema)
+        held = reader.parquet(*finished) if finished else no_rows(self._spark, offered.schema)
+        return offered.join(held.distinct(), self._keys, "left_anti")
+
+    def deliver(self, rows: DataFrame, units: DataFrame, rows_per_file: int = 0) -> None:
+        """Add the rows of these units as one delivery."""
+        folder = paths.join(self.folder, f"delivery-{len(self._finished())}")
+        writer = rows.join(units, self._keys, "left_semi").write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(folder, mode="overwrite")
+        paths.touch(self._spark, paths.join(folder, "_DELIVERED"))
+
+    def _finished(self) -> list[str]:
+        folders = [paths.join(self.folder, name) for name in paths.list_names(self._spark, self.folder)]
+        return [folder for folder in folders if paths.exists(self._spark, paths.join(folder, "_DELIVERED"))]

@@ -21,12 +21,17 @@ def track_keys(stream: DataFrame, keys: Sequence[str], **measures: Column) -> Da
     return aggregate(stamped, keys, is_new=F.min("_batch_time") == F.max("_batch_time"), **measures)
 
 
-def near_days(batch: DataFrame, time: str, reach: timedelta) -> Column:
-    """A filter on the stored column ``day`` for the days within ``reach`` of any of the batch's times.
+def days_within(batch: DataFrame, time: str, reach: timedelta = timedelta(0)) -> set[str | None]:
+    """The days within ``reach`` of any of the batch's times, and None if a time is null.
 
     The days are listed one by one, because a range would span decades as soon as one time strays.
     """
-    ends = [day_of(F.col(time) + interval(offset)) for offset in (-reach, reach)]
-    days = batch.select(*ends).toDF("first", "last").distinct().selectExpr("explode(sequence(first, last))")
-    listed = ", ".join(sorted({f"DATE '{day}'" for (day,) in days.collect()}))
+    ends = batch.select(*(day_of(F.col(time) + interval(offset)) for offset in (-reach, reach)))
+    days = ends.toDF("first", "last").distinct().selectExpr("explode_outer(sequence(first, last)) AS day")
+    return {day for (day,) in days.selectExpr("string(day)").collect()}
+
+
+def near_days(batch: DataFrame, time: str, reach: timedelta) -> Column:
+    """A filter on the stored column ``day`` for the ``days_within`` reach of the batch."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days_within(batch, time, reach) - {None}))
     return F.expr(f"day IN ({listed})" if listed else "false")
