@@ -5,16 +5,29 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import assert_rows, at, event, events_frame, final_plan, sales_frame, upload, uploads_frame
-from tillbook import schemas
+from tests.support import (
+    assert_rows,
+    at,
+    event,
+    events_frame,
+    final_plan,
+    run_sql,
+    sales_frame,
+    upload,
+    uploads_frame,
+)
+from tillbook import schemas, sqlspec
 from tillbook.incremental import queries
 from tillbook.incremental.device_store import MergedDeviceCounts
 from tillbook.incremental.event_archive import FILES, HISTORY, EventArchive
 from tillbook.incremental.file_table import FileTable
 from tillbook.incremental.sales_store import BackfilledDailySales, MergedDailySales
+from tillbook.incremental.star_schema import SalesStar
+from tillbook.reports.definitions import id_counts
 from tillbook.session import sql_settings
 from tillbook.sources.ledger import UploadLedger
 from tillbook.storage import paths
+from tillbook.storage.scratch import materialize
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2023, 11, day) for day in (20, 21, 22))
 
@@ -63,19 +76,56 @@ def test_a_load_rewrites_only_newer_files_and_survives_a_stop(spark, tmp_path, d
     assert set((tmp_path / "file_name=a").iterdir()) == untouched
 
 
-def test_the_archive_replaces_one_origin_and_reads_one_day_alone(spark, tmp_path):
-    archive = EventArchive(spark, str(tmp_path / "archive"))
+def test_the_archive_keeps_separate_deliveries_and_replaces_single_files(spark, tmp_path, dies_at):
+    def file(name, time, user, seconds=0):
+        return upload(name, at(time), ["user_id,timestamp", f"{user},{at(seconds).isoformat()}", f"{user},"])
+
+    archive = EventArchive(spark, str(tmp_path))
     with sql_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        archive.store(events_frame(spark, [event(user="old"), event(user="undated", time=None)]), HISTORY)
-        archive.store(events_frame(spark, [event(user="withdrawn", time=at(10**6))]), FILES)
-        archive.store(events_frame(spark, [event(user="late")]), FILES)
-    reopened = EventArchive(spark, str(tmp_path / "archive"), name="reopened_archive").read()
-    expected = [("old", HISTORY), ("undated", HISTORY), ("late", FILES)]
-    assert_rows(reopened.select("user_id", "origin"), expected)
+        archive.load_history(events_frame(spark, [event(user="old"), event(user="undated", time=None)]))
+        archive.load_files(uploads_frame(spark, file("a", 0, "withdrawn", 10**6), file("b", 0, "beside")))
+        archive.load_files(uploads_frame(spark, file("c", 0, "next day")))
+        untouched = {*tmp_path.glob("events/origin=history/*/*/*"), *tmp_path.glob("events/*/load=1/*/*")}
+        correction = uploads_frame(spark, file("a", 1, "corrected"), file("c", -1, "outdated"))
+        dies_at(paths, "touch", lambda: archive.load_files(correction))
+        archive.load_files(correction)
+        archive.load_history(events_frame(spark, []))
+    expected = [("old", HISTORY), ("undated", HISTORY)]
+    expected += 2 * [(user, FILES) for user in ("corrected", "beside", "next day")]
+    reopened = EventArchive(spark, str(tmp_path), name="reopened_archive").read()
+    for events in (archive.read(), reopened):
+        assert_rows(events.select("user_id", "origin"), expected)
+    assert len(untouched) >= 4 and all(path.exists() for path in untouched)
     one_day = reopened.where("event_date = '2023-06-01'")
     assert "PartitionFilters: [isnotnull(event_date" in final_plan(one_day)
 
 
+@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
+def test_the_star_has_every_member_once_with_its_totals(spark, data_dirs, data):
+    members = queries.sales_star_schema(spark, data_dirs[data])
+    assert_rows(
+        members.drop("member_key"), run_sql(data_dirs[data], sqlspec.statement("star_member_totals"))[1]
+    )
+    keys = [row.member_key for row in members.collect()]
+    assert len(set(keys) - {None}) == len(keys)
+
+
+def test_a_later_or_repeated_load_changes_no_key_and_no_earlier_fact(spark, tmp_path, dies_at):
+    def regions():
+        return dict(spark.sql("SELECT member, member_key FROM shop_region").collect())
+
+    star = SalesStar(spark, "shop", str(tmp_path))
+    star.load(sold(spark, (MONDAY, "N", 1.0), (MONDAY, None, 1.0)), 1)
+    first_keys, first_facts = regions(), set(tmp_path.glob("shop/facts/load=1/*"))
+    later = sold(spark, (TUESDAY, "E", 1.0), (TUESDAY, None, 1.0))
+    dies_at(paths, "touch", lambda: star.load(later, 2))
+    stopped_keys = regions()
+    for _ in range(2):
+        star.load(later, 2)
+    assert regions() == stopped_keys and first_keys.items() < stopped_keys.items()
+    assert spark.table("shop_facts").count() == 4 and set(tmp_path.glob("shop/facts/load=1/*")) == first_facts
+
+
 def test_merges_round_once_apply_once_and_follow_corrections(spark, tmp_path, dies_at):
     store = MergedDailySales(spark, str(tmp_path))
     store.load_history(sold(spark, (None, None, 0.004), (MONDAY, "N", None)))
@@ -122,3 +172,15 @@ def test_ids_count_once_over_stopped_repeated_and_corrected_deliveries(spark, tm
     assert_rows(store.read(), [(None, "view", 9, 4, 1, 2)])
     store.merge(file("third", 1, "b"))
     assert_rows(store.read(), [(None, "view", 6, 3, 1, 1)])
+
+
+def test_looking_up_a_deliverys_ids_does_not_shuffle_the_stored_ones(spark, tmp_path):
+    store = MergedDeviceCounts(spark, str(tmp_path))
+    store.load_history(events_frame(spark, [event(user=str(user)) for user in range(50)]))
+    ids = materialize(id_counts(events_frame(spark, [event(user="7", session="new")])))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = store.with_earlier_events(ids, 1).select("id", "before")
+        plan = final_plan(found)
+    assert_rows(found, [("7", 1), ("new", 0)])
+    # The only shuffles are those of the delivery's ids, which are joined twice.
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 2

@@ -2,37 +2,48 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
-from tillbook.functions.columns import present
+from tillbook.functions.columns import present, sum_or_zero
 from tillbook.incremental.file_summaries import FileSummaries
 from tillbook.operators.aggregates import aggregate
-from tillbook.operators.joins import join_null_safe
-from tillbook.operators.reshape import stack
+from tillbook.operators.reshape import project, stack
 from tillbook.reports.definitions import DEVICE_KEYS, counted_ids, id_counts
+from tillbook.session import shuffle_partitions
+from tillbook.sinks.warehouse import attach_table
 from tillbook.sources.uploads import UPLOAD_KEYS
 from tillbook.storage import paths
-from tillbook.storage.batches import BatchFolder
 from tillbook.storage.scratch import Scratch
 from tillbook.storage.versioned import VersionedTable
 
 _ID_KEYS = [*DEVICE_KEYS, "is_user", "id"]
-_ID_COLUMNS = "device_type string, event_type string, is_user boolean, id string, events long"
 
 
 class MergedDeviceCounts:
-    """Distinct counts cannot be added, so each group's ids are stored, for the history and per file."""
+    """Distinct counts cannot be added, so each group's ids are stored with their numbers of events.
+
+    A merge looks up only the ids of its own files, and adds to the report what they change. The ids lie
+    in a bucketed table, so that lookup never shuffles them. The first run fixes the number of buckets.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         stored = StructType(list(schemas.DEVICE_COUNTS)).add("new_users", "long")
         self._report = VersionedTable(spark, paths.join(folder, "report"), stored, DEVICE_KEYS)
-        self._history = BatchFolder(spark, paths.join(folder, "history_ids"), _ID_COLUMNS)
         per_file = partial(id_counts, keys=[*UPLOAD_KEYS, *DEVICE_KEYS])
         self._files = FileSummaries(spark, folder, schemas.EVENTS, per_file)
+        layouts = paths.join(folder, "ids_by_buckets")
+        self._buckets = int(min(paths.list_names(spark, layouts), default=shuffle_partitions(spark)))
+        self._ids = attach_table(
+            spark,
+            paths.join(layouts, str(self._buckets)),
+            "key STRING, events BIGINT, version INT",
+            partition_by="version",
+            bucketing=f"CLUSTERED BY (key) SORTED BY (key) INTO {self._buckets} BUCKETS",
+        )
 
     def read(self) -> DataFrame:
         """The report. A group's ``new_users`` occur in its files but not in its history."""
@@ -41,28 +52,49 @@ class MergedDeviceCounts:
     def load_history(self, events: DataFrame) -> None:
         """Start the report from the history. A report that has been started stays as it is."""
         if not self._report.commits():
-            ids = self._history.write(id_counts(events), 0)
-            self._publish(ids.withColumn("is_new", F.lit(False)), 0)
+            with Scratch(self._spark) as scratch:
+                ids = scratch.store(id_counts(events))
+                self._commit(ids, aggregate(ids, DEVICE_KEYS, **counted_ids(), new_users=F.lit(0)), 0)
 
     def merge(self, uploads: DataFrame) -> None:
         """Bring the report up to date with new and corrected files, all or nothing."""
-        version = self._report.next_version()
-        from_files = self._files.take_in(uploads, version)
-        if from_files is None:
+        version = max(self._report.next_version(), 1)
+        summaries = self._files.changes(uploads, version)
+        if summaries is None:
             return
-        history = self._history.read()
         with Scratch(self._spark) as scratch:
-            ids = scratch.store(aggregate(from_files, _ID_KEYS, events=F.sum("events")))
-            # The history is the large side. It is filtered by the files first, so that it is only
-            # scanned, not shuffled, while their ids are few enough to broadcast.
-            known = join_null_safe(history, ids, _ID_KEYS, "left_semi")
-            known = known.select(*_ID_KEYS, F.lit(True).alias("known"))
-            is_new = F.col("known").isNull()
-            ids = join_null_safe(ids, known, _ID_KEYS, "left")
-            # A known id still adds its events, but is not counted a second time.
-            added = ids.withColumns({"is_new": is_new, "id": F.when(is_new, F.col("id"))})
-            self._publish(stack([history, added]), version)
+            ids = scratch.store(aggregate(summaries, _ID_KEYS, events=F.sum(F.col("events") * F.col("sign"))))
+            # An id is counted when its events rise above zero, and no longer when they are all taken back.
+            counted = F.when(present("id"), F.expr("int(before + events > 0) - int(before > 0)"))
+            changes = project(
+                self.with_earlier_events(ids, version),
+                **{key: key for key in DEVICE_KEYS},
+                event_count=F.when(F.col("is_user"), F.col("events")),
+                unique_users=F.when(F.col("is_user"), counted),
+                unique_sessions=F.when(~F.col("is_user"), counted),
+                new_users=F.when(F.col("is_user") & ~F.col("in_history"), counted),
+            )
+            sums = {name: sum_or_zero(name) for name in changes.columns if name not in DEVICE_KEYS}
+            report = aggregate(stack([self.read(), changes]), DEVICE_KEYS, **sums)
+            self._commit(ids, report.where("event_count > 0"), version)
+
+    def with_earlier_events(self, ids: DataFrame, version: int) -> DataFrame:
+        """Add to ``id_counts`` each id's events ``before`` a version, and whether it is ``in_history``."""
+        ids = ids.withColumn("key", _key())
+        stored = self._spark.table(self._ids).where(F.col("version") < version)
+        matching = stored.join(ids, "key", "left_semi")
+        earlier = aggregate(matching, ["key"], before=F.sum("events"), in_history=F.min("version") == 0)
+        return ids.join(earlier, "key", "left").fillna({"before": 0, "in_history": False})
+
+    def _commit(self, ids: DataFrame, report: DataFrame, version: int) -> None:
+        self._spark.sql(
+            "INSERT OVERWRITE IDENTIFIER(:table) PARTITION (version = :version) SELECT * FROM {ids}",
+            {"table": self._ids, "version": version},
+            ids=project(ids, key=_key(), events="events").repartition(self._buckets, "key"),
+        )
+        self._report.replace(report, version)
+
 
-    def _publish(self, ids: DataFrame, version: int) -> None:
-        new_users = F.count_if(F.col("is_new") & F.col("is_user") & present("id"))
-        self._report.replace(aggregate(ids, DEVICE_KEYS, **counted_ids(), new_users=new_users), version)
+def _key() -> Column:
+    """A group and an id as one value that is never null."""
+    return F.to_json(F.array(*(F.col(name).cast("string") for name in _ID_KEYS)))

@@ -1,46 +1,72 @@
 """A warehouse table of all events, laid out by day."""
 
-import hashlib
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.times import day_of
-from tillbook.operators.aggregates import aggregate
+from tillbook.operators.aggregates import aggregate, measure
+from tillbook.operators.reshape import stack
+from tillbook.sinks.warehouse import attach_table
+from tillbook.sources.uploads import bound_records, newer_uploads
 from tillbook.storage import paths
+from tillbook.storage.scratch import Scratch
+from tillbook.storage.versioned import VersionedTable
 
 HISTORY, FILES = "history", "file"
 
 
 class EventArchive:
-    """A named table partitioned by ``origin`` and ``event_date``, so one day is read on its own.
+    """A named table partitioned by ``origin``, ``load`` and ``event_date``, so one day is read on its own.
 
-    Late events go to the day of their own timestamp, and undated ones to the null day. Unless a name
-    is given, it is derived from the folder, so that two archives never claim the same one.
+    Late events go to the day of their own timestamp, and undated ones to the null day. Each load writes
+    partitions of its own, and counts once the list of files names it; a stopped one is simply run again.
+    Unless a name is given, it is derived from the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
-        self.spark = spark
-        self.folder = paths.locate(spark, folder)[1].toString()
-        self.name = name or f"event_archive_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
-        if not spark.catalog.tableExists(self.name):
-            self._register()
-
-    def store(self, events: DataFrame, origin: str) -> None:
-        """Make ``events`` the rows of one origin, so that storing them again doubles nothing."""
-        paths.refuse_own_input(events, self.folder)
-        dated = events.select(*schemas.EVENTS.names, day_of("timestamp").alias("event_date"))
-        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        self.spark.sql(
-            "INSERT OVERWRITE IDENTIFIER(:table) PARTITION (origin = :origin, event_date) "
-            "SELECT /*+ REBALANCE(event_date) */ * FROM {dated}",
-            {"table": self.name, "origin": origin},
-            dated=dated,
+        self.spark, self.folder = spark, folder
+        columns = f"{schemas.EVENTS.toDDL()}, file_name STRING, origin STRING, load INT, event_date DATE"
+        self.name = attach_table(
+            spark, paths.join(folder, "events"), columns, "origin, load, event_date", name
         )
+        listed = "file_name string, uploaded_at timestamp_ntz, load int"
+        self._files = VersionedTable(spark, paths.join(folder, "files"), listed, ["file_name"])
+        self._hide_unlisted_loads()
+
+    def load_history(self, events: DataFrame) -> None:
+        """Store the history, unless that has been done."""
+        marker = paths.join(self.folder, "_HISTORY_LOADED")
+        if not paths.exists(self.spark, marker):
+            paths.refuse_own_input(events, self.folder)
+            self._write(events.withColumn("file_name", F.lit(None)), HISTORY, 0)
+            paths.touch(self.spark, marker)
+
+    def load_files(self, uploads: DataFrame) -> None:
+        """Add new files and replace re-uploaded ones; uploads that are held or outdated are skipped.
+
+        Only a load that holds a replaced file is written again: its other files move on into the new load.
+        """
+        paths.refuse_own_input(uploads, self.folder)
+        held, number = self._files.read(), self._files.next_version()
+        with Scratch(self.spark) as scratch:
+            files = newer_uploads(uploads, held, scratch.store)
+            if files.isEmpty():
+                return
+            rows = bound_records(uploads, files, schemas.EVENTS)
+            if outdated := measure(held.join(files, "file_name"), loads=F.collect_set("load")).loads:
+                affected = F.col("load").isin(outdated)
+                moving = self.read().where(affected & (F.col("origin") == FILES))
+                rows = stack([rows, scratch.store(moving.join(files, "file_name", "left_anti"))])
+                files = stack([files, held.where(affected).join(files, "file_name", "left_anti")])
+            self._write(rows, FILES, number)
+            self._files.merge(files.withColumn("load", F.lit(number)), number)
+        self._hide_unlisted_loads()
 
     def read(self) -> DataFrame:
-        """All events with their ``origin`` and ``event_date``."""
+        """All events with their ``file_name``, ``origin``, ``load`` and ``event_date``."""
         return self.spark.table(self.name)
 
     def days(self) -> DataFrame:
@@ -55,15 +81,26 @@ class EventArchive:
             last_at=F.max("timestamp"),
         )
 
-    def _register(self) -> None:
-        """Create the table, taking over the days that an earlier session left in the folder."""
-        left_behind = paths.exists(self.spark, self.folder)
-        paths.make_folder(self.spark, self.folder)
+    def _write(self, events: DataFrame, origin: str, load: int) -> None:
+        dated = events.select(*schemas.EVENTS.names, "file_name", day_of("timestamp").alias("event_date"))
+        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
         self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({schemas.EVENTS.toDDL()}, origin STRING, event_date DATE) "
-            "USING parquet OPTIONS (partitionOverwriteMode 'static') "
-            "PARTITIONED BY (origin, event_date) LOCATION :folder",
-            {"table": self.name, "folder": self.folder},
+            "INSERT OVERWRITE IDENTIFIER(:table) PARTITION (origin = :origin, load = :load, event_date) "
+            "SELECT /*+ REBALANCE(event_date) */ * FROM {dated}",
+            {"table": self.name, "origin": origin, "load": load},
+            dated=dated,
         )
-        if left_behind:
-            self.spark.catalog.recoverPartitions(self.name)
+
+    def _hide_unlisted_loads(self) -> None:
+        """Take the partitions of outdated and unfinished loads out of the catalog. Their files stay."""
+        if not paths.exists(self.spark, paths.join(self.folder, "events", f"origin={FILES}")):
+            return
+        listed = set(measure(self._files.read(), loads=F.collect_set("load")).loads)
+        table, unlisted = {"table": self.name}, []
+        for (partition,) in self.spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", table).collect():
+            origin, load, day = (part.split("=")[1] for part in partition.split("/"))
+            if origin == FILES and int(load) not in listed:
+                day = "null" if day.startswith("_") else f"'{day}'"
+                unlisted.append(f"PARTITION (origin = '{FILES}', load = {load}, event_date = {day})")
+        for some in batched(unlisted, 1000):
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:table) DROP {', '.join(some)}", table)

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.sources.uploads import UPLOAD_KEYS, bound_records, newer_uploads, one_per_file
 from tillbook.storage import paths
 from tillbook.storage.batches import BatchFolder
+from tillbook.storage.scratch import Scratch
 
 _HEADERS = "file_name string, uploaded_at timestamp_ntz, header_line_no long, header string"
 
@@ -38,10 +40,31 @@ class FileSummaries:
         ``version`` is the one that the report is about to commit. If it never does, the next call gets
         the same number and overwrites this one's work, so uploads and report always agree.
         """
-        fresh = self._uploads.write(newer_uploads(uploads, self._uploads.read(before=version)), version)
+        stored = self._store(uploads, version)
+        if stored is None:
+            return None
+        return stored.read().join(one_per_file(self._uploads.read()), UPLOAD_KEYS, "left_semi")
+
+    def changes(self, uploads: DataFrame, version: int) -> DataFrame | None:
+        """Like ``take_in``, but only the new summaries (``sign`` 1) and those that they replace (-1)."""
+        stored = self._store(uploads, version)
+        if stored is None:
+            return None
+        added = stored.read_batch(version).withColumn("sign", F.lit(1))
+        earlier = one_per_file(self._uploads.read(before=version))
+        replaced = earlier.join(self._uploads.read_batch(version), "file_name", "left_semi")
+        if replaced.isEmpty():
+            return added
+        withdrawn = stored.read(before=version).join(replaced, UPLOAD_KEYS, "left_semi")
+        return added.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
+
+    def _store(self, uploads: DataFrame, version: int) -> BatchFolder | None:
+        with Scratch(self._spark) as scratch:
+            fresh = newer_uploads(uploads, self._uploads.read(before=version), scratch.store)
+            fresh = self._uploads.write(fresh, version)
         if fresh.isEmpty():
             return None
         summaries = self._summarize(bound_records(uploads, fresh, self._schema))
         stored = BatchFolder(self._spark, self._folder, summaries.schema)
         stored.write(summaries, version)
-        return stored.read().join(one_per_file(self._uploads.read()), UPLOAD_KEYS, "left_semi")
+        return stored

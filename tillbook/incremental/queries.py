@@ -1,13 +1,15 @@
 """Queries that build a stored table from the history or a first delivery, and then update it."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.incremental.device_store import MergedDeviceCounts
-from tillbook.incremental.event_archive import FILES, HISTORY, EventArchive
+from tillbook.incremental.event_archive import EventArchive
 from tillbook.incremental.file_table import FileTable
 from tillbook.incremental.sales_store import BackfilledDailySales, MergedDailySales
+from tillbook.incremental.star_schema import SalesStar
 from tillbook.operators.reshape import stack
 from tillbook.sources.tables import EVENTS, SALES
 from tillbook.sources.uploads import split_deliveries
@@ -32,8 +34,8 @@ def load_event_archive(
 ) -> DataFrame:
     """Archive the event history and the uploaded events by day, and return what each day holds."""
     archive = EventArchive(spark, output_folder(spark, output_dir, "event_archive"), table)
-    archive.store(EVENTS.history(spark, data_dir), HISTORY)
-    archive.store(EVENTS.records(spark, data_dir), FILES)
+    archive.load_history(EVENTS.history(spark, data_dir))
+    archive.load_files(EVENTS.uploads(spark, data_dir))
     return archive.days()
 
 
@@ -70,3 +72,18 @@ def device_analysis_incremental(
     store.load_history(EVENTS.history(spark, data_dir))
     store.merge(EVENTS.uploads(spark, data_dir))
     return store.read()
+
+
+def sales_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Load the history and then the uploaded sales into a star schema, and total the facts by member.
+
+    The tables lie in the session's warehouse folder, unless ``output_dir`` names another. Pass a ``name``
+    to continue a star; without one, each ``output_dir`` has its own, and the warehouse gets a new one.
+    """
+    place = uuid.uuid5(uuid.NAMESPACE_URL, output_dir) if output_dir else uuid.uuid4()
+    star = SalesStar(spark, name or f"sales_star_{place.hex[:12]}", output_dir)
+    star.load(SALES.history(spark, data_dir), 1)
+    star.load(SALES.records(spark, data_dir), 2)
+    return star.member_totals()
