@@ -76,6 +76,23 @@ def test_the_forecast_ignores_spikes_silent_days_and_the_future(spark):
     assert_rows(forecast, [(day, usual(day)) for day in days if day >= CUTOFF])
 
 
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    rows = [(CUTOFF - timedelta(days=n), "N", "p", 1, 10.0, "r") for n in range(1, 400)]
+    older = [(CUTOFF - timedelta(days=n), "N", "p", 1, 30.0, "r") for n in range(400, 900)]
+    forecasts = [forecast_revenue(sales_frame(spark, sales), CUTOFF).head() for sales in (rows, rows + older)]
+    assert forecasts[0].forecast_revenue == 10 != forecasts[1].forecast_revenue
+
+
+def test_the_classifier_tells_any_number_of_text_values_apart(spark):
+    examples = spark.range(40_000).selectExpr(
+        "string(id % 40) AS kind", "id div 40 % 50 <= id % 40 AS outcome"
+    )
+    rates = predict_probability(
+        examples, examples.select("kind").distinct(), {"kind": "kind"}, "outcome", "rate"
+    )
+    assert dict(rates.collect()) == pytest.approx({str(n): (n + 1) / 50 for n in range(40)}, abs=0.005)
+
+
 @pytest.mark.parametrize("copies", [1, 5000])
 def test_the_classifier_finds_the_same_rates_in_any_amount_of_data(spark, copies):
     rows = spark.range(300 * copies).selectExpr("string(id % 3) AS kind", "id div 3 % 100 AS draw")
@@ -167,7 +184,7 @@ def test_later_visits_and_row_order_do_not_move_recommendations(spark, data_dirs
     assert_rows(recommend_pages(earlier, CUTOFF), recommend_pages(events, CUTOFF))
 
 
-def test_crawls_too_short_for_the_rules_are_found_and_people_are_spared(spark):
+def test_fast_short_and_slow_crawls_are_all_found_and_people_are_spared(spark):
     chance = random.Random(1)
 
     def session(name, length, pause, kinds, pages):
@@ -181,6 +198,12 @@ def test_crawls_too_short_for_the_rules_are_found_and_people_are_spared(spark):
         rows += session(f"person {number}", chance.randrange(1, 30), 30, ["view", "view", "tap"], 15)
     for length in (*range(18, 25), *range(25, 200, 10)):
         rows += session(f"crawler {length}", length, 1, ["view"], 5000)
+    for length in (60, 300, 2000):
+        rows += session(f"slow crawler {length}", length, 40, ["view"], 10**6)
+        rows += [
+            event(time=at(15 * n), session=f"steady crawler {length}", page=f"/p/{n}") for n in range(length)
+        ]
+        rows += session(f"keen person {length}", length, 40, ["view", "view", "tap"], 500)
     rows += session("shared by a crowd", 30_000, 0.02, ["view", "view", "tap"], 10**6)
     events = events_frame(spark, rows)
     human = [row for row in rows if "crawler" not in str(row[4])]
@@ -196,3 +219,15 @@ def test_the_human_report_lacks_exactly_the_crawlers_events(spark, data_dirs, da
     crawled = sum(row.event_count for row in flagged.collect())
     human = sum(row.event_count for row in queries.human_device_analysis(spark, data_dirs[data]).collect())
     assert human + crawled == total and lowest * total <= crawled <= highest * total
+
+
+def test_verdicts_agree_with_the_hand_reviews(spark, data_dirs):
+    reviews = spark.read.parquet(f"{data_dirs['sf0.1']}/session_labels.parquet").dropna()
+    reviews = reviews.groupBy("session_id").agg(
+        (F.avg(F.col("is_crawler").cast("int")) > 0.5).alias("reviewed")
+    )
+    sessions = table(
+        queries.automated_traffic_detection(spark, data_dirs["sf0.1"]).join(reviews, "session_id")
+    )
+    assert sessions.reviewed[sessions.is_crawler].mean() >= 0.95
+    assert sessions.is_crawler[sessions.reviewed].mean() >= 0.9

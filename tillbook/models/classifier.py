@@ -5,15 +5,16 @@ from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column, present, sum_or_zero
 from tillbook.operators.aggregates import aggregate, measure
-from tillbook.storage.scratch import Scratch
+from tillbook.operators.joins import join_null_safe
+from tillbook.storage.scratch import Scratch, materialize
 
-# A text feature gets a weight for each of its most frequent values; rarer ones share the baseline.
-_VALUES_PER_TEXT = 10
+# A text value's rate starts from this many examples at the overall rate.
+_PRIOR_EXAMPLES = 2
 
 
 def predict_probability(
@@ -28,6 +29,7 @@ def predict_probability(
 
     Features are text, which may be null, or numbers, which may not. Examples with equal features are
     merged into weighted rows, so with coarse features the fit costs the same for any amount of data.
+    Every value of a text enters through its own smoothed rate, and an unseen one through the overall rate.
     If the examples do not differ in outcome, or in any feature, all targets get their smoothed base rate.
     """
     columns = {f"_feature_{name}": as_column(feature) for name, feature in features.items()}
@@ -35,16 +37,23 @@ def predict_probability(
     keys = [*columns, F.col(label).cast("int").alias("label")]
     with Scratch(examples.sparkSession) as scratch:
         merged = scratch.store(aggregate(labelled, keys, weight=F.count("*")))
-        terms = [term for column in columns for term in _numeric_terms(merged, column)]
-        seen = measure(
-            merged,
-            all=sum_or_zero("weight"),
-            positive=sum_or_zero(F.expr("weight * label")),
-            varies=F.array([F.min(term) < F.max(term) for term in terms]),
-        )
-        terms = list(compress(terms, seen.varies))
+        seen = measure(merged, all=sum_or_zero("weight"), positive=sum_or_zero(F.expr("weight * label")))
+        base_rate = (seen.positive + 0.5) / (seen.all + 1)
+        texts = [name for name, kind in merged.dtypes if kind == "string"]
+        tables = {name: materialize(_log_odds_shifts(merged, name, base_rate)) for name in texts}
+
+        def encoded(rows: DataFrame) -> DataFrame:
+            for name, table in tables.items():
+                rows = join_null_safe(rows, table, [name], "left")
+                rows = rows.withColumn(name, F.zeroifnull("_shift")).drop("_shift")
+            return rows
+
+        merged = scratch.store(encoded(merged)) if tables else merged
+        terms = [F.col(name).cast("double") for name in columns]
+        varies = measure(merged, varies=F.array([F.min(term) < F.max(term) for term in terms])).varies
+        terms = list(compress(terms, varies))
         if not terms or seen.positive in (0, seen.all):
-            return targets.withColumn(output, F.lit((seen.positive + 0.5) / (seen.all + 1)))
+            return targets.withColumn(output, F.lit(base_rate))
         # Newton's method needs far fewer passes than L-BFGS here, and ends at the same weights for
         # any order of the rows.
         newton = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=regularization)
@@ -57,12 +66,11 @@ def predict_probability(
     weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients, strict=True))
     log_odds = sum(weighted, F.lit(model.intercept))
     probability = (1 / (1 + F.exp(-log_odds))).alias(output)
-    return targets.withColumns(columns).select(*targets.columns, probability)
+    return encoded(targets.withColumns(columns)).select(*targets.columns, probability)
 
 
-def _numeric_terms(merged: DataFrame, column: str) -> list[Column]:
-    if dict(merged.dtypes)[column] != "string":
-        return [F.col(column).cast("double")]
-    counts = aggregate(merged.where(present(column)), [column], rows=F.sum("weight"))
-    common = counts.orderBy(F.desc("rows"), column).take(_VALUES_PER_TEXT)
-    return [F.col(column).eqNullSafe(row[column]).cast("double") for row in common]
+def _log_odds_shifts(merged: DataFrame, column: str, base_rate: float) -> DataFrame:
+    """For each value of a text feature, how far its smoothed log-odds lie from the overall ones."""
+    positive = F.sum(F.expr("weight * label")) + _PRIOR_EXAMPLES * base_rate
+    negative = F.sum("weight") + _PRIOR_EXAMPLES - positive
+    return aggregate(merged, [column], _shift=F.log(positive / negative * (1 - base_rate) / base_rate))

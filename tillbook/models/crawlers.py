@@ -1,6 +1,8 @@
 """Telling crawlers from people, although the log marks neither."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import present
@@ -12,10 +14,16 @@ from tillbook.storage.scratch import materialize
 # What takes a hand on the device.
 _GESTURES = ("tap", "scroll", "basket_add", "buy")
 
-# The clear cases. Nobody reads dozens of pages at five seconds each without touching one, and no
-# crawler is worth running at a reader's pace.
-_CLEARLY_CRAWLER = "page_count >= 25 AND pages_per_minute >= 12 AND gesture_share <= 0.05"
-_CLEARLY_PERSON = "pages_per_minute <= 5 OR gesture_share >= 0.15"
+# The clear cases. Nobody reads dozens of pages without touching one, either at five seconds each or by
+# the clock. A slow pace alone clears only a short session, because a polite crawler is slow too.
+_MECHANICAL = "(pages_per_minute >= 12 OR regularity >= 0.6)"
+_CLEARLY_CRAWLER = f"page_count >= 25 AND gesture_share <= 0.05 AND {_MECHANICAL}"
+_CLEARLY_PERSON = "gesture_share >= 0.15 OR pages_per_minute <= 5 AND page_count < 15"
+
+# Pauses are measured within slots of this length, so that no window holds all of an endless session.
+_SLOT = timedelta(minutes=15)
+# A few equal pauses can be chance, so regularity is discounted as if this many more were irregular.
+_PRIOR_PAUSES = 5
 
 # A session id that many people share is human, but no example of how one person behaves.
 _CROWD = "pages_per_minute >= 12 AND gesture_share >= 0.15"
@@ -27,9 +35,9 @@ _SHRINKAGE = 0.1
 def crawler_scores(events: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per session with its behaviour, its ``crawler_probability`` and the verdict ``is_crawler``.
 
-    Rules label only the clear cases. A model learns from those how pace, size, gestures and revisits
-    weigh against each other, and then judges the sessions that the rules leave open, such as short or
-    slow crawls. Pace counts active minutes only, so stray times and long pauses do not hide it.
+    Rules label only the clear cases. A model learns from those how pace, rhythm, size, gestures and
+    revisits weigh against each other, and then judges the sessions that the rules leave open, such as
+    short or slow crawls. Pace counts active minutes only, so stray times and long pauses do not hide it.
     """
     sessions = materialize(_behaviour(events))
     clear_case = F.when(F.expr(_CLEARLY_CRAWLER), True).when(F.expr(_CLEARLY_PERSON), False)
@@ -37,6 +45,8 @@ def crawler_scores(events: DataFrame, threshold: float = 0.5) -> DataFrame:
         "size": F.round(F.log1p("page_count"), 1),
         "pace": F.round(F.log1p("pages_per_minute"), 1),
         "gestures": F.round(F.sqrt("gesture_share"), 1),
+        "regularity": F.round("regularity", 1),
+        "untouched": F.round(F.log1p(F.expr("page_count / (1 + gesture_share * event_count)")), 1),
         "novelty": F.round(F.col("page_count") / F.col("event_count"), 1),
     }
     examples = sessions.where(f"NOT ({_CROWD})").withColumn("crawler", clear_case)
@@ -53,13 +63,26 @@ def without_crawlers(events: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _behaviour(events: DataFrame) -> DataFrame:
+    events = events.where(present("session_id"))
     pages = F.count_distinct("page")
     minutes = F.count_distinct(F.floor(epoch_seconds("timestamp") / 60))
-    return aggregate(
-        events.where(present("session_id")),
+    sessions = aggregate(
+        events,
         ["session_id"],
         event_count=F.count("*"),
         page_count=pages,
         pages_per_minute=F.zeroifnull(F.try_divide(pages, minutes)),
         gesture_share=F.count_if(F.col("event_type").isin(*_GESTURES)) / F.count("*"),
     )
+    return sessions.join(_rhythms(events), "session_id", "left").fillna(0.0, ["regularity"])
+
+
+def _rhythms(events: DataFrame) -> DataFrame:
+    """Each session's ``regularity``: near 1 for many equal pauses, and near 0 for random ones."""
+    second = epoch_seconds("timestamp").alias("second")
+    moments = events.where(present("timestamp")).select("session_id", second).distinct()
+    in_order = Window.partitionBy("session_id", F.floor(F.col("second") / _SLOT.seconds)).orderBy("second")
+    pauses = moments.withColumn("pause", F.col("second") - F.lag("second").over(in_order))
+    evenness = F.greatest(1 - F.stddev_pop("pause") / F.avg("pause"), F.lit(0.0))
+    evidence = F.count("pause") / (F.count("pause") + _PRIOR_PAUSES)
+    return aggregate(pauses, ["session_id"], regularity=evenness * evidence)

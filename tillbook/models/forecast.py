@@ -9,22 +9,29 @@ from tillbook.functions.money import round_money
 from tillbook.operators.reshape import project
 from tillbook.sales.periods import daily_revenue
 
-# The weekly pattern is learned from 52 weeks, and the current level from the last four.
-_PATTERN_DAYS = 364
+# The current level is measured over the last four weeks.
 _LEVEL_DAYS = 28
 
+# A silence longer than this, such as that after one stray date, says nothing about a usual day.
+_LONGEST_SILENCE_DAYS = 28
+
 # When the level is measured, a day counts no further out than these quantiles of its weekday.
 _LEVEL_QUANTILES = [0.05, 0.95]
 
 
 def forecast_revenue(
-    sales: DataFrame, cutoff: date, horizon_days: int = 28, min_history_days: int = 56
+    sales: DataFrame,
+    cutoff: date,
+    horizon_days: int = 28,
+    min_history_days: int = 56,
+    half_life_weeks: float = 26,
 ) -> DataFrame:
     """Forecast the days from the cutoff on, beside what happened and the last week repeated.
 
-    A day's forecast is the region's median for that weekday, scaled by how the last weeks compare
-    with the whole year. Medians and clipping keep spikes and silent days from being carried forward.
-    Regions with sales on too few earlier days are left out; a day without sales has revenue 0.
+    A day's forecast is the region's median for that weekday, scaled by how the last weeks compare with
+    the usual. All earlier days count, with weights that halve every ``half_life_weeks``. Medians and
+    clipping keep spikes and silent days from being carried forward. Regions with sales on too few
+    earlier days are left out; a day without sales has revenue 0.
     """
     days = _calendar(daily_revenue(sales), cutoff, horizon_days, min_history_days)
     region, weekday = Window.partitionBy("region"), Window.partitionBy("region", "weekday")
@@ -32,18 +39,21 @@ def forecast_revenue(
     def in_last(count: int, value: Column) -> Column:
         return F.when(F.col("ahead").between(-count, -1), value)
 
-    history = in_last(_PATTERN_DAYS, F.col("revenue"))
-    bounds = F.percentile(history, _LEVEL_QUANTILES).over(weekday)
+    weight = F.when(F.col("ahead") < 0, F.ceil(1e6 * 2 ** (F.col("ahead") / (7 * half_life_weeks))))
+    weight = weight.otherwise(0)
+    bounds = F.percentile("revenue", _LEVEL_QUANTILES, weight).over(weekday)
     days = days.withColumn("weekday", F.weekday("date")).withColumns(
         {
-            "typical": F.median(history).over(weekday),
+            "typical": F.percentile("revenue", 0.5, weight).over(weekday),
             "last_week": F.max(in_last(7, F.col("revenue"))).over(weekday),
             "clipped": F.least(F.greatest("revenue", bounds[0]), bounds[1]),
         }
     )
-    recent = F.avg(in_last(_LEVEL_DAYS, F.col("clipped"))).over(region)
-    usual = F.avg(in_last(_PATTERN_DAYS, F.col("clipped"))).over(region)
-    days = days.withColumn("level", F.try_divide(recent, usual))
+    usual = F.try_divide(F.sum(weight * F.col("clipped")).over(weekday), F.sum(weight).over(weekday))
+    recent, expected = (
+        F.avg(in_last(_LEVEL_DAYS, F.col(name))).over(region) for name in ("clipped", "usual")
+    )
+    days = days.withColumn("usual", usual).withColumn("level", F.try_divide(recent, expected))
     return project(
         days.where("ahead >= 0"),
         region="region",
@@ -55,7 +65,7 @@ def forecast_revenue(
 
 
 def _calendar(daily: DataFrame, cutoff: date, horizon_days: int, min_history_days: int) -> DataFrame:
-    """Every day of the past year and the horizon, from each region's first sale on, without holes.
+    """Every day from each region's first sale to the horizon, less the long silences of the past.
 
     ``ahead`` counts the days from the cutoff. Each reported day fills the days up to the next one.
     """
@@ -65,14 +75,16 @@ def _calendar(daily: DataFrame, cutoff: date, horizon_days: int, min_history_day
     spans = daily.withColumns(
         {
             "history_days": F.count_if(F.col("reported") < 0).over(region),
-            "first": F.greatest("reported", F.lit(-_PATTERN_DAYS)),
             "last": F.least(next_report, F.lit(horizon_days)) - 1,
         }
-    ).where((F.col("history_days") >= min_history_days) & (F.col("first") <= F.col("last")))
+    ).where((F.col("history_days") >= min_history_days) & (F.col("reported") <= F.col("last")))
+    days = spans.withColumn("ahead", F.explode(F.sequence("reported", "last")))
+    sold = F.col("ahead") == F.col("reported")
+    brief = F.col("last") - F.col("reported") <= _LONGEST_SILENCE_DAYS
     return project(
-        spans.withColumn("ahead", F.explode(F.sequence("first", "last"))),
+        days.where(sold | brief | (F.col("ahead") >= -_LEVEL_DAYS)),
         region="region",
         ahead="ahead",
         date=F.date_add(F.lit(cutoff), "ahead"),
-        revenue=F.when(F.col("ahead") == F.col("reported"), F.col("total_revenue")).otherwise(0.0),
+        revenue=F.when(sold, F.col("total_revenue")).otherwise(0.0),
     )

@@ -1,8 +1,8 @@
-"""Product pages to recommend: what people with the same favourites went on to visit."""
+"""Product pages to recommend: the popular pages of the groups that a user's visits lean towards."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import present
@@ -11,67 +11,104 @@ from tillbook.functions.times import instant
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.ordering import top_per_group, with_position
 from tillbook.operators.reshape import project, stack
-from tillbook.storage.scratch import materialize
+from tillbook.storage.scratch import Scratch, materialize
 
-# A user's taste is described by this many of their most visited pages.
-_FAVOURITES = 3
+# Every user counts as having made this many more visits, spread like everybody's.
+_PRIOR_VISITS = 8
 
-# For each recommendation wanted, a favourite suggests this many related pages.
-_RELATED_PER_SLOT = 3
-
-# Visits added to a favourite's evidence, so that one with few fans does not speak with certainty.
-_SMOOTHING = 30
-
-# The popular pages of one user are generated in blocks of this size, spread over the tasks.
+# A long run of candidates for one user is generated in blocks of this size, spread over the tasks.
 _BLOCK = 10_000
 
 
-def recommend_pages(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def recommend_pages(
+    events: DataFrame, cutoff: date, count: int = 10, groups: int = 64, sweeps: int = 3
+) -> DataFrame:
     """For each user with product visits before the cutoff, the best pages that only others visited.
 
-    Visits are related to a user's few favourites instead of to each other, so the work is linear in
-    the visits even for an account that has seen every page. All pages that no favourite suggests
-    follow in order of popularity, so a user gets fewer rows only if no unvisited page is left.
+    Pages are sorted into ``groups`` that the same people visit. A page's score is its number of visitors,
+    times how much more than usual the user visits its group. Every visit counts and every page competes, yet
+    no pairs of pages are formed, so the work is linear even for an account that has seen every page.
     """
     wanted = present("user_id") & is_product_page() & (F.col("timestamp") < instant(cutoff))
-    visits = materialize(aggregate(events.where(wanted), ["user_id", "page"], times=F.count("*")))
-    visitors = aggregate(visits, ["page"], visitors=F.count("*"))
-    # From here on a page is its rank in popularity, which also breaks all ties.
-    ranked = with_position(visitors, [F.desc("visitors"), "page"])
-    pages = materialize(project(ranked, page="page", item="position"))
-    visits = materialize(visits.join(pages, "page").drop("page"))
-
-    options = aggregate(
-        stack([_suggested(visits, count), _popular(visits, count), visits]),
-        ["user_id", "item"],
-        score=F.sum("score"),
-        visited=F.count("times") > 0,
+    with Scratch(events.sparkSession) as scratch:
+        visits = scratch.store(aggregate(events.where(wanted), ["user_id", "page"], times=F.count("*")))
+        visitors = aggregate(visits, ["page"], visitors=F.count("*"))
+        # From here on a page is its rank in popularity, which also breaks all ties.
+        pages = with_position(visitors, [F.desc("visitors"), "page"]).withColumnRenamed("position", "item")
+        pages = scratch.store(pages)
+        visits = scratch.store(visits.join(pages, "page").select("user_id", "item", "times"))
+        pages = pages.join(_page_groups(visits, groups, sweeps, scratch), "item", "left").fillna(0, ["group"])
+        # On the shelf, each group's pages stand together, the most popular first.
+        pages = scratch.store(with_position(pages, ["group", "item"]).withColumnRenamed("position", "shelf"))
+
+        options = aggregate(
+            stack([_candidates(visits, pages, count), visits]),
+            ["user_id", "item"],
+            score=F.max("score"),
+            visited=F.count("times") > 0,
+        )
+        best = top_per_group(options.where("NOT visited"), ["user_id"], [F.desc("score"), "item"], count)
+        return materialize(best.join(pages, "item").select("user_id", "position", "page"))
+
+
+def _page_groups(visits: DataFrame, groups: int, sweeps: int, scratch: Scratch) -> DataFrame:
+    """Each ``item``'s ``group``, by label propagation from the most popular items.
+
+    An item's visitors vote with their other visits, and it joins the group whose votes exceed their
+    expectation most. Votes are whole numbers, which add up alike in any order.
+    """
+    visits = visits.withColumn("weight", F.floor(100 * F.sqrt("times")))
+    totals = scratch.store(aggregate(visits, ["user_id"], total=F.sum("weight")))
+    members = visits.where(F.col("item") <= groups).selectExpr("item", "item AS group").distinct()
+    members = scratch.store(members)
+    for _ in range(sweeps):
+        tastes = aggregate(visits.join(members, "item"), ["user_id", "group"], taste=F.sum("weight"))
+        tastes = scratch.store(tastes.join(totals, "user_id"))
+        voters = visits.join(members.withColumnRenamed("group", "own"), "item", "left")
+        voters = voters.join(tastes, "user_id")
+        vote = F.expr("floor(1e3 * (taste - if(own <=> group, weight, 0)) * weight / total)")
+        votes = scratch.store(aggregate(voters, ["item", "group"], votes=F.sum(vote)).where("votes > 0"))
+        # The window sees one row per group.
+        expected = F.sum("votes").over(Window.partitionBy("item")) * _group_share(votes, "votes")
+        ranked = votes.withColumn("excess", (F.col("votes") - expected) / F.sqrt(expected))
+        best = F.max(F.struct("excess", "group"))["group"]
+        members = scratch.store(aggregate(ranked, ["item"], group=best))
+    return members
+
+
+def _candidates(visits: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """Scores for a set of pages that is sure to hold each user's best.
+
+    Within a group, scores follow popularity. So for a user who has seen n of its pages, the first
+    n + ``count`` are enough, and the same goes for all the groups that the user has never visited.
+    """
+    shelves = aggregate(pages, ["group"], first=F.min("shelf"), end=F.max("shelf"))
+    tastes = aggregate(
+        visits.join(pages, "item"), ["user_id", "group"], seen=F.count("*"), times=F.sum("times")
+    )
+    tastes = project(
+        # One row per group.
+        tastes.join(F.broadcast(shelves), "group"),
+        user_id="user_id",
+        lift=F.col("times") / _group_share(pages, "visitors"),
+        first="first",
+        last=F.least("end", F.col("first") + F.col("seen") + count - 1),
     )
-    order = [F.desc_nulls_last("score"), "item"]
-    best = top_per_group(options.where("NOT visited"), ["user_id"], order, count)
-    # Ranks past the last page come last in the order, and fall away in this join.
-    return best.join(pages, "item").select("user_id", "position", "page")
-
-
-def _suggested(visits: DataFrame, count: int) -> DataFrame:
-    """Each user's ``score`` for the items that the fans of their favourites visit most."""
-    favourites = top_per_group(visits, ["user_id"], [F.desc("times"), "item"], _FAVOURITES)
-    favourites = project(favourites, user_id="user_id", favourite="item", weight=F.sqrt("times"))
-    favourites = materialize(favourites)
-
-    together = favourites.join(visits, "user_id").where("item != favourite")
-    together = materialize(aggregate(together, ["favourite", "item"], fans=F.count("*")))
-    evidence = aggregate(together, ["favourite"], evidence=F.sum("fans") + _SMOOTHING)
-    related = top_per_group(together, ["favourite"], [F.desc("fans"), "item"], count * _RELATED_PER_SLOT)
-    related = materialize(related.join(evidence, "favourite"))
-    suggestions = favourites.join(related, "favourite")
-    # Whole numbers add up alike in any order, so ties fall the same way on every run.
-    return suggestions.selectExpr("user_id", "item", "floor(1e9 * weight * fans / evidence) AS score")
-
-
-def _popular(visits: DataFrame, count: int) -> DataFrame:
-    """Per user with n visited items, the n + ``count`` most popular, of which enough must be new."""
-    users = aggregate(visits, ["user_id"], last=F.count("*") + count)
-    blocks = users.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_BLOCK))))
-    items = F.sequence("first", F.least("last", F.col("first") + _BLOCK - 1))
-    return blocks.repartition("user_id", "first").select("user_id", F.explode(items).alias("item"))
+    users = aggregate(visits, ["user_id"], lift=F.lit(0.0), first=F.lit(1), last=F.count("*") + count)
+    found = [_numbers(tastes, "shelf").join(pages, "shelf"), _numbers(users, "item").join(pages, "item")]
+    score = (F.col("lift") + _PRIOR_VISITS) * F.col("visitors")
+    return project(stack(found), user_id="user_id", item="item", score=score)
+
+
+def _numbers(runs: DataFrame, name: str) -> DataFrame:
+    """One row for each number from a row's ``first`` to its ``last``."""
+    blocks = runs.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_BLOCK))))
+    numbers = F.sequence("first", F.least("last", F.col("first") + _BLOCK - 1))
+    return blocks.repartition("user_id", "first").withColumn(name, F.explode(numbers))
+
+
+def _group_share(rows: DataFrame, column: str) -> Column:
+    """The share that a row's ``group`` has in the sum of a column."""
+    sums = dict(aggregate(rows, ["group"], total=F.sum(column)).collect())
+    shares = [sums.get(group, 0) / sum(sums.values()) for group in range(max(sums, default=-1) + 1)]
+    return F.lit(shares).cast("array<double>")[F.col("group")]
