@@ -11,6 +11,12 @@ from tillbook import schemas
 from tillbook.operators.reshape import from_rows
 
 TABLES = ("sales_data", "user_events", "sales_csv", "events_csv")
+SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+}
 SALES_HEADER = ",".join(schemas.SALES.names)
 EVENTS_HEADER = ",".join(schemas.EVENTS.names)
 NOON = datetime(2023, 6, 1, 12)
@@ -43,13 +49,14 @@ def uploads_frame(spark: SparkSession, *uploads: list[tuple]) -> DataFrame:
     return from_rows(spark, [row for rows in uploads for row in rows], schemas.UPLOADS)
 
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives for a statement over a data folder."""
+def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, typed as Spark would, and the rows that DuckDB gives for a statement over a folder."""
     with duckdb.connect() as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         result = database.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        columns = [(name, str(kind)) for name, kind, *_ in result.description]
+        return [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in columns], result.fetchall()
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:

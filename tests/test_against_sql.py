@@ -1,4 +1,4 @@
-"""Every query that has an SQL statement returns exactly that statement's rows."""
+"""Every query that has an SQL statement returns exactly that statement's columns, types and rows."""
 
 import pytest
 
@@ -15,5 +15,12 @@ STATED = sorted(QUERIES.keys() & sqlspec.statement_names())
 def test_query_matches_its_sql(spark, data_dirs, name, data):
     columns, rows = run_sql(data_dirs[data], sqlspec.statement(name))
     result = QUERIES[name](spark, data_dirs[data])
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_rows(result, rows)
+
+
+def test_sorted_sales_arrive_in_order_with_nulls_first(spark, data_dirs):
+    keys = [
+        (row.date, row.region) for row in QUERIES["sort_multi_key"](spark, data_dirs["awkward"]).collect()
+    ]
+    assert keys == sorted(keys, key=lambda key: [(value is not None, value) for value in key])

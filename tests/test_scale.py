@@ -3,20 +3,25 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan
 from tillbook import schemas
 from tillbook.catalog import all_queries
+from tillbook.operators.graphs import connected_components, hop_distances
 from tillbook.reports.definitions import daily_sales, device_counts
 from tillbook.session import sql_settings
+from tillbook.sources.csv_folders import read_csv_by_header
 from tillbook.sources.tables import EVENTS, SALES
-from tillbook.sources.uploads import read_records
+from tillbook.sources.uploads import read_records, upload_headers
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.files.maxPartitionBytes": "30k",
 }
 
 
@@ -78,3 +83,44 @@ def test_large_results_never_meet_in_one_partition(plan_of, name):
 )
 def test_there_is_no_cross_join_and_no_python(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|ExistingRDD", plan_of(name))
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The final plans of all the frames that a test writes, intermediate tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+def test_headers_are_found_without_sorting_or_reading_all_text(spark, data_dirs, stored_plans):
+    with sql_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        upload_headers(SALES.uploads(spark, data_dirs["sf0.001"]))
+    (plan,) = stored_plans
+    (text_scan,) = [line for line in plan.splitlines() if "line:string" in line]
+    assert "Sort" not in plan and "EqualTo(line_no,1)" in text_scan
+
+
+def test_csv_headers_are_found_without_sorting_and_a_huge_file_is_split(spark, tmp_path, stored_plans):
+    for name, lines in [("huge", 40_000), *((str(number), 10) for number in range(20))]:
+        (tmp_path / f"{name}.csv").write_text("\n".join(["quantity", *map(str, range(lines))]))
+    with sql_settings(spark, NOTHING_IS_SMALL):
+        plan = final_plan(read_csv_by_header(spark, str(tmp_path), schemas.SALES).agg(F.count("quantity")))
+    assert "Sort" not in stored_plans[0] and "skew=true" in plan
+
+
+@pytest.mark.parametrize("search", ["components", "distances"])
+def test_a_hub_is_split_in_graph_searches_when_nothing_can_be_broadcast(spark, stored_plans, search):
+    nodes = spark.range(1, 20_000, numPartitions=8)
+    edges = nodes.selectExpr("if(id % 10 = 0, id - 1, 0) AS source", "id AS target")
+    with sql_settings(spark, NOTHING_IS_SMALL):
+        if search == "components":
+            connected_components(edges)
+        else:
+            hop_distances(edges, spark.range(1).toDF("node"))
+    assert any("skew=true" in plan for plan in stored_plans)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import present
 from tillbook.operators.aggregates import aggregate, measure
 from tillbook.operators.reshape import project, stack
+from tillbook.storage.batches import BatchFolder
 from tillbook.storage.scratch import Scratch, materialize
 
 # How many hops are chained in one plan before the result is stored and checked.
@@ -58,21 +59,21 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The ``depth``, in directed edges, of every ``node`` that can be reached from the start nodes.
 
     Edges into nodes that have been reached are dropped on the way, so the long tail of the search
-    works on a small rest of the graph.
+    works on a small rest of the graph, and each step writes only the nodes that it finds.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = project(edges, node="source", target="target").distinct()
-        reached = scratch.store(project(starts, node="node", depth=F.lit(0)))
-        horizon = 0
-        while measure(reached, depth=F.max("depth")).depth == horizon:
-            edges = scratch.store(edges.join(project(reached, target="node"), "target", "left_anti"))
+        starts = project(starts, node="node", depth=F.lit(0)).distinct()
+        reached = BatchFolder(edges.sparkSession, scratch.folder("reached"), starts.schema)
+        found, horizon = reached.write(starts, 0), 0
+        while measure(found, depth=F.max("depth")).depth == horizon:
+            edges = scratch.store(edges.join(project(found, target="node"), "target", "left_anti"))
             # With the same filter in every hop, the hops share one shuffle of the edges.
             edges = edges.where(present("node", "target"))
-            levels = [reached.where(F.col("depth") == horizon)]
+            levels = [found.where(F.col("depth") == horizon)]
             for _ in range(_HOPS_PER_TABLE):
                 onward = levels[-1].join(edges, "node")
                 levels.append(onward.selectExpr("target AS node", "depth + 1 AS depth").distinct())
-            nearest = aggregate(stack([reached, *levels[1:]]), ["node"], depth=F.min("depth"))
-            reached = scratch.store(nearest)
             horizon += _HOPS_PER_TABLE
-        return materialize(reached)
+            found = reached.write(aggregate(stack(levels[1:]), ["node"], depth=F.min("depth")), horizon)
+        return materialize(reached.read())
