@@ -84,6 +84,9 @@ class SuffixIndex:
         # Rows are megabytes long, so Parquet has to watch the size of its buffers after each one.
         writer = scanned.write.option("parquet.page.size.row.check.min", 1).partitionBy("level")
         writer.parquet(self._path(number), mode="overwrite", compression="zstd")
+        # A batch without any window writes nothing, but it is a level all the same.
+        for level in (carry, _MATCHED):
+            paths.make_folder(self._spark, self._path(number, f"level={level}"))
         paths.touch(self._spark, self._path(number, "_COMPLETE"))
         self.batches = number
         self._release_merged(self.levels()[carry])
