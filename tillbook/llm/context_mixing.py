@@ -136,23 +136,32 @@ class ContextMixingModel:
 
         @F.arrow_udf("double")
         def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # Most events recur, so a task remembers the latest one at each place of a small hash table.
-            known, costs = np.full(1 << _MEMO_BITS, 2**64 - 1, np.uint64), np.zeros(1 << _MEMO_BITS)
-            for texts in batches:
-                totals = np.zeros(len(texts))
-                for rows in slices(texts, _TEXT_BYTES_AT_ONCE):
-                    events, firsts = self.contexts.events(texts[rows])
-                    places = (events * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
-                    bits, missing = costs[places], np.flatnonzero(known[places] != events)
-                    new, first, position = np.unique(events[missing], return_index=True, return_inverse=True)
-                    new_bits, new_places = self.event_bits(new), places[missing[first]]
-                    bits[missing], known[new_places], costs[new_places] = new_bits[position], new, new_bits
-                    totals[rows] = np.add.reduceat(bits, firsts)
-                yield pa.array(totals)
+            yield from map(pa.array, map(TextCoder(self).bits, batches))
 
         return code_length(utf8)
 
 
+class TextCoder:
+    """Applies a model within one task. Most events recur, so it remembers the latest in a hash table."""
+
+    def __init__(self, model: ContextMixingModel):
+        self._model = model
+        self._events, self._costs = np.full(1 << _MEMO_BITS, 2**64 - 1, np.uint64), np.zeros(1 << _MEMO_BITS)
+
+    def bits(self, texts: pa.Array) -> np.ndarray:
+        """The code length of each UTF-8 text and its end."""
+        totals = np.zeros(len(texts))
+        for rows in slices(texts, _TEXT_BYTES_AT_ONCE):
+            events, firsts = self._model.contexts.events(texts[rows])
+            places = (events * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
+            costs, missing = self._costs[places], np.flatnonzero(self._events[places] != events)
+            new, position = np.unique(events[missing], return_inverse=True)
+            costs[missing] = self._model.event_bits(new)[position]
+            self._events[places[missing]], self._costs[places[missing]] = events[missing], costs[missing]
+            totals[rows] = np.add.reduceat(costs, firsts)
+        return totals
+
+
 def train_context_mixing(docs: DataFrame, contexts: Contexts = Contexts()) -> ContextMixingModel:
     """Learn from every byte of every row. Without rows, the model gives each byte about eight bits."""
     with workspace(docs.sparkSession) as scratch:

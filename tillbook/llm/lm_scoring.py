@@ -7,21 +7,23 @@ the tasks, which also keeps every hot key out of the join that looks up the rest
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import slices
-from tillbook.llm.context_mixing import Contexts, train_context_mixing
+from tillbook.llm.context_mixing import ContextMixingModel, Contexts, TextCoder, train_context_mixing
 from tillbook.llm.corpus import documents, workspace
 from tillbook.operators.aggregates import aggregate, measure
 from tillbook.operators.reshape import project
 from tillbook.storage.scratch import materialize
 
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_SUMMARY = "doc_id long, size long, bits double, n_words long, known long, log_sum double, rare array<binary>"
 
 
 def score_documents(
@@ -45,16 +47,10 @@ def score_documents(
 
         short = vocabulary.where(F.length("word") <= 64)
         frequent = short.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
-        rows = project(
-            documents(docs),
-            doc_id="doc_id",
-            size=F.length("utf8") + 1,
-            bits=model.text_bits(F.col("utf8")),
-            words=_look_up(F.col("utf8"), frequent),
-        )
+        summarise = partial(_summarise, model=model, frequent=frequent)
+        rows = documents(docs).select("doc_id", "utf8").mapInArrow(summarise, _SUMMARY)
         # The numbers are stored with the rows, so both sides of the join below see the same ones.
-        number = F.monotonically_increasing_id().alias("row")
-        rows = scratch.store(rows.select("doc_id", "size", "bits", "words.*", number))
+        rows = scratch.store(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = project(rows, row="row", word=F.explode("rare")).join(vocabulary, "word")
         rare = aggregate(rare, ["row"], rare_known=F.count("*"), rare_sum=F.sum(F.log10(F.col("n") + 1)))
         n_tokens = F.col("n_words") + 1
@@ -87,23 +83,25 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(_words(batch["utf8"][rows])[0].value_counts().flatten(), ["word", "n"])
 
 
-def _look_up(utf8: Column, frequent: pa.Table) -> Column:
-    """A text's number of words, the number and log counts of the frequent ones, and the list of the rest."""
+def _summarise(
+    batches: Iterable[pa.RecordBatch], model: ContextMixingModel, frequent: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """Each text's code length, the number and log counts of its frequent words, and a list of the rest."""
+    coder = TextCoder(model)
     spellings, log_counts = frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 1)
-
-    def summary(texts: pa.Array) -> pa.StructArray:
-        words, row = _words(texts)
-        place = pc.index_in(words, spellings).fill_null(-1).to_numpy()
-        found = place >= 0
-        n_words, known = np.bincount(row, minlength=len(texts)), np.bincount(row[found], minlength=len(texts))
-        log_sum = np.bincount(row[found], log_counts[place[found]], len(texts)).astype(np.float64)
-        rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_words - known)), words.filter(~found))
-        return pa.StructArray.from_arrays(
-            [n_words, known, log_sum, rare], ["n_words", "known", "log_sum", "rare"]
-        )
-
-    @F.arrow_udf("n_words long, known long, log_sum double, rare array<binary>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([summary(texts[rows]) for rows in slices(texts, _TEXT_BYTES_AT_ONCE)])
-
-    return look_up(utf8)
+    for batch in batches:
+        for texts in (batch[rows] for rows in slices(batch["utf8"], _TEXT_BYTES_AT_ONCE)):
+            words, row = _words(texts["utf8"])
+            place = pc.index_in(words, spellings).fill_null(-1).to_numpy()
+            found = place >= 0
+            n_words, known = (np.bincount(rows, minlength=len(texts)) for rows in (row, row[found]))
+            columns = {
+                "doc_id": texts["doc_id"],
+                "size": pc.binary_length(texts["utf8"]).to_numpy() + np.int64(1),
+                "bits": coder.bits(texts["utf8"]),
+                "n_words": n_words,
+                "known": known,
+                "log_sum": np.bincount(row[found], log_counts[place[found]], len(texts)).astype(np.float64),
+                "rare": pa.ListArray.from_arrays(np.cumsum([0, *n_words - known]), words.filter(~found)),
+            }
+            yield pa.record_batch(columns)
