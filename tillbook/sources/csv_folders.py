@@ -99,6 +99,15 @@ def with_row(lines: DataFrame) -> DataFrame:
     return lines.withColumn("row", F.monotonically_increasing_id())
 
 
+def lost_its_mark() -> Column:
+    """Aggregate over a ``path``'s lines: whether it is a staged file whose first line began with U+FEFF.
+
+    Spark drops that character at the start of a file, but the file's size gives it away.
+    """
+    unread_bytes = F.max("size") - F.sum(F.octet_length("line") + 1)
+    return F.col("path").rlike(_STAGED) & (unread_bytes == len(_BYTE_ORDER_MARK.encode()))
+
+
 def list_files(lines: DataFrame) -> DataFrame:
     """The ``path`` of every file behind ``text_lines``, also those of zero bytes, which have none."""
     uris = [(uri.replace(":///", ":/", 1),) for uri in lines.inputFiles()]
@@ -131,13 +140,11 @@ def _headers(lines: DataFrame) -> DataFrame:
     The header is not known until the pass is over, so the pass counts the lines that look like one. If
     the header is the only such line, it certainly does not repeat.
 
-    Spark drops a U+FEFF at the start of a file. In a staged file that is part of the first line, and its
-    size gives it away, so it is put back; ``header_as_read`` is without it.
+    A lost U+FEFF is put back into the header; ``header_as_read`` is without it.
     """
     place = F.struct("offset", "row")
     first_with_content = F.min_by("line", F.when(has_content("line"), place))
-    unread_bytes = F.max("size") - F.sum(F.octet_length("line") + 1)
-    marked = F.col("path").rlike(_STAGED) & (unread_bytes == len(_BYTE_ORDER_MARK.encode()))
+    marked = lost_its_mark()
     as_read = F.when(marked, F.min_by("line", place)).otherwise(first_with_content)
     files = aggregate(
         with_row(lines),

@@ -7,7 +7,14 @@ from tillbook.functions.columns import present, sum_or_zero
 from tillbook.functions.csv_fields import has_content
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import stack
-from tillbook.sources.csv_folders import file_name_of, list_files, staged_file_of, text_lines, with_row
+from tillbook.sources.csv_folders import (
+    file_name_of,
+    list_files,
+    lost_its_mark,
+    staged_file_of,
+    text_lines,
+    with_row,
+)
 from tillbook.sources.uploads import UPLOAD_KEYS
 
 
@@ -36,13 +43,14 @@ def folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
     and checksum files are not.
     """
     lines, length = text_lines(spark, folder), F.octet_length("line") + 1
-    first_length = F.min_by(length, F.when(F.col("offset") == 0, F.col("row")))
+    from_start = F.when(F.col("offset") == 0, F.col("row"))
+    unseen_header = lost_its_mark() & ~F.min_by(has_content("line"), from_start)
     parts = aggregate(
         with_row(lines),
         ["path"],
         size=F.max("size"),
-        after_first_line=F.sum(length) - first_length,
-        records=_records_in_file(),
+        after_first_line=F.sum(length) - F.min_by(length, from_start),
+        records=F.when(unseen_header, F.count_if(has_content("line"))).otherwise(_records_in_file()),
     )
     first_line = F.min_by(F.col("size") - F.col("after_first_line"), F.when(present("size"), F.col("path")))
     return aggregate(
