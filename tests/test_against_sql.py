@@ -5,6 +5,8 @@ import pytest
 from tests.support import assert_rows, run_sql
 from tillbook import sqlspec
 from tillbook.catalog import all_queries
+from tillbook.sources.tables import EVENTS
+from tillbook.traffic.sessions import session_table
 
 QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & sqlspec.statement_names())
@@ -24,3 +26,8 @@ def test_sorted_sales_arrive_in_order_with_nulls_first(spark, data_dirs):
         (row.date, row.region) for row in QUERIES["sort_multi_key"](spark, data_dirs["awkward"]).collect()
     ]
     assert keys == sorted(keys, key=lambda key: [(value is not None, value) for value in key])
+
+
+def test_hot_sessions_are_summarised_like_the_others(spark, data_dirs):
+    sessions = session_table(EVENTS.history(spark, data_dirs["awkward"]), hot_rows=10)
+    assert_rows(sessions, run_sql(data_dirs["awkward"], sqlspec.statement("session_summary"))[1])

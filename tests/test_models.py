@@ -221,13 +221,13 @@ def test_the_human_report_lacks_exactly_the_crawlers_events(spark, data_dirs, da
     assert human + crawled == total and lowest * total <= crawled <= highest * total
 
 
-def test_verdicts_agree_with_the_hand_reviews(spark, data_dirs):
-    reviews = spark.read.parquet(f"{data_dirs['sf0.1']}/session_labels.parquet").dropna()
-    reviews = reviews.groupBy("session_id").agg(
-        (F.avg(F.col("is_crawler").cast("int")) > 0.5).alias("reviewed")
+def test_verdicts_agree_with_the_hand_labels(spark, data_dirs):
+    labels = spark.read.parquet(f"{data_dirs['sf0.1']}/session_labels.parquet").dropna()
+    labels = labels.groupBy("session_id").agg(
+        (F.avg(F.col("is_crawler").cast("int")) > 0.5).alias("labelled")
     )
     sessions = table(
-        queries.automated_traffic_detection(spark, data_dirs["sf0.1"]).join(reviews, "session_id")
+        queries.automated_traffic_detection(spark, data_dirs["sf0.1"]).join(labels, "session_id")
     )
-    assert sessions.reviewed[sessions.is_crawler].mean() >= 0.95
-    assert sessions.is_crawler[sessions.reviewed].mean() >= 0.9
+    assert sessions.labelled[sessions.is_crawler].mean() >= 0.95
+    assert sessions.is_crawler[sessions.labelled].mean() >= 0.9

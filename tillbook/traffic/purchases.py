@@ -9,7 +9,7 @@ from tillbook.functions.columns import is_event, present
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.joins import asof_join
 from tillbook.operators.reshape import stack
-from tillbook.storage.scratch import materialize
+from tillbook.storage.scratch import Scratch, materialize
 
 
 def funnel(events: DataFrame) -> DataFrame:
@@ -20,29 +20,23 @@ def funnel(events: DataFrame) -> DataFrame:
     keys = ["session_id", "device_type"]
     dated = events.where(present("session_id", "timestamp"))
     view, add, buy = (F.when(is_event(t), F.col("timestamp")) for t in ("view", "basket_add", "buy"))
-    sessions = materialize(
-        aggregate(
-            dated,
-            keys,
-            first_view=F.min(view),
-            added=F.max(add) >= F.min(view),
-            last_buy=F.max(buy),
+    steps = {"first_view": F.min(view), "added": F.max(add) >= F.min(view), "last_buy": F.max(buy)}
+    with Scratch(events.sparkSession) as scratch:
+        sessions = scratch.store(aggregate(dated, keys, **steps))
+        # Only sessions that bought after viewing still need to know when exactly they added.
+        buyers = sessions.where("added AND last_buy >= first_view")
+        additions = _moments(dated, "basket_add", keys, "added_at")
+        buyers = asof_join(buyers, additions, keys, "first_view", "added_at", "forward")
+        completed = buyers.where("added_at <= last_buy").select("device_type", "added_at")
+        counts = aggregate(
+            stack([sessions, completed]),
+            ["device_type"],
+            session_count=F.count("session_id"),
+            viewed=F.count("first_view"),
+            added=F.count_if("added"),
+            bought=F.count("added_at"),
         )
-    )
-    # Only sessions that bought after viewing still need to know when exactly they added.
-    buyers = sessions.where("added AND last_buy >= first_view")
-    additions = _moments(dated, "basket_add", keys, "added_at")
-    buyers = asof_join(buyers, additions, keys, "first_view", "added_at", "forward")
-    completed = buyers.where("added_at <= last_buy").select("device_type", "added_at")
-    counts = aggregate(
-        stack([sessions, completed]),
-        ["device_type"],
-        session_count=F.count("session_id"),
-        viewed=F.count("first_view"),
-        added=F.count_if("added"),
-        bought=F.count("added_at"),
-    )
-    return counts.withColumn("conversion", F.try_divide("bought", "viewed"))
+        return materialize(counts.withColumn("conversion", F.try_divide("bought", "viewed")))
 
 
 def last_search_attribution(events: DataFrame, lookback: timedelta = timedelta(days=7)) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sessions as the source marks them, and the pages on which they begin and end.
 
-A session may never end, so these are all aggregates that combine before the shuffle, not windows.
+A session may never end, so the rows of a large one are never brought together in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +10,42 @@ from tillbook.functions.columns import is_event, present
 from tillbook.functions.times import seconds_between
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import side_by_side
+from tillbook.operators.skew import HOT_ROWS, by_key_size
 from tillbook.reports.definitions import device_counts
 
 _SAMPLE_BITS = 53
 
 
-def session_table(events: DataFrame) -> DataFrame:
+def session_table(events: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per session: its size, purchases, distinct users, devices and pages, and time span.
 
     The ``landing_page`` is that of the earliest dated row with a page; ties go to the smallest page.
     """
+    rows = events.where(present("session_id")).withColumn("bought", is_event("buy")).drop("event_type")
+    return by_key_size(rows, "session_id", _ordinary_sessions, _hot_sessions, hot_rows)
+
+
+def _ordinary_sessions(rows: DataFrame) -> DataFrame:
+    """One shuffle, after which a session's few distinct values fit into sets."""
+    landing = F.when(present("timestamp", "page"), F.struct("timestamp", "page"))
+    return aggregate(
+        rows.repartition("session_id"),
+        ["session_id"],
+        event_count=F.count("*"),
+        buy_count=F.count_if("bought"),
+        user_count=F.size(F.collect_set("user_id")).cast("long"),
+        device_count=F.size(F.collect_set("device_type")).cast("long"),
+        page_count=F.size(F.collect_set("page")).cast("long"),
+        started_at=F.min("timestamp"),
+        ended_at=F.max("timestamp"),
+        duration_seconds=seconds_between(F.min("timestamp"), F.max("timestamp")),
+        landing_page=F.min(landing)["page"],
+    )
+
+
+def _hot_sessions(rows: DataFrame) -> DataFrame:
+    """The same in two steps, the first of which spreads a session over the tasks by its values."""
     counted = ["user_id", "device_type", "page"]
-    rows = events.where(present("session_id")).withColumn("bought", is_event("buy"))
     values = aggregate(
         rows.unpivot(["session_id", "timestamp", "bought"], counted, "column", "value"),
         ["session_id", "column", "value"],
