@@ -2,8 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the side tables, and
 works on all that the stage before it kept. Every result is written as Parquet and read again, so a lost
-executor never costs more than part of one stage. A stage that is given no rows returns none, and passes
-on columns that it does not know.
+executor never costs more than part of one stage.
+
+Every stage reads texts of any length whole, accepts nulls in any column, returns no rows for no rows, and
+passes on columns that it does not know. Repeated rows share their fate, except that the second stage keeps
+only one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -75,7 +75,8 @@ def find_leaks(
 
     Null and empty texts and items match nothing, and an empty table on either side gives no rows. Null
     ids are reported as they are. Repeated documents are reported once each, and items that share an id
-    once in all. A benchmark of more than ``index_bytes`` is searched in several passes.
+    once in all. A benchmark of more than ``index_bytes`` is searched in several passes. Long texts are
+    searched whole, passages with equal scores are ranked by their overlaps, and other columns are ignored.
     """
     return _findings(docs, benchmark, question, answer, criteria, index_bytes).select("key.doc_id", "found.*")
 

@@ -70,7 +70,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     The score is 1 less the distance as a share of the greatest possible one. Of equally near languages, the
     first in the alphabet wins. A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if no language was learned. Null ids and repeated rows stay; no rows give no rows.
+    text if no language was learned. Null ids and repeated rows stay; no rows give no rows. Long texts are
+    profiled whole, and other columns are ignored.
     """
     predict = partial(_predict, profiles=profiles, folding=folding_table(digits=False))
     texts = documents(docs).select("doc_id", "utf8")

@@ -23,6 +23,8 @@ from tillbook.operators.reshape import project
 from tillbook.storage.scratch import materialize
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
+# With ``frequent_words``, this bounds what goes to the tasks. Longer words are looked up by the join.
+_FREQUENT_WORD_BYTES = 64
 _SUMMARY = "doc_id long, size long, bits double, n_words long, known long, log_sum double, rare array<binary>"
 
 
@@ -36,7 +38,8 @@ def score_documents(
     - ``base_score`` sums ``log10((count + 1) / (train_tokens + distinct tokens + 1))`` over the tokens.
 
     A null or empty text is just its end. Null ids and repeated rows stay, and each training row counts.
-    With no training rows nothing is known and the base score is 0. No rows give no rows.
+    With no training rows nothing is known and the base score is 0. No rows give no rows. Long texts are
+    scored whole, equal texts get equal scores, and other columns are ignored.
     """
     model = train_context_mixing(training, contexts)
     with workspace(docs.sparkSession) as scratch:
@@ -45,7 +48,7 @@ def score_documents(
         totals, ends = measure(vocabulary, words=F.sum("n"), distinct=F.count("*")), training.count()
         train_tokens, distinct = (totals.words or 0) + ends, totals.distinct + (ends > 0)
 
-        short = vocabulary.where(F.length("word") <= 64)
+        short = vocabulary.where(F.length("word") <= _FREQUENT_WORD_BYTES)
         frequent = short.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
         summarise = partial(_summarise, model=model, frequent=frequent)
         rows = documents(docs).select("doc_id", "utf8").mapInArrow(summarise, _SUMMARY)

@@ -25,8 +25,8 @@ from tillbook.storage.scratch import Scratch, materialize
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-# So many of the most frequent harmless terms are broadcast, which keeps every hot key out of the join.
-_FREQUENT_TERMS = 20_000
+# The most frequent harmless terms are broadcast within these bounds, which keeps hot keys out of the join.
+_FREQUENT_TERMS, _FREQUENT_TERM_LETTERS = 20_000, 64
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A span has a ``start``, an exclusive ``end``, a ``kind`` and a ``replacement``. Every identifier is a
     span, and so is every revealing term outside the identifiers. Null and empty texts have no spans and
     come back empty. Rows with a null id and repeated rows all stay, and all count in the estimates. No
-    rows give no rows.
+    rows give no rows. Long texts are searched whole in near-linear time, and other columns are ignored.
+    Where identifiers overlap, all are spans, and one that lies inside another gets no replacement of its own.
     """
     marked = _marked(docs, policy)
     return project(marked, doc_id="doc_id", spans="spans", sanitised=_rewritten(marked.text, marked.spans))
@@ -145,7 +146,8 @@ def _term_spans(texts: DataFrame, revealing: DataFrame, vocabulary: DataFrame) -
     def word(start: Column, end: Column, value: Column, *around: Column) -> Column:
         return F.struct(start.alias("start"), end.alias("end"), F.lower(value).alias("term"))
 
-    frequent = vocabulary.orderBy(F.desc("mentions"), "term").limit(_FREQUENT_TERMS)
+    short = vocabulary.where(F.length("term") <= _FREQUENT_TERM_LETTERS)
+    frequent = short.orderBy(F.desc("mentions"), "term").limit(_FREQUENT_TERMS)
     harmless = frequent.join(revealing, "term", "left_anti")
     words = texts.select("key", F.inline(matches(F.col("text"), _TERM, word)))
     hits = words.join(F.broadcast(harmless), "term", "left_anti").join(revealing, "term")

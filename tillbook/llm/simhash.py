@@ -39,6 +39,7 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group is
     named by its least id, or null if it has none. Texts without words, null ones included, have the
     fingerprint zero and so form a group. Repeated rows stay, with equal results; no rows give no rows.
+    Long texts are hashed whole, a tied vote gives the bit 0, and other columns are ignored.
     """
     groups = _groups(docs, shingle_words, max_distance, pivots, bucket_rows)
     return project(groups, doc_id="key.doc_id", fingerprint="node", component_id="leader.doc_id")

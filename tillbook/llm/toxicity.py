@@ -40,9 +40,10 @@ def train_toxicity(
         labelled = labelled.where(F.col("size") <= sample_bytes).join(verdicts, "doc_id")
         labelled = scratch.store(labelled.drop("doc_id").distinct())
         totals = dict(aggregate(labelled, ["toxic"], rows=F.count("*")).collect())
-        drawn = {}
+        # Very long texts are drawn last, so that a few of them cannot use up the bytes.
+        order, drawn = [F.col("size") > sample_bytes / 20, "draw"], {}
         for label in totals:
-            first = labelled.where(F.col("toxic") == label).orderBy("draw").limit(sample_rows).toArrow()
+            first = labelled.where(F.col("toxic") == label).orderBy(*order).limit(sample_rows).toArrow()
             within_bound = np.cumsum(first["size"].to_numpy()) <= sample_bytes
             drawn |= dict.fromkeys(first["draw"].filter(within_bound).to_pylist(), label)
     wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(list(drawn), pa.int64())}))
@@ -59,7 +60,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """Give each row's ``doc_id`` a ``score`` from 0 to 1, and ``predicted`` 1 if it reaches the threshold.
 
     Only the text counts, all of it. A null or empty text gets the least score that the model gives. Null ids
-    and repeated rows stay; no rows give no rows.
+    and repeated rows stay, equal texts get equal scores, and other columns are ignored. No rows give no rows.
     """
     scores = project(documents(docs), doc_id="doc_id", score=_probability(F.col("utf8"), model))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
