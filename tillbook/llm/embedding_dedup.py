@@ -64,7 +64,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do
     vectors of different lengths. Repeated rows stay and link with each other. A null id names a component
-    only if it has no other. Other columns are ignored, and no rows give no rows.
+    only if it has no other. A cosine right at the threshold links. Other columns are ignored, and no rows
+    give no rows.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: (F.abs(x) < math.inf).eqNullSafe(True))

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints, searched with pivot distance tables.
 
 Hamming distance obeys the triangle inequality, so two fingerprints are at least as far apart as their
-distances to any reference fingerprint differ. A task tabulates its fingerprints' distances to many such
+distances to any fixed fingerprint differ. A task tabulates its fingerprints' distances to many such
 pivots, discards the pairs whose rows differ too much in any coordinate, and verifies the survivors.
 
 Fingerprints within ``d`` bits agree on one of any ``d + 1`` disjoint blocks of bits. That decides which

@@ -47,7 +47,7 @@ class Landmarks:
         self._alphabet = np.unique(code_points(" " + "".join(words)))
         blocks = list(self._expand(words))
         self._known = pd.Index(sorted({n for block in blocks for n in block.subsequences.flat}), np.int64)
-        self._profiles = np.zeros((len(self._known), len(words)), np.float32)
+        self._profiles = np.zeros((len(self._known), len(words)))
         for block in blocks:
             self._profiles[:, block.rows] = self._profile(block).T
 
@@ -56,7 +56,7 @@ class Landmarks:
         sums = np.zeros((len(words), *weights.shape[1:]), weights.dtype)
         for block in self._expand(words):
             cosines = self._profile(block) @ self._profiles
-            sums[block.rows] = math.prod([cosines] * self._kernel.degree) @ weights
+            sums[block.rows] = _power(cosines, self._kernel.degree).astype(weights.dtype) @ weights
         return sums
 
     def whitening(self) -> np.ndarray:
@@ -85,7 +85,7 @@ class Landmarks:
         columns = self._known.get_indexer(block.subsequences.ravel()).reshape(rows, -1) + 1
         cells = columns + width * np.arange(rows)[:, None]
         totals = np.bincount(cells.ravel(), block.weights.ravel(), rows * width)
-        return totals.reshape(rows, width)[:, 1:].astype(np.float32)
+        return totals.reshape(rows, width)[:, 1:]
 
     def _self_similarity(self, letters: np.ndarray) -> np.ndarray:
         """The unnormalised kernel of each row with itself, by dynamic programming over matching letters."""
@@ -97,6 +97,13 @@ class Landmarks:
         return ending_here.sum(axis=(1, 2))
 
 
+def _power(values: np.ndarray, degree: int) -> np.ndarray:
+    """A whole power by repeated squaring, which is many times faster than the general routine."""
+    if degree == 1:
+        return values
+    return _power(values, degree - 1) * values if degree % 2 else _power(values * values, degree // 2)
+
+
 def fit_svm(features: np.ndarray, positive: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear SVM with squared hinge loss, by Newton's method (Chapelle, 2007)."""
     signs = np.where(positive, 1.0, -1.0)

@@ -28,13 +28,13 @@ def train_toxicity(
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     For each of the two labels, the sample has at most ``sample_rows`` whole texts with ``sample_bytes`` in
-    all. It is drawn by a hash, so it does not depend on the partitioning. Null labels and ids teach nothing,
-    repeated rows count once, and of conflicting labels the toxic one wins. If only one label occurs, every
-    text gets a score near that label; with none, 0.5.
+    all. It is drawn by a hash of the text, so it depends neither on ids nor on the partitioning. Null labels
+    and ids teach nothing, equal texts count once, and of conflicting labels the toxic one wins. If only one
+    label occurs, every text gets a score near that label; with none, 0.5.
     """
     toxic = F.col("toxic").cast("int")
     verdicts = aggregate(labels.where(toxic.isin(0, 1)), ["doc_id"], toxic=F.max(toxic) == 1)
-    texts = documents(docs).withColumn("draw", F.xxhash64("key"))
+    texts = documents(docs).withColumn("draw", F.col("key.hash"))
     with workspace(docs.sparkSession) as scratch:
         labelled = project(texts, doc_id="doc_id", draw="draw", size=F.length("utf8"))
         labelled = labelled.where(F.col("size") <= sample_bytes).join(verdicts, "doc_id")
@@ -42,7 +42,7 @@ def train_toxicity(
         totals = dict(aggregate(labelled, ["toxic"], rows=F.count("*")).collect())
         # Very long texts are drawn last, so that a few of them cannot use up the bytes.
         order, drawn = [F.col("size") > sample_bytes / 20, "draw"], {}
-        for label in totals:
+        for label in sorted(totals):
             first = labelled.where(F.col("toxic") == label).orderBy(*order).limit(sample_rows).toArrow()
             within_bound = np.cumsum(first["size"].to_numpy()) <= sample_bytes
             drawn |= dict.fromkeys(first["draw"].filter(within_bound).to_pylist(), label)
@@ -52,7 +52,7 @@ def train_toxicity(
     is_toxic = np.array([drawn[draw] for draw in sample["draw"].to_pylist()], bool)
     represents = np.zeros(len(sample))
     for label, rows in totals.items():
-        represents[is_toxic == label] = rows / (is_toxic == label).sum()
+        represents[is_toxic == label] = rows / max((is_toxic == label).sum(), 1)
     return fit_toxicity_model(sample["utf8"].combine_chunks(), is_toxic, represents, kernel, landmarks, cost)
 
 
