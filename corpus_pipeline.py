@@ -9,6 +9,8 @@ passes on columns that it does not know. Repeated rows share their fate, except
 only one of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.sanitisation import sanitise
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.toxicity import drop_toxic
+from tillbook.session import build_session
 from tillbook.storage.scratch import materialize
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """The entry point for ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training sample.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder to which the sample is written as Parquet")
+    options = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
