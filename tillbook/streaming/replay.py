@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,7 @@ def replay_table(
     spark, table = job.spark, job.spark.read.schema(schema).parquet(path)
     rows, started = table.count(), paths.exists(spark, job.path("checkpoint"))
     inbox = _Inbox(job, ["source_file"])
-    if paths.exists(spark, inbox.folder) or not started and len(table.inputFiles()) < max(batches, 2):
+    if paths.exists(spark, inbox.folder) or not started and _listed(spark, path).files < max(batches, 2):
         table = table.withColumn("source_file", F.col("_metadata.file_path"))
         with Scratch(spark) as scratch:
             if not (new := scratch.store(inbox.lacking(table))).isEmpty():
@@ -48,8 +48,7 @@ def replay_table(
     else:
         options = {}
 
-    files = spark.read.format("binaryFile").load(path, **options)
-    listed = measure(files, files=F.count("*"), size=sum_or_zero("length"))
+    listed = _listed(spark, path)
     if listed.size > batches * batch_bytes:
         options["maxBytesPerTrigger"] = batch_bytes
     else:
@@ -87,6 +86,12 @@ def replay_uploads(
     return job.read()
 
 
+def _listed(spark: SparkSession, path: str) -> Row:
+    """The number of data ``files`` below a path, and their ``size``."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return measure(files, files=F.count("*"), size=sum_or_zero("length"))
+
+
 class _Inbox:
     """A job's own source folder, to which rows are delivered in units that ``keys`` identify.
 
