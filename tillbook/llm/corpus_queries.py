@@ -18,7 +18,7 @@ from tillbook.llm.sanitisation import GENERALISED, REMOVED, find_personal_data
 from tillbook.llm.simhash import near_duplicates
 from tillbook.llm.toxicity import score_toxicity, train_toxicity
 from tillbook.llm.toxicity_model import ToxicityModel
-from tillbook.llm.warc import read_warc, write_warc
+from tillbook.llm.warc import read_warc
 from tillbook.llm.web_archive import WebArchive, page_captures
 from tillbook.operators.reshape import project
 from tillbook.storage import paths
@@ -83,7 +83,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     archive, files = WebArchive(spark, paths.join(folder, "archive")), paths.join(folder, "warc")
     with workspace(spark):
         archive.add_pages(read_table(spark, data_dir, "pages"), delivery="pages", revisit_bytes=1000)
-        write_warc(archive.records(), files)
+        archive.export(files)
         return page_captures(read_warc(spark, files)).drop("url")
 
 

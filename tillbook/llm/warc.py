@@ -61,11 +61,12 @@ def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 30, compr
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``head`` and ``payload`` of every record in a folder's ``.warc`` and ``.warc.gz`` files.
+    """The ``head`` and ``payload`` of every record in the ``.warc`` and ``.warc.gz`` files below a folder.
 
     A task holds a few megabytes of a file at a time. A file that is cut short or malformed is an error.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}").select("path")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(folder, pathGlobFilter="*.{warc,warc.gz}").select("path")
     return files.mapInArrow(_read_files, "head binary, payload binary")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import workspace
-from tillbook.llm.warc import header_block, header_field
+from tillbook.llm.warc import header_block, header_field, write_warc
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import project
 from tillbook.storage import paths
@@ -41,14 +41,27 @@ class WebArchive:
         """Each record's ``head``, the ``address`` of its payload, and its ``delivery``."""
         return self._spark.read.schema("head binary, address binary, delivery string").parquet(self._heads)
 
-    def records(self) -> DataFrame:
-        """Every record's ``head`` and ``payload``. Fails if a payload is missing or damaged."""
-        joined = self.heads().join(self.payloads(), "address", "left")
+    def records(self, part: int = 0, parts: int = 1) -> DataFrame:
+        """Each record's ``head`` and ``payload``, or those of one of several parts of the address space.
+
+        Reading them fails if a payload is missing or damaged.
+        """
+        in_part = F.pmod(F.xxhash64("address"), F.lit(parts)) == part
+        joined = self.heads().where(in_part).join(self.payloads().where(in_part), "address", "left")
         intact = _address(F.col("payload")).eqNullSafe(F.col("address"))
         damage = F.raise_error(F.concat(F.lit("Missing or damaged payload "), F.lower(F.hex("address"))))
         payload = F.when(intact, F.coalesce("payload", F.lit(b""))).otherwise(damage)
         return project(joined, head="head", payload=payload, delivery="delivery")
 
+    def export(self, folder: str, passes: int = 2) -> int:
+        """Write all records as WARC files below a new folder, and return their number.
+
+        Each pass joins one part of the address space, so the shuffle never holds all payloads at once.
+        """
+        with workspace(self._spark):
+            parts = {part: paths.join(folder, f"segment-{part}") for part in range(passes)}
+            return sum(write_warc(self.records(part, passes), files) for part, files in parts.items())
+
     def add_records(self, records: DataFrame, delivery: str) -> None:
         """Store records (``head``, ``payload``) as they are, repeated ones included."""
         self._store(project(records, head="head", address=_address(F.col("payload"))), records, delivery)
@@ -61,7 +74,8 @@ class WebArchive:
         Of pages with the same payload of at least ``revisit_bytes``, the one with the largest id is a
         response and the others are revisits of it. All other pages are responses. A null html is an empty
         payload, a null url is ``about:blank``, and a null id counts as the least. Rows that tie for the
-        largest id, as repeated rows do, are all responses.
+        largest id, as repeated rows do, are all responses. Payloads of any length are stored whole, and no
+        rows give an empty delivery.
         """
         payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
         pages = project(pages, page_id=F.col("page_id").cast("long"), uri=_uri(F.col("url")), payload=payload)
