@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, run_heads, slices
-from tillbook.llm.corpus import documents
+from tillbook.llm.corpus import documents, workspace
 from tillbook.llm.words import code_points, folding_table
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.ordering import top_per_group
 from tillbook.operators.reshape import project
-from tillbook.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -53,11 +52,13 @@ def learn_profiles(
     labelled = project(documents(docs), lang=F.col("row.lang").cast("string"), utf8="utf8").dropna()
     count = partial(_count_grams, folding=folding_table(digits=False), longest=longest_gram)
     counts = labelled.mapInArrow(count, "lang string, gram long, n long")
-    counts = aggregate(counts, ["lang", "gram"], n=F.sum("n"))
-    top = materialize(top_per_group(counts, ["lang"], [F.desc("n"), "gram"], size))
-    if top.where("position = 1").count() > max_languages:
-        raise ValueError(f"The documents have more than {max_languages} languages")
-    top = top.toArrow()
+    with workspace(docs.sparkSession) as scratch:
+        counts = scratch.store(aggregate(counts, ["lang", "gram"], n=F.sum("n")))
+        floors = scratch.store(_count_floors(counts, size))
+        if floors.count() > max_languages:
+            raise ValueError(f"The documents have more than {max_languages} languages")
+        contenders = counts.join(F.broadcast(floors), "lang").where("n >= floor")
+        top = top_per_group(contenders, ["lang"], [F.desc("n"), "gram"], size).toArrow()
     languages, column = np.unique(top["lang"].to_numpy(), return_inverse=True)
     grams, row = np.unique(top["gram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), size, np.min_scalar_type(size))
@@ -78,6 +79,16 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def _count_floors(counts: DataFrame, size: int) -> DataFrame:
+    """Per language, a count that ``size`` of its n-grams reach, or 0. Rarer ones need not be ranked.
+
+    It is read off the greatest counts of a fixed number of hash buckets, so no language is gathered whole.
+    """
+    maxima = aggregate(counts, ["lang", F.pmod(F.hash("gram"), F.lit(4 * size))], n=F.max("n"))
+    falling = F.sort_array(F.collect_list("n"), asc=False)
+    return aggregate(maxima, ["lang"], floor=F.zeroifnull(F.get(falling, size - 1)))
+
+
 def _gram_counts(text: str, folding: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the n-grams of the words, each word between two blanks, and their counts."""
     letters = folding.take(code_points(f" {text} "), mode="clip")
