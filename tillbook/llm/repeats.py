@@ -44,9 +44,10 @@ def remove_repeats(
     """
     texts = documents(docs).select("key", "doc_id", "utf8", F.xxhash64("key").alias("doc"))
     with workspace(docs.sparkSession) as scratch:
-        suspects = _suspects(texts, match_bytes, seed_bytes, batches, group_rows, scratch)
-        segments = scratch.store(_segments(texts, suspects, match_bytes))
-        ordinary = _marks_by_group(segments.where("NOT crowded"), match_bytes)
+        with Scratch(docs.sparkSession) as short_lived:
+            suspects = _suspects(texts, match_bytes, seed_bytes, batches, group_rows, short_lived)
+            segments = scratch.store(_segments(texts, suspects, match_bytes))
+        ordinary = scratch.store(_marks_by_group(segments.where("NOT crowded"), match_bytes))
         marks = ordinary.unionByName(_marks_by_aggregation(segments.where("crowded"), match_bytes))
         mark = F.struct("start", "windows", "original")
         marks = materialize(aggregate(marks, ["key"], marks=F.collect_list(mark)))
