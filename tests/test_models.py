@@ -120,6 +120,17 @@ def test_a_sessions_purchases_and_later_rows_do_not_move_its_probability(spark,
     assert chances["plain"] == chances["buyer"] == chances["slow"] < chances["quick"]
 
 
+def test_a_leading_purchase_does_not_start_the_clock(spark, data_dirs):
+    start = 200 * 86_400
+    rows = [event("buy", at(start - 90), session=name) for name in ("led", "only", "twice")]
+    rows += [event("buy", at(start), session="twice", page="/pay", device="tv")]
+    for name in ("led", "unled"):
+        rows += [event(None, at(start), session=name), event("basket_add", at(start + 60), session=name)]
+    events = EVENTS.history(spark, data_dirs["sf0.01"]).union(events_frame(spark, rows))
+    chances = dict(purchase_probabilities(events, CUTOFF).drop("bought").collect())
+    assert chances["led"] == chances["unled"] != chances["only"] == chances["twice"]
+
+
 def test_returns_are_predicted_well(spark, data_dirs):
     users = table(queries.user_return_prediction(spark, data_dirs["sf0.1"]))
     assert area_under_curve(users.returned, users.return_probability) > 0.8

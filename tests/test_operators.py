@@ -15,7 +15,7 @@ from tillbook.operators.joins import asof_join
 from tillbook.operators.ordering import first_rows, sort_rows, with_position, with_rank
 from tillbook.operators.reshape import from_rows, side_by_side
 from tillbook.operators.sequences import value_changes, with_run_start
-from tillbook.operators.skew import by_key_size, with_key_measure
+from tillbook.operators.skew import by_key_size, with_key_measures
 from tillbook.session import sql_settings
 
 
@@ -111,7 +111,7 @@ def test_only_the_large_key_takes_the_hot_path(spark):
 def test_key_measures_reach_hot_and_ordinary_rows(spark, steps):
     rows = [step[:2] for step in steps if step[0] is not None]
     frame = from_rows(spark, rows, "k string, t timestamp_ntz")
-    measured = with_key_measure(frame, "k", "first", F.min("t"), hot_rows=100)
+    measured = with_key_measures(frame, "k", hot_rows=100, first=F.min("t"))
     assert_rows(measured, [(key, time, min(t for k, t in rows if k == key)) for key, time in rows])
 
 

@@ -9,7 +9,7 @@ from tillbook.functions.columns import is_event, present
 from tillbook.functions.times import instant, interval
 from tillbook.models.classifier import predict_probability
 from tillbook.operators.aggregates import aggregate
-from tillbook.operators.skew import with_key_measure
+from tillbook.operators.skew import with_key_measures
 from tillbook.storage.scratch import materialize
 
 _EVENT_TYPES = ("view", "search", "tap", "scroll", "basket_add", "sign_in")
@@ -24,7 +24,8 @@ def purchase_probabilities(
     """For each session that starts at or after the cutoff: ``buy_probability`` and whether it ``bought``.
 
     The model is learned from the rows before the cutoff. Of a session it sees the device, the landing
-    page and what was done within ``opening`` of the start, but never a purchase.
+    page and what was done within ``opening`` of its first row that is no purchase. So purchases never move
+    a probability, not even by starting the clock, and all sessions that hold nothing else get the same one.
     """
     sessions = materialize(_openings(events, cutoff, opening))
     counts = [name for name in sessions.columns if name.startswith(("did_", "saw_"))]
@@ -37,13 +38,14 @@ def purchase_probabilities(
 
 def _openings(events: DataFrame, cutoff: date, opening: timedelta) -> DataFrame:
     dated = events.where(present("session_id", "timestamp"))
-    rows = with_key_measure(dated, "session_id", "start", F.min("timestamp"))
+    buy = F.col("event_type").eqNullSafe("buy")
+    opened = F.min(F.when(~buy, F.col("timestamp")))
+    rows = with_key_measures(dated, "session_id", start=F.min("timestamp"), opened=opened)
     rows = rows.withColumn("earlier", F.col("start") < instant(cutoff))
 
     # A session that runs across the cutoff is an example only with what was known by then.
     known = ~F.col("earlier") | (F.col("timestamp") < instant(cutoff))
-    buy = F.col("event_type").eqNullSafe("buy")
-    rows = rows.where(known & (buy | (F.col("timestamp") <= F.col("start") + interval(opening))))
+    rows = rows.where(known & (buy | (F.col("timestamp") <= F.col("opened") + interval(opening))))
     rows = rows.withColumn("section", F.when(~buy, F.regexp_extract("page", r"^/([a-z]*)", 1)))
 
     def earliest(column: str) -> Column:

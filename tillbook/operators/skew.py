@@ -35,14 +35,13 @@ def by_key_size(
     return usual.unionByName(hot(frame.join(hot_keys, key, "left_semi")))
 
 
-def with_key_measure(
-    frame: DataFrame, key: str, name: str, measure: Column, hot_rows: int = HOT_ROWS
-) -> DataFrame:
-    """Add an aggregate over each key's rows to those rows, without gathering a hot key in one task."""
+def with_key_measures(frame: DataFrame, key: str, hot_rows: int = HOT_ROWS, **measures: Column) -> DataFrame:
+    """Add aggregates over each key's rows to those rows, without gathering a hot key in one task."""
+    windowed = {name: measure.over(Window.partitionBy(key)) for name, measure in measures.items()}
     return by_key_size(
         frame,
         key,
-        ordinary=lambda rows: rows.withColumn(name, measure.over(Window.partitionBy(key))),
-        hot=lambda rows: rows.join(materialize(aggregate(rows, [key], **{name: measure})), key),
+        ordinary=lambda rows: rows.withColumns(windowed),
+        hot=lambda rows: rows.join(materialize(aggregate(rows, [key], **measures)), key),
         hot_rows=hot_rows,
     )
