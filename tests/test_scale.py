@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query survives much more data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, final_plan
 from tillbook import schemas
 from tillbook.catalog import all_queries
+from tillbook.models.recommendations import recommend_pages
 from tillbook.operators.graphs import connected_components, hop_distances
+from tillbook.operators.pagerank import page_rank
 from tillbook.reports.definitions import daily_sales, device_counts
 from tillbook.session import sql_settings
 from tillbook.sources.csv_folders import read_csv_by_header
 from tillbook.sources.tables import EVENTS, SALES
 from tillbook.sources.uploads import read_records, upload_headers
+from tillbook.traffic.audience import linked_users
+from tillbook.traffic.navigation import transitions
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -124,3 +129,44 @@ def test_a_hub_is_split_in_graph_searches_when_nothing_can_be_broadcast(spark, s
         else:
             hop_distances(edges, spark.range(1).toDF("node"))
     assert any("skew=true" in plan for plan in stored_plans)
+
+
+def split_join_keys(*plans):
+    """The first key of every join in which a hot key was split."""
+    return {key for plan in plans for key in re.findall(r"Join\(skew=true\) \[(\w+)#", plan)}
+
+
+def generated_events(spark, **columns):
+    """Page views, one a second, whose other columns are SQL expressions of a running ``id``."""
+    time = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2023-06-01') AS timestamp"
+    named = [f"string({value}) AS {name}" for name, value in columns.items()]
+    return spark.range(0, 30_000, numPartitions=8).selectExpr(time, *named)
+
+
+def test_the_home_page_is_split_when_moves_meet_their_totals(spark):
+    events = generated_events(spark, session_id="id div 3", page="if(id % 3 = 0, '/', md5(string(id)))")
+    with sql_settings(spark, NOTHING_IS_SMALL):
+        assert "source" in split_join_keys(final_plan(transitions(events)))
+
+
+def test_an_endless_session_and_its_giant_group_are_split(spark, stored_plans):
+    events = generated_events(spark, session_id="if(id % 3 > 0, -1, id div 6)", user_id="md5(string(id))")
+    with sql_settings(spark, NOTHING_IS_SMALL):
+        last_plan = final_plan(linked_users(events))
+    assert {"session_id", "component"} <= split_join_keys(*stored_plans, last_plan)
+
+
+def test_a_hub_is_split_at_both_ends_when_page_rank_numbers_its_links(spark, stored_plans):
+    nodes = spark.range(0, 20_000, numPartitions=8).toDF("node")
+    edges = nodes.where("node > 0").selectExpr("stack(2, 0L, node, node, 0L) AS (source, target)", "1 weight")
+    with sql_settings(spark, NOTHING_IS_SMALL):
+        page_rank(nodes, edges, damping=0.1, tolerance=0.5)
+    assert {"node", "target"} <= split_join_keys(*stored_plans)
+
+
+def test_a_shared_account_and_a_popular_product_are_split_for_recommendations(spark, stored_plans):
+    user, page = "if(id % 3 = 0, -1, id div 3)", "'/p/' || if(id % 3 = 1, -1, id div 3)"
+    # A key with a third of the rows stands out five times over only among more than eight partitions.
+    with sql_settings(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "24"}):
+        recommend_pages(generated_events(spark, user_id=user, page=page), date(2023, 7, 1), count=1, sweeps=1)
+    assert {"user_id", "page", "item"} <= split_join_keys(*stored_plans)
