@@ -88,6 +88,23 @@ def test_disguised_insults_are_caught(spark, model):
     assert_rows(found.select("doc_id", "predicted"), [(doc_id, int(doc_id >= 0)) for doc_id, _ in rows])
 
 
+def test_rare_forms_of_one_insult_are_learned_together(spark):
+    forms = [f"{INSULTS[2]}{first}{second}" for first in "aeiouy" for second in "lmnrst"]
+    seen, unseen, chance = forms[:30], forms[30:], random.Random(0)
+
+    def text(seed, insult=""):
+        """Every text has rare words that are harmless, so rarity alone does not point at the insult."""
+        rare = ["".join(chance.choices("cgjpqwxz", k=8)) for _ in range(2)]
+        return f"{prose(seed, 20)} {rare[0]} ba {rare[0]} ko {rare[1]}. {prose(-seed, 20)} {insult}"
+
+    texts = [*map(text, range(1, 31), seen), *map(text, range(31, 200))]
+    labels = labels_frame(spark, [(n, int(n < len(seen))) for n in range(len(texts))])
+    learned = train_toxicity(corpus(spark, enumerate(texts)), labels)
+    new = [*map(text, range(300, 306), unseen), *map(text, range(306, 330)), "Ba. Ko. Ri."]
+    found = score_toxicity(corpus(spark, enumerate(new)), learned)
+    assert_rows(found.select("doc_id", "predicted"), [(n, int(n < len(unseen))) for n in range(len(new))])
+
+
 def test_odd_rows(spark, model):
     clean = [(1, None), (2, ""), (3, "123 😀"), (None, prose(1, 9))]
     clean += [(4, prose(2, 9)), (4, prose(2, 9)), (5, "z" * 50_000)]

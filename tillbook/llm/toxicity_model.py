@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from tillbook.llm.arrays import ranges, run_heads, slices
@@ -19,6 +20,8 @@ _TEXT_BYTES_AT_ONCE = 1 << 20
 _REMEMBERED_WORDS = 400_000
 _SENTENCES_AT_ONCE = 16_384
 _DISGUISES_PER_WORD = 24
+_STEM_LETTERS = (5, 7)
+_USES_PER_TEXT = 2
 _WORST_SENTENCES = 2
 _SATURATION = 4.0
 # The margins that clean sentences are trained to stay below, and toxic ones to reach.
@@ -77,8 +80,10 @@ def fit_toxicity_model(
         whitening = chosen.whitening().astype(np.float32)
         disguised = _disguises([sentences.spellings[word] for word in np.flatnonzero(telling)])
         features = _features(chosen, whitening, sentences, labelled, disguised)
-        labels = np.append(in_toxic[labelled], np.ones(len(disguised), bool))
-        weights, bias = fit_svm(features, labels, np.full(len(labels), cost))
+        labels = np.concatenate([in_toxic[labelled], np.ones(len(disguised), bool), [False]])
+        # The empty sentence weighs as much as all others. Else the lone insults would make brevity suspect.
+        costs = cost * np.append(np.ones(len(labels) - 1), len(labels))
+        weights, bias = fit_svm(features, labels, costs)
         model = replace(model, landmarks=chosen, weights=whitening @ weights, bias=bias)
     values = model.landmarks.weighted_sums(sentences.spellings, model.weights)
     evidence = _evidence(values, model.bias, sentences, len(texts))
@@ -99,19 +104,35 @@ def _split_all(splitter: SentenceSplitter, texts: pa.Array) -> Sentences:
 def _word_statistics(sentences: Sentences, in_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's smoothed share of toxic uses, whether that is beyond chance, and its number of clean uses.
 
-    Uses count once per following word, so the copies of one text cannot make its words look toxic.
+    Uses count once per following word, and a text vouches for only a few of them, so neither the copies of
+    one text nor its length can make its words look toxic. A word that no clean text uses is also judged
+    together with all words of its stem, because each form of an inflected insult may be rare.
     """
-    size = len(sentences.spellings)
-    is_toxic = np.repeat(in_toxic, np.diff(sentences.starts, append=len(sentences.words)))
+    size, lengths = len(sentences.spellings), np.diff(sentences.starts, append=len(sentences.words))
+    is_toxic = np.repeat(in_toxic, lengths)
     uses = sentences.words * size + np.roll(sentences.words, -1)
     toxic, clean = (
         np.bincount(np.unique(uses[side]) // size, minlength=size) for side in (is_toxic, ~is_toxic)
     )
-    usual, share = toxic.sum() / (toxic + clean).sum(), toxic / (toxic + clean)
-    log_ratio = toxic * np.log(np.maximum(share, 1e-9) / usual)
-    log_ratio += clean * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
-    telling = (log_ratio > np.log(size) - 2) & (1 - share < (1 - usual) / 5)
-    return (toxic + 4 * usual) / (toxic + clean + 4), telling, clean
+    usual = toxic.sum() / (toxic + clean).sum()
+    toxic_texts, toxic_words = np.repeat(sentences.texts, lengths)[is_toxic], sentences.words[is_toxic]
+
+    def judge(family: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        holders = np.bincount(np.unique(toxic_texts * size + family[toxic_words]) % size, minlength=size)
+        bad = np.minimum(np.bincount(family, toxic, size), _USES_PER_TEXT * holders)[family]
+        good = np.bincount(family, clean)[family]
+        share = bad / (bad + good)
+        log_ratio = bad * np.log(np.maximum(share, 1e-9) / usual)
+        log_ratio += good * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
+        beyond_chance = (log_ratio > np.log(size) - 2) & (1 - share < (1 - usual) / 5)
+        return (bad + 4 * usual) / (bad + good + 4), beyond_chance
+
+    suspicion, telling = judge(np.arange(size))
+    for letters in _STEM_LETTERS:
+        of_stem, telling_stem = judge(pd.factorize(pd.Index(sentences.spellings).str[:letters])[0])
+        suspicion = np.where(clean == 0, np.maximum(suspicion, of_stem), suspicion)
+        telling |= telling_stem & (clean == 0)
+    return suspicion, telling, clean
 
 
 def _choose_landmarks(
@@ -145,9 +166,9 @@ def _disguises(words: list[str]) -> list[str]:
 def _features(
     landmarks: Landmarks, whitening: np.ndarray, sentences: Sentences, wanted: np.ndarray, single: list[str]
 ) -> np.ndarray:
-    """The Nyström features of the wanted sentences, followed by those of some single words."""
-    features = np.zeros((len(wanted) + len(single), whitening.shape[1]), np.float32)
-    features[len(wanted) :] = landmarks.weighted_sums(single, whitening)
+    """The Nyström features of the wanted sentences, of some single words and of the empty sentence."""
+    features = np.zeros((len(wanted) + len(single) + 1, whitening.shape[1]), np.float32)
+    features[len(wanted) : -1] = landmarks.weighted_sums(single, whitening)
     all_lengths = np.diff(sentences.starts, append=len(sentences.words))
     for start in range(0, len(wanted), _SENTENCES_AT_ONCE):
         part = wanted[start : start + _SENTENCES_AT_ONCE]
@@ -175,13 +196,19 @@ def _evidence(word_values: np.ndarray, bias: float, sentences: Sentences, texts:
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, represents: np.ndarray) -> np.ndarray:
-    """A weighted logistic regression, with a small penalty that keeps it finite on separable labels."""
+    """A weighted logistic regression, with a small penalty that keeps it finite if only one label occurs.
+
+    Otherwise it aims at Platt's smoothed targets, so that a few separable texts cannot make it overconfident.
+    """
+    targets = toxic
+    if toxic.any() and not toxic.all():
+        targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     weights, penalty = represents * len(represents) / max(represents.sum(), 1), np.array([1e-3, 0.01])
     coefficients = np.zeros(evidence.shape[1])
     # This matrix bounds the curvature everywhere, so every step improves the fit.
     step = np.linalg.inv(evidence.T @ (evidence * weights[:, None]) / 4 + np.diag(penalty))
     for _ in range(1000):
-        errors = weights * (toxic - _squash(evidence @ coefficients))
+        errors = weights * (targets - _squash(evidence @ coefficients))
         coefficients += step @ (errors @ evidence - penalty * coefficients)
         coefficients[1] = max(coefficients[1], 0)
     return coefficients
