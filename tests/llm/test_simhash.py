@@ -6,7 +6,7 @@ import re
 import xxhash
 
 from tests.llm.support import corpus, least_connected, prose, table_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 from tillbook.llm.corpus import workspace
 from tillbook.llm.corpus_queries import simhash_groups
 from tillbook.llm.simhash import drop_near_duplicates, hamming_links, near_duplicates
@@ -61,6 +61,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), [ODD_ROWS[n] for n in (0, 3, 4, 6, 7, 8, 10, 12, 14)])
 
 
+def test_texts_are_not_sorted_or_shuffled_to_drop_a_few_copies(spark):
+    kept = drop_near_duplicates(corpus(spark, [(n, prose(n % 20, 40)) for n in range(25)]))
+    assert not re.search("Sort|hashpartitioning", final_plan(kept))
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(20)])
+
+
 def test_crowded_buckets_lose_no_link(spark):
     chance = random.Random(0)
     centre = chance.getrandbits(64)

@@ -50,11 +50,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of ``near_duplicates``, that of the least id, with all its columns.
 
-    Of rows that repeat an id and a text, the one with the least hash of all its columns stays.
+    Of rows that repeat an id and a text, the one with the least hash of all its columns stays. Only such
+    rows are grouped with their texts; all others just meet the list of keys that do not stay as they are.
     """
     groups = _groups(docs, shingle_words, max_distance, pivots, bucket_rows)
-    once = aggregate(documents(docs), ["key"], row=F.min_by("row", F.xxhash64(F.col("row").cast("string"))))
-    return once.join(groups.where("key = leader"), "key", "left_semi").select("row.*")
+    keys = aggregate(groups, ["key"], leads=F.bool_or(F.col("key") == F.col("leader")), rows=F.count("*"))
+    surplus, texts = materialize(keys.where("rows > 1 OR NOT leads")), documents(docs)
+    kept = texts.join(surplus, "key", "left_anti").select("row")
+    if not (repeated := surplus.where("leads")).isEmpty():
+        least = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        kept = kept.union(aggregate(texts.join(repeated, "key", "left_semi"), ["key"], row=least).drop("key"))
+    return kept.select("row.*")
 
 
 def fingerprint(utf8: Column, shingle_words: int = 3) -> Column:
