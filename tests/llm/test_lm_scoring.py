@@ -57,9 +57,29 @@ def test_the_query_has_the_plain_baseline_and_compresses_held_out_text(spark, da
     assert -sum(scores.values()) * math.log2(10) < 0.85 * 8 * len(deflated)
 
 
-def test_the_counters_see_every_bit(model):
-    slots, _, bit = SMALL.decisions(np.concatenate([plain_events(text, 3) for _, text in TRAINING]))
-    assert np.array_equal(model.counts.ravel(), np.bincount((2 * slots + bit).ravel(), minlength=2 << 16))
+def test_the_counters_see_every_bit_and_no_two_contexts_share_one(model):
+    def decisions(events, length):
+        for *history, byte in (int(event).to_bytes(4, "little") for event in events):
+            for place, bit in enumerate(bits := f"{byte:08b}"):
+                yield (bytes(history[3 - length :]), bits[:place]), bit
+
+    seen = np.concatenate([plain_events(text, 3) for _, text in TRAINING])
+    asked = np.append(np.unique(seen), np.random.default_rng(0).integers(0, 2**32, 2000, np.uint64))
+    for length, found in enumerate(model.counters.bit_counts(SMALL.keys(asked))):
+        counts = Counter(decisions(seen, length))
+        assert found.tolist() == [[counts[at, "0"], counts[at, "1"]] for at, _ in decisions(asked, length)]
+
+
+def test_scores_do_not_depend_on_how_many_counters_fit_into_the_tasks(spark):
+    rows = [*TRAINING, (30, prose(70, 400)), (31, prose(70, 400)), (32, prose(71, 99)[::-1]), (33, "")]
+    docs, training, cramped = corpus(spark, rows), corpus(spark, TRAINING), Contexts(table_bits=10)
+    expected, found = (
+        dict(score_documents(docs, training, contexts).select("doc_id", "score").collect())
+        for contexts in (Contexts(), cramped)
+    )
+    assert found == pytest.approx(expected, rel=1e-9) and found[30] == found[31]
+    large = train_context_mixing(training, cramped)
+    assert 0 < len(large.counters.keys) <= 1024 < large.overflow.count()
 
 
 @pytest.mark.parametrize("context", [b"\xff\xff\xff", b"ten", b" sa", b"\x00q7"])

@@ -1,6 +1,6 @@
 """A bitwise language model by logistic context mixing (Mahoney, 2005).
 
-Every bit of a text is predicted from hashed contexts of 0 to ``order`` preceding bytes. A mixer adds the
+Every bit of a text is predicted from its contexts of 0 to ``order`` preceding bytes. A mixer adds the
 predictions' log-odds with weights that a gate selects by the bit's place and by how well the contexts are
 known. An adaptive probability map then refines the result. Mixer and map learn online: they predict the
 next few hundred bytes, are corrected by them, and go on.
@@ -9,12 +9,14 @@ One pass of one machine cannot cover a large corpus, so the corpus is first redu
 *events*: each distinct byte with its context, and how often it occurs. The predictors count all events.
 The events are then shuffled into lanes that learn side by side, and the lanes' states are averaged. The
 model depends on the texts alone, not on their order or partitioning, and scoring never changes it.
+
+Every context has counters of its own, so the model grows with the corpus. A bounded number of them go to the
+tasks. Those of the rarer contexts stay a table, which is joined to the distinct events that need them.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import GOLDEN, eight_bytes, ranges, scramble, slices, summed_by_key
+from tillbook.llm.arrays import GOLDEN, eight_bytes, ranges, run_heads, slices, summed_by_key
 from tillbook.llm.corpus import documents, workspace
 from tillbook.operators.aggregates import aggregate, measure
 from tillbook.operators.reshape import project
+from tillbook.storage.scratch import Scratch, materialize
 
 # This byte never occurs in UTF-8. It fills the context before a text, and is predicted after its last byte.
 _EDGE = b"\xff"
@@ -42,13 +45,16 @@ _EVENTS_PER_UPDATE = 256
 _EVENTS_AT_ONCE = 4096
 _PIECES_PER_ARRAY = 10_000
 _TEXT_BYTES_AT_ONCE = 1 << 20
-_TABLE_SECTIONS = 256
 _MEMO_BITS = 21
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """The predictors: one per context length from 0 to ``order``, sharing ``2 ** table_bits`` counters."""
+    """The predictors: one per context length from 0 to ``order``.
+
+    There is a counter for each context and each byte that follows it. At most ``2 ** table_bits`` of them go
+    to the tasks. That bounds their memory, and has no effect on any score.
+    """
 
     order: int = 5
     table_bits: int = 22
@@ -67,14 +73,51 @@ class Contexts:
         windows = windows & np.uint64(256 ** (self.order + 1) - 1)
         return windows[ranges(firsts + (self.order - 1) * np.arange(len(counts)), counts)], firsts
 
+    def keys(self, events: np.ndarray) -> np.ndarray:
+        """For each predictor and event, the name of its counter: the context, its length, and the byte."""
+        byte, history = np.divmod(events.view(np.int64), 256**self.order)
+        lengths = np.arange(self.order + 1)[:, None]
+        return ((history >> 8 * (self.order - lengths)) * 8 + lengths) * 256 + byte
+
     def decisions(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the eight bits of each event: each predictor's counter, the byte so far, and the bit."""
-        byte, history = np.divmod(events, np.uint64(256**self.order))
-        with_bit = (byte.astype(np.int64)[:, None] | 256) >> np.arange(7, -1, -1)
-        lengths = np.arange(self.order + 1, dtype=np.uint64)[:, None]
-        hashes = scramble((history >> 8 * (self.order - lengths)) * 8 + lengths + 1) >> 64 - self.table_bits
-        slots = hashes.view(np.int64)[:, :, None] ^ with_bit >> 1
-        return slots.reshape(len(lengths), -1), (with_bit >> 1).ravel(), (with_bit & 1).ravel()
+        """The events' keys, and for the eight bits of each event: the byte so far, and the bit."""
+        keys = self.keys(events)
+        with_bit = (keys[0, :, None] | 256) >> np.arange(7, -1, -1)
+        return keys, (with_bit >> 1).ravel(), (with_bit & 1).ravel()
+
+
+class _Counters:
+    """Counters in key order. Bytes that begin with the same bits are neighbours, so their sum is a range."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, first = np.unique(keys, return_index=True)
+        self._before = np.concatenate([[0], np.cumsum(counts[first])])
+
+    @classmethod
+    def from_lists(cls, lists: pa.Array) -> "_Counters":
+        """The counters that were joined to some events. One that several events share counts once."""
+        return cls(*(field.to_numpy() for field in lists.flatten().flatten()))
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key's context is here."""
+        return self._below((keys | 255) + 1) > self._below(keys & ~255)
+
+    def bit_counts(self, keys: np.ndarray) -> np.ndarray:
+        """For each predictor and each bit of the keys' bytes, the zeros and ones seen in its place."""
+        # Sorted events share their shorter contexts, so each run of equal keys is looked up once.
+        heads = run_heads(keys.ravel())
+        asked, shifts = keys.ravel()[heads], np.arange(7, -1, -1)
+        middles = (asked[:, None] >> shifts | 1) << shifts
+        *sums, low, high = self._below(np.column_stack([middles, asked & ~255, (asked | 255) + 1])).T
+        counts = np.empty((len(asked), 8, 2), np.float32)
+        for place, middle in enumerate(sums):
+            counts[:, place, 0], counts[:, place, 1] = middle - low, high - middle
+            bit = asked >> shifts[place] & 1
+            low, high = np.where(bit, middle, low), np.where(bit, high, middle)
+        return counts.take(np.cumsum(heads) - 1, axis=0).reshape(len(keys), -1, 2)
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self._before[np.searchsorted(self.keys, keys)]
 
 
 class _Mixer:
@@ -115,24 +158,49 @@ class _Mixer:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A trained model. Its size is set by ``contexts`` alone: 32 MB of counters by default."""
+    """A trained model: the ``counters`` that go to the tasks, and a table of the ``overflow``, if any."""
 
     contexts: Contexts
-    counts: np.ndarray
+    counters: _Counters
     mixer: _Mixer
-
-    def event_bits(self, events: np.ndarray) -> np.ndarray:
-        """The code length of each event's byte."""
-        bits = np.empty(len(events))
-        for start in range(0, len(events), _EVENTS_AT_ONCE):
-            part = slice(start, start + _EVENTS_AT_ONCE)
-            slots, partial_byte, bit = self.contexts.decisions(events[part])
-            costs = self.mixer.code(self.counts.take(slots, axis=0), partial_byte, bit)
+    overflow: DataFrame | None = None
+    complete: bool = True
+
+    def for_tasks(self) -> "ContextMixingModel":
+        """The model without its table. ``complete`` still tells whether the counters are all there are."""
+        return replace(self, overflow=None)
+
+    def event_bits(self, events: np.ndarray, joined: _Counters | None = None) -> np.ndarray:
+        """The code length of each event's byte, or NaN if it needs counters that have to be ``joined``."""
+        bits, ready = np.full(len(events), np.nan), np.arange(len(events))
+        if not self.complete and joined is None:
+            # No context is rarer than a longer one that ends in it, so the longest answers for all.
+            ready = ready[self.counters.holds(self.contexts.keys(events)[-1])]
+        for start in range(0, len(ready), _EVENTS_AT_ONCE):
+            part = ready[start : start + _EVENTS_AT_ONCE]
+            keys, partial_byte, bit = self.contexts.decisions(events[part])
+            costs = self.mixer.code(_bit_counts(keys, self.counters, joined), partial_byte, bit)
             bits[part] = costs.reshape(-1, 8).sum(axis=1)
         return bits
 
+    def deferred_bits(self, uses: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add the code length ``bits`` to rows with an ``event`` that a ``TextCoder`` has deferred."""
+        model = self.for_tasks()
+
+        def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                events = batch["event"].to_numpy().view(np.uint64)
+                bits = model.event_bits(events, _Counters.from_lists(batch["joined"]))
+                yield pa.record_batch({"event": batch["event"], "bits": bits})
+
+        events = scratch.store(uses.select("event").distinct())
+        events = _with_overflow(events, self.contexts, self.counters, self.overflow)
+        return uses.join(scratch.store(events.mapInArrow(code, "event long, bits double")), "event")
+
     def text_bits(self, utf8: Column) -> Column:
-        """The code length of a whole text and its end."""
+        """The code length of a whole text and its end, by a model that fits into the tasks."""
+        if not self.complete:
+            raise ValueError("A model of this size needs a join: use score_documents")
 
         @F.arrow_udf("double")
         def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -149,8 +217,14 @@ class TextCoder:
         self._events, self._costs = np.full(1 << _MEMO_BITS, 2**64 - 1, np.uint64), np.zeros(1 << _MEMO_BITS)
 
     def bits(self, texts: pa.Array) -> np.ndarray:
-        """The code length of each UTF-8 text and its end."""
-        totals = np.zeros(len(texts))
+        """The code length of each UTF-8 text and its end, or NaN if the task's counters are not enough."""
+        totals, deferred = self.code(texts)
+        return np.where(deferred.value_lengths().to_numpy() > 0, np.nan, totals)
+
+    def code(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """For each text, the code length of the events that the task can judge, and a list of the rest."""
+        totals, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        deferred = [np.zeros(0, np.int64)]
         for rows in slices(texts, _TEXT_BYTES_AT_ONCE):
             events, firsts = self._model.contexts.events(texts[rows])
             places = (events * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
@@ -158,8 +232,11 @@ class TextCoder:
             new, position = np.unique(events[missing], return_inverse=True)
             costs[missing] = self._model.event_bits(new)[position]
             self._events[places[missing]], self._costs[places[missing]] = events[missing], costs[missing]
+            if (unknown := np.isnan(costs)).any():
+                costs[unknown], sizes[rows] = 0, np.add.reduceat(unknown, firsts, dtype=np.int64)
+                deferred.append(events[unknown].view(np.int64))
             totals[rows] = np.add.reduceat(costs, firsts)
-        return totals
+        return totals, pa.ListArray.from_arrays(np.cumsum([0, *sizes]), np.concatenate(deferred))
 
 
 def train_context_mixing(docs: DataFrame, contexts: Contexts = Contexts()) -> ContextMixingModel:
@@ -168,8 +245,9 @@ def train_context_mixing(docs: DataFrame, contexts: Contexts = Contexts()) -> Co
         texts = documents(docs).select("utf8")
         events = texts.mapInArrow(partial(_count_events, contexts=contexts), "event long, n long")
         events = scratch.store(aggregate(events, ["event"], n=F.sum("n")))
-        counts = _predictor_counts(events, contexts)
-        return ContextMixingModel(contexts, counts, _train_mixer(events, contexts, counts))
+        counters, overflow = _predictor_counts(events, contexts, scratch)
+        mixer = _train_mixer(events, contexts, counters, overflow)
+        return ContextMixingModel(contexts, counters, mixer, overflow, complete=overflow is None)
 
 
 def _count_events(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
@@ -183,45 +261,69 @@ def _count_events(batches: Iterable[pa.RecordBatch], contexts: Contexts) -> Iter
         yield pa.record_batch({"event": events.view(np.int64), "n": counts})
 
 
-def _predictor_counts(events: DataFrame, contexts: Contexts) -> np.ndarray:
-    """How many zeros and ones each counter sees. The table is summed in sections, each by one task."""
-    section_size = (2 << contexts.table_bits) // _TABLE_SECTIONS
+def _predictor_counts(
+    events: DataFrame, contexts: Contexts, scratch: Scratch
+) -> tuple[_Counters, DataFrame | None]:
+    """The counters of the most frequent contexts, and a table of each other ``context`` with its own."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 << contexts.table_bits, np.int64)
         for batch in batches:
-            for start in range(0, len(batch), _EVENTS_AT_ONCE):
-                part = batch.slice(start, _EVENTS_AT_ONCE)
-                slots, _, bit = contexts.decisions(part["event"].to_numpy().view(np.uint64))
-                times = np.tile(np.repeat(part["n"].to_numpy(), 8), len(slots))
-                np.add.at(table, (2 * slots + bit).ravel(), times)
-        for number, section in enumerate(table.reshape(_TABLE_SECTIONS, -1)):
-            if len(cells := np.flatnonzero(section)):
-                yield pa.record_batch(
-                    {"section": [number], "cells": [cells.astype(np.int32)], "n": [section[cells]]}
-                )
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sections = defaultdict(lambda: np.zeros(section_size, np.int64))
+            keys = contexts.keys(batch["event"].to_numpy())
+            keys, counts = summed_by_key(keys.ravel(), np.tile(batch["n"].to_numpy(), len(keys)))
+            yield pa.record_batch({"key": keys, "n": counts})
+
+    def collected(rows: DataFrame) -> _Counters:
+        table = rows.toArrow()
+        return _Counters(table["key"].to_numpy(), table["n"].to_numpy())
+
+    room = 1 << contexts.table_bits
+    counters = scratch.store(aggregate(events.mapInArrow(tally, "key long, n long"), ["key"], n=F.sum("n")))
+    if counters.count() <= room:
+        return collected(counters), None
+
+    counters = counters.withColumn("context", F.shiftright("key", 8))
+    grouped = aggregate(counters, ["context"], seen=F.sum("n"), counters=F.collect_list(F.struct("key", "n")))
+    grouped = scratch.store(grouped)
+    # Distinct frequencies are few: their number grows at most with the square root of the corpus.
+    sizes = aggregate(grouped, ["seen"], size=F.sum(F.size("counters"))).toArrow()
+    sizes = sizes.sort_by([("seen", "descending")])
+    too_rare = sizes["seen"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > room]
+    frequent = F.col("seen") > int(too_rare[0])
+    overflow = materialize(grouped.where(~frequent).drop("seen"))
+    return collected(grouped.where(frequent).select(F.inline("counters"))), overflow
+
+
+def _with_overflow(
+    events: DataFrame, contexts: Contexts, counters: _Counters, overflow: DataFrame
+) -> DataFrame:
+    """Distinct events with their ``joined`` counters. The frequent contexts never reach the join."""
+
+    def lacking(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, cells, counts in zip(batch["section"].to_pylist(), batch["cells"], batch["n"]):
-                sections[number][cells.values.to_numpy()] += counts.values.to_numpy()
-        for number, section in sections.items():
-            yield pa.record_batch({"section": [number], "counts": [section.astype(np.float32).tobytes()]})
+            keys = contexts.keys(batch["event"].to_numpy())
+            absent = ~counters.holds(keys)
+            needy = batch["event"].take(np.nonzero(absent)[1])
+            yield pa.record_batch({"event": needy, "context": keys[absent] >> 8})
+
+    wanted = events.select("event").mapInArrow(lacking, "event long, context long").join(overflow, "context")
+    found = aggregate(wanted, ["event"], joined=F.flatten(F.collect_list("counters")))
+    return events.join(found, "event", "left").withColumn("joined", F.coalesce("joined", F.array()))
+
 
-    tallies = events.mapInArrow(tally, "section long, cells array<int>, n array<long>")
-    summed = tallies.repartition("section").mapInArrow(add_up, "section long, counts binary").toArrow()
-    table = np.zeros((_TABLE_SECTIONS, section_size), np.float32)
-    for number, counts in zip(summed["section"].to_pylist(), summed["counts"]):
-        table[number] = np.frombuffer(counts.as_buffer(), np.float32)
-    return table.reshape(-1, 2)
+def _bit_counts(keys: np.ndarray, counters: _Counters, joined: _Counters | None) -> np.ndarray:
+    counts = counters.bit_counts(keys)
+    return counts if joined is None else counts + joined.bit_counts(keys)
 
 
-def _train_mixer(events: DataFrame, contexts: Contexts, counts: np.ndarray) -> _Mixer:
+def _train_mixer(
+    events: DataFrame, contexts: Contexts, counters: _Counters, overflow: DataFrame | None
+) -> _Mixer:
     mixer = _Mixer(contexts.order + 1)
     corpus = measure(events, events=F.count("*"), size=F.sum("n"))
     if not corpus.events:
         return mixer
+    if overflow is not None:
+        events = _with_overflow(events, contexts, counters, overflow)
 
     # A frequent event is dealt out in pieces of the mean frequency, so that every lane sees typical text.
     piece_size = math.ceil(corpus.size / corpus.events)
@@ -234,16 +336,20 @@ def _train_mixer(events: DataFrame, contexts: Contexts, counts: np.ndarray) -> _
         lane=F.pmod(F.xxhash64("event", "dealt"), F.lit(lanes)),
         event="event",
         n=F.least(F.col("n") - F.col("dealt"), F.lit(piece_size)),
+        **({} if overflow is None else {"joined": "joined"}),
     )
 
     def learn(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by([("event", "ascending"), ("n", "ascending")])
         lane_events, weights = lane["event"].to_numpy().view(np.uint64), lane["n"].to_numpy()
+        joined = None
+        if "joined" in lane.column_names:
+            joined = _Counters.from_lists(lane["joined"].combine_chunks())
         order, learner = np.random.default_rng(0).permutation(len(lane)), _Mixer(contexts.order + 1)
         for step in np.array_split(order, math.ceil(len(order) / _EVENTS_PER_UPDATE)):
-            slots, partial_byte, bit = contexts.decisions(lane_events[step])
+            keys, partial_byte, bit = contexts.decisions(lane_events[step])
             # The counters have seen this very bit. Taking it out again shows them as a new text finds them.
-            unseen = counts.take(slots, axis=0) - np.eye(2, dtype=np.float32)[bit]
+            unseen = _bit_counts(keys, counters, joined) - np.eye(2, dtype=np.float32)[bit]
             learner.code(unseen, partial_byte, bit, learn=np.repeat(weights[step], 8))
         state = np.concatenate(
             [learner.weights.ravel() * weights.sum() / corpus.size, learner.ones, learner.mass]

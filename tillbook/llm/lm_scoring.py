@@ -25,7 +25,10 @@ from tillbook.storage.scratch import materialize
 _TEXT_BYTES_AT_ONCE = 2 << 20
 # With ``frequent_words``, this bounds what goes to the tasks. Longer words are looked up by the join.
 _FREQUENT_WORD_BYTES = 64
-_SUMMARY = "doc_id long, size long, bits double, n_words long, known long, log_sum double, rare array<binary>"
+_SUMMARY = (
+    "doc_id long, size long, bits double, deferred array<long>, "
+    "n_words long, known long, log_sum double, rare array<binary>"
+)
 
 
 def score_documents(
@@ -50,12 +53,18 @@ def score_documents(
 
         short = vocabulary.where(F.length("word") <= _FREQUENT_WORD_BYTES)
         frequent = short.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
-        summarise = partial(_summarise, model=model, frequent=frequent)
+        summarise = partial(_summarise, model=model.for_tasks(), frequent=frequent)
         rows = documents(docs).select("doc_id", "utf8").mapInArrow(summarise, _SUMMARY)
         # The numbers are stored with the rows, so both sides of the join below see the same ones.
         rows = scratch.store(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = project(rows, row="row", word=F.explode("rare")).join(vocabulary, "word")
         rare = aggregate(rare, ["row"], rare_known=F.count("*"), rare_sum=F.sum(F.log10(F.col("n") + 1)))
+        if not model.complete:
+            late = model.deferred_bits(project(rows, row="row", event=F.explode("deferred")), scratch)
+            # Decimals add up to the same in any order, so equal texts keep equal scores.
+            late_bits = F.sum(F.col("bits").cast("decimal(18,14)")).cast("double")
+            rows = rows.join(aggregate(late, ["row"], late_bits=late_bits), "row", "left")
+            rows = rows.withColumn("bits", F.col("bits") + F.coalesce("late_bits", F.lit(0.0)))
         n_tokens = F.col("n_words") + 1
         log_sum = F.col("log_sum") + F.coalesce("rare_sum", F.lit(0.0)) + math.log10(ends + 1)
         scores = project(
@@ -89,7 +98,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _summarise(
     batches: Iterable[pa.RecordBatch], model: ContextMixingModel, frequent: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's code length, the number and log counts of its frequent words, and a list of the rest."""
+    """Each text's code length so far, its frequent words' number and log counts, and lists of the rest."""
     coder = TextCoder(model)
     spellings, log_counts = frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 1)
     for batch in batches:
@@ -98,10 +107,12 @@ def _summarise(
             place = pc.index_in(words, spellings).fill_null(-1).to_numpy()
             found = place >= 0
             n_words, known = (np.bincount(rows, minlength=len(texts)) for rows in (row, row[found]))
+            bits, deferred = coder.code(texts["utf8"])
             columns = {
                 "doc_id": texts["doc_id"],
                 "size": pc.binary_length(texts["utf8"]).to_numpy() + np.int64(1),
-                "bits": coder.bits(texts["utf8"]),
+                "bits": bits,
+                "deferred": deferred,
                 "n_words": n_words,
                 "known": known,
                 "log_sum": np.bincount(row[found], log_counts[place[found]], len(texts)).astype(np.float64),
