@@ -103,5 +103,17 @@ def test_sanitising_odd_rows(spark, everywhere):
     assert_rows(result.select("doc_id", "text"), ORDINARY + expected)
 
 
+def test_terms_far_from_an_identifier_or_behind_a_number_are_judged(spark):
+    filler = ORDINARY[0][1]
+    rows = [
+        (1, f"Marrowgate {filler} mg@example.org"),
+        (2, f"mg@example.org {filler} Marrowgate Loneword"),
+        (3, "Farword Thistledown day 12 to call 4111 1111 1111 1111 or 34 Wickerby"),
+    ]
+    found = dict(revealing_terms(corpus(spark, ORDINARY + rows)).select("term", "disclosure").collect())
+    assert [found.get(term) for term in ("marrowgate", "thistledown", "wickerby")] == pytest.approx([1] * 3)
+    assert not found.keys() & {"loneword", "farword", *filler.split()}
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_personal_data(corpus(spark, [])).collect() == []

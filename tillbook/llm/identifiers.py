@@ -53,11 +53,12 @@ def may_hold_identifiers(text: Column) -> Column:
     return text.rlike("[0-9@]")
 
 
-def identifiers(text: Column, context_words: int = 0) -> Column:
+def identifiers(text: Column, context_words: int | None = None) -> Column:
     """The spans of all email addresses, IP addresses, card and phone numbers, by kind and then by start.
 
     Each kind's matches are leftmost and do not overlap, and one that fails its check is dropped. Matches
-    of different kinds may overlap. A span also has its ``context``: itself and the words around it.
+    of different kinds may overlap. With ``context_words``, a span also has its ``context``: itself and so
+    many blank-separated words on either side, besides any that touch it.
     """
     found = F.concat(*(_spans_of_kind(text, name, kind, context_words) for name, kind in _KINDS.items()))
     return F.when(may_hold_identifiers(text), found).otherwise(F.array())
@@ -81,18 +82,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
-def matches(text: Column, pattern: str, describe: Callable[..., Column]) -> Column:
+def matches(
+    text: Column, pattern: str, describe: Callable[..., Column], length: Callable[[Column], Column] = F.length
+) -> Column:
     """Apply ``describe(start, end, value, text_before, text_after)`` to each match of a pattern.
 
     The texts before and after reach to the neighbouring matches. Spark has no function for the positions
-    of all matches, so they are added up from the lengths of the matches and of the gaps between them.
+    of all matches, so they are added up from the ``length`` of the matches and of the gaps between them.
     """
 
     def located(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
+        steps = F.transform(values, lambda value, i: length(gaps[i]) + length(value))
         return F.transform(
             running(steps, operator.add),
-            lambda end, i: describe(end - F.length(values[i]), end, values[i], gaps[i], gaps[i + 1]),
+            lambda end, i: describe(end - length(values[i]), end, values[i], gaps[i], gaps[i + 1]),
         )
 
     def all_located(values: Column) -> Column:
@@ -101,12 +104,30 @@ def matches(text: Column, pattern: str, describe: Callable[..., Column]) -> Colu
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), all_located)
 
 
-def _spans_of_kind(text: Column, name: str, kind: _Kind, context_words: int) -> Column:
-    def span(start: Column, end: Column, value: Column, before: Column, after: Column) -> Column:
-        before = F.substring_index(before, " ", -context_words - 1)
-        after = F.substring_index(after, " ", context_words + 1)
+def _spans_of_kind(text: Column, name: str, kind: _Kind, context_words: int | None) -> Column:
+    def span(start: Column, end: Column, value: Column, *around: Column) -> Column:
         fields = {"start": start, "end": end, "kind": F.lit(name), "value": value}
-        fields["context"] = F.concat_ws(" ", before, value, after)
         return F.struct(*(column.alias(field) for field, column in fields.items()))
 
-    return F.filter(matches(text, kind.pattern, span), lambda found: kind.is_valid(found["value"]))
+    spans = matches(text, kind.pattern, span)
+    if context_words is not None:
+        contexts = _contexts(text, kind.pattern, context_words)
+        spans = F.zip_with(spans, contexts, lambda found, context: found.withField("context", context))
+    return F.filter(spans, lambda found: kind.is_valid(found["value"]))
+
+
+def _contexts(text: Column, pattern: str, context_words: int) -> Column:
+    """Each match with the words around it, among which other matches are words like any other."""
+
+    def words_of(part: Column) -> Column:
+        return F.regexp_extract_all(part, F.lit("[^ ]+"), 0)
+
+    def all_windows(words: Column) -> Column:
+        def window(start: Column, end: Column, value: Column, before: Column, after: Column) -> Column:
+            first = F.greatest(start - context_words - (~before.endswith(" ")).cast("int"), F.lit(0))
+            last = end + context_words + (~after.startswith(" ")).cast("int")
+            return F.array_join(F.transform(F.sequence(first, last - 1), lambda i: F.get(words, i)), " ")
+
+        return matches(text, pattern, window, lambda part: F.size(words_of(part)))
+
+    return let(words_of(F.regexp_replace(text, pattern, " $0 ")), all_windows)

@@ -33,9 +33,12 @@ _FREQUENT_TERMS, _FREQUENT_TERM_LETTERS = 20_000, 64
 class Policy:
     """How much a term may disclose, and how that is estimated.
 
-    A term co-occurs with an entity if it is part of it or within ``context_words`` of it, and has to do so
-    in ``min_support`` documents. A revealing term is replaced throughout all documents that hold any
-    identifier; with ``everywhere``, in the others too.
+    A term co-occurs with an entity in every document that holds both, and has to do so in ``min_support``
+    documents. If these all have the same text, the term must also be part of the entity or within
+    ``context_words`` of it, since one text alone does not tie all its rare words to an identifier.
+
+    A revealing term is replaced throughout all documents that hold any identifier; with ``everywhere``, in
+    the others too.
     """
 
     max_disclosure: float = 0.9
@@ -98,27 +101,31 @@ def _judge_terms(texts: DataFrame, policy: Policy, scratch: Scratch) -> tuple[Da
     terms = project(texts, term=F.explode(_distinct_terms(F.col("text"))))
     vocabulary = scratch.store(aggregate(terms, ["term"], mentions=F.count("*")))
 
-    found = texts.select("key", F.inline(identifiers(F.col("text"), policy.context_words)))
-    found = project(
-        found, key="key", entity=_entity(), start="start", terms=_distinct_terms(F.col("context"))
-    )
-    # A document counts once per entity, however often it names it, and once for each of its rows.
-    found = scratch.store(aggregate(found, ["key", "entity", "start", "terms"], rows=F.count("*")))
-
-    def documents_per(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        once = aggregate(rows, ["key", *keys], rows=F.max("rows"))
-        return scratch.store(aggregate(once, keys, **{name: F.sum("rows")}))
+    # Equal texts are read once, and count once for each of their rows.
+    holding = texts.where(F.size(identifiers(F.col("text"))) > 0)
+    holding = aggregate(holding, ["text"], rows=F.count("*")).withColumn("digest", F.xxhash64("text"))
+    holding = scratch.store(holding)
+    found = holding.select("digest", "rows", F.inline(identifiers(F.col("text"), policy.context_words)))
+    around = _distinct_terms(F.col("context"))
+    found = scratch.store(project(found, digest="digest", rows="rows", entity=_entity(), terms=around))
 
-    pairs = documents_per(found.withColumn("term", F.explode("terms")), ["entity", "term"], "together")
-    pairs = pairs.join(documents_per(found, ["entity"], "holders"), "entity")
+    # Entities in the very same texts have the same counts. They are judged as one circle, so that a long
+    # list of addresses does not meet its own words once per address.
+    named = found.drop("terms").distinct()
+    circles = scratch.store(aggregate(named, ["entity"], circle=F.bit_xor("digest"), holders=F.sum("rows")))
+    found = found.join(circles, "entity")
 
     # A stem is judged like a term, with the counts of all the terms that it stands for.
     stem = F.concat(F.substring("term", 1, policy.stem_letters), F.lit("*"))
     forms = F.explode(F.array("term", stem))
-    pairs = aggregate(
-        pairs.withColumn("form", forms), ["entity", "holders", "form"], together=F.sum("together")
-    )
-    pairs = scratch.store(pairs.where(F.col("together") >= policy.min_support))
+    held = project(holding, digest="digest", rows="rows", term=F.explode(_distinct_terms(F.col("text"))))
+    held = scratch.store(aggregate(held.withColumn("form", forms), ["digest", "form"], rows=F.sum("rows")))
+    pairs = held.join(scratch.store(found.select("digest", "circle", "holders").distinct()), "digest")
+    pairs = aggregate(pairs, ["circle", "holders", "form"], together=F.sum("rows"), texts=F.count("*"))
+    near = project(found.withColumn("term", F.explode("terms")), circle="circle", form=forms).distinct()
+    pairs = pairs.join(near.withColumn("near", F.lit(True)), ["circle", "form"], "left")
+    tied = (F.col("texts") > 1) | F.col("near").isNotNull()
+    pairs = scratch.store(pairs.where(tied & (F.col("together") >= policy.min_support)))
     mentions = scratch.store(
         aggregate(vocabulary.withColumn("form", forms), ["form"], mentions=F.sum("mentions"))
     )
