@@ -94,7 +94,7 @@ def test_sanitising_odd_rows(spark, everywhere):
     expected = [
         (1, "😀 write to qui* at [EMAIL] or call the quiet clerk on day 1. qui*"),
         *[(2, "call qui* or [REMOVED] at [EMAIL]")] * 2,
-        (3, "the qui*" if everywhere else "the Quillfeather"),
+        (3, "the qui*"),
         (None, "call [PHONE] or"),
         (4, None),
         (5, ""),
@@ -115,5 +115,13 @@ def test_terms_far_from_an_identifier_or_behind_a_number_are_judged(spark):
     assert not found.keys() & {"loneword", "farword", *filler.split()}
 
 
+@pytest.mark.parametrize("everywhere", [False, True])
+def test_a_term_that_several_texts_tie_to_an_identifier_is_replaced_in_all(spark, everywhere):
+    rows = [(1, "Marrowgate mg@example.org"), (2, "mg@example.org Marrowgate"), (3, "Wickerby w@example.org")]
+    docs = corpus(spark, [*ORDINARY, *rows, (4, "Marrowgate or Wickerby"), *[(5, "market wick")] * 9])
+    found = sanitise(docs, Policy(0.8, everywhere=everywhere)).where("doc_id = 4")
+    assert_rows(found.select("text"), [("mar* or wic*" if everywhere else "mar* or Wickerby",)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_personal_data(corpus(spark, [])).collect() == []

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import computed_once, documents, workspace
-from tillbook.llm.identifiers import identifiers, let, matches, may_hold_identifiers, running
+from tillbook.llm.identifiers import identifiers, let, matches, running
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import project
 from tillbook.storage.scratch import Scratch, materialize
@@ -37,8 +37,8 @@ class Policy:
     documents. If these all have the same text, the term must also be part of the entity or within
     ``context_words`` of it, since one text alone does not tie all its rare words to an identifier.
 
-    A revealing term is replaced throughout all documents that hold any identifier; with ``everywhere``, in
-    the others too.
+    A revealing term is replaced throughout all documents that hold any identifier. It is replaced in the
+    others too if its disclosure rests on several distinct texts, or with ``everywhere``.
     """
 
     max_disclosure: float = 0.9
@@ -72,27 +72,26 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each lower-cased ``term`` that discloses too much: its ``disclosure``, ``kind`` and ``replacement``."""
+    """Each lower-cased ``term`` that discloses too much: its ``disclosure``, ``kind`` and ``replacement``.
+
+    A term is ``corroborated`` if it meets an entity that it discloses in several distinct texts.
+    """
     with workspace(docs.sparkSession) as scratch:
         return materialize(_judge_terms(documents(docs), policy, scratch)[0])
 
 
 def _marked(docs: DataFrame, policy: Policy) -> DataFrame:
-    """The documents with their ``spans``. Those that cannot hold any are not shuffled."""
+    """The documents with their ``spans``."""
     texts = documents(docs)
-    suspect = F.lit(True) if policy.everywhere else may_hold_identifiers(F.col("text"))
     with workspace(docs.sparkSession) as scratch:
-        revealing, vocabulary = _judge_terms(texts, policy, scratch)
-        exposed = texts if policy.everywhere else texts.where(F.size(identifiers(F.col("text"))) > 0)
-        term_spans = materialize(_term_spans(exposed, revealing, vocabulary))
+        term_spans = materialize(_term_spans(texts, policy, scratch))
 
     def hidden(span: Column) -> Column:
         return _span(span["start"], span["end"], span["kind"], F.format_string("[%s]", F.upper(span["kind"])))
 
     direct = F.transform(identifiers(F.col("text")), hidden)
     spans = _merged(direct, F.coalesce("terms", F.array()))
-    marked = computed_once(texts.where(suspect).join(term_spans, "key", "left"), "spans", spans)
-    return marked.drop("terms").unionByName(texts.where(~suspect).withColumn("spans", F.array()))
+    return computed_once(texts.join(term_spans, "key", "left"), "spans", spans).drop("terms")
 
 
 def _judge_terms(texts: DataFrame, policy: Policy, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -131,33 +130,45 @@ def _judge_terms(texts: DataFrame, policy: Policy, scratch: Scratch) -> tuple[Da
     )
     information = F.log(total / F.col("holders"))
     disclosure = F.try_divide(F.log(F.col("together") / F.col("mentions")) + information, information)
-    judged = aggregate(pairs.join(mentions, "form"), ["form"], disclosure=F.max(disclosure))
-    judged = scratch.store(judged.where(F.col("disclosure") >= policy.max_disclosure))
+    pairs = pairs.join(mentions, "form").where(disclosure >= policy.max_disclosure)
+    judged = aggregate(pairs, ["form"], disclosure=F.max(disclosure), corroborated=F.max("texts") > 1)
+    judged = scratch.store(judged)
 
-    revealing = project(judged.where(~F.col("form").endswith("*")), term="form", disclosure="disclosure")
+    revealing = judged.where(~F.col("form").endswith("*")).withColumnRenamed("form", "term")
     revealing = revealing.join(judged.select("form"), stem == F.col("form"), "left")
     safe_stem = F.col("form").isNull() & (F.length("term") > policy.stem_letters)
     revealing = project(
         revealing,
         term="term",
         disclosure="disclosure",
+        corroborated="corroborated",
         kind=F.when(safe_stem, GENERALISED).otherwise(REMOVED),
         replacement=F.when(safe_stem, stem).otherwise("[REMOVED]"),
     )
     return scratch.store(revealing), vocabulary
 
 
-def _term_spans(texts: DataFrame, revealing: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _term_spans(texts: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
     """For each document's ``key``, the spans of the revealing ``terms`` in it."""
 
     def word(start: Column, end: Column, value: Column, *around: Column) -> Column:
         return F.struct(start.alias("start"), end.alias("end"), F.lower(value).alias("term"))
 
+    revealing, vocabulary = _judge_terms(texts, policy, scratch)
     short = vocabulary.where(F.length("term") <= _FREQUENT_TERM_LETTERS)
     frequent = short.orderBy(F.desc("mentions"), "term").limit(_FREQUENT_TERMS)
-    harmless = frequent.join(revealing, "term", "left_anti")
-    words = texts.select("key", F.inline(matches(F.col("text"), _TERM, word)))
-    hits = words.join(F.broadcast(harmless), "term", "left_anti").join(revealing, "term")
+    harmless = F.broadcast(frequent.join(revealing, "term", "left_anti"))
+
+    def revealed(words: DataFrame) -> DataFrame:
+        return words.join(harmless, "term", "left_anti").join(revealing, "term")
+
+    # Positions are costly, so they are worked out only in the documents that hold a revealing term.
+    terms = project(texts, key="key", term=F.explode(_distinct_terms(F.col("text"))))
+    affected = texts.join(scratch.store(revealed(terms).select("key").distinct()), "key")
+    exposed = F.lit(policy.everywhere) | (F.size(identifiers(F.col("text"))) > 0)
+    affected = computed_once(affected, "exposed", exposed)
+    words = affected.select("key", "exposed", F.inline(matches(F.col("text"), _TERM, word)))
+    hits = revealed(words).where(F.col("exposed") | F.col("corroborated"))
     return aggregate(hits, ["key"], terms=F.collect_set(F.struct("start", "end", "kind", "replacement")))
 
 
