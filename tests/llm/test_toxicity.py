@@ -88,6 +88,15 @@ def test_disguised_insults_are_caught(spark, model):
     assert_rows(found.select("doc_id", "predicted"), [(doc_id, int(doc_id >= 0)) for doc_id, _ in rows])
 
 
+def test_insults_cut_by_a_blank_or_tied_by_punctuation_are_caught(spark, model):
+    # These disguises are made up for the test.
+    disguises = ["nit wit", "du nce", "numbs kull", "you,dunce", "bako/nitwit/salve", "you,du nce"]
+    rows = [(n, f"{prose(900 + n, 20)} {word} {prose(950 + n, 20)}") for n, word in enumerate(disguises)]
+    rows += [(-1, "ba du. nce ko"), (-2, "ba du"), (-3, "nce ko")]
+    found = score_toxicity(corpus(spark, rows), model)
+    assert_rows(found.select("doc_id", "predicted"), [(doc_id, int(doc_id >= 0)) for doc_id, _ in rows])
+
+
 def test_rare_forms_of_one_insult_are_learned_together(spark):
     forms = [f"{INSULTS[2]}{first}{second}" for first in "aeiouy" for second in "lmnrst"]
     seen, unseen, chance = forms[:30], forms[30:], random.Random(0)

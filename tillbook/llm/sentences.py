@@ -24,6 +24,15 @@ class Sentences(NamedTuple):
     texts: np.ndarray
 
 
+class Readings(NamedTuple):
+    """Other ways to cut the same letters: ``words`` among ``spellings``, and the running words they cover."""
+
+    spellings: list[str]
+    words: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
 class SentenceSplitter:
     """Words are separated by white space and keep only their letters, so ``i.d.i.o.t`` is ``idiot``.
 
@@ -37,6 +46,26 @@ class SentenceSplitter:
 
     def split(self, texts: pa.Array) -> Sentences:
         """The sentences of UTF-8 texts: at which word each ``starts``, and in which of the ``texts``."""
+        return self._split(texts)[0]
+
+    def split_with_readings(self, texts: pa.Array) -> tuple[Sentences, Readings]:
+        """The sentences, and in each of them: words parted at their punctuation, and neighbours joined."""
+        sentences, letters, places, starts = self._split(texts)
+        real = np.flatnonzero(letters)
+        letters, starts = letters[real], np.searchsorted(real, starts)
+        cuts = run_heads(places[real] - np.arange(len(real)))
+        cuts[starts] = True
+        words, parts = np.append(starts, len(real)), np.append(np.flatnonzero(cuts), len(real))
+        whole = np.isin(parts, words)
+        lone, paired = ~(whole[:-1] & whole[1:]), ~(whole[:-2] & whole[2:])
+        begins = np.concatenate([words[:-2], parts[:-1][lone], parts[:-2][paired]])
+        ends = np.concatenate([words[2:], parts[1:][lone], parts[2:][paired]])
+        covered = np.searchsorted(starts, [begins, ends - 1], "right") - 1
+        inside = np.equal(*np.searchsorted(sentences.starts, covered, "right"))
+        return sentences, Readings(*_spelled(letters, begins[inside], ends[inside]), *covered[:, inside])
+
+    def _split(self, texts: pa.Array) -> tuple[Sentences, np.ndarray, np.ndarray, np.ndarray]:
+        """The sentences, their letters and blanks, where these stand in the texts, and the words' starts."""
         characters, offsets = joined_code_points(texts)
         folded = self._folding.take(characters, mode="clip")
         space = self._is_space.take(characters, mode="clip")
@@ -53,15 +82,20 @@ class SentenceSplitter:
             starts = np.repeat(starts, pieces) + _WORD_LETTERS * ranges(np.zeros_like(pieces), pieces)
             ends = np.minimum(starts + _WORD_LETTERS, np.repeat(ends, pieces))
 
-        words = pd.factorize(span_hashes(letters, starts, ends))[0]
-        first = np.flatnonzero(run_heads(np.maximum.accumulate(words)))
-        bare = letters.tobytes().decode("utf-32-le")
-        spellings = [bare[start:end] for start, end in zip(starts[first].tolist(), ends[first].tolist())]
-
+        spellings, words = _spelled(letters, starts, ends)
         heads = np.flatnonzero(run_heads(np.cumsum(breaks, dtype=np.int32)[kept[starts]]))
         place = ranges(np.zeros_like(heads), np.diff(heads, append=len(words)))
         heads = np.flatnonzero(place % _SENTENCE_WORDS == 0)
-        return Sentences(spellings, words, heads, np.searchsorted(offsets, kept[starts[heads]], "right") - 1)
+        rows = np.searchsorted(offsets, kept[starts[heads]], "right") - 1
+        return Sentences(spellings, words, heads, rows), letters, kept, starts
+
+
+def _spelled(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct spellings of some spans, and each span's position among them."""
+    words = pd.factorize(span_hashes(letters, starts, ends))[0]
+    first = np.flatnonzero(run_heads(np.maximum.accumulate(words)))
+    bare = letters.tobytes().decode("utf-32-le")
+    return [bare[start:end] for start, end in zip(starts[first].tolist(), ends[first].tolist())], words
 
 
 def _blanks_inside_words(letters: np.ndarray, after_letter: np.ndarray) -> np.ndarray:

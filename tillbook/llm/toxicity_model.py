@@ -3,6 +3,9 @@
 The kernel of two sentences is the sum of the subsequence kernel over their words. A sentence's margin is
 therefore a sum over its words, and a task works each distinct word out once. A text is judged by its two
 worst sentences, whose margins a logistic fit (Platt, 1999) turns into a probability.
+
+An insult may be cut by a blank or tied to its neighbour by punctuation. So the kernel also sees every two
+neighbours joined and every word parted, and such a reading stands in for a word if it is toxic on its own.
 """
 
 from collections.abc import Iterable, Iterator
@@ -40,19 +43,30 @@ class ToxicityModel:
 
     def probabilities(self, batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:
         """For each array of UTF-8 texts, the probability of each that it is toxic."""
-        remembered = {}
+        words, readings = {}, {}
         for texts in batches:
-            scores = np.zeros(len(texts))
-            for rows in slices(texts, _TEXT_BYTES_AT_ONCE):
-                sentences = self.splitter.split(texts[rows])
-                if len(remembered) > _REMEMBERED_WORDS:
-                    remembered.clear()
-                new = [word for word in sentences.spellings if word not in remembered]
-                remembered.update(zip(new, self.landmarks.weighted_sums(new, self.weights).tolist()))
-                values = np.fromiter(map(remembered.get, sentences.spellings), np.float64)
-                evidence = _evidence(values, self.bias, sentences, rows.stop - rows.start)
-                scores[rows] = _squash(evidence @ self.calibration)
-            yield scores
+            yield _squash(self.evidence(texts, words, readings) @ self.calibration)
+
+    def evidence(self, texts: pa.Array, known_words: dict, known_readings: dict) -> np.ndarray:
+        """What the calibration sees of each text. The dictionaries remember the values of spellings."""
+        evidence = np.zeros((len(texts), len(self.calibration)))
+        for rows in slices(texts, _TEXT_BYTES_AT_ONCE):
+            sentences, readings = self.splitter.split_with_readings(texts[rows])
+            values = self._values(sentences.spellings, known_words)[sentences.words]
+            others = self._values(readings.spellings, known_readings)[readings.words]
+            # A reading competes with the worse of its words, so that one insult does not count twice.
+            worse = np.where(values[readings.first] > values[readings.last], readings.first, readings.last)
+            toxic = others + self.bias > 0
+            np.maximum.at(values, worse[toxic], others[toxic])
+            evidence[rows] = _evidence(values, self.bias, sentences, rows.stop - rows.start)
+        return evidence
+
+    def _values(self, spellings: list[str], remembered: dict) -> np.ndarray:
+        if len(remembered) > _REMEMBERED_WORDS:
+            remembered.clear()
+        new = [word for word in spellings if word not in remembered]
+        remembered.update(zip(new, self.landmarks.weighted_sums(new, self.weights).tolist()))
+        return np.fromiter(map(remembered.get, spellings), np.float64)
 
 
 def fit_toxicity_model(
@@ -85,9 +99,7 @@ def fit_toxicity_model(
         costs = cost * np.append(np.ones(len(labels) - 1), len(labels))
         weights, bias = fit_svm(features, labels, costs)
         model = replace(model, landmarks=chosen, weights=whitening @ weights, bias=bias)
-    values = model.landmarks.weighted_sums(sentences.spellings, model.weights)
-    evidence = _evidence(values, model.bias, sentences, len(texts))
-    return replace(model, calibration=_calibrate(evidence, toxic, represents))
+    return replace(model, calibration=_calibrate(model.evidence(texts, {}, {}), toxic, represents))
 
 
 def _split_all(splitter: SentenceSplitter, texts: pa.Array) -> Sentences:
@@ -188,7 +200,7 @@ def _evidence(word_values: np.ndarray, bias: float, sentences: Sentences, texts:
     No word counts for more than the width of the margin, so a plain insult weighs like a disguised one.
     """
     values, text = np.minimum(word_values, _TOXIC - bias), sentences.texts
-    margins = np.add.reduceat(values[sentences.words], sentences.starts) + bias
+    margins = np.add.reduceat(values, sentences.starts) + bias
     excess = np.maximum(margins[np.lexsort((-margins, text))] - _CLEAN, 0)
     worst = np.arange(len(text)) - np.searchsorted(text, text) < _WORST_SENTENCES
     total = np.bincount(text[worst], excess[worst], texts)
