@@ -11,7 +11,7 @@ from tillbook.session import sql_settings
 from tillbook.sources.csv_folders import import_uploads, read_csv, read_csv_by_header, read_lines
 from tillbook.sources.inference import infer_column_types
 from tillbook.sources.manifest import folder_manifest
-from tillbook.sources.mirror import mirror_folder, restore_files
+from tillbook.sources.mirror import file_chunks, mirror_folder, restore_files
 from tillbook.sources.staging import stage_uploads
 from tillbook.sources.uploads import UPLOAD_KEYS, newer_uploads, read_records
 from tillbook.storage.paths import OverlapError
@@ -127,6 +127,20 @@ def test_a_mirror_has_the_same_names_and_bytes_and_copies_only_changes(spark, tm
         mirror_folder(spark, str(source), str(source / "inner"))
 
 
+def test_a_long_file_is_sorted_by_many_tasks_and_restored_in_order(spark, tmp_path):
+    uploads = spark.range(0, 30_000, numPartitions=4).selectExpr(
+        "'long.csv' AS file_name",
+        "TIMESTAMP_NTZ '2023-12-02' AS uploaded_at",
+        "id * 7919 % 30000 + 1 AS line_no",
+        "string(line_no) AS line",
+    )
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = file_chunks(uploads).selectExpr("spark_partition_id()").collect()
+        restore_files(uploads, str(tmp_path / "files"))
+    assert 4 < len(set(tasks)) <= len(tasks) < 30
+    assert (tmp_path / "files" / "long.csv").read_text() == "".join(f"{n}\n" for n in range(1, 30_001))
+
+
 @pytest.mark.parametrize("destination", ["", "log", "log/staged"])
 def test_staging_refuses_to_touch_its_source(spark, tmp_path, destination):
     source = str(tmp_path / "log")

@@ -1,9 +1,9 @@
 """Plain files with their own names and exact bytes: restoring them from the log, and mirroring them.
 
 Spark's writers only make folders of parts. Here the tasks stream the files themselves, through Arrow's file
-systems (local, HDFS, S3, GCS and Azure). Files are spread over the tasks, but one file, like its SHA-256,
-is the work of one; ``staging`` is the way to land a huge file in parallel. A file is written beside its
-folder and moved in when it is whole, so a stop never leaves part of one under its name.
+systems (local, HDFS, S3, GCS and Azure). Many tasks sort and encode a file's lines into chunks; only joining
+these, like the file's SHA-256, is the work of one. A file is written beside its folder and moved in when it
+is whole, so a stop never leaves part of one under its name.
 """
 
 import hashlib
@@ -14,7 +14,9 @@ from functools import partial
 from itertools import groupby
 from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +43,18 @@ def restore_files(uploads: DataFrame, folder: str) -> None:
     paths.refuse_own_input(uploads, folder)
     with Scratch(spark) as scratch:
         latest = scratch.store(aggregate(uploads, ["file_name"], uploaded_at=F.max("uploaded_at")))
-        content = F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).cast("binary").alias("content")
-        lines = uploads.join(latest, UPLOAD_KEYS)
-        lines = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+        chunks = file_chunks(uploads.join(latest, UPLOAD_KEYS))
+        chunks = chunks.repartition("file_name").sortWithinPartitions("file_name", "line_no")
         restore = partial(_restore, target=_prepared(spark, folder))
-        lines.select("file_name", content).mapInArrow(restore, "file_name string").count()
+        chunks.select("file_name", "content").mapInArrow(restore, "file_name string").count()
+
+
+def file_chunks(lines: DataFrame) -> DataFrame:
+    """Each ``file_name``'s bytes in pieces: the ``content`` of consecutive lines, from ``line_no`` on."""
+    content = F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).cast("binary").alias("content")
+    order = ["file_name", "line_no"]
+    lines = lines.select(*order, content).repartitionByRange(*order).sortWithinPartitions(*order)
+    return lines.mapInArrow(_pack, lines.schema)
 
 
 def mirror_folder(spark: SparkSession, source: str, destination: str) -> DataFrame:
@@ -120,13 +129,23 @@ def _size_and_digest(chunks: Iterable[bytes]) -> tuple[int, str]:
     return size, digest.hexdigest()
 
 
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        files, content = batch["file_name"].dictionary_encode().indices.to_numpy(), batch["content"]
+        pieces = np.cumsum(pc.binary_length(content).to_numpy()) // _CHUNK_BYTES
+        starts = np.flatnonzero(np.diff(files, prepend=-1) | np.diff(pieces, prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(batch)), content)
+        joined = pc.binary_join(lists, pa.scalar(b"", content.type))
+        yield batch.drop_columns("content").take(starts).append_column("content", joined)
+
+
 def _restore(batches: Iterable[pa.RecordBatch], target: str) -> Iterator[pa.RecordBatch]:
     folder = _Folder(target)
-    lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-    for name, own_lines in groupby(lines, key=lambda line: line[0]):
+    chunks = (chunk for batch in batches for chunk in zip(*batch.to_pydict().values()))
+    for name, own_chunks in groupby(chunks, key=lambda chunk: chunk[0]):
         impossible = name in ("", ".", "..") or "/" in name or "\0" in name or name.startswith(_ESCAPE)
         stored_name = _ESCAPE + quote(name, safe="") if impossible else name
-        folder.write(stored_name, (content for _, content in own_lines))
+        folder.write(stored_name, (content for _, content in own_chunks))
         yield pa.record_batch({"file_name": [name]})
 
 
