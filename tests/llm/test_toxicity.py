@@ -16,6 +16,7 @@ from tillbook.llm.corpus_queries import toxicity_scores
 from tillbook.llm.sentences import SentenceSplitter
 from tillbook.llm.string_kernel import Kernel, Landmarks
 from tillbook.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tillbook.llm.words import Spans
 from tillbook.operators.reshape import from_rows
 
 # The insults and their disguises are made up for the tests.
@@ -97,6 +98,29 @@ def test_insults_cut_by_a_blank_or_tied_by_punctuation_are_caught(spark, model):
     assert_rows(found.select("doc_id", "predicted"), [(doc_id, int(doc_id >= 0)) for doc_id, _ in rows])
 
 
+@pytest.mark.parametrize("kernel", [Kernel(), Kernel(length=3, decay=0.5, degree=1)])
+@pytest.mark.parametrize("more_letters", ["", "".join(map(chr, range(0x4E00, 0x4E80)))], ids=["few", "many"])
+def test_the_screen_clears_no_word_that_exceeds_the_limit(kernel, more_letters):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("abcdé", k=chance.randint(1, 48))) for _ in range(200)] + ["a" * 48, "z"]
+    landmarks = Landmarks([*(word[:9] for word in words[:90]), "a" * 24, *more_letters], kernel)
+    weights = np.random.default_rng(0).uniform(-0.1, 1, len(landmarks.words))
+    exact = landmarks.weighted_sums(words, weights)
+    for limit in np.quantile(exact, [0.1, 0.5, 0.9, 1]) - 1e-9:
+        suspect = landmarks.screen(weights, limit)(Spans.of(words))
+        assert suspect[exact > limit].all() and not suspect.all()
+
+
+def test_harmless_readings_are_cleared_without_the_exact_kernel(model, monkeypatch):
+    # The disguise is made up for the test.
+    texts, computed = pa.array([prose(1, 5000).encode(), f"{prose(2, 20)} nit wit".encode()]), {}
+    screened = model.evidence(texts, {}, computed)
+    assert "nitwit" in computed and len(computed) < 50
+
+    monkeypatch.setattr(Landmarks, "screen", lambda *_: lambda words: np.ones(len(words.starts), bool))
+    assert screened == pytest.approx(model.evidence(texts, {}, {}), rel=1e-12)
+
+
 def test_rare_forms_of_one_insult_are_learned_together(spark):
     forms = [f"{INSULTS[2]}{first}{second}" for first in "aeiouy" for second in "lmnrst"]
     seen, unseen, chance = forms[:30], forms[30:], random.Random(0)

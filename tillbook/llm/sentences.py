@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 
 from tillbook.llm.arrays import ranges, run_heads, true_runs
-from tillbook.llm.words import folding_table, joined_code_points, span_hashes
+from tillbook.llm.words import Spans, folding_table, joined_code_points, span_hashes
 
 # Longer runs of letters, and longer sentences, are taken in pieces of these sizes.
 _WORD_LETTERS = 24
@@ -25,9 +25,9 @@ class Sentences(NamedTuple):
 
 
 class Readings(NamedTuple):
-    """Other ways to cut the same letters: ``words`` among ``spellings``, and the running words they cover."""
+    """Other ways to cut the same letters: ``words`` among ``distinct``, and the running words they cover."""
 
-    spellings: list[str]
+    distinct: Spans
     words: np.ndarray
     first: np.ndarray
     last: np.ndarray
@@ -62,7 +62,7 @@ class SentenceSplitter:
         ends = np.concatenate([words[2:], parts[1:][lone], parts[2:][paired]])
         covered = np.searchsorted(starts, [begins, ends - 1], "right") - 1
         inside = np.equal(*np.searchsorted(sentences.starts, covered, "right"))
-        return sentences, Readings(*_spelled(letters, begins[inside], ends[inside]), *covered[:, inside])
+        return sentences, Readings(*_distinct(letters, begins[inside], ends[inside]), *covered[:, inside])
 
     def _split(self, texts: pa.Array) -> tuple[Sentences, np.ndarray, np.ndarray, np.ndarray]:
         """The sentences, their letters and blanks, where these stand in the texts, and the words' starts."""
@@ -82,20 +82,19 @@ class SentenceSplitter:
             starts = np.repeat(starts, pieces) + _WORD_LETTERS * ranges(np.zeros_like(pieces), pieces)
             ends = np.minimum(starts + _WORD_LETTERS, np.repeat(ends, pieces))
 
-        spellings, words = _spelled(letters, starts, ends)
+        distinct, words = _distinct(letters, starts, ends)
         heads = np.flatnonzero(run_heads(np.cumsum(breaks, dtype=np.int32)[kept[starts]]))
         place = ranges(np.zeros_like(heads), np.diff(heads, append=len(words)))
         heads = np.flatnonzero(place % _SENTENCE_WORDS == 0)
         rows = np.searchsorted(offsets, kept[starts[heads]], "right") - 1
-        return Sentences(spellings, words, heads, rows), letters, kept, starts
+        return Sentences(distinct.spellings(), words, heads, rows), letters, kept, starts
 
 
-def _spelled(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The distinct spellings of some spans, and each span's position among them."""
+def _distinct(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[Spans, np.ndarray]:
+    """The first span of each spelling, and each span's position among them."""
     words = pd.factorize(span_hashes(letters, starts, ends))[0]
     first = np.flatnonzero(run_heads(np.maximum.accumulate(words)))
-    bare = letters.tobytes().decode("utf-32-le")
-    return [bare[start:end] for start, end in zip(starts[first].tolist(), ends[first].tolist())], words
+    return Spans(letters, starts[first], ends[first]), words
 
 
 def _blanks_inside_words(letters: np.ndarray, after_letter: np.ndarray) -> np.ndarray:

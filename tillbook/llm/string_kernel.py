@@ -5,17 +5,22 @@ weakens a subsequence by ``decay``. A word with letters slipped into it keeps al
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from tillbook.llm.words import code_points
+from tillbook.llm.words import Spans, code_points
 
-_WORDS_AT_ONCE = 128
+_WORDS_AT_ONCE = 256
+_LISTED_SUBSEQUENCES = 1 << 20
+_CEILING_STEPS = 256
+_CEILING_GAPS = 16
+_FAMILIES = 32
 _NEWTON_STEPS = 50
 
 
@@ -32,11 +37,42 @@ class Kernel:
 
 
 class _Block(NamedTuple):
-    """Equally long words: their positions, their numbered subsequences, and the normalised weight of each."""
+    """Equally long words, one per column: their positions, their ``subsequences`` and their ``norms``.
+
+    Subsequences are numbered from 1, or are 0 if no landmark has them. ``gaps`` counts the letters they skip.
+    """
 
     rows: np.ndarray
     subsequences: np.ndarray
-    weights: np.ndarray
+    gaps: np.ndarray
+    norms: np.ndarray
+
+    def select(self, wanted: np.ndarray) -> "_Block":
+        return _Block(self.rows[wanted], self.subsequences.compress(wanted, 1), self.gaps, self.norms[wanted])
+
+
+class _Ceiling:
+    """An upper bound of the weighted kernel values, for landmarks with positive weights.
+
+    A family stands in for its landmarks with their total weight and their greatest share of each subsequence.
+    Shares are rounded up to small whole numbers, which are quick to add.
+    """
+
+    def __init__(self, profiles: np.ndarray, weights: np.ndarray, families: np.ndarray, kernel: Kernel):
+        self._weights, self._degree = np.bincount(families, weights), kernel.degree
+        greatest = np.zeros((len(profiles) + 1, len(self._weights)))
+        np.maximum.at(greatest[1:].T, families, profiles.T * _CEILING_STEPS)
+        decays = kernel.decay ** np.arange(_CEILING_GAPS)
+        self._shares = np.concatenate([np.ceil(greatest * decay).astype(np.uint16) for decay in decays])
+        self._first_of_gap = np.arange(_CEILING_GAPS) * len(greatest)
+
+    def of(self, block: _Block) -> np.ndarray:
+        cells = block.subsequences + self._first_of_gap.take(block.gaps, mode="clip")[:, None]
+        wide_enough = np.min_scalar_type(len(cells) * (_CEILING_STEPS + 1))
+        shared = np.add.reduce(self._shares.take(cells, axis=0), dtype=wide_enough)
+        # The last factor more than makes up for norms in single precision.
+        cosines = shared / (block.norms.astype(np.float64) * _CEILING_STEPS * 0.999)[:, None]
+        return _power(cosines, self._degree) @ self._weights
 
 
 class Landmarks:
@@ -44,57 +80,117 @@ class Landmarks:
 
     def __init__(self, words: Sequence[str], kernel: Kernel):
         self.words, self._kernel = list(words), kernel
-        self._alphabet = np.unique(code_points(" " + "".join(words)))
-        blocks = list(self._expand(words))
-        self._known = pd.Index(sorted({n for block in blocks for n in block.subsequences.flat}), np.int64)
+        alphabet = np.unique(code_points(" " + "".join(words)))
+        # Letters that no landmark has share the last digit.
+        self._base, self._digits = len(alphabet) + 1, np.full(alphabet[-1] + 2, len(alphabet))
+        self._digits[alphabet] = np.arange(len(alphabet))
+        numbers = [self._numbers(letters) for _, letters in self._by_size(Spans.of(words))]
+        self._known = pd.Index(sorted({n for block in numbers for n in block.flat}), np.int64)
+        possible, self._listed = self._base**kernel.length, None
+        if possible <= _LISTED_SUBSEQUENCES:
+            self._listed = self._subsequences(np.arange(possible))
         self._profiles = np.zeros((len(self._known), len(words)))
-        for block in blocks:
+        for block in self._expand(Spans.of(words)):
             self._profiles[:, block.rows] = self._profile(block).T
 
     def weighted_sums(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
         """The kernel values of each word, multiplied by a vector or matrix with one row per landmark."""
         sums = np.zeros((len(words), *weights.shape[1:]), weights.dtype)
-        for block in self._expand(words):
+        for block in self._expand(Spans.of(words)):
             cosines = self._profile(block) @ self._profiles
             sums[block.rows] = _power(cosines, self._kernel.degree).astype(weights.dtype) @ weights
         return sums
 
+    def screen(self, weights: np.ndarray, limit: float) -> Callable[[Spans], np.ndarray]:
+        """A cheap test that is true for all words whose ``weighted_sums`` exceed the limit, and few others.
+
+        Kernel values are not negative, so the landmarks with positive weights give an upper bound. It is
+        first taken over families of similar landmarks, and then over single ones for the words that remain.
+        """
+        profiles, weights = self._profiles[:, weights > 0], weights[weights > 0]
+        groupings = _families(profiles, _FAMILIES), np.arange(len(weights))
+        ceilings = [_Ceiling(profiles, weights, families, self._kernel) for families in groupings]
+
+        def may_exceed(words: Spans) -> np.ndarray:
+            suspect = np.zeros(len(words.starts), bool)
+            for block in self._expand(words, np.float32):
+                for ceiling in ceilings:
+                    block = block.select(ceiling.of(block) > limit)
+                suspect[block.rows] = True
+            return suspect
+
+        return may_exceed
+
     def whitening(self) -> np.ndarray:
         """Turns kernel values into Nyström features, whose dot products approximate the kernel."""
         variances, axes = np.linalg.eigh(self.weighted_sums(self.words, np.eye(len(self.words))))
         return axes[:, variances > 1e-5] / np.sqrt(variances[variances > 1e-5])
 
-    def _expand(self, words: Sequence[str]) -> Iterator[_Block]:
-        sizes, length = np.fromiter(map(len, words), np.int64, len(words)) + 2, self._kernel.length
-        base = len(self._alphabet) + 1
-        for size in np.unique(sizes[sizes >= length]).tolist():
-            picks = np.array(list(combinations(range(size), length))).T
-            weights = self._kernel.decay ** (picks[-1] - picks[0] - (length - 1))
+    def _expand(self, words: Spans, precision: type = np.float64) -> Iterator[_Block]:
+        for rows, letters in self._by_size(words):
+            gaps = _picks(len(letters), self._kernel.length)[1]
+            norms = np.sqrt(self._self_similarity(letters, precision))
+            yield _Block(rows, self._subsequences(self._numbers(letters)), gaps, norms)
+
+    def _by_size(self, words: Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of some equally long words, and a column with the letters of each between blanks."""
+        sizes = words.ends - words.starts + 2
+        for size in np.unique(sizes[sizes >= self._kernel.length]).tolist():
             members = np.flatnonzero(sizes == size)
             for rows in np.array_split(members, math.ceil(len(members) / _WORDS_AT_ONCE)):
-                joined = "  ".join([words[row] for row in rows.tolist()])
-                letters = code_points(f" {joined} ").reshape(-1, size)
-                digits = np.searchsorted(self._alphabet, letters)
-                digits[self._alphabet.take(digits, mode="clip") != letters] = base - 1
-                numbers = sum((digits * base**n).take(pick, axis=1) for n, pick in enumerate(picks))
-                yield _Block(rows, numbers, weights / np.sqrt(self._self_similarity(letters))[:, None])
+                letters = np.full((size, len(rows)), ord(" "), np.uint32)
+                letters[1:-1] = words.letters.take(words.starts[rows] + np.arange(size - 2)[:, None])
+                yield rows, letters
+
+    def _numbers(self, letters: np.ndarray) -> np.ndarray:
+        """Each subsequence of each column as a number whose digits are its letters."""
+        digits, picks = self._digits.take(letters, mode="clip"), _picks(len(letters), self._kernel.length)[0]
+        return reduce(np.add, ((digits * self._base**n).take(pick, axis=0) for n, pick in enumerate(picks)))
+
+    def _subsequences(self, numbers: np.ndarray) -> np.ndarray:
+        if self._listed is not None:
+            return self._listed.take(numbers)
+        return self._known.get_indexer(numbers.ravel()).reshape(numbers.shape) + 1
 
     def _profile(self, block: _Block) -> np.ndarray:
-        """Each word's total weight of each subsequence that some landmark has."""
+        """Each word's total normalised weight of each subsequence that some landmark has."""
         rows, width = len(block.rows), len(self._known) + 1
-        columns = self._known.get_indexer(block.subsequences.ravel()).reshape(rows, -1) + 1
-        cells = columns + width * np.arange(rows)[:, None]
-        totals = np.bincount(cells.ravel(), block.weights.ravel(), rows * width)
-        return totals.reshape(rows, width)[:, 1:]
-
-    def _self_similarity(self, letters: np.ndarray) -> np.ndarray:
-        """The unnormalised kernel of each row with itself, by dynamic programming over matching letters."""
-        gaps = np.subtract.outer(*[np.arange(letters.shape[1])] * 2) - 1
-        earlier = np.where(gaps >= 0, self._kernel.decay**gaps, 0)
-        ending_here = equal = (letters[:, :, None] == letters[:, None, :]).astype(np.float64)
+        cells = block.subsequences + width * np.arange(rows)
+        weights = (self._kernel.decay**block.gaps)[:, None] / block.norms
+        return np.bincount(cells.ravel(), weights.ravel(), rows * width).reshape(rows, width)[:, 1:]
+
+    def _self_similarity(self, letters: np.ndarray, precision: type) -> np.ndarray:
+        """The unnormalised kernel of each column with itself, by dynamic programming over equal letters."""
+        earlier = _decays(len(letters), self._kernel.decay).astype(precision)
+        ending_here = equal = (letters[:, None] == letters).astype(precision)
         for _ in range(self._kernel.length - 1):
-            ending_here = equal * (earlier @ ending_here @ earlier.T)
-        return ending_here.sum(axis=(1, 2))
+            ending_here = equal * (earlier @ (earlier @ ending_here).swapaxes(0, 1))
+        return ending_here.sum(axis=(0, 1))
+
+
+def _families(profiles: np.ndarray, count: int) -> np.ndarray:
+    """Deal landmarks to families, each of which is founded by the one least like all earlier founders."""
+    cosines = profiles.T @ profiles
+    families, nearest = np.zeros(len(cosines), np.int64), np.full(len(cosines), -1.0)
+    for family in range(min(count, len(cosines))):
+        to_founder = cosines[nearest.argmin()]
+        families[to_founder > nearest] = family
+        nearest = np.maximum(nearest, to_founder)
+    return families
+
+
+@cache
+def _picks(size: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every choice of ``length`` places in a word, one per column, and how many places each skips."""
+    picks = np.array(list(combinations(range(size), length))).T
+    return picks, picks[-1] - picks[0] - (length - 1)
+
+
+@cache
+def _decays(size: int, decay: float) -> np.ndarray:
+    """For each place in a word, the weight of a step to it from each earlier place."""
+    gaps = np.subtract.outer(*[np.arange(size)] * 2) - 1
+    return np.where(gaps >= 0, decay**gaps, 0)
 
 
 def _power(values: np.ndarray, degree: int) -> np.ndarray:

@@ -6,6 +6,7 @@ worst sentences, whose margins a logistic fit (Platt, 1999) turns into a probabi
 
 An insult may be cut by a blank or tied to its neighbour by punctuation. So the kernel also sees every two
 neighbours joined and every word parted, and such a reading stands in for a word if it is toxic on its own.
+Readings seldom repeat, so the exact kernel is computed only for those that an upper bound cannot clear.
 """
 
 from collections.abc import Iterable, Iterator
@@ -50,10 +51,14 @@ class ToxicityModel:
     def evidence(self, texts: pa.Array, known_words: dict, known_readings: dict) -> np.ndarray:
         """What the calibration sees of each text. The dictionaries remember the values of spellings."""
         evidence = np.zeros((len(texts), len(self.calibration)))
+        may_be_toxic = self.landmarks.screen(self.weights, -self.bias)
         for rows in slices(texts, _TEXT_BYTES_AT_ONCE):
             sentences, readings = self.splitter.split_with_readings(texts[rows])
             values = self._values(sentences.spellings, known_words)[sentences.words]
-            others = self._values(readings.spellings, known_readings)[readings.words]
+            suspect = may_be_toxic(readings.distinct)
+            others = np.full(len(suspect), -np.inf)
+            others[suspect] = self._values(readings.distinct.select(suspect).spellings(), known_readings)
+            others = others[readings.words]
             # A reading competes with the worse of its words, so that one insult does not count twice.
             worse = np.where(values[readings.first] > values[readings.last], readings.first, readings.last)
             toxic = others + self.bias > 0

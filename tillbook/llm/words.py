@@ -1,6 +1,8 @@
 """Cutting many texts into words at once, without making a Python object per word."""
 
 import unicodedata
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,29 @@ from tillbook.llm.arrays import GOLDEN
 _CODE_POINTS = 0x40000
 
 
+class Spans(NamedTuple):
+    """Words as the ``starts`` and exclusive ``ends`` of stretches in one array of ``letters``."""
+
+    letters: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, words: Sequence[str]) -> "Spans":
+        """The words end to end."""
+        edges = np.cumsum([0, *map(len, words)])
+        return cls(code_points("".join(words)), edges[:-1], edges[1:])
+
+    def select(self, rows: np.ndarray) -> "Spans":
+        """Some of the words, by position or by a mask."""
+        return Spans(self.letters, self.starts[rows], self.ends[rows])
+
+    def spellings(self) -> list[str]:
+        """The words as strings."""
+        bare = self.letters.tobytes().decode("utf-32-le")
+        return [bare[start:end] for start, end in zip(self.starts.tolist(), self.ends.tolist())]
+
+
 def folding_table(digits: bool) -> np.ndarray:
     """Maps each letter or combining mark, and optionally each digit, to its lower case, and the rest to 0."""
     kinds = "LMN" if digits else "LM"
