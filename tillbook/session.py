@@ -1,5 +1,6 @@
 """Sessions and their settings. The library works in any session that it is given."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -64,6 +65,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough partitions to keep all cores busy, and a task's share the same however the rows grow."""
+    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def fitted_shuffles(spark: SparkSession, needed: int) -> AbstractContextManager[None]:
     """Use no more partitions than the data or the cores call for, where Spark cannot coalesce them."""
     useful = max(needed, spark.sparkContext.defaultParallelism)

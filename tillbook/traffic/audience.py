@@ -9,6 +9,7 @@ from tillbook.operators.aggregates import aggregate
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.reshape import project, stack
 from tillbook.reports.definitions import DEVICE_KEYS, counted_ids, id_counts
+from tillbook.session import partitions_for
 from tillbook.storage.scratch import materialize
 
 _LEVELS = """stack(4,
@@ -18,6 +19,7 @@ _LEVELS = """stack(4,
     'total',        NULL,        NULL
 ) AS (level, device_type, event_type)"""
 
+_EVENTS_PER_CUBE_TASK = 250_000
 _TRAILING_DAYS = (1, 7, 30)
 
 
@@ -25,10 +27,13 @@ def device_cube(events: DataFrame) -> DataFrame:
     """The device report with subtotals and a total whose user and session counts are truly distinct.
 
     Events are reduced to their distinct ids per group first. A cube straight over the events would
-    copy each of them twelve times.
+    copy each of them twelve times. Ids take many times more room in memory than in a shuffle, so the tasks
+    that hold them for all levels are sized by the number of events, not by shuffled bytes.
     """
+    tasks = partitions_for(events.sparkSession, events.count(), _EVENTS_PER_CUBE_TASK)
     # With an id's few rows in one partition, its copies for each level merge without a shuffle.
-    copies = id_counts(events).repartition("is_user", "id").selectExpr(_LEVELS, "is_user", "id", "events")
+    ids = id_counts(events).repartition(tasks, "is_user", "id")
+    copies = ids.selectExpr(_LEVELS, "is_user", "id", "events")
     per_level = aggregate(copies, ["level", *DEVICE_KEYS, "is_user", "id"], events=F.sum("events"))
     always = events.sparkSession.range(1).select(F.lit("total").alias("level"))
     return aggregate(stack([per_level, always]), ["level", *DEVICE_KEYS], **counted_ids())
