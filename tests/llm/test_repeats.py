@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import corpus, prose, table_rows
 from tests.support import assert_rows
+from tillbook.llm import repeats
 from tillbook.llm.corpus import documents
 from tillbook.llm.corpus_queries import repeated_substrings
 from tillbook.llm.repeats import remove_repeats
@@ -67,6 +68,21 @@ def test_odd_rows_and_crowded_seeds(spark, length, seed_bytes, batches, group_ro
     assert_rows(found, brute_force(in_order, length))
 
 
+def test_a_common_line_in_different_surroundings_is_not_taken_window_by_window(spark, monkeypatch):
+    stored, store = [], repeats.materialize
+
+    def record_and_store(frame):
+        stored.append(store(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(repeats, "materialize", record_and_store)
+    rows = [(n, f"{prose(100 + n % 50, 30)} {prose(1, 12)} {prose(200 + n, 30)}") for n in range(60)]
+    found = remove_repeats(corpus(spark, rows), batches=1, group_rows=20).collect()
+    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
+    assert_rows(found, brute_force(rows, 100))
+    assert max(len(row.marks) for row in stored[0].collect()) < 40
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 

@@ -4,6 +4,7 @@ The suffix index finds the few places that may repeat. Only their bytes are shuf
 compared exactly, so the result does not depend on any hash, on the batches or on the partitioning.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -25,6 +26,7 @@ from tillbook.storage.scratch import Scratch, materialize
 _TEXT_BYTES_PER_SHARD = 4 << 20
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SEGMENTS_AT_ONCE = 2048
+_BANDS_PER_MATCH = 8
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -48,7 +50,8 @@ def remove_repeats(
             suspects = _suspects(texts, match_bytes, seed_bytes, batches, group_rows, short_lived)
             segments = scratch.store(_segments(texts, suspects, match_bytes))
         ordinary = scratch.store(_marks_by_group(segments.where("NOT crowded"), match_bytes))
-        marks = ordinary.unionByName(_marks_by_aggregation(segments.where("crowded"), match_bytes))
+        crowded = _marks_of_crowds(segments.where("crowded"), match_bytes, group_rows, scratch)
+        marks = ordinary.unionByName(crowded)
         mark = F.struct("start", "windows", "original")
         marks = materialize(aggregate(marks, ["key"], marks=F.collect_list(mark)))
     marked = texts.join(marks, "key", "left").select("doc_id", "utf8", "marks")
@@ -85,42 +88,85 @@ def _id_ranges(bounds: list[int]) -> list[Column]:
 
 
 def _segments(texts: DataFrame, suspects: DataFrame, match_bytes: int) -> DataFrame:
-    """Fetch for each suffix the ``segment`` of text that its windows cover."""
+    """Fetch for each suffix the ``segment`` of text that its windows cover.
+
+    A crowded one also gets its ``lead``, the number of bytes before its seed. Of equal seeds a window chooses
+    the first, so a search finds the right one.
+    """
     suffixes = texts.join(suspects, "doc").select("key", "utf8", F.inline("suffixes"))
     segment = F.substring("utf8", F.col("start") + 1, F.col("windows") + (match_bytes - 1))
     # Should two texts ever share their number in the index, each drops the other's suffixes here.
     segments = suffixes.withColumn("segment", segment).where(F.contains("segment", "seed"))
-    return segments.select(F.xxhash64("seed").alias("seed"), "key", "start", "windows", "segment", "crowded")
+    lead = F.instr(F.decode("segment", "ISO-8859-1"), F.decode("seed", "ISO-8859-1")) - 1
+    segments = segments.withColumns({"lead": F.when(F.col("crowded"), lead), "seed": F.xxhash64("seed")})
+    return segments.select("seed", "key", "start", "windows", "segment", "crowded", "lead")
 
 
-def _marks_by_group(segments: DataFrame, match_bytes: int) -> DataFrame:
-    """Bring the segments of each seed together in corpus order, and mark the windows seen before."""
+def _marks_by_group(segments: DataFrame, match_bytes: int, original: bool = False) -> DataFrame:
+    """Gather each seed's segments in corpus order, and mark the repeated or the ``original`` windows."""
     in_order = segments.repartition("seed").sortWithinPartitions("seed", "key", "start")
     runs = in_order.withColumn("doc", F.xxhash64("key")).mapInArrow(
-        partial(_repeated_windows, match_bytes=match_bytes), segments.select("key", "start", "windows").schema
+        partial(_window_runs, match_bytes=match_bytes, original=original),
+        segments.select("key", "start", "windows").schema,
     )
-    return runs.withColumn("original", F.lit(False))
+    return runs.withColumn("original", F.lit(original))
 
 
-def _marks_by_aggregation(segments: DataFrame, match_bytes: int) -> DataFrame:
+def _marks_of_crowds(segments: DataFrame, match_bytes: int, group_rows: int, scratch: Scratch) -> DataFrame:
     """Mark all windows of crowded seeds, and exempt the first occurrence of each as ``original``.
 
-    Both aggregates combine before they shuffle, and nothing is joined back to the crowd.
+    Copies are combined, and longer seeds part the rest into groups. Only where those are crowded still do
+    windows travel singly.
+    """
+    pieces = _with_longer_seeds(_first_places(segments, "segment", "windows", "lead"), match_bytes)
+    pieces = scratch.store(_first_places(pieces, "seed", "segment", "windows"))
+    sizes = aggregate(pieces, ["seed"], crowded=F.count("*") > group_rows)
+    crowded = scratch.store(sizes.where("crowded"))
+    everything = segments.selectExpr("key", "start", "windows", "false AS original").distinct()
+    grouped = _marks_by_group(pieces.join(crowded, "seed", "left_anti"), match_bytes, original=True)
+    single = _original_windows(pieces.join(crowded, "seed", "left_semi"), match_bytes)
+    return stack([everything, grouped, single])
+
+
+def _with_longer_seeds(segments: DataFrame, match_bytes: int) -> DataFrame:
+    """Cut segments into bands of a few windows, whose ``seed`` is all the bytes that a full band shares.
+
+    Bands are counted from the old seed. Equal windows have that in the same place, so they stay together.
     """
-    place = F.min(F.struct("key", "start"))
-    firsts = aggregate(segments, ["segment", "windows"], place=place)
+    width = math.ceil(match_bytes / _BANDS_PER_MATCH)
+    bands = F.sequence(F.col("lead") % width - (width - 1), F.col("windows") - 1, F.lit(width))
+    band = F.col("band")
+    first = F.greatest(band, F.lit(0))
+    windows = F.least(band + width, "windows") - first
+    return project(
+        segments.withColumn("band", F.explode(bands)),
+        seed=F.xxhash64(F.substring("segment", band + width, match_bytes - width + 1), F.col("lead") - band),
+        key="key",
+        start=F.col("start") + first,
+        windows=windows,
+        segment=F.substring("segment", first + 1, windows + (match_bytes - 1)),
+    )
+
+
+def _original_windows(segments: DataFrame, match_bytes: int) -> DataFrame:
+    """Mark the first occurrence of each window, without gathering any seed in one task."""
     windows = project(
-        firsts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))),
+        segments.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))),
         content=F.substring("segment", F.col("shift") + 1, match_bytes),
-        key="place.key",
-        start=F.col("place.start") + F.col("shift"),
+        key="key",
+        start=F.col("start") + F.col("shift"),
     )
-    originals = aggregate(windows, ["content"], place=place)
-    everything = segments.selectExpr("key", "start", "windows", "false AS original").distinct()
-    return everything.unionByName(originals.selectExpr("place.*", "1 AS windows", "true AS original"))
+    return _first_places(windows, "content").selectExpr("key", "start", "1 AS windows", "true AS original")
+
+
+def _first_places(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of the columns, each with the ``key`` and ``start`` where it occurs first."""
+    return aggregate(rows, columns, place=F.min(F.struct("key", "start"))).select(*columns, "place.*")
 
 
-def _repeated_windows(batches: Iterable[pa.RecordBatch], match_bytes: int) -> Iterator[pa.RecordBatch]:
+def _window_runs(
+    batches: Iterable[pa.RecordBatch], match_bytes: int, original: bool
+) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "seed", _SEGMENTS_AT_ONCE):
         rows = rows.filter(run_heads(rows["doc"].to_numpy()) | run_heads(rows["start"].to_numpy()))
         data, offsets = packed(rows["segment"])
@@ -138,6 +184,8 @@ def _repeated_windows(batches: Iterable[pa.RecordBatch], match_bytes: int) -> It
         windows = pa.Array.from_buffers(pa.binary(match_bytes), len(starts), [None, content])
         repeated[starts] = _seen_before(windows)
 
+        if original:
+            repeated[ranges(offsets[:-1], counts)] ^= True
         first, end = true_runs(repeated)
         row = np.searchsorted(offsets, first, "right") - 1
         start = rows["start"].to_numpy()[row] + first - offsets[row]
@@ -171,7 +219,7 @@ def _removed_spans(marks: pa.StructArray | None, match_bytes: int) -> list[tuple
     start, windows, original = (field.to_numpy(zero_copy_only=False) for field in marks.flatten())
     repeated = np.zeros((start + windows).max(), bool)
     repeated[ranges(start, windows)] = True
-    repeated[start[original]] = False
+    repeated[ranges(start[original], windows[original])] = False
     spans = []
     for first, end in zip(*(edges.tolist() for edges in true_runs(repeated))):
         if spans and first <= spans[-1][1]:
