@@ -18,6 +18,7 @@ from tillbook.session import sql_settings
 from tillbook.sources.csv_folders import read_csv_by_header
 from tillbook.sources.tables import EVENTS, SALES
 from tillbook.sources.uploads import read_records, upload_headers
+from tillbook.streaming.events import DedupStream
 from tillbook.traffic.audience import linked_users
 from tillbook.traffic.navigation import transitions
 
@@ -170,3 +171,32 @@ def test_a_shared_account_and_a_popular_product_are_split_for_recommendations(sp
     with sql_settings(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "24"}):
         recommend_pages(generated_events(spark, user_id=user, page=page), date(2023, 7, 1), count=1, sweeps=1)
     assert {"user_id", "page", "item"} <= split_join_keys(*stored_plans)
+
+
+def numbered_events(numbers):
+    return numbers.selectExpr(
+        "string(id) AS user_id",
+        "'view' AS event_type",
+        "timestampadd(HOUR, int(id % 48), TIMESTAMP_NTZ '2023-06-01') AS timestamp",
+        "string(NULL) AS page",
+        "'s' AS session_id",
+        "'phone' AS device_type",
+    )
+
+
+def test_a_batch_is_shuffled_and_written_once_to_drop_its_copies(spark, tmp_path, stored_plans):
+    job = DedupStream(spark, str(tmp_path))
+    job.write_batch(numbered_events(spark.range(100)), 0)
+    stored_plans.clear()
+    with sql_settings(spark, NOTHING_IS_SMALL):
+        job.write_batch(numbered_events(spark.range(400).selectExpr("id % 200 AS id")), 1)
+    (plan,) = [plan for plan in stored_plans if "Sample" not in plan]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert_rows(job.read(), numbered_events(spark.range(200)))
+
+
+def test_countless_copies_are_combined_before_they_meet_in_a_task(spark, tmp_path):
+    events = numbered_events(spark.range(100_000).selectExpr("least(id, 99) AS id"))
+    unseen = DedupStream(spark, str(tmp_path)).unseen(events, 0)
+    assert "HashAggregate" in final_plan(unseen).partition("rangepartitioning")[2]
+    assert_rows(unseen, numbered_events(spark.range(100)))

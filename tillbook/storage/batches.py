@@ -53,9 +53,11 @@ class DayLog:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of a batch. A quiet day gets one file, and a busy one is split over many tasks."""
-        rows = rows.select(*self._schema.names, day_of("timestamp").alias("day"), F.lit(batch).alias("batch"))
-        writer = rows.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder, mode="overwrite", partitionBy=["day", "batch"])
+        self._replace(self._with_day(rows).hint("rebalance", "day"), batch)
+
+    def write_ranges(self, rows: DataFrame, batch: int) -> None:
+        """Like ``write``, without a shuffle, for rows whose partitions are ranges of time already."""
+        self._replace(self._with_day(rows), batch)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -70,6 +72,13 @@ class DayLog:
         rows = self._scan([paths.join(self._folder, name) for name in names])
         return rows.where(F.col("batch") < before).select(self._schema.names)
 
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema.names, day_of("timestamp").alias("day"))
+
+    def _replace(self, rows: DataFrame, batch: int) -> None:
+        writer = rows.withColumn("batch", F.lit(batch)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder, mode="overwrite", partitionBy=["day", "batch"])
+
     def _scan(self, folders: list[str]) -> DataFrame:
         stored = StructType(list(self._schema)).add("day", "string").add("batch", "long")
         return self._spark.read.schema(stored).option("basePath", self._folder).parquet(*folders)

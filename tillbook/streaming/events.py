@@ -9,9 +9,10 @@ from tillbook import schemas
 from tillbook.functions.columns import is_event, present
 from tillbook.functions.times import day_of, time_slot
 from tillbook.operators.aggregates import aggregate
-from tillbook.operators.joins import join_null_safe
 from tillbook.operators.reshape import stack
 from tillbook.operators.sequences import with_run_start
+from tillbook.operators.skew import by_key_size
+from tillbook.session import partitions_for
 from tillbook.storage.batches import DayLog
 from tillbook.storage.scratch import Scratch
 from tillbook.storage.versioned import VersionedTable
@@ -24,21 +25,33 @@ class DedupStream(StreamJob):
     """Passes each event on once, however long after the original a copy arrives.
 
     Copies share their timestamp, so a batch is compared with the output of its own days only. The job
-    therefore needs no state besides its output.
+    therefore needs no state besides its output. Both are shuffled once, into ranges of time, which serves to
+    drop the copies and to write few files per day alike.
     """
 
+    _EVENTS_PER_TASK = 500_000
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._events = DayLog(spark, self.path("events"), schemas.EVENTS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark) as scratch:
-            self._events.write(self.unseen(scratch.store(batch.distinct()), batch_id), batch_id)
+        self._events.write_ranges(self.unseen(batch, batch_id), batch_id)
 
     def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Those of the distinct ``events`` that no batch before the given one has passed on."""
-        earlier = self._events.read_days(days_within(events, "timestamp"), before=batch_id)
-        return join_null_safe(events, earlier, schemas.EVENTS.names, "left_anti")
+        """Once each, and in ranges of time, the ``events`` that no batch before the given one passed on."""
+        names = schemas.EVENTS.names
+        days = aggregate(events, [day_of("timestamp").alias("day")], size=F.count("*"))
+        sizes = dict(days.selectExpr("string(day)", "size").collect())
+        earlier = self._events.read_days(sizes, before=batch_id)
+        tasks = partitions_for(self.spark, sum(sizes.values()) + earlier.count(), self._EVENTS_PER_TASK)
+
+        # Ranges cannot part equal rows, so an event with very many copies is combined beforehand.
+        events = events.select(*names, F.xxhash64(*names).alias("digest"))
+        events = by_key_size(events, "digest", ordinary=lambda rows: rows, hot=lambda rows: rows.distinct())
+        both = stack([events.selectExpr(*names, "false AS seen"), earlier.selectExpr(*names, "true AS seen")])
+        both = both.repartitionByRange(tasks, "timestamp", *(name for name in names if name != "timestamp"))
+        return aggregate(both, names, seen=F.bool_or("seen")).where("NOT seen").select(names)
 
     def read(self) -> DataFrame:
         return self._events.read()
