@@ -13,6 +13,8 @@ from tests.support import assert_rows, final_plan
 from tillbook.llm.corpus_queries import personal_data
 from tillbook.llm.identifiers import identifiers
 from tillbook.llm.sanitisation import Policy, find_personal_data, revealing_terms, sanitise
+from tillbook.operators.joins import sparse_left_join
+from tillbook.session import sql_settings
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -123,5 +125,28 @@ def test_a_term_that_several_texts_tie_to_an_identifier_is_replaced_in_all(spark
     assert_rows(found.select("text"), [("mar* or wic*" if everywhere else "mar* or Wickerby",)])
 
 
+def test_texts_with_nothing_to_hide_are_not_shuffled(spark):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    # This noise is made up for the test. It holds no term, and does not compress well.
+    chance, size = random.Random(0), 50_000
+    noisy = [(n, f"{text} {''.join(chance.choices('!#$&*,/:;<=>?[]^', k=size))}") for n, text in ORDINARY]
+    docs, before = corpus(spark, noisy + PERSONAL), shuffled_bytes()
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = dict(sanitise(docs, Policy(0.85)).select("doc_id", "text").collect())
+    assert 0 < shuffled_bytes() - before < len(noisy) * size / 10
+    assert found[3] == "the qui*" and all(found[n] == text for n, text in noisy)
+
+
+@pytest.mark.parametrize("words", [1, 4096])
+def test_a_sparse_join_is_exact_however_full_its_bitmap_is(spark, words):
+    left = spark.range(600).selectExpr("nullif(id % 500, 7) AS key", "id AS own")
+    right = spark.range(60).selectExpr("nullif(id % 50 * 11, 22) AS key", "id AS other")
+    assert_rows(sparse_left_join(left, right, "key", words), left.join(right, "key", "left"))
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_personal_data(corpus(spark, [])).collect() == []

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.corpus import computed_once, documents, workspace
 from tillbook.llm.identifiers import identifiers, let, matches, running
 from tillbook.operators.aggregates import aggregate
+from tillbook.operators.joins import sieve, sparse_left_join
 from tillbook.operators.reshape import project
 from tillbook.storage.scratch import Scratch, materialize
 
@@ -91,7 +92,7 @@ def _marked(docs: DataFrame, policy: Policy) -> DataFrame:
 
     direct = F.transform(identifiers(F.col("text")), hidden)
     spans = _merged(direct, F.coalesce("terms", F.array()))
-    return computed_once(texts.join(term_spans, "key", "left"), "spans", spans).drop("terms")
+    return computed_once(sparse_left_join(texts, term_spans, "key"), "spans", spans).drop("terms")
 
 
 def _judge_terms(texts: DataFrame, policy: Policy, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -162,9 +163,9 @@ def _term_spans(texts: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame
     def revealed(words: DataFrame) -> DataFrame:
         return words.join(harmless, "term", "left_anti").join(revealing, "term")
 
-    # Positions are costly, so they are worked out only in the documents that hold a revealing term.
+    # Positions are costly, so they are worked out only in the documents that may hold a revealing term.
     terms = project(texts, key="key", term=F.explode(_distinct_terms(F.col("text"))))
-    affected = texts.join(scratch.store(revealed(terms).select("key").distinct()), "key")
+    affected, _ = sieve(texts, revealed(terms), "key")
     exposed = F.lit(policy.everywhere) | (F.size(identifiers(F.col("text"))) > 0)
     affected = computed_once(affected, "exposed", exposed)
     words = affected.select("key", "exposed", F.inline(matches(F.col("text"), _TERM, word)))

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.times import interval, time_slot
 from tillbook.operators.aggregates import aggregate
 from tillbook.operators.reshape import stack
+from tillbook.storage.scratch import materialize
 
 # Cuts a year of a hot key into 35,000 pieces, which are still few enough to stitch in one task.
 _SLOT = timedelta(minutes=15)
 
+# A sieve has at most this many rows of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 1 << 19
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,6 +28,32 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def sieve(
+    frame: DataFrame, wanted: DataFrame, key: str, words: int = _SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split a frame, without shuffling it, into the rows whose key may be ``wanted`` and those whose is not.
+
+    Each wanted key sets a bit in a bitmap of bounded size, which is broadcast. Other keys may meet a set bit
+    too, the more often the fuller the bitmap is. The key must have the same type in both frames.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(64 * words))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = materialize(aggregate(wanted, [word.alias("_word")], _bits=bits))
+    probed = frame.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.getbit(F.coalesce("_bits", F.lit(0)), bit) == 1
+    return probed.where(is_set).drop(*bitmap.columns), probed.where(~is_set).drop(*bitmap.columns)
+
+
+def sparse_left_join(left: DataFrame, right: DataFrame, key: str, words: int = _SIEVE_WORDS) -> DataFrame:
+    """A left join for wide rows of which few have a match. Both sides are read twice, so as to shuffle less.
+
+    Only the left rows that pass a ``sieve`` of the right keys reach the join.
+    """
+    candidates, unmatched = sieve(left, right, key, words)
+    return stack([candidates.join(right, key, "left"), unmatched])
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
