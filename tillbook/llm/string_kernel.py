@@ -16,7 +16,8 @@ import pandas as pd
 
 from tillbook.llm.words import Spans, code_points
 
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE = 128
+_SCREENED_AT_ONCE = 256
 _LISTED_SUBSEQUENCES = 1 << 20
 _CEILING_STEPS = 256
 _CEILING_GAPS = 16
@@ -113,7 +114,7 @@ class Landmarks:
 
         def may_exceed(words: Spans) -> np.ndarray:
             suspect = np.zeros(len(words.starts), bool)
-            for block in self._expand(words, np.float32):
+            for block in self._expand(words, _SCREENED_AT_ONCE, np.float32):
                 for ceiling in ceilings:
                     block = block.select(ceiling.of(block) > limit)
                 suspect[block.rows] = True
@@ -126,18 +127,18 @@ class Landmarks:
         variances, axes = np.linalg.eigh(self.weighted_sums(self.words, np.eye(len(self.words))))
         return axes[:, variances > 1e-5] / np.sqrt(variances[variances > 1e-5])
 
-    def _expand(self, words: Spans, precision: type = np.float64) -> Iterator[_Block]:
-        for rows, letters in self._by_size(words):
+    def _expand(self, words: Spans, most: int = _WORDS_AT_ONCE, precision: type = float) -> Iterator[_Block]:
+        for rows, letters in self._by_size(words, most):
             gaps = _picks(len(letters), self._kernel.length)[1]
             norms = np.sqrt(self._self_similarity(letters, precision))
             yield _Block(rows, self._subsequences(self._numbers(letters)), gaps, norms)
 
-    def _by_size(self, words: Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _by_size(self, words: Spans, most: int = _WORDS_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of some equally long words, and a column with the letters of each between blanks."""
         sizes = words.ends - words.starts + 2
         for size in np.unique(sizes[sizes >= self._kernel.length]).tolist():
             members = np.flatnonzero(sizes == size)
-            for rows in np.array_split(members, math.ceil(len(members) / _WORDS_AT_ONCE)):
+            for rows in np.array_split(members, math.ceil(len(members) / most)):
                 letters = np.full((size, len(rows)), ord(" "), np.uint32)
                 letters[1:-1] = words.letters.take(words.starts[rows] + np.arange(size - 2)[:, None])
                 yield rows, letters
